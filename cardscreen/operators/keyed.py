@@ -39,3 +39,9 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     """
     restated = table.withColumns({name: F.when(F.isnotnull(name), F.col(name)) for name in key})
     return rows.join(restated, list(key), how)
+
+
+def with_flag_if_in(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add a column that says whether each row's key occurs in ``table``. Null occurs nowhere."""
+    keys = table.select(*key).distinct().withColumn(name, F.lit(True))
+    return lookup(rows, keys, *key).withColumn(name, F.isnotnull(name))
