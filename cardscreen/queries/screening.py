@@ -137,8 +137,7 @@ def refresh_profiles_live(
 def stream_adaptive_limits(spark: SparkSession, folder: str) -> DataFrame:
     """The verdicts of a stream whose limits follow every genuine payment, with the limit used."""
     consumer = Workbench(spark, folder).screening_consumer()
-    screening.start_adaptive_screening(consumer).awaitTermination()
-    verdicts = screening.adaptive_verdicts(consumer.warehouse).read()
+    verdicts = screening.adaptive_screening(consumer).final_result()
     return verdicts.select("seq", "card_id", "ucl", *_VERDICT)
 
 

@@ -1,6 +1,6 @@
 """How a streaming job reads the topic, where it keeps its progress, and when it stops."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.operators.messages import decode_messages
 from cardscreen.sources.topic import Topic
-from cardscreen.storage.tables import BatchSink
+from cardscreen.storage.tables import BatchLog, BatchSink, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 
 LIVE_INTERVAL = "1 second"
@@ -17,6 +17,19 @@ LIVE_INTERVAL = "1 second"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@dataclass(frozen=True)
+class RunningJob:
+    """A started stream, and a function that reads its result so far."""
+
+    query: StreamingQuery
+    result: Callable[[], DataFrame]
+
+    def final_result(self) -> DataFrame:
+        """Wait until the stream has ended, then read its result."""
+        self.query.awaitTermination()
+        return self.result()
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A named reader of a topic.
@@ -43,6 +56,23 @@ class Consumer:
         """The stream of valid payments."""
         return decode_messages(self.topic.stream())
 
+    def append(self, job: str, rows: DataFrame, mode: str = "append") -> RunningJob:
+        """Keep a table of all the rows that a stream emits, each exactly once."""
+        log = BatchLog(rows.sparkSession, self.path(job, "output"), rows.schema)
+        query = self.start(job, rows, log.sink(), mode)
+        return RunningJob(query, lambda: log.read().drop("batch_no"))
+
+    def upsert(self, job: str, aggregates: DataFrame, key: Sequence[str]) -> RunningJob:
+        """Keep a table of the latest row per key. A batch writes only the keys that it changed."""
+        log = UpsertLog(aggregates.sparkSession, self.path(job, "output"), aggregates.schema, key)
+        return RunningJob(self.start(job, aggregates, log.sink(), "update"), log.latest)
+
+    def replace(self, job: str, summary: DataFrame) -> RunningJob:
+        """Keep a table of bounded size that every batch writes anew."""
+        log = BatchLog(summary.sparkSession, self.path(job, "output"), summary.schema)
+        query = self.start(job, summary, log.sink(), "complete")
+        return RunningJob(query, lambda: log.read_version(log.current()).drop("batch_no"))
+
     def start(self, job: str, rows: DataFrame, sink: BatchSink, mode: str) -> StreamingQuery:
         """Start handing the batches of ``rows`` to ``sink`` in the given output mode."""
         trigger = {"processingTime": LIVE_INTERVAL} if self.live else {"availableNow": True}

@@ -8,9 +8,9 @@ from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.rules import is_genuine
 from cardscreen.operators.limits import recent_genuine
 from cardscreen.operators.messages import inspect_messages, rejected_messages, valid_payments
-from cardscreen.schemas import STORED_PROFILES, STREAMED_VERDICTS
+from cardscreen.schemas import STORED_PROFILES
 from cardscreen.storage.files import Folder
-from cardscreen.storage.tables import BatchLog, Table
+from cardscreen.storage.tables import Table
 from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming.card_state import (
     EVENTS,
@@ -23,7 +23,7 @@ from cardscreen.streaming.card_state import (
     profile_events,
     shard_count,
 )
-from cardscreen.streaming.consumer import Consumer
+from cardscreen.streaming.consumer import Consumer, RunningJob
 
 
 def _require_tables(warehouse: Warehouse) -> None:
@@ -79,13 +79,8 @@ def late_verdicts(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_verdicts(warehouse: Warehouse) -> BatchLog:
-    """The table that :func:`start_adaptive_screening` writes."""
-    return BatchLog(warehouse.spark, warehouse.path("adaptive_verdicts"), STREAMED_VERDICTS)
-
-
-def start_adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Start screening with limits that every accepted payment updates at once.
+def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> RunningJob:
+    """Screen with limits that every accepted payment updates at once.
 
     Cards start from their profile and their latest genuine ledger rows as of the first start. The
     verdicts go to a table of their own, so the job can run next to the regular screening.
@@ -103,4 +98,4 @@ def start_adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -
     events = starts.unionByName(as_events(consumer.payments(), PAYMENT))
     shards = shard_count(consumer.path(job, "shards"), warehouse.profile_table.read())
     verdicts = judge_events(events, warehouse.postcodes.read(), shards, AdaptiveCard, rules)
-    return consumer.start(job, verdicts, adaptive_verdicts(warehouse).sink(), "append")
+    return consumer.append(job, verdicts)

@@ -18,7 +18,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _canonical(table: pa.Table) -> pa.Table:
