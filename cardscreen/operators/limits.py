@@ -1,6 +1,6 @@
 """Ranking a card's genuine payments, and the spending limit that the latest ones give."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardscreen.config import DEFAULT_RULES, Rules
@@ -56,27 +56,28 @@ def recent_genuine(ledger: DataFrame, recent_n: int) -> DataFrame:
     return ranked.where(F.col("ranking") <= recent_n)
 
 
-def amount_statistics(amount: Column) -> tuple[Column, Column]:
-    """Aggregates: the mean and the population standard deviation, exact for all-equal amounts."""
-    all_equal = F.min(amount) == F.max(amount)
-    mean = F.when(all_equal, F.min(amount)).otherwise(F.avg(amount))
-    return mean, F.when(all_equal, 0.0).otherwise(F.stddev_pop(amount))
-
-
-def control_limit(amount: Column, sigmas: float) -> Column:
-    """Aggregate: the mean plus ``sigmas`` population standard deviations."""
-    mean, deviation = amount_statistics(amount)
-    return mean + sigmas * deviation
+def amount_statistics(amount: Column, over: WindowSpec | None = None) -> tuple[Column, Column]:
+    """The mean and population standard deviation of a group or window; exact if all are equal."""
+    measures = [measure(amount) for measure in (F.min, F.max, F.avg, F.stddev_pop)]
+    lowest, highest, mean, deviation = [m.over(over) for m in measures] if over else measures
+    all_equal = lowest == highest
+    return F.when(all_equal, lowest).otherwise(mean), F.when(all_equal, 0.0).otherwise(deviation)
 
 
 def card_limits(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The upper control limit of every card with a genuine payment, and what it is made of."""
-    amount = F.col("amount")
-    mean, deviation = amount_statistics(amount)
+    mean, deviation = amount_statistics(F.col("amount"))
     by_card = recent_genuine(ledger, rules.recent_n).groupBy("card_id")
     return by_card.agg(
         F.count("*").alias("recent_rows"),
         mean.alias("mean_amount"),
         deviation.alias("stddev_amount"),
-        control_limit(amount, rules.sigmas).alias("ucl"),
+        (mean + rules.sigmas * deviation).alias("ucl"),
     )
+
+
+def latest_with_limit(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each card's latest genuine rows with its ``ucl``. One shuffle serves ranking and limit."""
+    mean, deviation = amount_statistics(F.col("amount"), over=Window.partitionBy("card_id"))
+    recent = recent_genuine(ledger, rules.recent_n)
+    return recent.withColumn("ucl", mean + rules.sigmas * deviation).where(F.col("ranking") == 1)

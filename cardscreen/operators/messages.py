@@ -26,13 +26,19 @@ def _parse_object(text: Column) -> Column:
     return F.from_json(wrapped, ArrayType(_PAYLOAD), {"allowNumericLeadingZeros": "true"})
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's typed fields and its ``reject_reason``, which is null if it is valid."""
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Add the ``payload`` as a struct of text, null unless the message is one whole JSON object."""
     parsed = F.col("_parsed")
     is_complete = (F.size(parsed) == 2) & (F.get(parsed, 1).card_id == _END_MARK)
-    payload = F.when(is_complete, F.get(parsed, 0))
+    arrays = with_columns_once(messages, _parsed=_parse_object(F.col("msg_value")))
+    return arrays.select(*messages.columns, F.when(is_complete, F.get(parsed, 0)).alias("payload"))
+
+
+def inspect_messages(messages: DataFrame) -> DataFrame:
+    """Add each message's typed fields and its ``reject_reason``, which is null if it is valid."""
+    payload = F.col("payload")
     fields = with_columns_once(
-        with_columns_once(messages, _parsed=_parse_object(F.col("msg_value"))),
+        with_payload(messages),
         _is_object=payload.isNotNull(),
         card_id=payload.card_id,
         member_id=payload.member_id,
@@ -48,7 +54,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         .when(is_blank("card_id"), "NO_CARD")
         .when(is_blank("pos_id"), "NO_POS")
     )
-    return fields.withColumn("reject_reason", reason).drop("_parsed", "_is_object")
+    return fields.withColumn("reject_reason", reason).drop("payload", "_is_object")
 
 
 def valid_payments(inspected: DataFrame, *extra: Column | str) -> DataFrame:

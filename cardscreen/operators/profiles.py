@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.rules import is_genuine
 from cardscreen.operators.keyed import first_per_key, last_write_wins, lookup
-from cardscreen.operators.limits import control_limit, recent_genuine
+from cardscreen.operators.limits import latest_with_limit
 from cardscreen.schemas import PROFILES
 
-_HOLDER_DETAILS = ["card_purchase_dt", "member_joining_dt", "country", "city"]
+HOLDER_DETAILS = ["card_purchase_dt", "member_joining_dt", "country", "city"]
 
 
 def lowest_scores(scores: DataFrame) -> DataFrame:
@@ -20,9 +20,29 @@ def lowest_scores(scores: DataFrame) -> DataFrame:
 
 def _holder_details(members: DataFrame, key: list[str], name: str) -> DataFrame:
     """The details of one row per key as a struct: that of the lowest card, then lowest values."""
-    preference = [F.asc_nulls_last(column) for column in ["card_id", *_HOLDER_DETAILS]]
+    preference = [F.asc_nulls_last(column) for column in ["card_id", *HOLDER_DETAILS]]
     chosen = first_per_key(members.dropna(subset=key), key, *preference)
-    return chosen.select(*key, F.struct(*_HOLDER_DETAILS).alias(name))
+    return chosen.select(*key, F.struct(*HOLDER_DETAILS).alias(name))
+
+
+def with_member_score(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """The rows whose member is in the score table, with that member's ``score``."""
+    return lookup(rows, lowest_scores(scores), "member_id", how="inner")
+
+
+def with_holder_details(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose member is a card holder, with the holder's dates and address.
+
+    Holders are matched by member, so a card that is not listed takes the details of another card of
+    its member. The table is cut to one row per key first, or a member with many cards would pair
+    each of them with all the others.
+    """
+    own_key = ["card_id", "member_id"]
+    any_card = _holder_details(members, ["member_id"], "any_card")
+    own_card = _holder_details(members, own_key, "own_card")
+    both = lookup(lookup(rows, any_card, "member_id", how="inner"), own_card, *own_key)
+    details = F.coalesce("own_card", "any_card")
+    return both.select(*rows.columns, *[details[name].alias(name) for name in HOLDER_DETAILS])
 
 
 def build_profiles(
@@ -30,24 +50,11 @@ def build_profiles(
 ) -> DataFrame:
     """One profile per card whose latest genuine payment names a member with details and a score.
 
-    Holders are matched by member, not by card, so a card that is not listed takes the details of
-    another card of its member. Both tables are cut to one row per key first, which keeps a member
-    with many cards or scores from multiplying rows.
+    Where several payments tie for latest, the one at the lowest terminal counts.
     """
-    holders = lowest_scores(scores).join(
-        _holder_details(members, ["member_id"], "any_card"), "member_id"
-    )
-    recent = recent_genuine(ledger, rules.recent_n)
-    limits = recent.groupBy("card_id").agg(control_limit(F.col("amount"), rules.sigmas).alias("ucl"))
-
-    candidates = lookup(recent.where(F.col("ranking") == 1), holders, "member_id", how="inner")
-    chosen = first_per_key(candidates, ["card_id"], F.asc("pos_id")).join(limits, "card_id")
-    own_key = ["card_id", "member_id"]
-    detailed = chosen.join(_holder_details(members, own_key, "own_card"), own_key, "left")
-    details = F.coalesce("own_card", "any_card")
-    return detailed.withColumns({name: details[name] for name in _HOLDER_DETAILS}).select(
-        *PROFILES.names
-    )
+    latest = latest_with_limit(ledger, rules)
+    candidates = with_holder_details(with_member_score(latest, scores), members)
+    return first_per_key(candidates, ["card_id"], F.asc("pos_id")).select(*PROFILES.names)
 
 
 def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:

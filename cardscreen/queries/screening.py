@@ -24,12 +24,6 @@ SECOND_RUN_FROM = date(2024, 2, 1)
 _VERDICT = ["reason", "status"]
 
 
-def _screened(spark: SparkSession, folder: str, with_ledger: bool = True) -> Warehouse:
-    consumer = Workbench(spark, folder).screening_consumer(with_ledger=with_ledger)
-    start_screening(consumer).awaitTermination()
-    return consumer.warehouse
-
-
 def split_at_arrival(messages: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The messages before the first one that arrived on or after ``day``, and the rest."""
     (cut,) = messages.where(F.col("arrived_at") >= start_of(day)).agg(F.min("seq")).first()
@@ -52,28 +46,25 @@ def _refresh_from_next_snapshots(data: Workbench, warehouse: Warehouse) -> None:
 
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid message with the verdict that the screening stream stored for it."""
-    return _screened(spark, folder).verdicts().select(*PAYMENTS.names, *_VERDICT)
+    warehouse = Workbench(spark, folder).screened_warehouse()
+    return warehouse.verdicts().select(*PAYMENTS.names, *_VERDICT)
 
 
 def stream_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger once the stream's verdicts have joined the history; ``seq`` marks streamed rows."""
-    return with_row_key(_screened(spark, folder).ledger(), "seq")
+    return with_row_key(Workbench(spark, folder).screened_warehouse().ledger(), "seq")
 
 
 def stream_position_update(spark: SparkSession, folder: str) -> DataFrame:
     """The stored profiles once genuine messages have moved their positions."""
-    return _screened(spark, folder, with_ledger=False).profiles().select(*PROFILES.names, "last_seq")
+    warehouse = Workbench(spark, folder).screened_warehouse(with_ledger=False)
+    return warehouse.profiles().select(*PROFILES.names, "last_seq")
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that arrived out of time order, and whether they wound their card's position back."""
-    return screening.late_verdicts(_screened(spark, folder, with_ledger=False).verdicts())
-
-
-def stream_card_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The state in which each message found its card, and the verdict that followed from it."""
-    verdicts = _screened(spark, folder, with_ledger=False).verdicts()
-    return verdicts.select("seq", "card_id", "last_postcode", "last_dt", "speed", *_VERDICT)
+    warehouse = Workbench(spark, folder).screened_warehouse(with_ledger=False)
+    return screening.late_verdicts(warehouse.verdicts())
 
 
 def score_stream_restart(

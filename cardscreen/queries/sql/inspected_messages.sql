@@ -1,18 +1,9 @@
-WITH objects AS (
-    SELECT *, CASE WHEN json_valid(msg_value) AND regexp_matches(msg_value, '^\s*\{')
-                   THEN msg_value END AS body
-    FROM pos_messages
-), texts AS (
-    SELECT *, json_extract_string(
-        body, ['card_id', 'member_id', 'amount', 'postcode', 'pos_id', 'transaction_dt']) AS f
-    FROM objects
-)
-SELECT seq, msg_partition, msg_key, msg_value, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
-       f[1] AS card_id, f[2] AS member_id, $decimal(f[3]) AS amount, f[4] AS postcode,
-       f[5] AS pos_id, $time(f[6]) AS transaction_dt,
-       CASE WHEN body IS NULL THEN 'BAD_JSON'
-            WHEN amount IS NULL THEN 'BAD_AMOUNT'
-            WHEN transaction_dt IS NULL THEN 'BAD_TIME'
-            WHEN coalesce(card_id, '') = '' THEN 'NO_CARD'
-            WHEN coalesce(pos_id, '') = '' THEN 'NO_POS' END AS reject_reason
-FROM texts
+SELECT *, CASE WHEN seq NOT IN (SELECT seq FROM decode_json) THEN 'BAD_JSON'
+               WHEN amount IS NULL THEN 'BAD_AMOUNT'
+               WHEN transaction_dt IS NULL THEN 'BAD_TIME'
+               WHEN coalesce(card_id, '') = '' THEN 'NO_CARD'
+               WHEN coalesce(pos_id, '') = '' THEN 'NO_POS' END AS reject_reason
+FROM stream_source LEFT JOIN (
+    SELECT * REPLACE ($decimal(amount) AS amount, $time(transaction_dt) AS transaction_dt)
+    FROM decode_json
+) USING (seq)

@@ -14,6 +14,7 @@ from cardscreen.sources.topic import FolderTopic
 from cardscreen.storage.scratch import materialize, materialize_all, scratch_path
 from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming.consumer import Consumer
+from cardscreen.streaming.screening import start_screening
 
 
 class Workbench(Inputs):
@@ -106,3 +107,9 @@ class Workbench(Inputs):
             lambda: warehouse.postcodes.replace(self.postcodes()),
         )
         return consumer
+
+    def screened_warehouse(self, with_ledger: bool = True) -> Warehouse:
+        """A warehouse into which the screening stream has read all messages."""
+        consumer = self.screening_consumer(with_ledger=with_ledger)
+        start_screening(consumer).awaitTermination()
+        return consumer.warehouse

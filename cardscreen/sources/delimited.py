@@ -62,10 +62,13 @@ def parse_lines(
     return split.withColumns(columns).drop("_fields")
 
 
-def read_delimited(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    """Headerless files from another system, in which only ``\\N`` has a special meaning."""
+def read_delimited(
+    spark: SparkSession, path: str, layout: StructType, escaped: bool = False
+) -> DataFrame:
+    """Headerless files: our own ``escaped`` exports, or others in which only ``\\N`` is special."""
     lines = spark.read.text(path).toDF("line_text")
-    return parse_lines(lines, layout).select(*layout.names)
+    decode = unescape_field if escaped else null_if_marked
+    return parse_lines(lines, layout, decode).select(*layout.names)
 
 
 def to_export_lines(rows: DataFrame) -> DataFrame:
