@@ -35,10 +35,13 @@ def fraud_rings(ledger: DataFrame, suspect_one_in: int = 10) -> DataFrame:
 
     A terminal is suspect if at least one in ``suspect_one_in`` of its payments is fraud.
     """
-    is_suspect = F.count_if(is_fraud()) * suspect_one_in >= F.count("*")
-    suspects = ledger.groupBy("pos_id").agg(is_suspect.alias("suspect")).where("suspect")
-    frauds = lookup(ledger.where(is_fraud()), suspects, "pos_id", how="left_semi")
-    links = materialize(frauds.groupBy("card_id", "pos_id").agg(F.sum("amount").alias("amount")))
+    # Only fraud is kept apart by card, so that one pass over the ledger leaves little.
+    by_link = ledger.groupBy("pos_id", F.when(is_fraud(), F.col("card_id")).alias("card_id"))
+    counts = materialize(by_link.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")))
+    of_fraud = F.isnotnull("card_id")
+    is_suspect = total("rows", where=of_fraud) * suspect_one_in >= F.sum("rows")
+    suspects = counts.groupBy("pos_id").agg(is_suspect.alias("suspect")).where("suspect")
+    links = materialize(lookup(counts.where(of_fraud), suspects, "pos_id", how="left_semi"))
     return _per_card(
         _with_components(links, "pos_id"),
         F.min("card_id").alias("ring_id"),

@@ -1,0 +1,74 @@
+"""The analyses that can be run on a warehouse by name."""
+
+import inspect
+
+from pyspark.sql import DataFrame
+
+from cardscreen.analytics import (
+    cards,
+    clipping,
+    data_quality,
+    networks,
+    places,
+    point_in_time,
+    rule_studies,
+    sketches,
+    terminals,
+    verdict_audits,
+)
+from cardscreen.config import DEFAULT_RULES, Rules
+from cardscreen.schemas import PAYMENTS
+from cardscreen.storage.warehouse import Warehouse
+
+REPORTS = {
+    analysis.__name__: analysis
+    for analysis in [
+        cards.card_velocity,
+        cards.distance_from_home,
+        cards.dormant_reactivations,
+        cards.duplicate_charges,
+        cards.fraud_episodes,
+        cards.travel_legs,
+        clipping.clipped_limits,
+        data_quality.amount_drift,
+        data_quality.ledger_integrity_audit,
+        data_quality.profile_conflicts,
+        networks.fraud_rings,
+        networks.linked_accounts,
+        networks.risk_propagation,
+        places.fraud_by_place,
+        places.fraud_hotspots,
+        places.neighbourhood_fraud_rate,
+        point_in_time.point_in_time_profiles,
+        rule_studies.backtest_rules,
+        rule_studies.score_threshold_curve,
+        sketches.active_cards,
+        sketches.amount_quantiles,
+        terminals.common_points_of_purchase,
+        terminals.location_history,
+        terminals.risk_ranking,
+        terminals.similar_terminals,
+        verdict_audits.locked_out_cards,
+        verdict_audits.member_exposure,
+        verdict_audits.repeated_message_verdicts,
+        verdict_audits.unknown_postcode_exposure,
+    ]
+}
+
+
+def run_report(name: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Run an analysis on the warehouse's current tables, which its parameters name."""
+    available = {
+        "ledger": warehouse.ledger_with_archive,
+        "profiles": warehouse.profiles,
+        "verdicts": warehouse.verdicts,
+        "payments": lambda: warehouse.verdicts().select(*PAYMENTS.names),
+        "members": warehouse.members.read,
+        "scores": warehouse.scores.read,
+        "postcodes": warehouse.postcodes.read,
+        "staged": warehouse.staged_history.read,
+        "rules": lambda: rules,
+    }
+    analysis = REPORTS[name]
+    wanted = inspect.signature(analysis).parameters
+    return analysis(**{table: read() for table, read in available.items() if table in wanted})

@@ -93,9 +93,9 @@ def train_and_evaluate(examples: DataFrame, held_out_from: date, warehouse: Ware
     The model is saved in the warehouse, and its quality in the table ``fraud_model_quality``.
     """
     is_held_out = F.col("transaction_dt") >= start_of(held_out_from)
-    model = train(examples.where(~is_held_out))
-    SavedModels(warehouse.spark, warehouse.path("fraud_model")).save(model)
-    predictions = with_probability(examples.where(is_held_out), model)
+    models = SavedModels(warehouse.spark, warehouse.path("fraud_model"))
+    models.save(train(examples.where(~is_held_out)))
+    predictions = with_probability(examples.where(is_held_out), models.newest())
     measured = quality(predictions).withColumn("held_out_from", F.lit(held_out_from))
     warehouse.table("fraud_model_quality", measured.schema).replace(measured)
     return predictions

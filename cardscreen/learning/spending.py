@@ -11,7 +11,7 @@ from cardscreen.functions.numbers import or_zero
 from cardscreen.functions.rules import is_genuine
 from cardscreen.functions.times import utc_hour
 from cardscreen.operators.keyed import lookup
-from cardscreen.storage.scratch import materialize, materialize_counted
+from cardscreen.storage.scratch import materialize
 
 # How many payments the typical card's variance is worth when a card's own is estimated.
 _PRIOR_PAYMENTS = 8
@@ -72,8 +72,8 @@ def card_segments(ledger: DataFrame, segments: int = 6, seed: int = 0) -> DataFr
         "night_share": F.count_if(utc_hour("transaction_dt") < 6) / F.count("*"),
     }
     by_card = _purchases(ledger).groupBy("card_id")
-    cards, count = materialize_counted(by_card.agg(*[usage[name].alias(name) for name in usage]))
-    if count == 0:
+    cards = materialize(by_card.agg(*[usage[name].alias(name) for name in usage]))
+    if cards.isEmpty():
         return cards.withColumn("segment", F.lit(0))
 
     moments = cards.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in usage]).first()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.operators.keyed import lookup
 from cardscreen.operators.timelines import group_row_limit
-from cardscreen.storage.scratch import materialize, materialize_counted
+from cardscreen.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     while True:
-        edges, count = materialize_counted(edges.select("a", "b").distinct())
+        edges = materialize(edges.select("a", "b").distinct())
+        count = edges.count()
         tasks = max(1, math.ceil(count / group_row_limit(edges.sparkSession, count)))
         merged = materialize(_merge_neighbours(edges, tasks, seed=len(merges)))
         merges.append(merged)

@@ -34,11 +34,14 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     """Join ``rows``, among which one key may be very common, to a ``table`` of that key.
 
     Spark broadcasts the table if its measured size allows, and otherwise splits a hot key over many
-    tasks. It can only split where both sides come straight from a shuffle, which a table that was
-    just aggregated by the key does not. Restating the key hides that partitioning from it.
+    tasks. It only does that where the join shares its partitioning with no neighbouring step, such
+    as an aggregation by the same key. Joining on the key's hash as well makes sure of it.
     """
-    restated = table.withColumns({name: F.when(F.isnotnull(name), F.col(name)) for name in key})
-    return rows.join(restated, list(key), how)
+    theirs = {name: f"_table_{name}" for name in key}
+    same_key = " AND ".join(f"{name} = {theirs[name]}" for name in key)
+    same_hash = f"hash({', '.join(key)}) = hash({', '.join(theirs.values())})"
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(f"{same_key} AND {same_hash}"), how)
+    return joined.drop(*theirs.values())
 
 
 def with_flag_if_in(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cardscreen.functions.geo import KM_PER_DEGREE
 from cardscreen.operators.keyed import lookup, upsert
 from cardscreen.operators.timelines import Timelines
 from cardscreen.schemas import schema
-from cardscreen.storage.scratch import materialize, materialize_counted
+from cardscreen.storage.scratch import materialize
 
 # Epoch second, latitude and longitude, with NaN for what is unknown.
 Fix = tuple[float, float, float]
@@ -59,32 +59,32 @@ def follow_positions(payments: Timelines) -> DataFrame:
 def _settle_entries(payments: Timelines) -> DataFrame:
     """The exact position with which each slice of a hot card is entered.
 
-    It starts from the guess that every slice accepts its last eligible payment. Slices are walked
-    from their guessed entry, and walked again if the slices before them turn out to end elsewhere.
-    Each pass settles at least one more slice of every card. In practice two passes settle all,
-    since walks from different entries coincide from the first payment that both accept.
+    Every slice is first walked from the card's starting position. That is a guess, but walks from
+    different entries coincide from the first payment that both accept, so it nearly always ends in
+    the right place. A slice is walked again whenever the slices before it end elsewhere than it
+    assumed. Each pass settles at least one more slice of every card; two usually settle all.
     """
     group, order = payments.group, payments.order
-    needed = [*group, *order, "here", "position", "max_speed", "eligible"]
-    rows = materialize(payments.hot_rows.where("eligible").select(*needed))
-    slices = materialize(
-        rows.groupBy(*group)
-        .agg(F.first("position").alias("start"), F.max_by("here", F.struct(*order)).alias("exit"))
-        .withColumn("walked_from", F.lit(None).cast(rows.schema["position"].dataType))
-    )
-    earlier_exit = F.last("exit", ignorenulls=True).over(payments.earlier_slices)
-    last_move = F.max_by("here", F.when(F.col("moves"), F.struct(*order)))
+    needed = dict.fromkeys([*group, *order, "here", "position", "max_speed", "eligible"])
+    rows = payments.hot_rows.where("eligible").select(*needed, F.col("position").alias("start"))
+    summary = [
+        F.first("start").alias("start"),
+        F.min_by("position", F.struct(*order)).alias("assumed"),
+        F.max_by("here", F.when(F.col("moves"), F.struct(*order))).alias("exit"),
+        # A payment at an unknown place is accepted from anywhere, so no entry can change the exit.
+        F.bool_or(F.isnull("here.lat")).alias("exit_is_certain"),
+    ]
+    entry = F.coalesce(F.last("exit", ignorenulls=True).over(payments.earlier_slices), "start")
+    is_settled = F.col("exit_is_certain") | F.col("entry").eqNullSafe(F.col("assumed"))
+
+    slices = _walk(rows, group, order).groupBy(*group).agg(*summary)
     while True:
-        entries = slices.withColumn("entry", F.coalesce(earlier_exit, "start"))
-        unsettled = entries.where(~F.col("entry").eqNullSafe(F.col("walked_from")))
-        stale, count = materialize_counted(unsettled.select(*group, "start", "entry"))
-        if count == 0:
-            return entries.select(*group, "entry")
-        restarts = stale.select(*group, F.col("entry").alias("position"))
-        walked = _walk(lookup(rows.drop("position"), restarts, *group, how="inner"), group, order)
-        exits = walked.groupBy(*group).agg(last_move.alias("exit"))
-        updates = stale.withColumnRenamed("entry", "walked_from").join(exits, group)
-        slices = materialize(upsert(slices, updates, group))
+        slices = materialize(slices.withColumn("entry", entry))
+        restarts = slices.where(~is_settled).select(*group, F.col("entry").alias("position"))
+        if restarts.isEmpty():
+            return slices.select(*group, "entry")
+        again = _walk(lookup(rows.drop("position"), restarts, *group, how="inner"), group, order)
+        slices = upsert(slices.drop("entry"), again.groupBy(*group).agg(*summary), group)
 
 
 def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

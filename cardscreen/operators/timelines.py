@@ -54,11 +54,10 @@ def split_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotSplit | None:
     if not total or largest <= limit:
         return None
     hot_keys = materialize(sizes.where(F.col("count") > limit))
-    (hot_rows,) = hot_keys.agg(F.sum("count")).first()
     return HotSplit(
         ordinary=lookup(rows, hot_keys, *key, how="left_anti"),
         hot=lookup(rows, hot_keys, *key, how="left_semi"),
-        hot_tasks=math.ceil(2 * hot_rows / limit),
+        hot_tasks=math.ceil(total / limit),
     )
 
 

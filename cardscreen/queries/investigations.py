@@ -24,7 +24,7 @@ def monthly_card_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """For every payment, its card's activity in the hour and the day before."""
-    return cards.card_velocity(Workbench(spark, folder).ledger())
+    return cards.card_velocity(Workbench(spark, folder).stored_ledger())
 
 
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,8 +39,7 @@ def fraud_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def dormant_card_reactivations(spark: SparkSession, folder: str) -> DataFrame:
     """Payments after 60 silent days, when the travel rule can no longer object."""
-    data = Workbench(spark, folder)
-    return cards.dormant_reactivations(data.ledger(), data.postcodes())
+    return cards.dormant_reactivations(*Workbench(spark, folder).stored_ledger_and_postcodes())
 
 
 def distance_from_home(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +60,7 @@ def terminal_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_point_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Terminals that may have been skimmed: many cards used them before their first fraud."""
-    return terminals.common_points_of_purchase(Workbench(spark, folder).ledger())
+    return terminals.common_points_of_purchase(Workbench(spark, folder).stored_ledger())
 
 
 def similar_terminals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1 @@
-SELECT seq, $decimal(j.amount) AS amount FROM decode_json j WHERE j.amount IS NOT NULL
+SELECT seq, $decimal(j.amount) AS amount FROM payload_texts j WHERE j.amount IS NOT NULL

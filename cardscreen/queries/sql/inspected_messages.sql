@@ -1,9 +1,6 @@
-SELECT *, CASE WHEN seq NOT IN (SELECT seq FROM decode_json) THEN 'BAD_JSON'
+SELECT *, CASE WHEN j.seq IS NULL THEN 'BAD_JSON'
                WHEN amount IS NULL THEN 'BAD_AMOUNT'
                WHEN transaction_dt IS NULL THEN 'BAD_TIME'
                WHEN coalesce(card_id, '') = '' THEN 'NO_CARD'
                WHEN coalesce(pos_id, '') = '' THEN 'NO_POS' END AS reject_reason
-FROM stream_source LEFT JOIN (
-    SELECT * REPLACE ($decimal(amount) AS amount, $time(transaction_dt) AS transaction_dt)
-    FROM decode_json
-) USING (seq)
+FROM stream_source LEFT JOIN decode_json j USING (seq)

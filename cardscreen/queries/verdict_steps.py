@@ -10,6 +10,7 @@ from cardscreen.operators.messages import inspect_messages, with_payload
 from cardscreen.operators.postcodes import with_distance, with_point
 from cardscreen.operators.scoring import with_limits
 from cardscreen.queries.workbench import Workbench
+from cardscreen.schemas import PAYMENTS
 
 
 def _from_profile_position(data: Workbench) -> DataFrame:
@@ -24,9 +25,9 @@ def message_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The six fields of every payload that is a JSON object, as text and not yet validated."""
-    payloads = with_payload(Workbench(spark, folder).messages())
-    return payloads.where(F.isnotnull("payload")).select("seq", "payload.*")
+    """The typed fields of every payload that is a JSON object, null where one is unreadable."""
+    inspected = inspect_messages(Workbench(spark, folder).messages())
+    return inspected.where(~F.col("reject_reason").eqNullSafe("BAD_JSON")).select(*PAYMENTS.names)
 
 
 def cast_fields(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,11 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Noting the Python call site of every column operation doubles the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # These two let every micro-batch reuse the code that earlier ones compiled.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             **(settings or {}),

@@ -115,7 +115,9 @@ class Table:
 
     def _write(self, rows: DataFrame, number: int, full: bool, note: str) -> None:
         name = f"v{number:08d}-{'full' if full else 'part'}-{note}".rstrip("-")
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.layout])
+        typed = rows.selectExpr(
+            [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.layout]
+        )
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(
             f"{self.folder.path}/{name}",
@@ -128,7 +130,7 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.layout]
             return self.spark.range(1).select(*nulls).limit(0)
         rows = self.spark.read.load(list(paths), self.file_format, self.layout, **options)
-        return rows.select(*self.layout.names)
+        return rows.selectExpr(self.layout.names)
 
 
 class MonthlyTable(Table):

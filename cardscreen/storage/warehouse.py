@@ -1,6 +1,7 @@
 """The screening system's stored tables."""
 
 import hashlib
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +95,15 @@ class Warehouse:
         """The current row of every payment, loaded or streamed, as of a screened batch."""
         return self._ledger_and_streamed_months(through)[0]
 
-    def _ledger_and_streamed_months(self, through: int | None) -> tuple[DataFrame, list]:
+    def ledger_with_archive(self) -> DataFrame:
+        """All payments ever recorded. A live row corrects an archived one of the same key."""
+        live, archived_months = self.ledger(), list(self.archive.month_folders())
+        overlaps = F.col("month").isin(archived_months)
+        return upsert(self.archive.read(), live.where(overlaps), LEDGER_KEY).unionByName(
+            live.where(~overlaps)
+        )
+
+    def _ledger_and_streamed_months(self, through: int | None) -> tuple[DataFrame, list[date]]:
         included = _batches_included(self.ledger_table.current())
         stored = self.ledger_table.read()
         if self.screened.last_batch_no() <= included:
