@@ -51,6 +51,9 @@ REPORTS = {
         verdict_audits.locked_out_cards,
         verdict_audits.member_exposure,
         verdict_audits.repeated_message_verdicts,
+        verdict_audits.rule_precision,
+        verdict_audits.stale_limits,
+        verdict_audits.stuck_positions,
         verdict_audits.unknown_postcode_exposure,
     ]
 }

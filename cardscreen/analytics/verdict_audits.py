@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.numbers import total
+from cardscreen.config import DEFAULT_RULES, SPEED, Rules
+from cardscreen.functions.numbers import or_zero, total
 from cardscreen.functions.rules import is_fraud, is_genuine, is_labelled
-from cardscreen.functions.times import start_of
+from cardscreen.functions.times import elapsed_seconds, start_of
 from cardscreen.operators.history import latest_per_payment, ledger_rows
 from cardscreen.operators.keyed import lookup, with_flag_if_in
-from cardscreen.operators.limits import recent_genuine
+from cardscreen.operators.limits import card_limits, recent_genuine
 from cardscreen.operators.timelines import Timelines
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.storage.scratch import materialize
@@ -125,3 +126,49 @@ def member_exposure(verdicts: DataFrame, profiles: DataFrame) -> DataFrame:
         total("ucl").alias("total_ucl"),
         *[total(name).alias(name) for name in outcomes],
     )
+
+
+def rule_precision(verdicts: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per reason, how its payments turned out where a delivered file gives their outcome.
+
+    Files favour suspicious payments, so ``fraud_share`` ranks the rules but overstates them all.
+    """
+    outcomes = ledger_rows(staged).select(*LEDGER_KEY, F.col("status").alias("outcome"))
+    checked, fraud = F.count_if(is_labelled("outcome")), F.count_if(is_fraud("outcome"))
+    final = latest_per_payment(verdicts, "seq").join(outcomes, LEDGER_KEY, "left")
+    return final.groupBy("reason").agg(
+        F.count("*").alias("payments"),
+        checked.alias("checked"),
+        fraud.alias("confirmed_fraud"),
+        F.try_divide(fraud, checked).alias("fraud_share"),
+        total("amount", where=is_fraud("outcome")).alias("fraud_amount"),
+    )
+
+
+def stuck_positions(verdicts: DataFrame, min_declines: int = 2) -> DataFrame:
+    """Positions from which a card was declined for speed again and again.
+
+    Only a genuine payment moves a card. One that was accepted in the wrong place, such as at an
+    online shop's address, shuts out the holder until enough time has passed.
+    """
+    by_position = verdicts.where(F.col("reason") == SPEED).groupBy(
+        "card_id", "last_postcode", "last_dt"
+    )
+    positions = by_position.agg(
+        F.count("*").alias("declines"),
+        F.count_distinct("postcode").alias("postcodes"),
+        F.sum("amount").alias("amount"),
+        F.max(elapsed_seconds("last_dt", "transaction_dt")).alias("seconds_blocked"),
+    )
+    return positions.where(F.col("declines") >= min_declines)
+
+
+def stale_limits(
+    profiles: DataFrame, ledger: DataFrame, tolerance: float = 0.25, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Cards whose limit a refresh would move by more than ``tolerance`` of its stored value."""
+    current = card_limits(ledger, rules).select("card_id", F.col("ucl").alias("current_ucl"))
+    stored = profiles.select("card_id", F.col("ucl").alias("stored_ucl"))
+    shift = F.col("current_ucl") - or_zero("stored_ucl")
+    moved = stored.join(current, "card_id").withColumn("shift", shift)
+    return moved.where(F.abs("shift") > tolerance * F.abs(or_zero("stored_ucl")) + HALF_A_CENT)

@@ -82,5 +82,7 @@ def card_segments(ledger: DataFrame, segments: int = 6, seed: int = 0) -> DataFr
         for name, (mean, deviation) in zip(usage, moments)
     ]
     points = cards.withColumn("features", array_to_vector(F.array(*standardised)))
-    learner = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-2, predictionCol="segment")
+    learner = KMeans(
+        k=segments, seed=seed, maxIter=50, tol=1e-2, solver="row", predictionCol="segment"
+    )
     return learner.fit(points).transform(points).drop("features")

@@ -20,8 +20,8 @@ def lowest_scores(scores: DataFrame) -> DataFrame:
 
 def _holder_details(members: DataFrame, key: list[str], name: str) -> DataFrame:
     """The details of one row per key as a struct: that of the lowest card, then lowest values."""
-    preference = [F.asc_nulls_last(column) for column in ["card_id", *HOLDER_DETAILS]]
-    chosen = first_per_key(members.dropna(subset=key), key, *preference)
+    lowest_first = [F.asc_nulls_last(column) for column in ["card_id", *HOLDER_DETAILS]]
+    chosen = first_per_key(members.dropna(subset=key), key, *lowest_first)
     return chosen.select(*key, F.struct(*HOLDER_DETAILS).alias(name))
 
 

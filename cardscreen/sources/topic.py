@@ -78,25 +78,35 @@ class FolderTopic:
     files_per_batch: int = 4
     max_batch_rows: int = MAX_BATCH_ROWS
 
-    def publish(self, messages: DataFrame, min_batches: int = 3) -> "FolderTopic":
+    def publish(self, messages: DataFrame, min_batches: int = 3) -> None:
         """Append stored messages, so that they arrive in ``seq`` order over several batches."""
         batches = max(min_batches, math.ceil(messages.count() / self.max_batch_rows))
         ranges = messages.select(*MESSAGES.names).repartitionByRange(
             batches * self.files_per_batch, "seq"
         )
-        folder = Folder(self.spark, self.path)
         unseen = f"_unpublished-{uuid.uuid4().hex}"
-        ranges.write.parquet(f"{folder.path}/{unseen}")
-
-        # A file stream takes files in the order of their modification times.
-        clock = max([time.time_ns() // 1_000_000, *self._publication_times()])
-        files = Folder(self.spark, f"{folder.path}/{unseen}")
-        parts = [name for name in files.names() if name.startswith("part-")]
-        for name in sorted(parts, key=lambda name: int(name.split("-")[1])):
-            clock += 1
-            files.set_modified_ms(name, clock)
-        folder.rename(unseen, f"until-{clock + 1}")
-        return self
+        ranges.write.parquet(f"{self.path}/{unseen}")
+        self._reveal_in_order(unseen)
+
+    def _reveal_in_order(self, unseen: str) -> None:
+        """Show files to the stream, which takes them in the order of their modification times."""
+        folder = Folder(self.spark, self.path)
+        names = Folder(self.spark, f"{self.path}/{unseen}").names()
+        parts = [name for name in names if name.startswith("part-")]
+        parts.sort(key=lambda name: int(name.split("-")[1]))
+        now = max([time.time_ns() // 1_000_000, *self._publication_times()])
+        seen = f"until-{now + len(parts)}"
+        if all(folder.set_modified_ms(f"{unseen}/{name}", ms) for ms, name in enumerate(parts, now)):
+            folder.rename(unseen, seen)
+            return
+
+        # An object store sets the times itself, when it renames a file.
+        folder.make(seen)
+        for name in parts:
+            folder.rename(f"{unseen}/{name}", f"{seen}/{name}")
+        stamps = [folder.modified_ms(f"{seen}/{name}") for name in parts]
+        if stamps != sorted(stamps):
+            raise OSError(f"the file system of {self.path} cannot keep a topic's files in order")
 
     def is_empty(self) -> bool:
         """Whether nothing has been published yet."""

@@ -8,8 +8,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._child("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._child("").getFileSystem(settings)
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -27,7 +29,11 @@ class Folder:
         """The folder's entries in name order."""
         if not self.has():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child("")))
+        # Fetched as one string, since a stream's folder has too many entries for a call each.
+        entries = self._fs.listStatus(self._child(""))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def make(self, name: str = "") -> None:
         """Create the folder, or one inside it, unless it exists."""
@@ -42,11 +48,10 @@ class Folder:
         """When an entry was last modified, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._child(name)).getModificationTime()
 
-    def set_modified_ms(self, name: str, millis: int) -> None:
-        """Set when an entry was last modified."""
+    def set_modified_ms(self, name: str, millis: int) -> bool:
+        """Set when an entry was last modified, and say whether the file system allowed it."""
         self._fs.setTimes(self._child(name), millis, -1)
-        if self.modified_ms(name) != millis:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
+        return self.modified_ms(name) == millis
 
     def make_temporary(self, name: str) -> str:
         """Create a new folder inside this one that goes away when the application ends."""

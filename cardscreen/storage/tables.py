@@ -7,7 +7,9 @@ table takes one writer at a time.
 """
 
 import itertools
+import math
 import re
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import reduce
@@ -24,14 +26,14 @@ from cardscreen.storage.files import Folder
 
 BatchSink = Callable[[DataFrame, int], None]
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(full|part)-?(.*)")
+_FOLDER_NAME = re.compile(r"v(\d+)-from(\d+)-?(.*)")
 
 
 class Version(NamedTuple):
-    """One write. A full one supersedes all before it; ``note`` is whatever the writer recorded."""
+    """One write. It supersedes the versions from ``first`` on; ``note`` is the writer's own."""
 
     number: int
-    full: bool
+    first: int
     note: str
     path: str
 
@@ -73,7 +75,7 @@ class Table:
 
     def replace(self, rows: DataFrame, note: str = "") -> DataFrame:
         """Make ``rows`` the table's contents and return them as stored."""
-        self._write(rows, self.next_number(), full=True, note=note)
+        self._write(rows, self.next_number(), first=1, note=note)
         self.declare()
         return self.read()
 
@@ -97,24 +99,26 @@ class Table:
         live = list(self._live_versions())
         newest = live[0].number if live else 0
         needed = {version.path for version in live}
-        return [v.path for v in self._attempts() if v.number < newest and v.path not in needed]
+        old = [version.path for version in self._attempts() if version.number < newest]
+        return [path for path in old if path not in needed]
 
     def _attempts(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
         return sorted(
-            Version(int(m[1]), m[2] == "full", m[3], f"{self.folder.path}/{m[0]}") for m in matches
+            Version(int(m[1]), int(m[2]), m[3], f"{self.folder.path}/{m[0]}") for m in matches
         )
 
     def _live_versions(self) -> Iterator[Version]:
-        """Complete versions from the newest back to the last full one."""
+        """The complete versions that no later one supersedes, newest first."""
+        covered_from = math.inf
         for version in reversed(self._attempts()):
-            if self.folder.has(f"{version.path.rpartition('/')[2]}/_SUCCESS"):
+            name = version.path.rpartition("/")[2]
+            if version.number < covered_from and self.folder.has(f"{name}/_SUCCESS"):
+                covered_from = version.first
                 yield version
-                if version.full:
-                    return
 
-    def _write(self, rows: DataFrame, number: int, full: bool, note: str) -> None:
-        name = f"v{number:08d}-{'full' if full else 'part'}-{note}".rstrip("-")
+    def _write(self, rows: DataFrame, number: int, first: int, note: str) -> None:
+        name = f"v{number:08d}-from{first}-{note}".rstrip("-")
         typed = rows.selectExpr(
             [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.layout]
         )
@@ -148,7 +152,8 @@ class MonthlyTable(Table):
 
     def replace_months(self, rows: DataFrame, note: str = "") -> DataFrame:
         """Replace the months that occur in ``rows``, keep the others, and return the table."""
-        self._write(rows, self.next_number(), full=False, note=note)
+        number = self.next_number()
+        self._write(rows, number, first=number, note=note)
         self.declare()
         return self.read()
 
@@ -186,10 +191,17 @@ def months_of(rows: DataFrame) -> list[date]:
 
 
 class BatchLog(Table):
-    """The output of a stream, one version per micro-batch. Its rows carry that ``batch_no``."""
+    """The output of a stream, one version per micro-batch. Its rows carry that ``batch_no``.
 
-    def __init__(self, spark: SparkSession, path: str, layout: StructType) -> None:
+    Every ``merge_every`` batches, one version takes in those before it, so that readers of a
+    long-running stream do not face a folder for every second.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: StructType, merge_every: int = 500
+    ) -> None:
         super().__init__(spark, path, schema(layout, batch_no=LONG))
+        self.merge_every = merge_every
 
     def last_batch_no(self) -> int:
         """The number of the last stored batch, 0 if there is none."""
@@ -198,8 +210,14 @@ class BatchLog(Table):
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The rows of the batches numbered above ``after`` and up to ``through``."""
+        last = sys.maxsize if through is None else through
         newer = itertools.takewhile(lambda version: version.number > after, self._live_versions())
-        return self._load([v.path for v in newer if through is None or v.number <= through])
+        rows = self._load([version.path for version in newer if version.first <= last])
+        return rows.where(f"batch_no > {after} AND batch_no <= {last}")
+
+    def contents(self) -> DataFrame:
+        """What the stream has produced so far."""
+        return self.read().drop("batch_no")
 
     def sink(self) -> BatchSink:
         """A ``foreachBatch`` function that stores each batch once, however often it is replayed."""
@@ -217,13 +235,18 @@ class BatchLog(Table):
                 batch.write.format("noop").mode("append").save()
                 return
             number = next(numbers)
-            self._append(batch.withColumn("batch_no", F.lit(number)), number, note)
+            rows, first = batch.withColumn("batch_no", F.lit(number)), number
+            if number % self.merge_every == 0:
+                rows, first = self._with_earlier_batches(rows, number)
+            self._write(rows, number, first, note)
             last_note = note
 
         return store
 
-    def _append(self, batch: DataFrame, number: int, note: str) -> None:
-        self._write(batch, number, full=False, note=note)
+    def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
+        """The rows of a merged version, and the first version that they supersede."""
+        last_merge = number - self.merge_every
+        return batch.unionByName(self.read(after=last_merge)), last_merge + 1
 
 
 class UpsertLog(BatchLog):
@@ -235,19 +258,25 @@ class UpsertLog(BatchLog):
         path: str,
         layout: StructType,
         key: Sequence[str],
-        compact_every: int = 500,
+        merge_every: int = 500,
     ) -> None:
-        super().__init__(spark, path, layout)
+        super().__init__(spark, path, layout, merge_every)
         self.key = key
-        self.compact_every = compact_every
 
-    def latest(self) -> DataFrame:
+    def contents(self) -> DataFrame:
         """The current row of every key."""
         return last_write_wins(self.read(), self.key, "batch_no").drop("batch_no")
 
-    def _append(self, batch: DataFrame, number: int, note: str) -> None:
-        compact = number % self.compact_every == 0
-        if compact:
-            rows = batch.select(*self.layout.names).unionByName(self.read())
-            batch = last_write_wins(rows, self.key, "batch_no")
-        self._write(batch, number, full=compact, note=note)
+    def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
+        rows, first = super()._with_earlier_batches(batch, number)
+        return last_write_wins(rows, self.key, "batch_no"), first
+
+
+class SnapshotLog(BatchLog):
+    """A table kept by a stream in complete mode, where every batch replaces all before it."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: StructType) -> None:
+        super().__init__(spark, path, layout, merge_every=1)
+
+    def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
+        return batch, 1

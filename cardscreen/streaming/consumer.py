@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.operators.messages import decode_messages
 from cardscreen.sources.topic import Topic
-from cardscreen.storage.tables import BatchLog, BatchSink, UpsertLog
+from cardscreen.storage.tables import BatchLog, BatchSink, SnapshotLog, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 
 LIVE_INTERVAL = "1 second"
@@ -59,19 +59,17 @@ class Consumer:
     def append(self, job: str, rows: DataFrame, mode: str = "append") -> RunningJob:
         """Keep a table of all the rows that a stream emits, each exactly once."""
         log = BatchLog(rows.sparkSession, self.path(job, "output"), rows.schema)
-        query = self.start(job, rows, log.sink(), mode)
-        return RunningJob(query, lambda: log.read().drop("batch_no"))
+        return RunningJob(self.start(job, rows, log.sink(), mode), log.contents)
 
     def upsert(self, job: str, aggregates: DataFrame, key: Sequence[str]) -> RunningJob:
         """Keep a table of the latest row per key. A batch writes only the keys that it changed."""
         log = UpsertLog(aggregates.sparkSession, self.path(job, "output"), aggregates.schema, key)
-        return RunningJob(self.start(job, aggregates, log.sink(), "update"), log.latest)
+        return RunningJob(self.start(job, aggregates, log.sink(), "update"), log.contents)
 
     def replace(self, job: str, summary: DataFrame) -> RunningJob:
         """Keep a table of bounded size that every batch writes anew."""
-        log = BatchLog(summary.sparkSession, self.path(job, "output"), summary.schema)
-        query = self.start(job, summary, log.sink(), "complete")
-        return RunningJob(query, lambda: log.read_version(log.current()).drop("batch_no"))
+        log = SnapshotLog(summary.sparkSession, self.path(job, "output"), summary.schema)
+        return RunningJob(self.start(job, summary, log.sink(), "complete"), log.contents)
 
     def start(self, job: str, rows: DataFrame, sink: BatchSink, mode: str) -> StreamingQuery:
         """Start handing the batches of ``rows`` to ``sink`` in the given output mode."""

@@ -1,5 +1,7 @@
 """Reading real files, a database and Kafka records."""
 
+import itertools
+
 import pytest
 
 from cardscreen import schemas
@@ -8,6 +10,7 @@ from cardscreen.plans.imports import import_scores
 from cardscreen.sources.delimited import read_delimited, read_numbered_lines
 from cardscreen.sources.jdbc import DatabaseTable
 from cardscreen.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
+from cardscreen.storage.files import Folder
 from cardscreen.storage.tables import BatchLog
 from cardscreen.streaming.consumer import Consumer
 from tests.building import at, by_seq, frame, messages, tuples
@@ -73,7 +76,21 @@ def test_kafka_is_read_from_the_start_in_bounded_batches(spark):
     }
 
 
-def test_a_folder_topic_delivers_bounded_batches_in_order(spark, warehouse, tmp_path):
+@pytest.fixture(params=["file system", "object store"])
+def storage(request, monkeypatch):
+    """Optionally act like an object store: times cannot be set, and a renamed file is new."""
+    if request.param == "object store":
+        rename, stamp, clock = Folder.rename, Folder.set_modified_ms, itertools.count(10**12)
+
+        def copy(folder, name, new_name):
+            rename(folder, name, new_name)
+            stamp(folder, new_name, next(clock))
+
+        monkeypatch.setattr(Folder, "set_modified_ms", lambda *_: False)
+        monkeypatch.setattr(Folder, "rename", copy)
+
+
+def test_a_folder_topic_delivers_bounded_batches_in_order(spark, warehouse, tmp_path, storage):
     topic = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=3, max_batch_rows=30)
     topic.publish(messages(spark, [""] * 120), min_batches=1)
     topic.publish(messages(spark, [""] * 30, first_seq=120), min_batches=1)

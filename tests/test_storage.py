@@ -74,13 +74,23 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     assert tuples(log.read(through=1)) == [(0, 1)]
 
 
+def test_merged_batches_can_still_be_read_apart(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), IDS, merge_every=3)
+    store = log.sink()
+    for batch_id in range(7):
+        store(spark.range(batch_id, batch_id + 1), batch_id)
+    assert tuples(log.contents()) == [(n,) for n in range(7)]
+    assert tuples(log.read(after=1, through=4), "batch_no") == [(2,), (3,), (4,)]
+    assert len(log.superseded()) == 4
+
+
 def test_an_upsert_log_compacts_itself_without_losing_keys(spark, tmp_path):
     layout = schema(id=LONG, value=LONG)
-    log = UpsertLog(spark, str(tmp_path), layout, ["id"], compact_every=3)
+    log = UpsertLog(spark, str(tmp_path), layout, ["id"], merge_every=3)
     store = log.sink()
     for batch_id, row in enumerate([(1, 10), (2, 20), (2, 21), (3, 30)]):
         store(frame(spark, layout, [row]), batch_id)
-    assert tuples(log.latest()) == [(1, 10), (2, 21), (3, 30)]
+    assert tuples(log.contents()) == [(1, 10), (2, 21), (3, 30)]
     assert len(log.superseded()) == 2
 
 
