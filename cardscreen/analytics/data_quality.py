@@ -1,8 +1,6 @@
 """Checks on the inputs that screening depends on."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,20 +136,20 @@ def amount_drift(
     """
     history = ledger.where(is_genuine() & F.isnotnull("amount"))
     rows = _stack(history.select("postcode", "amount"), payments.select("postcode", "amount"))
-    bin_no = reduce(add, [(F.col("amount") > edge).cast("int") for edge in edges])
-    bins, is_new = range(len(edges) + 1), F.col("is_new")
+    bin_no = F.expr(" + ".join(f"int(amount > {edge})" for edge in edges))
+    bins = range(len(edges) + 1)
 
-    def divergence(number: int) -> Column:
-        new, old = [
-            (F.count_if(side & (F.col("bin") == number)) + 1) / (F.count_if(side) + len(bins))
-            for side in (is_new, ~is_new)
-        ]
-        return (new - old) * F.log(new / old)
+    def shares(side: str) -> Column:
+        counts = ", ".join(f"count_if({side} AND bin = {number})" for number in bins)
+        return F.expr(f"transform(array({counts}), n -> (n + 1) / (count_if({side}) + {len(bins)}))")
 
+    terms = F.zip_with(
+        shares("is_new"), shares("NOT is_new"), lambda new, old: (new - old) * F.log(new / old)
+    )
     by_state = with_place_names(rows, postcodes).withColumn("bin", bin_no).groupBy("state_name")
     states = by_state.agg(
-        F.count_if(~is_new).alias("history_rows"),
-        F.count_if(is_new).alias("stream_rows"),
-        reduce(add, map(divergence, bins)).alias("psi"),
+        F.expr("count_if(NOT is_new)").alias("history_rows"),
+        F.count_if("is_new").alias("stream_rows"),
+        F.aggregate(terms, F.lit(0.0), lambda psi, term: psi + term).alias("psi"),
     )
-    return states.where((F.col("history_rows") > 0) & (F.col("stream_rows") > 0))
+    return states.where("history_rows > 0 AND stream_rows > 0")

@@ -14,6 +14,7 @@ from cardscreen.analytics import (
     rule_studies,
     sketches,
     terminals,
+    velocity,
     verdict_audits,
 )
 from cardscreen.config import DEFAULT_RULES, Rules
@@ -23,7 +24,6 @@ from cardscreen.storage.warehouse import Warehouse
 REPORTS = {
     analysis.__name__: analysis
     for analysis in [
-        cards.card_velocity,
         cards.distance_from_home,
         cards.dormant_reactivations,
         cards.duplicate_charges,
@@ -48,6 +48,7 @@ REPORTS = {
         terminals.location_history,
         terminals.risk_ranking,
         terminals.similar_terminals,
+        velocity.card_velocity,
         verdict_audits.locked_out_cards,
         verdict_audits.member_exposure,
         verdict_audits.repeated_message_verdicts,

@@ -62,22 +62,26 @@ def limit_parameter_sweep(
     cards = recent.groupBy("card_id").agg(*statistics)
     tested = lookup(ledger.where(is_held_out & is_labelled()), cards, "card_id", how="inner")
 
-    def outcome(n: int, sigmas: int) -> Column:
-        limit = F.col(f"mean_{n}") + sigmas * F.col(f"deviation_{n}")
-        flagged = F.when(limit.isNotNull(), over_limit(F.col("amount"), limit))
-        return F.struct(
-            F.lit(n).alias("recent_n"),
-            F.lit(sigmas).alias("sigmas"),
-            F.count_if(flagged & is_fraud()).alias("caught"),
-            F.count_if(~flagged & is_fraud()).alias("missed"),
-            F.count_if(flagged & is_genuine()).alias("false_alarms"),
-            F.count_if(~flagged & is_genuine()).alias("passed"),
-        )
-
-    outcomes = F.array(*[outcome(n, sigmas) for n in recent_ns for sigmas in sigma_choices])
-    hit_rate = F.try_divide("caught", F.col("caught") + F.col("false_alarms"))
-    swept = tested.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
-    return swept.withColumn("hit_rate", hit_rate)
+    # A payment's flags under all pairs form one of few patterns, so only those are counted.
+    settings = [(n, sigmas) for n in recent_ns for sigmas in sigma_choices]
+    limits = F.array(*[F.expr(f"mean_{n} + {sigmas} * deviation_{n}") for n, sigmas in settings])
+    flags = F.transform(limits, lambda ucl: F.when(ucl.isNotNull(), over_limit(F.col("amount"), ucl)))
+    patterns = tested.groupBy(is_fraud().alias("fraud"), flags.alias("flags")).count()
+    cells = {
+        "caught": "flagged AND fraud",
+        "missed": "NOT flagged AND fraud",
+        "false_alarms": "flagged AND NOT fraud",
+        "passed": "NOT flagged AND NOT fraud",
+    }
+    counts = (
+        patterns.select("fraud", "count", F.posexplode("flags").alias("setting", "flagged"))
+        .groupBy("setting")
+        .agg(*[total("count", where=F.expr(cell)).alias(name) for name, cell in cells.items()])
+    )
+    listed = ", ".join(f"({number}, {n}, {sigmas})" for number, (n, sigmas) in enumerate(settings))
+    grid = ledger.sparkSession.sql(f"VALUES {listed} AS grid(setting, recent_n, sigmas)")
+    swept = grid.join(counts, "setting", "left").drop("setting").fillna(0)
+    return swept.withColumn("hit_rate", F.expr("try_divide(caught, caught + false_alarms)"))
 
 
 def score_threshold_curve(ledger: DataFrame, scores: DataFrame) -> DataFrame:

@@ -18,9 +18,3 @@ def row_key() -> Column:
     """The key as ``card~terminal~time`` text, null if a part is missing."""
     separator = F.lit(KEY_SEPARATOR)
     return F.concat("card_id", separator, "pos_id", separator, format_time("transaction_dt"))
-
-
-def nulls_last(*names: str) -> Column:
-    """A struct for ``min`` and ``min_by`` that sorts by the columns in turn, with nulls last."""
-    parts = [(F.col(name).isNull().alias(f"no_{name}"), F.col(name)) for name in names]
-    return F.struct(*[part for pair in parts for part in pair])

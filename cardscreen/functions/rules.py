@@ -19,12 +19,12 @@ from cardscreen.functions.numbers import or_zero
 
 def is_genuine(status: str = "status") -> Column:
     """Whether the status is exactly GENUINE. Never null."""
-    return F.col(status).eqNullSafe(GENUINE)
+    return F.expr(f"{status} <=> '{GENUINE}'")
 
 
 def is_fraud(status: str = "status") -> Column:
     """Whether the status is exactly FRAUD. Never null."""
-    return F.col(status).eqNullSafe(FRAUD)
+    return F.expr(f"{status} <=> '{FRAUD}'")
 
 
 def is_labelled(status: str = "status") -> Column:

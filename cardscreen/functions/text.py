@@ -23,11 +23,6 @@ _ESCAPES = [
 _PARSERS = {TEXT: lambda text: text, INT: parse_integer, DOUBLE: parse_decimal}
 
 
-def is_blank(name: str) -> Column:
-    """Whether a text column is null or empty."""
-    return F.isnull(name) | (F.col(name) == "")
-
-
 def parse_as(text: Column, kind: DataType) -> Column:
     """A field as its declared type, or null if it does not spell one."""
     return _PARSERS[kind](text)

@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegressionModel as Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +27,16 @@ class SavedModels:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
 
-    def save(self, model: LogisticRegressionModel) -> None:
+    def save(self, model: Model) -> None:
         """Add a model as the newest."""
         name = f"{max(map(int, self.folder.names()), default=0) + 1:08d}"
         model.save(f"{self.folder.path}/{name}")
         self.folder.make(f"{name}/_SAVED")
 
-    def newest(self) -> LogisticRegressionModel | None:
+    def newest(self) -> Model | None:
         """Load the model that was saved last."""
         saved = [name for name in self.folder.names() if self.folder.has(f"{name}/_SAVED")]
-        return LogisticRegressionModel.load(f"{self.folder.path}/{saved[-1]}") if saved else None
+        return Model.load(f"{self.folder.path}/{saved[-1]}") if saved else None
 
 
 def with_features(rows: DataFrame, member_scores: DataFrame) -> DataFrame:
@@ -51,26 +52,26 @@ def labelled_examples(ledger: DataFrame, scores: DataFrame, postcodes: DataFrame
     return materialize(examples.select(*LEDGER_KEY, is_fraud().alias("is_fraud"), "features"))
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
+def train(examples: DataFrame) -> Model:
     """Fit a logistic regression, whose probabilities match the share of fraud on average.
 
-    One blank example of each label acts as a prior, which keeps the model defined on any history.
+    Reweighted least squares needs under ten passes over the examples and caches nothing. One blank
+    example of each label acts as a prior, which keeps the model defined on any history.
     """
     labelled = examples.select(F.col("is_fraud").cast("double").alias("label"), "features")
     blank = F.array_repeat(F.lit(0.0), len(fraud_features()))
     prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
     vectors = labelled.union(prior).withColumn("vector", array_to_vector("features"))
-    learner = LogisticRegression(
-        featuresCol="vector", probabilityCol="chances", regParam=1e-4, maxIter=40
+    learner = GeneralizedLinearRegression(
+        family="binomial", featuresCol="vector", predictionCol="probability", regParam=0.01, tol=1e-3
     )
     return learner.fit(vectors)
 
 
-def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_probability(rows: DataFrame, model: Model) -> DataFrame:
     """Replace the ``features`` of a table or stream by the ``probability`` of fraud."""
     predicted = model.transform(rows.withColumn("vector", array_to_vector("features")))
-    probability = vector_to_array("chances")[1].alias("probability")
-    return predicted.select(*rows.drop("features").columns, probability)
+    return predicted.drop("features", "vector")
 
 
 def quality(predictions: DataFrame) -> DataFrame:

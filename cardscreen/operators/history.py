@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.keys import row_key
 from cardscreen.functions.numbers import finite
-from cardscreen.functions.text import is_blank
 from cardscreen.functions.times import parse_time
 from cardscreen.operators.keyed import last_write_wins, lookup
 from cardscreen.operators.projection import with_columns_once
@@ -17,10 +16,16 @@ from cardscreen.schemas import (
     STAGED_HISTORY,
 )
 from cardscreen.sources.delimited import parse_lines, skip_headers
+from cardscreen.storage.scratch import materialize
 
 # The ledger's key with the time in front, where it settles most comparisons of a sort.
 _TIME_FIRST_KEY = ["transaction_dt", "card_id", "pos_id"]
 
+_REJECT_REASON = """
+    CASE WHEN coalesce(card_id, '') = '' THEN 'NO_CARD'
+         WHEN coalesce(pos_id, '') = '' THEN 'NO_POS'
+         WHEN parsed_dt IS NULL THEN 'BAD_TIME' END"""
+
 
 def stage_files(lines: DataFrame) -> DataFrame:
     """One staged row per line of the history files, except for each file's header."""
@@ -28,20 +33,15 @@ def stage_files(lines: DataFrame) -> DataFrame:
 
 
 def _validate(staged: DataFrame) -> DataFrame:
-    reason = (
-        F.when(is_blank("card_id"), "NO_CARD")
-        .when(is_blank("pos_id"), "NO_POS")
-        .when(F.isnull("parsed_dt"), "BAD_TIME")
-    )
     parsed = with_columns_once(staged, parsed_dt=parse_time(F.col("transaction_dt")))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", F.expr(_REJECT_REASON))
 
 
 def valid_rows(staged: DataFrame) -> DataFrame:
     """The staged rows with a complete key, typed as in the ledger, with their ``line_no``."""
     typed = {"transaction_dt": F.col("parsed_dt"), "amount": finite(F.col("amount"))}
     valid = _validate(staged).where(F.isnull("reason"))
-    return valid.withColumns(typed).select("line_no", *LEDGER_KEY, *LEDGER_VALUES)
+    return valid.withColumns(typed).selectExpr("line_no", *LEDGER_KEY, *LEDGER_VALUES)
 
 
 def rejected_rows(staged: DataFrame) -> DataFrame:
@@ -65,22 +65,30 @@ def with_row_key(ledger: DataFrame, *extra: str) -> DataFrame:
 
 
 def quarantined_rows(staged: DataFrame) -> DataFrame:
-    """Every staged row that is not in the ledger: rejected, a mere repeat, or overwritten."""
-    rows = _validate(staged).withColumn("amount", finite(F.col("amount")))
-    rows = rows.withColumn("values", F.struct(*LEDGER_VALUES))
-    valid = rows.where(F.isnull("reason"))
-    key = ["parsed_dt", "card_id", "pos_id"]
+    """Every staged row that is not in the ledger: rejected, a mere repeat, or overwritten.
+
+    Few keys have several lines. Counting hashes of the keys finds them with a narrow shuffle, and
+    only their lines are then compared.
+    """
+    key, is_valid = ["parsed_dt", "card_id", "pos_id"], F.isnull("reason")
+    rows = _validate(staged).withColumns(
+        {"amount": finite(F.col("amount")), "key_hash": F.xxhash64(*key)}
+    )
+    contested = rows.where(is_valid).groupBy("key_hash").count().where("count > 1")
+    suspects = materialize(
+        lookup(rows, contested, "key_hash")
+        .where(~is_valid | F.isnotnull("count"))
+        .select("line_no", "transaction_dt", *key, "reason", F.struct(*LEDGER_VALUES).alias("row"))
+    )
+
+    valid = suspects.where(is_valid)
     winners = valid.groupBy(*key).agg(
-        F.count("*").alias("lines"),
-        F.max("line_no").alias("winner_line_no"),
-        F.max_by("values", "line_no").alias("winner_values"),
+        F.max("line_no").alias("winner_line_no"), F.max_by("row", "line_no").alias("winner_row")
     )
-    is_repeat = F.col("values").eqNullSafe(F.col("winner_values"))
     losers = (
-        lookup(valid, winners.where(F.col("lines") > 1), *key, how="inner")
-        .where(F.col("line_no") != F.col("winner_line_no"))
-        .withColumn("reason", F.when(is_repeat, "REPEAT").otherwise("OVERWRITTEN"))
+        lookup(valid, winners, *key)
+        .where("line_no < winner_line_no")
+        .withColumn("reason", F.expr("IF(row <=> winner_row, 'REPEAT', 'OVERWRITTEN')"))
     )
-    shown = ["line_no", *LEDGER_KEY, "reason"]
-    rejected = rows.where(F.isnotnull("reason")).select(*shown)
-    return losers.select(*shown, "winner_line_no").unionByName(rejected, allowMissingColumns=True)
+    left_out = losers.unionByName(suspects.where(~is_valid), allowMissingColumns=True)
+    return left_out.select("line_no", *LEDGER_KEY, "reason", "winner_line_no")

@@ -2,23 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column) -> DataFrame:
-    """The first whole row of each key in the given order.
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """The first whole row of each key in an order given as SQL sort terms.
 
     Spark applies the cut before the shuffle as well, so a key with very many rows sends on only
     one from each task.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def last_write_wins(rows: DataFrame, key: Sequence[str], *write_order: str) -> DataFrame:
     """The whole row of each key that was written last, nulls included."""
-    return first_per_key(rows, key, *[F.desc(name) for name in write_order])
+    return first_per_key(rows, key, *[f"{name} DESC" for name in write_order])
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,8 +26,8 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 
     Only the keys of ``changes`` take part in the join, so a small change shuffles nothing.
     """
-    kept = stored.join(changes.select(*key), list(key), "left_anti").select(*stored.columns)
-    return kept.unionByName(changes.select(*stored.columns))
+    kept = stored.join(changes, list(key), "left_anti")
+    return changes.selectExpr(stored.columns).unionByName(kept)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cardscreen.functions.numbers import parse_decimal
-from cardscreen.functions.text import is_blank
 from cardscreen.functions.times import parse_time
 from cardscreen.operators.projection import with_columns_once
 from cardscreen.schemas import MESSAGE_REJECTS, PAYMENTS, TEXT, schema
@@ -16,6 +15,13 @@ _PAYLOAD = schema(
 )
 _END_MARK = "end of message"
 
+_REJECT_REASON = """
+    CASE WHEN NOT _is_object THEN 'BAD_JSON'
+         WHEN amount IS NULL THEN 'BAD_AMOUNT'
+         WHEN transaction_dt IS NULL THEN 'BAD_TIME'
+         WHEN coalesce(card_id, '') = '' THEN 'NO_CARD'
+         WHEN coalesce(pos_id, '') = '' THEN 'NO_POS' END"""
+
 
 def _parse_object(text: Column) -> Column:
     """Parse the payload as the first element of an array that a marker object closes.
@@ -47,19 +53,12 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         pos_id=payload.pos_id,
         transaction_dt=parse_time(payload.transaction_dt),
     )
-    reason = (
-        F.when(~F.col("_is_object"), "BAD_JSON")
-        .when(F.isnull("amount"), "BAD_AMOUNT")
-        .when(F.isnull("transaction_dt"), "BAD_TIME")
-        .when(is_blank("card_id"), "NO_CARD")
-        .when(is_blank("pos_id"), "NO_POS")
-    )
-    return fields.withColumn("reject_reason", reason).drop("payload", "_is_object")
+    return fields.withColumn("reject_reason", F.expr(_REJECT_REASON)).drop("payload", "_is_object")
 
 
-def valid_payments(inspected: DataFrame, *extra: Column | str) -> DataFrame:
+def valid_payments(inspected: DataFrame, *extra: str) -> DataFrame:
     """The payments among inspected messages, with any ``extra`` columns of their envelopes."""
-    return inspected.where(F.isnull("reject_reason")).select(*PAYMENTS.names, *extra)
+    return inspected.where(F.isnull("reject_reason")).selectExpr(*PAYMENTS.names, *extra)
 
 
 def rejected_messages(inspected: DataFrame) -> DataFrame:
@@ -67,6 +66,6 @@ def rejected_messages(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.isnotnull("reject_reason")).select(*MESSAGE_REJECTS.names)
 
 
-def decode_messages(messages: DataFrame, *extra: Column | str) -> DataFrame:
+def decode_messages(messages: DataFrame, *extra: str) -> DataFrame:
     """One typed payment per valid message, repeats included."""
     return valid_payments(inspect_messages(messages), *extra)

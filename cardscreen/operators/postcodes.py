@@ -10,21 +10,21 @@ from cardscreen.sources.delimited import parse_lines
 
 UNKNOWN_PLACE = "UNKNOWN"
 
+_REJECT_REASON = """
+    CASE WHEN post_id IS NULL THEN 'SHORT_LINE'
+         WHEN postcode = '' THEN 'NO_POSTCODE'
+         WHEN (abs(lat) <= 90 AND abs(lon) <= 180) IS NOT TRUE THEN 'BAD_COORDINATES' END"""
+
 
 def _validate(lines: DataFrame) -> DataFrame:
-    on_the_globe = (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
-    reason = (
-        F.when(F.isnull("post_id"), "SHORT_LINE")
-        .when(F.col("postcode") == "", "NO_POSTCODE")
-        .when(~on_the_globe.eqNullSafe(True), "BAD_COORDINATES")
-    )
-    return parse_lines(lines, POSTCODES, decode=lambda field: field).withColumn("reason", reason)
+    fields = parse_lines(lines, POSTCODES, decode=lambda field: field)
+    return fields.withColumn("reason", F.expr(_REJECT_REASON))
 
 
 def valid_postcodes(lines: DataFrame) -> DataFrame:
     """One position per postcode, from its last valid line. An invalid line hides nothing."""
     valid = _validate(lines).where(F.isnull("reason"))
-    return last_write_wins(valid, ["postcode"], "line_no").select(*POSTCODES.names)
+    return last_write_wins(valid, ["postcode"], "line_no").selectExpr(POSTCODES.names)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def with_point(
     rows: DataFrame, postcodes: DataFrame, postcode: str = "postcode", name: str = "point"
 ) -> DataFrame:
     """Add the ``lat`` and ``lon`` of a postcode column as a struct, null if it is unknown."""
-    points = postcodes.select(F.col("postcode").alias(postcode), F.struct("lat", "lon").alias(name))
+    points = postcodes.selectExpr(f"postcode AS {postcode}", f"struct(lat, lon) AS {name}")
     return lookup(rows, points, postcode)
 
 

@@ -18,18 +18,18 @@ def lowest_scores(scores: DataFrame) -> DataFrame:
     return known.groupBy("member_id").agg(F.min("score").alias("score"))
 
 
-def _holder_details(members: DataFrame, key: list[str], name: str) -> DataFrame:
-    """The details of one row per key as a struct: that of the lowest card, then lowest values."""
-    lowest_first = [F.asc_nulls_last(column) for column in ["card_id", *HOLDER_DETAILS]]
-    chosen = first_per_key(members.dropna(subset=key), key, *lowest_first)
-    return chosen.select(*key, F.struct(*HOLDER_DETAILS).alias(name))
-
-
 def with_member_score(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """The rows whose member is in the score table, with that member's ``score``."""
     return lookup(rows, lowest_scores(scores), "member_id", how="inner")
 
 
+def _holder_details(members: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The details of one row per key as a struct: that of the lowest card, then lowest values."""
+    lowest_first = [f"{column} NULLS LAST" for column in ["card_id", *HOLDER_DETAILS]]
+    chosen = first_per_key(members, key, *lowest_first)
+    return chosen.selectExpr(*key, f"struct({', '.join(HOLDER_DETAILS)}) AS {name}")
+
+
 def with_holder_details(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose member is a card holder, with the holder's dates and address.
 
@@ -42,19 +42,21 @@ def with_holder_details(rows: DataFrame, members: DataFrame) -> DataFrame:
     own_card = _holder_details(members, own_key, "own_card")
     both = lookup(lookup(rows, any_card, "member_id", how="inner"), own_card, *own_key)
     details = F.coalesce("own_card", "any_card")
-    return both.select(*rows.columns, *[details[name].alias(name) for name in HOLDER_DETAILS])
+    return both.withColumn("details", details).selectExpr(*rows.columns, "details.*")
+
+
+def one_per_card(candidates: DataFrame) -> DataFrame:
+    """Of the payments that tie for a card's latest, the one at the lowest terminal."""
+    return first_per_key(candidates, ["card_id"], "pos_id")
 
 
 def build_profiles(
     ledger: DataFrame, members: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """One profile per card whose latest genuine payment names a member with details and a score.
-
-    Where several payments tie for latest, the one at the lowest terminal counts.
-    """
+    """One profile per card whose latest genuine payment names a member with details and a score."""
     latest = latest_with_limit(ledger, rules)
     candidates = with_holder_details(with_member_score(latest, scores), members)
-    return first_per_key(candidates, ["card_id"], F.asc("pos_id")).select(*PROFILES.names)
+    return one_per_card(candidates).selectExpr(PROFILES.names)
 
 
 def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -62,15 +64,13 @@ def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Nothing is deleted: a card missing from ``new`` keeps its row, and a null keeps the old value.
     """
-    values = [name for name in PROFILES.names if name != "card_id"]
-    before, after = F.col("before"), F.col("after")
-    others = [name for name in old.columns if name not in [*PROFILES.names, "change"]]
-    both = old.select("card_id", F.struct(*values).alias("before"), *others).join(
-        new.select("card_id", F.struct(*values).alias("after")), "card_id", "full"
+    both = old.alias("old").join(new.alias("new"), F.expr("old.card_id = new.card_id"), "full")
+    return both.selectExpr(
+        *[f"coalesce(new.{name}, old.{name}) AS {name}" for name in new.columns],
+        *[name for name in old.columns if name not in [*new.columns, "change"]],
+        """CASE WHEN new.card_id IS NULL THEN 'KEPT'
+                WHEN old.card_id IS NULL THEN 'INSERTED' ELSE 'UPDATED' END AS change""",
     )
-    change = F.when(after.isNull(), "KEPT").when(before.isNull(), "INSERTED").otherwise("UPDATED")
-    merged = [F.coalesce(after[name], before[name]).alias(name) for name in values]
-    return both.select("card_id", *merged, change.alias("change"), *others)
 
 
 def move_positions(profiles: DataFrame, verdicts: DataFrame, *arrival_order: str) -> DataFrame:
@@ -78,15 +78,12 @@ def move_positions(profiles: DataFrame, verdicts: DataFrame, *arrival_order: str
 
     The last to arrive counts, even if it is dated earlier or has no postcode.
     """
-    genuine = verdicts.where(is_genuine()).withColumn("last_seq", F.col("seq"))
-    moving = ["postcode", "transaction_dt", "last_seq"]
-    moves = last_write_wins(genuine, ["card_id"], *arrival_order).select(
-        "card_id", F.struct(*moving).alias("move")
-    )
-    move = F.col("move")
+    last_genuine = last_write_wins(verdicts.where(is_genuine()), ["card_id"], *arrival_order)
+    move = "struct(postcode, transaction_dt, seq AS last_seq) AS move"
+    moves = last_genuine.selectExpr("card_id", move)
     moved = {
-        name: F.when(move.isNotNull(), move[name]).otherwise(F.col(name))
-        for name in moving
+        name: F.expr(f"IF(move IS NULL, {name}, move.{name})")
+        for name in moves.schema["move"].dataType.names
         if name in profiles.columns
     }
     return profiles.join(moves, "card_id", "left").withColumns(moved).drop("move")

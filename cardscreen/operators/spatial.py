@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.geo import KM_PER_DEGREE, great_circle_km, unit_vector
 
-_ADJACENT_CELLS = list(itertools.product((-1, 0, 1), repeat=3))
+_ADJACENT_CELLS = ", ".join(f"array{step}" for step in itertools.product((-1, 0, 1), repeat=3))
 
 
 def points_within(points: DataFrame, km: float) -> DataFrame:
@@ -19,7 +19,7 @@ def points_within(points: DataFrame, km: float) -> DataFrame:
     """
     edge = math.radians(km / KM_PER_DEGREE) + 1e-7
     cell = [F.floor(axis / edge) for axis in unit_vector(F.col("point"))]
-    steps = F.explode(F.lit([list(step) for step in _ADJACENT_CELLS])).alias("step")
+    steps = F.expr(f"explode(array({_ADJACENT_CELLS})) AS step")
     adjacent = F.array(*[index + F.col("step")[axis] for axis, index in enumerate(cell)])
 
     seekers = points.select("point", steps).select("point", adjacent.alias("cell"))

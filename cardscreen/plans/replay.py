@@ -11,20 +11,27 @@ from cardscreen.functions.rules import is_genuine
 from cardscreen.functions.times import utc_week
 from cardscreen.operators.history import latest_per_payment
 from cardscreen.operators.keyed import lookup, upsert
-from cardscreen.operators.limits import recent_genuine
+from cardscreen.operators.limits import latest_with_limit, recent_genuine
 from cardscreen.operators.messages import (
     decode_messages,
     inspect_messages,
     rejected_messages,
     valid_payments,
 )
-from cardscreen.operators.profiles import build_profiles, merge_profiles, move_positions
+from cardscreen.operators.profiles import (
+    lowest_scores,
+    merge_profiles,
+    move_positions,
+    one_per_card,
+)
 from cardscreen.operators.scoring import score_payments
 from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, MESSAGE_REJECTS, PAYMENTS, VERDICTS
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize, materialize_all
 from cardscreen.storage.warehouse import Warehouse
 
+_RULE_INPUTS = ["card_id", "score", "ucl", "postcode", "transaction_dt"]
+
 
 def score_messages(
     messages: DataFrame,
@@ -64,16 +71,27 @@ def replay_with_weekly_refresh(
     The whole ledger is only read at the start. The loop works on the few rows of each card that can
     still bear on a profile, so a week costs what its messages and the profiles cost.
     """
-    decoded = decode_messages(messages, utc_week("arrived_at").alias("week_start"))
-    payments, ledger, postcodes = materialize_all(decoded, ledger, postcodes)
+    dated = messages.withColumn("week_start", utc_week("arrived_at"))
+    payments, ledger, postcodes, holder_scores = materialize_all(
+        decode_messages(dated, "week_start"),
+        ledger.select(*LEDGER_KEY, *LEDGER_VALUES),
+        postcodes,
+        lowest_scores(scores).join(members.select("member_id").distinct(), "member_id"),
+    )
+
+    def rebuilt_from(rows: DataFrame) -> DataFrame:
+        """Profiles without the holder's details, which no rule reads."""
+        candidates = lookup(latest_with_limit(rows, rules), holder_scores, "member_id", how="inner")
+        return one_per_card(candidates).selectExpr(_RULE_INPUTS)
+
     # For each key that a message writes, the last week in which one does.
     writes = payments.groupBy(*LEDGER_KEY).agg(F.max("week_start").alias("last_written"))
-    writes, profiles = materialize_all(writes, build_profiles(ledger, members, scores, rules))
+    writes, profiles = materialize_all(writes, rebuilt_from(ledger))
     weeks = sorted(row.week_start for row in payments.select("week_start").distinct().collect())
     if not weeks:
         return score_payments(payments, profiles, postcodes, rules)
 
-    working = ledger.select(*LEDGER_KEY, *LEDGER_VALUES).join(writes, LEDGER_KEY, "left")
+    working = ledger.join(writes, LEDGER_KEY, "left")
     payments = materialize(lookup(payments, writes, *LEDGER_KEY), partition_by="week_start")
     scored = []
     for week in weeks:
@@ -85,9 +103,8 @@ def replay_with_weekly_refresh(
         scored.append(verdicts.drop("last_written"))
         if week != weeks[-1]:
             working = upsert(working, latest_per_payment(verdicts, "seq"), LEDGER_KEY)
-            rebuilt = build_profiles(working, members, scores, rules)
-            merged = merge_profiles(move_positions(profiles, verdicts, "seq"), rebuilt)
-            profiles = materialize(merged)
+            moved = move_positions(profiles, verdicts, "seq")
+            profiles = materialize(merge_profiles(moved, rebuilt_from(working)))
     return reduce(DataFrame.unionByName, scored)
 
 

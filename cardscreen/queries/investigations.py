@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardscreen.analytics import cards, networks, places, sketches, terminals
+from cardscreen.analytics import cards, networks, places, sketches, terminals, velocity
 from cardscreen.operators.history import ledger_rows, stage_files
 from cardscreen.operators.keyed import upsert
 from cardscreen.plans.summaries import publish_monthly_summary
@@ -24,7 +24,7 @@ def monthly_card_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """For every payment, its card's activity in the hour and the day before."""
-    return cards.card_velocity(Workbench(spark, folder).stored_ledger())
+    return velocity.card_velocity(Workbench(spark, folder).stored_ledger())
 
 
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ class Inputs:
         """The first history file, already split into fields."""
         name = "card_transactions_stg"
         staged = self._read(name).withColumn("file_name", F.lit(name))
-        return staged.select(*schemas.STAGED_HISTORY.names)
+        return staged.selectExpr(schemas.STAGED_HISTORY.names)
 
     def delivered_lines(self) -> DataFrame:
         """The lines of later history files: corrections, missed payments and checked outcomes."""

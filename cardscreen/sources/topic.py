@@ -20,6 +20,8 @@ from cardscreen.storage.files import Folder
 MAX_BATCH_ROWS = 2_000_000
 
 _OFFSET_BITS = 48
+# Small row groups let many tasks share the decoding of a batch's few files.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 class Topic(Protocol):
@@ -85,7 +87,7 @@ class FolderTopic:
             batches * self.files_per_batch, "seq"
         )
         unseen = f"_unpublished-{uuid.uuid4().hex}"
-        ranges.write.parquet(f"{self.path}/{unseen}")
+        ranges.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self.path}/{unseen}")
         self._reveal_in_order(unseen)
 
     def _reveal_in_order(self, unseen: str) -> None:

@@ -14,10 +14,10 @@ from functools import partial
 from typing import Any, ClassVar
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cardscreen.config import AMOUNT_TOLERANCE, LOW_SCORE, OK, OVER_UCL, SPEED, Rules
 from cardscreen.functions.numbers import or_zero
@@ -49,6 +49,7 @@ EVENTS = schema(
     ucl=DOUBLE,
     profile_version=LONG,
 )
+_NEUTRAL = {"seq": NONE, "second": NONE, "score": 0, "ucl": 0, "profile_version": 0}
 _ECHOED = ["seq", "card_id", "member_id", "amount", "postcode", "pos_id", "second"]
 _FINDINGS = schema(
     score=INT,
@@ -173,23 +174,21 @@ def _control_limit(amounts: list[tuple[float, int]], sigmas: float) -> float:
     return mean + sigmas * spread / math.sqrt(count)
 
 
-def as_events(rows: DataFrame, kind: int, **overrides: Column) -> DataFrame:
-    """Rows as events of one kind, with neutral values in the columns that they lack."""
+def as_events(rows: DataFrame, kind: int) -> DataFrame:
+    """Rows as events of one kind, with neutral values where they have none."""
     rows = rows.withColumns({"kind": F.lit(kind), "second": epoch_seconds("transaction_dt")})
-    rows = rows.withColumns(overrides)
 
-    def column(name: str) -> Column:
-        value = F.col(name) if name in rows.columns else F.lit(None)
-        if name in ("score", "ucl"):
-            return or_zero(value)
-        return F.coalesce(value, F.lit(NONE)) if EVENTS[name].dataType == LONG else value
+    def column(wanted: StructField) -> str:
+        given = wanted.name if wanted.name in rows.columns else "NULL"
+        value = f"coalesce({given}, {_NEUTRAL.get(wanted.name, 'NULL')})"
+        return f"CAST({value} AS {wanted.dataType.simpleString()}) AS {wanted.name}"
 
-    return rows.select(*[column(f.name).cast(f.dataType).alias(f.name) for f in EVENTS])
+    return rows.selectExpr([column(wanted) for wanted in EVENTS])
 
 
 def profile_events(stored_profiles: DataFrame) -> DataFrame:
     """Stored profiles as events. Their ``seq`` is the last genuine message that they reflect."""
-    return as_events(stored_profiles.drop("member_id"), PROFILE, seq=F.col("last_seq"))
+    return as_events(stored_profiles.withColumnRenamed("last_seq", "seq"), PROFILE)
 
 
 def shard_count(path: str, cards: DataFrame) -> int:
