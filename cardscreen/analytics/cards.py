@@ -84,7 +84,8 @@ def fraud_episodes(ledger: DataFrame) -> DataFrame:
         .transform(lambda rows: rows.where(fraud | after_fraud))
         .with_running_sums(including_row=True, episode_no=(~after_fraud).cast("int"))
     )
-    return episodes.rows.groupBy("card_id", F.col("episode_no").cast("int").alias("episode_no")).agg(
+    numbered = episodes.rows.withColumn("episode_no", F.col("episode_no").cast("int"))
+    return numbered.groupBy("card_id", "episode_no").agg(
         F.min(time).alias("first_dt"),
         F.max(F.when(fraud, time)).alias("last_dt"),
         F.count_if(fraud).alias("payments"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.config import AMOUNT_TOLERANCE, DEFAULT_RULES, Rules
+from cardscreen.functions.numbers import or_zero
 from cardscreen.functions.rules import is_genuine, over_limit
 from cardscreen.operators.keyed import lookup
 from cardscreen.operators.timelines import split_hot_keys
@@ -34,7 +35,8 @@ def clipped_limits(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def _clip_in_tasks(amounts: DataFrame, sigmas: float) -> DataFrame:
-    lists = amounts.groupBy("card_id").agg(F.collect_list(F.struct("amount", "copies")).alias("all"))
+    entry = F.struct("amount", "copies")
+    lists = amounts.groupBy("card_id").agg(F.collect_list(entry).alias("all"))
     return lists.mapInArrow(partial(_clip_batches, sigmas=sigmas), _CLIPPED)
 
 
@@ -80,7 +82,7 @@ def _clip_by_aggregation(amounts: DataFrame, sigmas: float) -> DataFrame:
                 (F.col("lowest") + mean + sigmas * F.sqrt(variance)).alias("ucl"),
                 kept.alias("kept"),
                 kept.eqNullSafe(F.first("kept")).alias("settled"),
-                (F.first("rounds") + F.when(kept < F.first("kept"), 1).otherwise(0)).alias("rounds"),
+                (F.first("rounds") + or_zero((kept < F.first("kept")).cast("int"))).alias("rounds"),
             )
         )
         if cards.where(~F.col("settled")).isEmpty():

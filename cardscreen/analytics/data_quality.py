@@ -115,7 +115,8 @@ def member_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that are in only one of two card-holder imports, as a change feed."""
     is_new, ids = F.col("is_new"), ["card_id", "member_id"]
     on_both_sides = (F.min(is_new) != F.max(is_new)).alias("on_both_sides")
-    rows = _stack(old, new).groupBy(*MEMBERS.names).agg(on_both_sides, F.max(is_new).alias("is_new"))
+    by_row = _stack(old, new).groupBy(*MEMBERS.names)
+    rows = by_row.agg(on_both_sides, F.max(is_new).alias("is_new"))
     changed = rows.where(~F.col("on_both_sides")).drop("on_both_sides")
     updated = changed.groupBy(*ids).agg(on_both_sides).where("on_both_sides")
     change = F.when(
@@ -141,7 +142,8 @@ def amount_drift(
 
     def shares(side: str) -> Column:
         counts = ", ".join(f"count_if({side} AND bin = {number})" for number in bins)
-        return F.expr(f"transform(array({counts}), n -> (n + 1) / (count_if({side}) + {len(bins)}))")
+        share = f"n -> (n + 1) / (count_if({side}) + {len(bins)})"
+        return F.expr(f"transform(array({counts}), {share})")
 
     terms = F.zip_with(
         shares("is_new"), shares("NOT is_new"), lambda new, old: (new - old) * F.log(new / old)

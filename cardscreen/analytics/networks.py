@@ -21,7 +21,8 @@ def _node(kind: str) -> Column:
 def _with_components(links: DataFrame, other: str) -> DataFrame:
     """Add the ``component`` to links between ``card_id`` and ``other``; null links to nothing."""
     card = _node("card_id")
-    components = connected_components(links.select(card, F.coalesce(_node(other), card)).toDF("a", "b"))
+    edges = links.select(card.alias("a"), F.coalesce(_node(other), card).alias("b"))
+    components = connected_components(edges)
     return lookup(links.withColumn("node", card), components, "node")
 
 
@@ -82,7 +83,8 @@ def risk_propagation(ledger: DataFrame, steps: int = 10, damping: float = 0.85)
     cards = links.groupBy("card_id").agg(terminals, defrauded, seed.alias("risk"))
     for step in range(1, steps + 1):
         sent = cards.select("card_id", (F.col("risk") / F.col("terminals")).alias("sent"))
-        passed_on = lookup(links, sent, "card_id").groupBy("pos_id").agg(F.avg("sent").alias("each"))
+        by_terminal = lookup(links, sent, "card_id").groupBy("pos_id")
+        passed_on = by_terminal.agg(F.avg("sent").alias("each"))
         risk = (1 - damping) * seed + damping * F.sum("each")
         by_card = lookup(links, passed_on, "pos_id").groupBy("card_id")
         cards = by_card.agg(terminals, defrauded, risk.alias("risk"))

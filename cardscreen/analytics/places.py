@@ -31,7 +31,9 @@ def fraud_by_place(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
         F.count_distinct("fraud_card").alias("fraud_cards"),
         total("amount", where=of_fraud).alias("fraud_amount"),
     )
-    level = F.when(F.isnull("state_name"), "TOTAL").when(F.isnull("city"), "STATE").otherwise("CITY")
+    level = (
+        F.when(F.isnull("state_name"), "TOTAL").when(F.isnull("city"), "STATE").otherwise("CITY")
+    )
     return levels.select(
         "month",
         level.alias("level"),
@@ -46,7 +48,9 @@ def fraud_by_place(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
 
 def _active_postcodes(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
     by_postcode = ledger.where(is_labelled()).groupBy("postcode")
-    counts = by_postcode.agg(F.count("*").alias("own_rows"), F.count_if(is_fraud()).alias("own_fraud"))
+    counts = by_postcode.agg(
+        F.count("*").alias("own_rows"), F.count_if(is_fraud()).alias("own_fraud")
+    )
     return materialize(with_point(counts, postcodes).where(F.isnotnull("point")))
 
 
@@ -84,7 +88,7 @@ def fraud_hotspots(
     min_fraud_rows: int = 3,
     min_lift: float = 1.5,
 ) -> DataFrame:
-    """The postcodes in high-fraud neighbourhoods, merged into hotspots by steps of at most ``km``."""
+    """The postcodes in high-fraud neighbourhoods, merged into hotspots by steps of up to ``km``."""
     pooled = _pool_neighbourhoods(_active_postcodes(ledger, postcodes), km)
     hot = materialize(
         pooled.where((F.col("fraud_rows") >= min_fraud_rows) & (F.col("lift") >= min_lift)).select(

@@ -96,7 +96,8 @@ def point_in_time_profiles(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     after_row = F.when(F.col("genuine") & ends_second, _profile_after_row(in_order, rules))
     return (
         rows.repartition(*group)
-        .withColumns({"own": F.isnull("ties"), "ties": F.coalesce("ties", _earlier_ties(timelines))})
+        .withColumn("own", F.isnull("ties"))
+        .withColumn("ties", F.coalesce("ties", _earlier_ties(timelines)))
         .withColumn("profile", after_row)
         .withColumn("profile", F.last("profile", ignorenulls=True).over(before))
         .where("own")
@@ -121,6 +122,7 @@ def judge_history(
         "over_ucl": over_limit(F.col("amount"), "ucl"),
         "too_fast": too_fast(speed, rules),
     }
-    reason = F.when(F.col("recent_rows") == 0, NO_HISTORY).otherwise(first_reason(*map(F.col, flags)))
+    first_objection = first_reason(*map(F.col, flags))
+    reason = F.when(F.col("recent_rows") == 0, NO_HISTORY).otherwise(first_objection)
     measured = with_distance(rows, postcodes, "last_postcode", "postcode")
     return measured.withColumns(flags).withColumn("reason", reason)

@@ -65,7 +65,8 @@ def limit_parameter_sweep(
     # A payment's flags under all pairs form one of few patterns, so only those are counted.
     settings = [(n, sigmas) for n in recent_ns for sigmas in sigma_choices]
     limits = F.array(*[F.expr(f"mean_{n} + {sigmas} * deviation_{n}") for n, sigmas in settings])
-    flags = F.transform(limits, lambda ucl: F.when(ucl.isNotNull(), over_limit(F.col("amount"), ucl)))
+    amount = F.col("amount")
+    flags = F.transform(limits, lambda ucl: F.when(ucl.isNotNull(), over_limit(amount, ucl)))
     patterns = tested.groupBy(is_fraud().alias("fraud"), flags.alias("flags")).count()
     cells = {
         "caught": "flagged AND fraud",

@@ -55,9 +55,9 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
 def first_terminal_use(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Flag payments at a terminal where their card has no genuine history.
 
-    The history is condensed into a blocked Bloom filter of two bytes per pair. The filter is a table
-    of words, built by an aggregation and probed by a join, so no machine has to hold all of it. A
-    familiar pair is never flagged; about one new pair in 200 is missed.
+    The history is condensed into a blocked Bloom filter of two bytes per pair. The filter is a
+    table of words, built by an aggregation and probed by a join, so no machine has to hold all of
+    it. A familiar pair is never flagged; about one new pair in 200 is missed.
     """
     familiar = ledger.where(is_genuine())
     pair = F.xxhash64("card_id", "pos_id")
@@ -66,7 +66,8 @@ def first_terminal_use(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     mask = _bit_mask(F.xxhash64(pair))
 
     words = familiar.groupBy(word).agg(F.bit_or(mask).alias("bits"))
-    probed = lookup(payments.select("seq", "card_id", "pos_id", word, mask.alias("mask")), words, "word")
+    probes = payments.select("seq", "card_id", "pos_id", word, mask.alias("mask"))
+    probed = lookup(probes, words, "word")
     first_use = or_zero("bits").bitwiseAND(F.col("mask")) != F.col("mask")
     return probed.select("seq", "card_id", "pos_id", first_use.alias("first_use"))
 

@@ -90,7 +90,7 @@ def common_points_of_purchase(ledger: DataFrame, days: int = 30, min_victims: in
 
 
 def similar_terminals(ledger: DataFrame, threshold: float = 0.5, min_cards: int = 5) -> DataFrame:
-    """All pairs of terminals whose sets of cards have a Jaccard similarity of at least ``threshold``.
+    """All pairs of terminals whose sets of cards reach a Jaccard similarity of ``threshold``.
 
     The result is exact. Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, "Efficient
     similarity joins for near duplicate detection", 2008): with each terminal's cards listed rarest
@@ -121,7 +121,7 @@ def similar_terminals(ledger: DataFrame, threshold: float = 0.5, min_cards: int
 
 
 def _candidate_pairs(cards: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a card with enough cards left after it in both lists to reach the overlap."""
+    """Pairs that share a card after which both lists still have enough cards to be similar."""
     threshold -= 1e-12
     overlap_per_card = threshold / (1 + threshold)
     listed = Timelines.of(cards, ["pos_id"], ["spread", "card_id"])
@@ -132,11 +132,13 @@ def _candidate_pairs(cards: DataFrame, threshold: float) -> DataFrame:
         .select("card_id", F.struct("size", "pos_id", "left").alias("entry"))
     )
     small, large = F.col("small"), F.col("large")
-    as_small = entries.toDF("card_id", "small").where(small.left >= 2 * overlap_per_card * small.size)
+    is_near_top = small.left >= 2 * overlap_per_card * small.size
+    as_small = entries.toDF("card_id", "small").where(is_near_top)
     sizes = small.size + large.size
     return (
         as_small.join(entries.toDF("card_id", "large"), "card_id")
         .where((small < large) & (F.least(small.left, large.left) >= overlap_per_card * sizes))
-        .select(small.pos_id.alias("small_id"), large.pos_id.alias("large_id"), sizes.alias("sizes"))
+        .select(small.pos_id, large.pos_id, sizes)
+        .toDF("small_id", "large_id", "sizes")
         .distinct()
     )

@@ -193,7 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(run: Callable, *shared: str) -> argparse.ArgumentParser:
         name, parents = run.__name__.replace("_", "-"), [groups[group] for group in shared]
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardscreen.functions.numbers import clamp
+
 # A degree of arc is 60 nautical miles of 1.1515 statute miles of 1.609344 km.
 KM_PER_DEGREE = 60 * 1.1515 * 1.609344
 
@@ -17,7 +19,7 @@ def great_circle_km(origin: Column, destination: Column) -> Column:
     from_lat, to_lat = F.radians(origin.lat), F.radians(destination.lat)
     across = F.cos(from_lat) * F.cos(to_lat) * F.cos(F.radians(origin.lon - destination.lon))
     cosine = F.sin(from_lat) * F.sin(to_lat) + across
-    arc = F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))))
+    arc = F.degrees(F.acos(clamp(cosine, 1.0)))
     same_point = (origin.lat == destination.lat) & (origin.lon == destination.lon)
     return F.when(same_point, 0.0).when(~same_point, arc * KM_PER_DEGREE)
 

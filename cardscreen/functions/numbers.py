@@ -34,3 +34,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, with null as 0."""
     return F.coalesce(value, F.lit(0))
+
+
+def clamp(value: Column, bound: float) -> Column:
+    """A value that is not null, kept between minus and plus ``bound``."""
+    return F.greatest(F.lit(-bound), F.least(F.lit(bound), value))

@@ -1,4 +1,4 @@
-"""Comma-delimited text: reading fields by position, and escaping them so that any value survives."""
+"""Fields of comma-delimited text: reading them, and escaping them so that any value survives."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

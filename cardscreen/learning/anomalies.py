@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.times import utc_hour
-from cardscreen.learning.features import amount_deviation, overall_habits, place_surprise, with_habits
+from cardscreen.learning.features import (
+    amount_deviation,
+    overall_habits,
+    place_surprise,
+    with_habits,
+)
 from cardscreen.operators.postcodes import with_place_names
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.storage.scratch import materialize
@@ -37,7 +42,8 @@ def anomaly_scores(ledger: DataFrame, postcodes: DataFrame) -> DataFrame:
     payments = sum(count for trait, _, count in histograms if trait == 0)
     anomaly = F.lit(0.0)
     for trait in range(len(traits) if payments else 0):
-        rarity = {bin_no: math.log(payments / count) for of, bin_no, count in histograms if of == trait}
-        by_bin = F.map_from_arrays(F.lit(list(rarity)), F.lit(list(rarity.values())))
+        counts = {bin_no: count for of_trait, bin_no, count in histograms if of_trait == trait}
+        rarities = [math.log(payments / count) for count in counts.values()]
+        by_bin = F.map_from_arrays(F.lit(list(counts)), F.lit(rarities))
         anomaly += by_bin[F.col("bins")[trait]]
     return binned.select(*LEDGER_KEY, anomaly.alias("anomaly"))

@@ -60,10 +60,15 @@ def train(examples: DataFrame) -> Model:
     """
     labelled = examples.select(F.col("is_fraud").cast("double").alias("label"), "features")
     blank = F.array_repeat(F.lit(0.0), len(fraud_features()))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
+    both_labels = examples.sparkSession.range(2, numPartitions=1)
+    prior = both_labels.select(F.col("id").cast("double"), blank)
     vectors = labelled.union(prior).withColumn("vector", array_to_vector("features"))
     learner = GeneralizedLinearRegression(
-        family="binomial", featuresCol="vector", predictionCol="probability", regParam=0.01, tol=1e-3
+        family="binomial",
+        featuresCol="vector",
+        predictionCol="probability",
+        regParam=0.01,
+        tol=1e-3,
     )
     return learner.fit(vectors)
 

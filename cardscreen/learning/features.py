@@ -9,13 +9,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.functions.numbers import or_zero
+from cardscreen.functions.numbers import clamp, or_zero
 from cardscreen.functions.rules import low_score
 from cardscreen.functions.times import utc_hour, utc_month
 from cardscreen.operators.keyed import lookup
 
 # Whose habits are kept, and the columns that identify them.
-HABIT_KEYS = {"card": ["card_id"], "terminal": ["pos_id"], "card_in_state": ["card_id", "state_name"]}
+HABIT_KEYS = {
+    "card": ["card_id"],
+    "terminal": ["pos_id"],
+    "card_in_state": ["card_id", "state_name"],
+}
 
 # The spread of log amounts that is assumed without history, and how many payments that is worth.
 _PRIOR_SPREAD = 0.7
@@ -55,19 +59,20 @@ def with_earlier_habits(rows: DataFrame) -> DataFrame:
     sums, habits = _sums(), {}
     for kind, key in HABIT_KEYS.items():
         months = rows.groupBy(*key, "month").agg(*[sums[name].alias(name) for name in sums])
-        before = Window.partitionBy(*key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*key).orderBy("month")
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
         so_far = F.struct(*[F.sum(name).over(before).alias(name) for name in sums])
         habits[kind] = months.select(*key, "month", so_far.alias(kind))
     return with_habits(rows, habits)
 
 
 def amount_deviation(kind: str) -> Column:
-    """How many spreads the log amount lies above a habit's mean, within ±6; 0 if either is unknown."""
+    """How many spreads, up to six, the log amount is above or below a habit's; 0 if unknown."""
     habit = F.col(kind)
     mean = F.try_divide(habit.logs, habit.amounts)
     squares = habit.squares - habit.logs * mean + _PRIOR_PAYMENTS * _PRIOR_SPREAD**2
     deviation = (log_amount() - mean) / F.sqrt(squares / (habit.amounts + _PRIOR_PAYMENTS))
-    return F.greatest(F.lit(-6.0), F.least(F.lit(6.0), or_zero(deviation)))
+    return clamp(or_zero(deviation), 6.0)
 
 
 def place_surprise() -> Column:
@@ -76,7 +81,7 @@ def place_surprise() -> Column:
 
 
 def fraud_features() -> dict[str, Column]:
-    """The classifier's inputs by name, from a payment, its habits and its ``score``. None is null."""
+    """The classifier's inputs, never null, from a payment, its habits and its ``score``."""
     hour, amount = utc_hour("transaction_dt"), or_zero("amount")
     features = {
         "log_amount": F.log1p(F.least(F.abs(amount), F.lit(1e6))),

@@ -34,7 +34,8 @@ def _fit(patterns: np.ndarray, payments: np.ndarray, frauds: np.ndarray) -> np.n
     for _ in range(1000):
         chance = 1 / (1 + np.exp(-patterns @ weights))
         gradient = patterns.T @ (payments * chance - frauds) + weights
-        curvature = (patterns.T * payments * chance * (1 - chance)) @ patterns + np.eye(len(weights))
+        variance = payments * chance * (1 - chance)
+        curvature = (patterns.T * variance) @ patterns + np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         length = np.abs(step).sum()
         weights -= step / max(1.0, length)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.functions.numbers import or_zero
+from cardscreen.functions.numbers import clamp, or_zero
 from cardscreen.functions.rules import is_genuine
 from cardscreen.functions.times import utc_hour
 from cardscreen.operators.keyed import lookup
@@ -46,7 +46,8 @@ def spending_limits(ledger: DataFrame, coverage: float = 0.95) -> DataFrame:
 
     def forecast(n: Column, mean: Column, squares: Column) -> tuple[Column, Column]:
         """The expected log amount of a card's next payment, and its spread."""
-        variance = (squares + _PRIOR_PAYMENTS * within) / (F.greatest(n - 1, F.lit(0)) + _PRIOR_PAYMENTS)
+        freedom = F.greatest(n - 1, F.lit(0))
+        variance = (squares + _PRIOR_PAYMENTS * within) / (freedom + _PRIOR_PAYMENTS)
         trust = n * between / (n * between + variance)
         return centre + trust * (mean - centre), F.sqrt(variance + (1 - trust) * between)
 
@@ -59,8 +60,8 @@ def spending_limits(ledger: DataFrame, coverage: float = 0.95) -> DataFrame:
         margin = NormalDist().inv_cdf(coverage)
 
     expected, spread = forecast(n, mean, squares)
-    log_limit = F.greatest(F.lit(-_LARGEST_LOG), F.least(F.lit(_LARGEST_LOG), expected + margin * spread))
-    return cards.select("card_id", n.alias("training_rows"), F.exp(log_limit).alias("spending_limit"))
+    limit = F.exp(clamp(expected + margin * spread, _LARGEST_LOG))
+    return cards.select("card_id", n.alias("training_rows"), limit.alias("spending_limit"))
 
 
 def card_segments(ledger: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:

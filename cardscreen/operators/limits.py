@@ -38,7 +38,8 @@ def rank_genuine(ledger: DataFrame) -> DataFrame:
 
     later_periods = Window.partitionBy("card_id").orderBy(F.desc("period"))
     rows_ahead = F.sum("count").over(later_periods) - F.col("count")
-    offsets = rows.where(is_busy).groupBy("card_id", "period").count().withColumn("ahead", rows_ahead)
+    periods = rows.where(is_busy).groupBy("card_id", "period").count()
+    offsets = periods.withColumn("ahead", rows_ahead)
 
     ranked = rows.withColumn("rank_in_period", _recency_rank("card_id", "period"))
     ranking = (F.col("rank_in_period") + or_zero("ahead")).cast("int")

@@ -40,9 +40,12 @@ def with_point(
     return lookup(rows, points, postcode)
 
 
-def with_distance(rows: DataFrame, postcodes: DataFrame, origin: str, destination: str) -> DataFrame:
+def with_distance(
+    rows: DataFrame, postcodes: DataFrame, origin: str, destination: str
+) -> DataFrame:
     """Add ``km``, the distance between two postcode columns, null if either is unknown."""
-    located = with_point(with_point(rows, postcodes, origin, "_from"), postcodes, destination, "_to")
+    located = with_point(rows, postcodes, origin, "_from")
+    located = with_point(located, postcodes, destination, "_to")
     km = great_circle_km(F.col("_from"), F.col("_to"))
     return located.select(*rows.columns, km.alias("km"))
 

@@ -12,7 +12,7 @@ _ADJACENT_CELLS = ", ".join(f"array{step}" for step in itertools.product((-1, 0,
 
 
 def points_within(points: DataFrame, km: float) -> DataFrame:
-    """Pair each distinct ``point`` with the whole row, as ``neighbour``, of all at most ``km`` away.
+    """Pair each distinct ``point`` with every row at most ``km`` away, as its ``neighbour``.
 
     A point is its own neighbour. Points are placed in a grid of cubes around the globe's centre,
     and only adjacent cubes are compared, which holds at the poles and across longitude 180 too.

@@ -75,8 +75,9 @@ def load_history_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     ledger = load_history(staged, warehouse)
 
     delivered = materialize(valid_rows(staged).select(*LEDGER_KEY).distinct())
-    replaced = known.join(delivered, LEDGER_KEY, "left_semi").withColumn("origin", F.lit("REPLACED"))
-    origins = delivered.join(replaced, LEDGER_KEY, "left").fillna("INSERTED", ["origin"])
+    replaced = known.join(delivered, LEDGER_KEY, "left_semi")
+    origins = delivered.join(replaced.withColumn("origin", F.lit("REPLACED")), LEDGER_KEY, "left")
+    origins = origins.fillna("INSERTED", ["origin"])
     return ledger.join(origins, LEDGER_KEY, "left").fillna("HISTORY", ["origin"])
 
 
@@ -85,7 +86,9 @@ def compact(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, warehouse.upsert_ledger, warehouse.store_positions)
 
 
-def archive_ledger(warehouse: Warehouse, keep_from: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def archive_ledger(
+    warehouse: Warehouse, keep_from: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Move rows dated before ``keep_from`` to the archive, unless a card's limit depends on them.
 
     The archive is written first and by key, so a run that is repeated, or that died between the two

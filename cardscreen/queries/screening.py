@@ -51,7 +51,7 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger once the stream's verdicts have joined the history; ``seq`` marks streamed rows."""
+    """The ledger once the stream's verdicts have joined the history; only they have a ``seq``."""
     return with_row_key(Workbench(spark, folder).screened_warehouse().ledger(), "seq")
 
 
@@ -62,7 +62,7 @@ def stream_position_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that arrived out of time order, and whether they wound their card's position back."""
+    """Messages that arrived out of time order, and whether they wound a card's position back."""
     warehouse = Workbench(spark, folder).screened_warehouse(with_ledger=False)
     return screening.late_verdicts(warehouse.verdicts())
 

@@ -1,5 +1,6 @@
 WITH settings AS (
-    SELECT recent_n, unnest([1, 2, 3, 4]) AS sigmas FROM (SELECT unnest([5, 10, 20, 50]) AS recent_n)
+    SELECT recent_n, unnest([1, 2, 3, 4]) AS sigmas
+    FROM (SELECT unnest([5, 10, 20, 50]) AS recent_n)
 ), limits AS (
     SELECT recent_n, sigmas, card_id, avg(amount) + sigmas * stddev_pop(amount) AS ucl
     FROM settings JOIN (

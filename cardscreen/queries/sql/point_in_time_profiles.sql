@@ -11,5 +11,6 @@ SELECT w.card_id, w.pos_id, w.transaction_dt, count(g.ranking) AS recent_rows,
        avg(g.amount) + 3 * stddev_pop(g.amount) AS ucl,
        first(g.postcode ORDER BY g.ranking, g.pos_id) AS last_postcode,
        max(g.transaction_dt) AS last_dt
-FROM wanted w LEFT JOIN genuine g ON g.card_id = w.card_id AND g.ranking = w.top_of_second + w.behind
+FROM wanted w
+LEFT JOIN genuine g ON g.card_id = w.card_id AND g.ranking = w.top_of_second + w.behind
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH RECURSIVE steps AS MATERIALIZED (
     SELECT m.*, z.lat, z.lon, coalesce(p.score, 0) AS score, coalesce(p.ucl, 0) AS ucl,
-           coalesce(p.score, 0) < 200 AS low_score, m.amount - coalesce(p.ucl, 0) > 1e-9 AS over_ucl,
+           coalesce(p.score, 0) < 200 AS low_score,
+           m.amount - coalesce(p.ucl, 0) > 1e-9 AS over_ucl,
            row_number() OVER (PARTITION BY m.card_id ORDER BY m.seq) AS step
     FROM decode_messages m
     LEFT JOIN build_profiles p ON p.card_id = m.card_id

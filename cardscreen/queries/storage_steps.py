@@ -56,7 +56,7 @@ def ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored profiles after merging in those that the next snapshots give on the same ledger."""
+    """The stored profiles after merging in those from the next snapshots and the same ledger."""
     data = Workbench(spark, folder)
     warehouse, ledger = data.empty_warehouse(), data.stored_ledger()
     merge_into_profiles(build_profiles(ledger, data.members(), data.scores()), warehouse, through=0)
@@ -97,7 +97,8 @@ def stream_ledger_sink(spark: SparkSession, folder: str) -> DataFrame:
 def stream_card_state(spark: SparkSession, folder: str) -> DataFrame:
     """The state in which each streamed payment found its card, and the verdict that followed."""
     verdicts = Workbench(spark, folder).screened_warehouse(with_ledger=False).verdicts()
-    return verdicts.select("seq", "card_id", "last_postcode", "last_dt", "speed", "reason", "status")
+    state = ["last_postcode", "last_dt"]
+    return verdicts.select("seq", "card_id", *state, "speed", "reason", "status")
 
 
 def stream_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +119,7 @@ def stream_micro_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition, the messages counted by a consumer that stopped and resumed: each just once."""
+    """Per partition, the messages counted, once each, by a consumer that stopped and resumed."""
     data = Workbench(spark, folder)
     consumer = data.idle_consumer()
     for messages in split_at_arrival(data.messages(), SECOND_RUN_FROM):

@@ -38,7 +38,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
-            # Noting the Python call site of every column operation doubles the time to build a plan.
+            # Noting the Python call site of every column operation makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # These two let every micro-batch reuse the code that earlier ones compiled.
             "spark.sql.artifact.isolation.enabled": "false",

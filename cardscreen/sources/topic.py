@@ -98,7 +98,8 @@ class FolderTopic:
         parts.sort(key=lambda name: int(name.split("-")[1]))
         now = max([time.time_ns() // 1_000_000, *self._publication_times()])
         seen = f"until-{now + len(parts)}"
-        if all(folder.set_modified_ms(f"{unseen}/{name}", ms) for ms, name in enumerate(parts, now)):
+        paths = [f"{unseen}/{name}" for name in parts]
+        if all(folder.set_modified_ms(path, millis) for millis, path in enumerate(paths, now)):
             folder.rename(unseen, seen)
             return
 

@@ -104,8 +104,8 @@ def card_testing_alerts(
     """Flag large payments that follow several tiny ones, the way stolen cards are tried out.
 
     For each card and block of time, the state counts the probes of every second and notes the
-    seconds with a large payment. Whenever it changes, the evidence for those seconds is stored anew,
-    so a probe counts even if it arrives after the payment that it prepared.
+    seconds with a large payment. Whenever it changes, the evidence for those seconds is stored
+    anew, so a probe counts even if it arrives after the payment that it prepared.
     """
     amount, second = F.col("amount"), F.col("second")
     is_probe, is_strike = (amount > 0) & (amount <= max_probe), amount >= min_strike
@@ -133,7 +133,7 @@ def card_testing_alerts(
         )
         .where(F.col("probes") >= min_probes)
     )
-    strikes = payments.where(is_strike).select("card_id", "second", "seq", "transaction_dt", "amount")
+    strikes = payments.where(is_strike).drop("member_id", "postcode", "pos_id")
     findings = strikes.unionByName(evidence, allowMissingColumns=True)
     job = consumer.append("card_testing", findings, mode="update")
     return replace(job, result=lambda: _strikes_with_evidence(job.result()))

@@ -20,7 +20,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from cardscreen.config import AMOUNT_TOLERANCE, LOW_SCORE, OK, OVER_UCL, SPEED, Rules
-from cardscreen.functions.numbers import or_zero
 from cardscreen.functions.rules import status_of
 from cardscreen.functions.times import epoch_seconds
 from cardscreen.operators.positions import speed_between

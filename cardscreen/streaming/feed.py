@@ -66,7 +66,7 @@ def heavy_hitters(consumer: Consumer, share: float = 0.005, error: float = 0.000
     sketches = [
         F.struct(
             F.lit(kind).alias("kind"),
-            F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(tracked)).alias("top"),
+            F.expr(f"approx_top_k({name}, {reported}, {tracked})").alias("top"),
         )
         for kind, name in _TRACKED.items()
     ]

@@ -26,7 +26,9 @@ def model_scoring(
     spark = ledger.sparkSession
     sources = overall_habits(with_place_names(ledger, postcodes))
     sources |= {"scores": lowest_scores(scores), "postcodes": postcodes}
-    tables = {name: Table(spark, consumer.path(_JOB, name), sources[name].schema) for name in sources}
+    tables = {
+        name: Table(spark, consumer.path(_JOB, name), rows.schema) for name, rows in sources.items()
+    }
 
     models = classifier.SavedModels(spark, consumer.path(_JOB, "model"))
     model = models.newest()

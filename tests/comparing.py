@@ -48,5 +48,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wrong = np.flatnonzero(~(equal | (ours.is_null().to_numpy() & theirs.is_null().to_numpy())))
         assert not len(wrong), (
             f"{name} differs in {len(wrong)} rows, first in\n"
-            f"{left.take(wrong[:1]).to_pylist()}\nwhich should be\n{right.take(wrong[:1]).to_pylist()}"
+            f"{left.take(wrong[:1]).to_pylist()}\nwhich should be\n"
+            f"{right.take(wrong[:1]).to_pylist()}"
         )

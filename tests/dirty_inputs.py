@@ -70,8 +70,9 @@ class _Maker:
         """Bursts of payments by one card each. A third of them are the hot card's."""
         pick, made = self.random.choice, []
         for _ in range(bursts):
-            card = pick([HOT_CARD, HOT_CARD, pick(CARDS), pick(CARDS), pick(CARDS), pick(RARE_CARDS)])
-            time = start + timedelta(days=self.random.randrange(days), seconds=pick([0, 43200, 86340]))
+            ordinary = [pick(CARDS), pick(CARDS), pick(CARDS), pick(RARE_CARDS)]
+            card = pick([HOT_CARD, HOT_CARD, *ordinary])
+            time = start + timedelta(self.random.randrange(days), seconds=pick([0, 43200, 86340]))
             terminal, postcode, amount = pick(TERMINALS), pick(POSTCODES), pick(AMOUNTS)
             fraud_share = 0.5 if postcode >= "00400" else 0.03
             for _ in range(pick([1, 2, 3] if card in RARE_CARDS else [2, 6, 14])):
@@ -129,7 +130,8 @@ class _Maker:
             values = {**payment, "amount": amount, "status": status}.values()
             text = ",".join("\\N" if value is None else str(value) for value in values)
             text = self.mostly(text, ["", text[:12], f"{text},more", f'"{text}"'], 0.1)
-            lines.append({"line_no": 2 * line_no, "file_name": f"{line_no % 3}.csv", "line_text": text})
+            file_name = f"{line_no % 3}.csv"
+            lines.append({"line_no": 2 * line_no, "file_name": file_name, "line_text": text})
         return lines
 
     def members(self) -> list[dict]:
@@ -168,7 +170,8 @@ def write_dirty_inputs(folder: Path, seed: int = 0) -> str:
     make = _Maker(seed)
     past = make.payments(datetime(2023, 7, 1), days=183, bursts=220)
     new = make.payments(datetime(2024, 1, 24), days=14, bursts=110)
-    delivered = make.random.choices(past + new, k=250) + make.payments(datetime(2023, 12, 20), 30, 8)
+    delivered = make.random.choices(past + new, k=250)
+    delivered += make.payments(datetime(2023, 12, 20), days=30, bursts=8)
     messages = make.messages(new + [(new[0][0], payment) for _, payment in past[-150::4]])
     tables = {
         "card_transactions_stg": [{"line_no": 5 * n, **row} for n, (_, row) in enumerate(past)],
@@ -178,7 +181,9 @@ def write_dirty_inputs(folder: Path, seed: int = 0) -> str:
         "card_member_next": members[:50] + make.members()[:30],
         "member_score": make.scores(),
         "member_score_next": make.scores(),
-        "postcode_lines": [{"line_no": n, "line_text": text} for n, text in enumerate(POSTCODE_LINES)],
+        "postcode_lines": [
+            {"line_no": n, "line_text": text} for n, text in enumerate(POSTCODE_LINES)
+        ],
     }
     for rows in tables.values():
         make.random.shuffle(rows)

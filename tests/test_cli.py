@@ -55,7 +55,7 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     assert "profiles/v00000001" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["query no_such_query inputs", "import-scores bank", "archive b"])
+@pytest.mark.parametrize("command", ["query unknown inputs", "import-scores bank", "archive bank"])
 def test_incomplete_commands_are_refused(command):
     with pytest.raises(SystemExit):
         build_parser().parse_args(command.split())

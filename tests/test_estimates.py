@@ -26,7 +26,8 @@ def test_active_cards(spark, folder):
     assert [row[:3] for row in estimates] == sorted((*key, len(cards[key])) for key in cards)
 
     for state, day, _, today, trailing in estimates:
-        month = {card for back in range(30) for card in cards.get((state, day - timedelta(back)), [])}
+        days = [day - timedelta(back) for back in range(30)]
+        month = {card for earlier in days for card in cards.get((state, earlier), [])}
         assert today == pytest.approx(len(set(cards[state, day])), rel=0.05, abs=2)
         assert trailing == pytest.approx(len(month), rel=0.05, abs=2)
 
@@ -70,7 +71,10 @@ def test_first_terminal_use(spark, folder):
 def assert_heavy_hitters(reported, payments):
     kinds = {"CARD": "card_id", "TERMINAL": "pos_id", "POSTCODE": "postcode"}
     counts = Counter(
-        (kind, row[name]) for row in payments for kind, name in kinds.items() if row[name] is not None
+        (kind, row[name])
+        for row in payments
+        for kind, name in kinds.items()
+        if row[name] is not None
     )
     required = {item for item, count in counts.items() if count >= 0.005 * len(payments)}
     assert required <= {row[:2] for row in reported}

@@ -76,7 +76,8 @@ def test_publishing_recent_months_keeps_the_earlier_ones(data, warehouse):
 
 def test_a_score_that_is_no_integer_loads_as_null(spark, warehouse):
     source = [("01", "650"), ("02", "high"), ("", None), (None, "6.5")]
-    stored = imports.import_scores(frame(spark, "member_id string, score string", source), warehouse)
+    as_text = frame(spark, "member_id string, score string", source)
+    stored = imports.import_scores(as_text, warehouse)
     assert tuples(stored) == [("", None), ("01", 650), ("02", None), (None, None)]
 
 

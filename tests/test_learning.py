@@ -52,7 +52,7 @@ def swapped_folder(dirty_folder, tmp_path_factory):
     return str(folder)
 
 
-def test_the_classifier_ranks_later_fraud_high_and_records_how_well(spark, medium_folder, warehouse):
+def test_the_classifier_finds_later_fraud_and_records_how_well(spark, medium_folder, warehouse):
     data = Workbench(spark, medium_folder)
     examples = classifier.labelled_examples(data.stored_ledger(), data.scores(), data.postcodes())
     scored = collected(classifier.train_and_evaluate(examples, models.HELD_OUT_FROM, warehouse))

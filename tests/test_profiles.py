@@ -11,7 +11,7 @@ from tests.building import at, frame, payment, profile, tuples
 TEN = [payment(second, amount=10.0 * second) for second in range(1, 11)]
 
 HISTORIES = {
-    "the deviation is the population's": ([payment(1, amount=100.0), payment(2, amount=300.0)], 500),
+    "population deviation": ([payment(1, amount=100.0), payment(2, amount=300.0)], 500),
     "one payment is its own limit": ([payment(1, amount=70.0)], 70),
     "ten payments": (TEN, 141.168440),
     "older rows do not count": ([*TEN, payment(0, amount=900.0)], 141.168440),

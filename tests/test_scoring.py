@@ -4,7 +4,6 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from cardscreen.operators.scoring import score_payments
 from cardscreen.plans.profiles import merge_into_profiles
@@ -40,7 +39,9 @@ CASES = {
     "late and genuine winds back": ({}, 1, "A@-1000 B@1", "OK OK"),
     "a repeat can flip": ({}, 1, "A@10 B@455 B@20 A@10", "OK OK OK SPEED"),
 }
-CASE_PROFILES = [profile(card_id=name, **case[0]) for name, case in CASES.items() if case[0] is not None]
+CASE_PROFILES = [
+    profile(card_id=name, **changes) for name, (changes, *_) in CASES.items() if changes is not None
+]
 CASE_PAYMENTS = [
     payment(int(stop[2:]), card_id=name, amount=float(amount), postcode=stop[0])
     for name, (_, amount, stops, _) in CASES.items()
@@ -58,7 +59,8 @@ def score(spark, payments, profiles):
 def wandering(count: int, places: str, step: int) -> list[dict]:
     pick = Random(1).choice
     return [
-        payment(step * n, postcode=pick(places), amount=pick([1.0, 1.0, 900.0])) for n in range(count)
+        payment(step * n, postcode=pick(places), amount=pick([1.0, 1.0, 900.0]))
+        for n in range(count)
     ]
 
 

@@ -61,7 +61,11 @@ def test_a_password_is_not_printed():
 
 def test_kafka_records_keep_their_order_within_a_partition(spark):
     layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    records = [(b"c", b"2nd", 1, 2**40, at(0)), (b"c", b"1st", 1, 9, at(5)), (None, None, 0, 9, at(0))]
+    records = [
+        (b"c", b"2nd", 1, 2**40, at(0)),
+        (b"c", b"1st", 1, 9, at(5)),
+        (None, None, 0, 9, at(0)),
+    ]
     converted = from_kafka_records(frame(spark, layout, records))
     assert converted.schema == schemas.MESSAGES
     assert by_seq(converted, "msg_value") == [None, "1st", "2nd"]
@@ -95,5 +99,6 @@ def test_a_folder_topic_delivers_bounded_batches_in_order(spark, warehouse, tmp_
     topic.publish(messages(spark, [""] * 120), min_batches=1)
     topic.publish(messages(spark, [""] * 30, first_seq=120), min_batches=1)
     log = BatchLog(spark, str(tmp_path / "log"), schemas.MESSAGES)
-    Consumer(topic, warehouse).start("copy", topic.stream(), log.sink(), "append").awaitTermination()
+    query = Consumer(topic, warehouse).start("copy", topic.stream(), log.sink(), "append")
+    query.awaitTermination()
     assert by_seq(log.read(), "batch_no") == [1 + seq // 30 for seq in range(150)]

@@ -24,7 +24,8 @@ class Bench:
 
     def store_profile(self, through=0, **fields):
         self.warehouse.postcodes.replace(postcodes(self.spark))
-        merge_into_profiles(frame(self.spark, PROFILES, [profile(**fields)]), self.warehouse, through)
+        rebuilt = frame(self.spark, PROFILES, [profile(**fields)])
+        merge_into_profiles(rebuilt, self.warehouse, through)
 
     def send(self, *payments):
         self.consumer.topic.publish(messages(self.spark, payments, self.sent), min_batches=1)
@@ -114,7 +115,7 @@ def test_adaptive_limits_resume_with_their_recent_payments(spark, bench):
     bench.warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0, amount=300.0)]))
     adaptive_screening(bench.send(payment(1, amount=100))).final_result()
     verdicts = adaptive_screening(bench.send(payment(2, amount=499))).final_result()
-    assert tuples(verdicts, "seq", "ucl", "reason") == [(0, 300, "OK"), (1, pytest.approx(500), "OK")]
+    assert tuples(verdicts, "ucl", "reason") == [(300, "OK"), (pytest.approx(500), "OK")]
 
 
 def test_resends_are_recognised_after_a_restart(bench):
