@@ -41,7 +41,10 @@ def with_payload(messages: DataFrame) -> DataFrame:
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's typed fields and its ``reject_reason``, which is null if it is valid."""
+    """Add each message's typed fields and its ``reject_reason``, which is null if it is valid.
+
+    Only rejected messages keep their ``msg_value``.
+    """
     payload = F.col("payload")
     fields = with_columns_once(
         with_payload(messages),
@@ -53,7 +56,11 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         pos_id=payload.pos_id,
         transaction_dt=parse_time(payload.transaction_dt),
     )
-    return fields.withColumn("reject_reason", F.expr(_REJECT_REASON)).drop("payload", "_is_object")
+    return (
+        fields.withColumn("reject_reason", F.expr(_REJECT_REASON))
+        .withColumn("msg_value", F.expr("IF(reject_reason IS NULL, NULL, msg_value)"))
+        .drop("payload", "_is_object")
+    )
 
 
 def valid_payments(inspected: DataFrame, *extra: str) -> DataFrame:

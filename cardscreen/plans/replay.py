@@ -25,7 +25,7 @@ from cardscreen.operators.profiles import (
     one_per_card,
 )
 from cardscreen.operators.scoring import score_payments
-from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, MESSAGE_REJECTS, PAYMENTS, VERDICTS
+from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, MESSAGE_REJECTS, VERDICTS
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize, materialize_all
 from cardscreen.storage.warehouse import Warehouse
@@ -45,8 +45,7 @@ def score_messages(
     Verdicts and rejects go to the tables ``replay_verdicts`` and ``replay_rejects``. The ledger and
     the stored profiles are left alone.
     """
-    rejected_payload = F.when(F.isnotnull("reject_reason"), F.col("msg_value")).alias("msg_value")
-    decoded = inspect_messages(messages).select(*PAYMENTS.names, rejected_payload, "reject_reason")
+    decoded = inspect_messages(messages.select("seq", "msg_value"))
     inspected, profiles, postcodes = materialize_all(decoded, profiles, postcodes)
     verdicts = score_payments(valid_payments(inspected), profiles, postcodes, rules)
     rejects = rejected_messages(inspected)

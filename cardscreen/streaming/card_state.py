@@ -1,176 +1,46 @@
-"""What the screening streams remember about each card.
+"""The stateful step of the screening streams.
 
-Profiles enter the state as events of their own, next to the payments. A batch therefore touches
+Profiles enter the state as events of their own, next to the messages. A batch therefore touches
 only the cards that it names; it is never joined to the whole profile table.
 
-State is keyed by a shard of about a hundred cards. Spark calls Python once per key, and that call
-costs far more than judging a payment or rewriting a shard.
+State is keyed by a shard of a few hundred cards. Spark calls Python once per key, and that call
+costs far more than judging a payment. A card's payments depend on each other and stay in one task,
+but the topic's cap on a batch bounds how many that can be.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, ClassVar
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from cardscreen.config import AMOUNT_TOLERANCE, LOW_SCORE, OK, OVER_UCL, SPEED, Rules
+from cardscreen.config import Rules
 from cardscreen.functions.rules import status_of
 from cardscreen.functions.times import epoch_seconds
-from cardscreen.operators.positions import speed_between
-from cardscreen.operators.postcodes import with_point
-from cardscreen.schemas import DOUBLE, INT, LONG, STREAMED_VERDICTS, TEXT, schema
+from cardscreen.operators.keyed import lookup
+from cardscreen.schemas import SCREENED_MESSAGES, TEXT, schema
 from cardscreen.storage.files import Folder
-
-CARDS_PER_SHARD = 128
-
-# Kinds of event, in the order in which they are applied within a batch.
-PROFILE, PAST_PAYMENT, PAYMENT = range(3)
-
-# Stands for a missing whole number, which pandas would turn into an inexact float.
-NONE = -(2**63)
-
-EVENTS = schema(
-    kind=INT,
-    seq=LONG,
-    card_id=TEXT,
-    member_id=TEXT,
-    amount=DOUBLE,
-    postcode=TEXT,
-    pos_id=TEXT,
-    second=LONG,
-    score=INT,
-    ucl=DOUBLE,
-    profile_version=LONG,
-)
-_NEUTRAL = {"seq": NONE, "second": NONE, "score": 0, "ucl": 0, "profile_version": 0}
-_ECHOED = ["seq", "card_id", "member_id", "amount", "postcode", "pos_id", "second"]
-_FINDINGS = schema(
-    score=INT,
-    ucl=DOUBLE,
-    last_postcode=TEXT,
-    last_second=LONG,
-    speed=DOUBLE,
-    reason=TEXT,
-    seconds_late=LONG,
-    profile_version=LONG,
+from cardscreen.streaming.cards import (
+    EVENTS,
+    FINDINGS,
+    MESSAGE,
+    NO_FINDINGS,
+    NONE,
+    PROFILE,
+    Card,
+    Event,
 )
 
+CARDS_PER_SHARD = 256
 
-@dataclass
-class Card:
-    """A card screened against the limit of its profile. Without one, its score and limit are 0."""
-
-    SCHEMA: ClassVar[StructType] = schema(
-        profile_version=LONG,
-        score=INT,
-        ucl=DOUBLE,
-        postcode=TEXT,
-        second=LONG,
-        lat=DOUBLE,
-        lon=DOUBLE,
-        moved_by=LONG,
-        latest_second=LONG,
-    )
-
-    profile_version: int = 0
-    score: int = 0
-    ucl: float = 0.0
-    postcode: str | None = None
-    second: int = NONE
-    lat: float = math.nan
-    lon: float = math.nan
-    moved_by: int = NONE
-    latest_second: int = NONE
-
-    def prepare(self, event: Any, rules: Rules) -> None:
-        """Take on a profile. The position stays if the card has moved since that was built."""
-        if event.profile_version <= self.profile_version:
-            return
-        self.profile_version = event.profile_version
-        self.score, self.ucl = event.score, event.ucl
-        if self.moved_by in (NONE, event.seq):
-            self._move_to(event)
-
-    def judge(self, payment: Any, rules: Rules) -> tuple:
-        """Try the rules in order and return the findings. Only a genuine payment moves the card."""
-        speed = None
-        if self.score < rules.min_score:
-            reason = LOW_SCORE
-        elif payment.amount - self.ucl > AMOUNT_TOLERANCE:
-            reason = OVER_UCL
-        else:
-            here = (payment.second, payment.lat, payment.lon)
-            speed = speed_between((self.second, self.lat, self.lon), here)
-            reason = SPEED if speed > rules.max_speed else OK
-        self.latest_second = max(self.latest_second, payment.second)
-        seconds_late = self.latest_second - payment.second
-        evidence = (self.score, self.ucl, self.postcode, self.second, speed)
-        if reason == OK:
-            self._accept(payment, rules)
-        return (*evidence, reason, seconds_late, self.profile_version)
-
-    def _accept(self, payment: Any, rules: Rules) -> None:
-        self._move_to(payment)
-        self.moved_by = payment.seq
-
-    def _move_to(self, event: Any) -> None:
-        self.postcode, self.second = event.postcode, event.second
-        self.lat, self.lon = event.lat, event.lon
-
-
-@dataclass
-class AdaptiveCard(Card):
-    """A card whose limit follows its latest genuine payments.
-
-    Payments that tie on time and amount are counted in one entry, so ``recent`` never has more than
-    ``recent_n`` entries.
-    """
-
-    SCHEMA: ClassVar[StructType] = schema(
-        Card.SCHEMA, recent=ArrayType(schema(second=LONG, amount=DOUBLE, copies=LONG))
-    )
-
-    recent: list = field(default_factory=list)
-
-    def prepare(self, event: Any, rules: Rules) -> None:
-        """Take on a profile, or a genuine payment from the ledger."""
-        if event.kind == PROFILE:
-            super().prepare(event, rules)
-        else:
-            self._remember(event, rules)
-
-    def _accept(self, payment: Any, rules: Rules) -> None:
-        super()._accept(payment, rules)
-        self._remember(payment, rules)
-
-    def _remember(self, payment: Any, rules: Rules) -> None:
-        # A missing amount ranks last in its second, and takes a place without affecting the limit.
-        entry = (payment.second, -math.inf if math.isnan(payment.amount) else payment.amount)
-        pool = {(second, amount): copies for second, amount, copies in self.recent}
-        pool[entry] = pool.get(entry, 0) + 1
-
-        self.recent, ahead = [], 0
-        for (second, amount), copies in sorted(pool.items(), reverse=True):
-            if ahead < rules.recent_n:
-                self.recent.append((second, amount, copies))
-            ahead += copies
-        amounts = [(amount, copies) for _, amount, copies in self.recent if amount > -math.inf]
-        self.ucl = _control_limit(amounts, rules.sigmas) if amounts else 0.0
-
-
-def _control_limit(amounts: list[tuple[float, int]], sigmas: float) -> float:
-    count = sum(copies for _, copies in amounts)
-    # Measuring from one of the amounts keeps the result exact when all are equal.
-    base = amounts[0][0]
-    mean = base + sum((amount - base) * copies for amount, copies in amounts) / count
-    spread = math.hypot(*[(amount - mean) * math.sqrt(copies) for amount, copies in amounts])
-    return mean + sigmas * spread / math.sqrt(count)
+_NEUTRAL = {"seq": NONE, "second": NONE, "score": 0, "ucl": 0, "profile_version": 0}
+_ECHOED = [name for name in EVENTS.names if name not in ["kind", "lat", "lon", *FINDINGS.names]]
 
 
 def as_events(rows: DataFrame, kind: int) -> DataFrame:
@@ -190,35 +60,42 @@ def profile_events(stored_profiles: DataFrame) -> DataFrame:
     return as_events(stored_profiles.withColumnRenamed("last_seq", "seq"), PROFILE)
 
 
+def locate(events: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """Fill in the coordinates of the events whose postcode is known."""
+    return lookup(events.drop("lat", "lon"), postcodes.select("postcode", "lat", "lon"), "postcode")
+
+
 def shard_count(path: str, cards: DataFrame) -> int:
     """The number of shards noted at ``path``; on the first start, as many as ``cards`` call for."""
     spark = cards.sparkSession
     folder = Folder(spark, path)
     if not folder.names():
-        enough_to_spread = 8 * spark.sparkContext.defaultParallelism
+        enough_to_spread = 4 * spark.sparkContext.defaultParallelism
         folder.make(str(max(enough_to_spread, math.ceil(cards.count() / CARDS_PER_SHARD))))
     return int(folder.names()[0])
 
 
-def judge_events(
-    events: DataFrame, postcodes: DataFrame, shards: int, card_type: type[Card], rules: Rules
-) -> DataFrame:
-    """Apply a stream of events to the cards' state and emit one verdict per payment."""
-    shard = F.pmod(F.xxhash64("card_id"), F.lit(shards)).alias("shard")
-    located = with_point(events, postcodes).select(shard, *EVENTS.names, "point.lat", "point.lon")
-    findings = located.groupBy("shard").applyInPandasWithState(
+def judge_events(events: DataFrame, shards: int, card_type: type[Card], rules: Rules) -> DataFrame:
+    """Apply a stream of events to the cards' state and emit one row per message.
+
+    A valid message gets its verdict. A rejected one is passed along by any shard, which spares
+    reading and parsing the topic a second time for the rejects.
+    """
+    owner = "IF(reject_reason IS NULL, xxhash64(card_id), xxhash64(seq))"
+    sharded = events.withColumn("shard", F.expr(f"pmod({owner}, {shards})"))
+    findings = sharded.groupBy("shard").applyInPandasWithState(
         partial(_update_shard, card_type=card_type, rules=rules),
-        outputStructType=schema(StructType([EVENTS[name] for name in _ECHOED]), _FINDINGS),
+        outputStructType=schema(StructType([EVENTS[name] for name in _ECHOED]), FINDINGS),
         stateStructType=schema(cards=ArrayType(schema(schema(card_id=TEXT), card_type.SCHEMA))),
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
     derived = {
-        "transaction_dt": F.timestamp_seconds("second"),
-        "last_dt": F.timestamp_seconds(F.nullif("last_second", F.lit(NONE))),
-        "status": status_of(F.col("reason")),
+        "transaction_dt": F.expr(f"timestamp_seconds(nullif(second, {NONE}))"),
+        "last_dt": F.expr(f"timestamp_seconds(nullif(last_second, {NONE}))"),
+        "status": F.when(F.isnull("reject_reason"), status_of(F.col("reason"))),
     }
-    return findings.withColumns(derived).select(*STREAMED_VERDICTS.names)
+    return findings.withColumns(derived).selectExpr(SCREENED_MESSAGES.names)
 
 
 def _update_shard(
@@ -229,19 +106,21 @@ def _update_shard(
     rules: Rules,
 ) -> Iterator[pd.DataFrame]:
     saved = state.get[0] if state.exists else []
-    cards = {card_id: card_type(*values) for card_id, *values in saved}
-    events = pd.concat(chunks).sort_values(["kind", "seq"], ignore_index=True)
+    cards = defaultdict(card_type, {card_id: card_type(*values) for card_id, *values in saved})
 
+    arrived = pd.concat(chunks)
+    order = np.lexsort([arrived.seq, arrived.kind])
+    events = {name: arrived[name].to_numpy()[order] for name in Event._fields}
     findings = []
-    for event in events.itertuples(index=False):
-        card = cards.get(event.card_id) or cards.setdefault(event.card_id, card_type())
-        if event.kind == PAYMENT:
-            findings.append(card.judge(event, rules))
+    for event in map(Event, *[column.tolist() for column in events.values()]):
+        if event.kind != MESSAGE:
+            cards[event.card_id].prepare(event, rules)
+        elif isinstance(event.reject_reason, str):
+            findings.append(NO_FINDINGS)
         else:
-            card.prepare(event, rules)
+            findings.append(cards[event.card_id].judge(event, rules))
 
     state.update(([(card_id, *vars(card).values()) for card_id, card in cards.items()],))
     if findings:
-        payments = events.loc[events.kind == PAYMENT, _ECHOED]
-        found = pd.DataFrame(findings, index=payments.index, columns=_FINDINGS.names)
-        yield pd.concat([payments, found], axis="columns")
+        messages = {name: events[name][-len(findings) :] for name in _ECHOED}
+        yield pd.DataFrame(messages | dict(zip(FINDINGS.names, zip(*findings))))

@@ -1,0 +1,160 @@
+"""What the screening streams remember about a card, and how an event changes it."""
+
+import math
+from collections import namedtuple
+from dataclasses import dataclass, field
+from typing import ClassVar
+
+from pyspark.sql.types import ArrayType, StructType
+
+from cardscreen.config import AMOUNT_TOLERANCE, LOW_SCORE, OK, OVER_UCL, SPEED, Rules
+from cardscreen.operators.positions import speed_between
+from cardscreen.schemas import DOUBLE, INT, LONG, TEXT, schema
+
+# Kinds of event, in the order in which they are applied within a batch.
+PROFILE, PAST_PAYMENT, MESSAGE = range(3)
+
+# Stands for a missing whole number, which pandas would turn into an inexact float.
+NONE = -(2**63)
+
+EVENTS = schema(
+    kind=INT,
+    seq=LONG,
+    card_id=TEXT,
+    member_id=TEXT,
+    amount=DOUBLE,
+    postcode=TEXT,
+    pos_id=TEXT,
+    second=LONG,
+    lat=DOUBLE,
+    lon=DOUBLE,
+    score=INT,
+    ucl=DOUBLE,
+    profile_version=LONG,
+    msg_value=TEXT,
+    reject_reason=TEXT,
+)
+Event = namedtuple("Event", EVENTS.names)
+
+FINDINGS = schema(
+    score=INT,
+    ucl=DOUBLE,
+    last_postcode=TEXT,
+    last_second=LONG,
+    speed=DOUBLE,
+    reason=TEXT,
+    seconds_late=LONG,
+    profile_version=LONG,
+)
+NO_FINDINGS = (0, None, None, NONE, None, None, 0, 0)
+
+
+@dataclass
+class Card:
+    """A card screened against the limit of its profile. Without one, its score and limit are 0."""
+
+    SCHEMA: ClassVar[StructType] = schema(
+        profile_version=LONG,
+        score=INT,
+        ucl=DOUBLE,
+        postcode=TEXT,
+        second=LONG,
+        lat=DOUBLE,
+        lon=DOUBLE,
+        moved_by=LONG,
+        latest_second=LONG,
+    )
+
+    profile_version: int = 0
+    score: int = 0
+    ucl: float = 0.0
+    postcode: str | None = None
+    second: int = NONE
+    lat: float = math.nan
+    lon: float = math.nan
+    moved_by: int = NONE
+    latest_second: int = NONE
+
+    def prepare(self, event: Event, rules: Rules) -> None:
+        """Take on a profile. The position stays if the card has moved since that was built."""
+        if event.profile_version <= self.profile_version:
+            return
+        self.profile_version = event.profile_version
+        self.score, self.ucl = event.score, event.ucl
+        if self.moved_by in (NONE, event.seq):
+            self._move_to(event)
+
+    def judge(self, payment: Event, rules: Rules) -> tuple:
+        """Try the rules in order and return ``FINDINGS``. Only a genuine payment moves the card."""
+        speed = None
+        if self.score < rules.min_score:
+            reason = LOW_SCORE
+        elif payment.amount - self.ucl > AMOUNT_TOLERANCE:
+            reason = OVER_UCL
+        else:
+            here = (payment.second, payment.lat, payment.lon)
+            speed = speed_between((self.second, self.lat, self.lon), here)
+            reason = SPEED if speed > rules.max_speed else OK
+        self.latest_second = max(self.latest_second, payment.second)
+        seconds_late = self.latest_second - payment.second
+        evidence = (self.score, self.ucl, self.postcode, self.second, speed)
+        if reason == OK:
+            self._accept(payment, rules)
+        return (*evidence, reason, seconds_late, self.profile_version)
+
+    def _accept(self, payment: Event, rules: Rules) -> None:
+        self._move_to(payment)
+        self.moved_by = payment.seq
+
+    def _move_to(self, event: Event) -> None:
+        self.postcode, self.second = event.postcode, event.second
+        self.lat, self.lon = event.lat, event.lon
+
+
+@dataclass
+class AdaptiveCard(Card):
+    """A card whose limit follows its latest genuine payments.
+
+    Payments that tie on time and amount are counted in one entry, so ``recent`` never has more than
+    ``recent_n`` entries.
+    """
+
+    SCHEMA: ClassVar[StructType] = schema(
+        Card.SCHEMA, recent=ArrayType(schema(second=LONG, amount=DOUBLE, copies=LONG))
+    )
+
+    recent: list = field(default_factory=list)
+
+    def prepare(self, event: Event, rules: Rules) -> None:
+        """Take on a profile, or a genuine payment from the ledger."""
+        if event.kind == PROFILE:
+            super().prepare(event, rules)
+        else:
+            self._remember(event, rules)
+
+    def _accept(self, payment: Event, rules: Rules) -> None:
+        super()._accept(payment, rules)
+        self._remember(payment, rules)
+
+    def _remember(self, payment: Event, rules: Rules) -> None:
+        # A missing amount ranks last in its second, and takes a place without affecting the limit.
+        entry = (payment.second, -math.inf if math.isnan(payment.amount) else payment.amount)
+        pool = {(second, amount): copies for second, amount, copies in self.recent}
+        pool[entry] = pool.get(entry, 0) + 1
+
+        self.recent, ahead = [], 0
+        for (second, amount), copies in sorted(pool.items(), reverse=True):
+            if ahead < rules.recent_n:
+                self.recent.append((second, amount, copies))
+            ahead += copies
+        amounts = [(amount, copies) for _, amount, copies in self.recent if amount > -math.inf]
+        self.ucl = _control_limit(amounts, rules.sigmas) if amounts else 0.0
+
+
+def _control_limit(amounts: list[tuple[float, int]], sigmas: float) -> float:
+    count = sum(copies for _, copies in amounts)
+    # Measuring from one of the amounts keeps the result exact when all are equal.
+    base = amounts[0][0]
+    mean = base + sum((amount - base) * copies for amount, copies in amounts) / count
+    spread = math.hypot(*[(amount - mean) * math.sqrt(copies) for amount, copies in amounts])
+    return mean + sigmas * spread / math.sqrt(count)

@@ -7,22 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.rules import is_genuine
 from cardscreen.operators.limits import recent_genuine
-from cardscreen.operators.messages import inspect_messages, rejected_messages, valid_payments
-from cardscreen.schemas import STORED_PROFILES
+from cardscreen.operators.messages import inspect_messages
+from cardscreen.schemas import STORED_PROFILES, STREAMED_VERDICTS
 from cardscreen.storage.files import Folder
 from cardscreen.storage.tables import Table
 from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming.card_state import (
-    EVENTS,
-    PAST_PAYMENT,
-    PAYMENT,
-    AdaptiveCard,
-    Card,
     as_events,
     judge_events,
+    locate,
     profile_events,
     shard_count,
 )
+from cardscreen.streaming.cards import EVENTS, MESSAGE, PAST_PAYMENT, AdaptiveCard, Card
 from cardscreen.streaming.consumer import Consumer, RunningJob
 
 
@@ -34,9 +31,9 @@ def _require_tables(warehouse: Warehouse) -> None:
 
 
 def verdict_stream(
-    consumer: Consumer, job: str, payments: DataFrame, rules: Rules = DEFAULT_RULES
+    consumer: Consumer, job: str, messages: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Judge a stream of payments against the stored profiles.
+    """Judge a stream of inspected messages against the stored profiles.
 
     The profile table is read as a stream too, so a version that is published while the job runs
     applies from the next batch on.
@@ -45,9 +42,9 @@ def verdict_stream(
     _require_tables(warehouse)
     profiles = warehouse.profile_table
     versions = warehouse.spark.readStream.schema(STORED_PROFILES).parquet(profiles.versions_glob)
-    events = profile_events(versions).unionByName(as_events(payments, PAYMENT))
+    events = profile_events(versions).unionByName(as_events(messages, MESSAGE))
     shards = shard_count(consumer.path(job, "shards"), profiles.read())
-    return judge_events(events, warehouse.postcodes.read(), shards, Card, rules)
+    return judge_events(locate(events, warehouse.postcodes.read()), shards, Card, rules)
 
 
 def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
@@ -62,9 +59,7 @@ def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Streami
     if is_new:
         # The new state starts from the table, so that must hold the moves of earlier consumers.
         warehouse.store_positions()
-    messages = inspect_messages(consumer.topic.stream())
-    verdicts = verdict_stream(consumer, job, valid_payments(messages), rules)
-    screened = verdicts.unionByName(rejected_messages(messages), allowMissingColumns=True)
+    screened = verdict_stream(consumer, job, inspect_messages(consumer.topic.stream()), rules)
     return consumer.start(job, screened, warehouse.screened.sink(), "append")
 
 
@@ -87,15 +82,16 @@ def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Runn
     """
     job, warehouse = "adaptive_screening", consumer.warehouse
     _require_tables(warehouse)
+    postcodes = warehouse.postcodes.read()
     seeds = Table(warehouse.spark, consumer.path(job, "seeds"), EVENTS)
     if seeds.current() is None:
         profiles = warehouse.profiles().withColumn("profile_version", F.lit(1))
         past = recent_genuine(warehouse.ledger(), rules.recent_n)
         past = as_events(past.select("card_id", "transaction_dt", "amount"), PAST_PAYMENT)
-        seeds.replace(profile_events(profiles).unionByName(past))
+        seeds.replace(locate(profile_events(profiles), postcodes).unionByName(past))
 
     starts = warehouse.spark.readStream.schema(EVENTS).parquet(seeds.current().path)
-    events = starts.unionByName(as_events(consumer.payments(), PAYMENT))
-    shards = shard_count(consumer.path(job, "shards"), warehouse.profile_table.read())
-    verdicts = judge_events(events, warehouse.postcodes.read(), shards, AdaptiveCard, rules)
-    return consumer.append(job, verdicts)
+    events = starts.unionByName(locate(as_events(consumer.payments(), MESSAGE), postcodes))
+    shards = shard_count(consumer.path(job, "shards"), seeds.read().select("card_id").distinct())
+    verdicts = judge_events(events, shards, AdaptiveCard, rules)
+    return consumer.append(job, verdicts.selectExpr(STREAMED_VERDICTS.names))
