@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType
 
 from cardscreen.functions.geo import KM_PER_DEGREE
 from cardscreen.operators.keyed import lookup, upsert
-from cardscreen.operators.timelines import Timelines
+from cardscreen.operators.timelines import SLICE, Timelines
 from cardscreen.schemas import schema
 from cardscreen.storage.scratch import materialize
 
@@ -53,7 +53,7 @@ def follow_positions(payments: Timelines) -> DataFrame:
     if payments.sliced:
         entered = lookup(rows, _settle_entries(payments), *payments.group)
         rows = entered.withColumn("position", F.coalesce("entry", "position")).drop("entry")
-    return _walk(rows, payments.group, payments.order)
+    return _walk(rows.repartition(*payments.group), payments.group, payments.order)
 
 
 def _settle_entries(payments: Timelines) -> DataFrame:
@@ -77,18 +77,23 @@ def _settle_entries(payments: Timelines) -> DataFrame:
     entry = F.coalesce(F.last("exit", ignorenulls=True).over(payments.earlier_slices), "start")
     is_settled = F.col("exit_is_certain") | F.col("entry").eqNullSafe(F.col("assumed"))
 
-    slices = _walk(rows, group, order).groupBy(*group).agg(*summary)
+    def walked(unsettled: DataFrame) -> DataFrame:
+        one_slice_per_task = unsettled.repartitionById(payments.slices, SLICE)
+        return _walk(one_slice_per_task, group, order).groupBy(*group).agg(*summary)
+
+    slices = walked(rows)
     while True:
         slices = materialize(slices.withColumn("entry", entry))
         restarts = slices.where(~is_settled).select(*group, F.col("entry").alias("position"))
         if restarts.isEmpty():
             return slices.select(*group, "entry")
-        again = _walk(lookup(rows.drop("position"), restarts, *group, how="inner"), group, order)
-        slices = upsert(slices.drop("entry"), again.groupBy(*group).agg(*summary), group)
+        again = walked(lookup(rows.drop("position"), restarts, *group, how="inner"))
+        slices = upsert(slices.drop("entry"), again, group)
 
 
 def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = rows.repartition(*group).sortWithinPartitions(*group, *order)
+    """Walk ``rows``, which must have each group within one partition."""
+    in_order = rows.sortWithinPartitions(*group, *order)
     result = schema(rows.schema, moves=BooleanType())
     return in_order.mapInArrow(partial(_walk_batches, group=list(group)), result)
 

@@ -69,25 +69,30 @@ class Timelines:
         rows: The rows, with their slice in the column ``slice_no``.
         key: Columns that identify a timeline. They must not be null.
         order: Columns that order it. Rows that tie on all of them share a slice.
-        sliced: Whether any key had to be cut.
+        slices: Into how many ranges the hot keys were cut, 0 if there are none.
     """
 
     rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    sliced: bool
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
         """Measure the keys and cut the hot ones. ``rows`` is read several times; keep it cheap."""
         split = split_hot_keys(rows, key)
         if split is None:
-            return cls(rows.withColumn(SLICE, F.lit(_UNSLICED)), key, order, sliced=False)
+            return cls(rows.withColumn(SLICE, F.lit(_UNSLICED)), key, order, slices=0)
         ranges = split.hot.repartitionByRange(split.hot_tasks, *key, *order)
         # Range bounds come from a sample, so the numbering is stored to make all readers agree.
         slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
         whole = split.ordinary.withColumn(SLICE, F.lit(_UNSLICED))
-        return cls(whole.unionByName(slices), key, order, sliced=True)
+        return cls(whole.unionByName(slices), key, order, slices=split.hot_tasks)
+
+    @property
+    def sliced(self) -> bool:
+        """Whether any key had to be cut."""
+        return self.slices > 0
 
     @property
     def group(self) -> list[str]:
