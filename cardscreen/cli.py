@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardscreen import schemas
-from cardscreen.analytics.reports import REPORTS, run_report
 from cardscreen.config import Rules
+from cardscreen.learning import classifier
 from cardscreen.plans import end_to_end, imports, ledger, profiles, summaries
+from cardscreen.plans import replay as replays
+from cardscreen.plans.reports import REPORTS, run_report
 from cardscreen.queries.registry import all_queries
 from cardscreen.session import build_session
 from cardscreen.sources.delimited import read_delimited, read_numbered_lines
 from cardscreen.sources.jdbc import DatabaseTable
-from cardscreen.sources.topic import FolderTopic, KafkaTopic
+from cardscreen.sources.topic import MAX_BATCH_ROWS, FolderTopic, KafkaTopic
 from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming import activity, feed, screening
 from cardscreen.streaming.consumer import Consumer
@@ -61,7 +64,8 @@ def _snapshot(spark: SparkSession, options: Options, layout: StructType) -> impo
 
 def _consumer(spark: SparkSession, options: Options) -> Consumer:
     if options.kafka:
-        topic = KafkaTopic(spark, options.kafka, options.topic)
+        extra = dict(option.split("=", 1) for option in options.kafka_option)
+        topic = KafkaTopic(spark, options.kafka, options.topic, options.max_batch_rows, extra)
     else:
         topic = FolderTopic(spark, options.topic)
     return Consumer(topic, _warehouse(spark, options), options.consumer, options.live)
@@ -113,7 +117,32 @@ def screen(spark: SparkSession, options: Options) -> None:
 
 def monitor(spark: SparkSession, options: Options) -> None:
     """Run a monitoring stream over a topic."""
-    _emit(MONITORS[options.name](_consumer(spark, options)).final_result(), options)
+    start = MONITORS[options.name]
+    rules = {"rules": _rules(options)} if "rules" in inspect.signature(start).parameters else {}
+    _emit(start(_consumer(spark, options), **rules).final_result(), options)
+
+
+def replay(spark: SparkSession, options: Options) -> None:
+    """Screen a Parquet table of messages against the stored profiles, without changing them."""
+    warehouse = _warehouse(spark, options)
+    warehouse.require_screening_tables()
+    tables = spark.read.parquet(options.files), warehouse.profiles(), warehouse.postcodes.read()
+    _emit(replays.score_messages(*tables, warehouse, _rules(options)), options)
+
+
+def backfill(spark: SparkSession, options: Options) -> None:
+    """Screen a Parquet table of messages into the ledger and the profiles, once per name."""
+    messages = spark.read.parquet(options.files)
+    replays.backfill(messages, _warehouse(spark, options), options.name, _rules(options))
+
+
+def train(spark: SparkSession, options: Options) -> None:
+    """Train and save the fraud classifier, and show its quality on the held-out payments."""
+    warehouse = _warehouse(spark, options)
+    tables = warehouse.ledger_with_archive(), warehouse.scores.read(), warehouse.postcodes.read()
+    examples = classifier.labelled_examples(*tables)
+    classifier.train_and_evaluate(examples, options.held_out_from, warehouse)
+    spark.table(f"{warehouse.database}.{classifier.QUALITY_TABLE}").show()
 
 
 def compact(spark: SparkSession, options: Options) -> None:
@@ -180,6 +209,8 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     topic = groups["topic"]
     topic.add_argument("topic", help="a topic folder, or with --kafka the name of a topic")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    topic.add_argument("--kafka-option", metavar="NAME=VALUE", action="append", default=[])
+    topic.add_argument("--max-batch-rows", type=int, default=MAX_BATCH_ROWS, help="for Kafka")
     topic.add_argument("--consumer", default="default", help="name that progress is saved under")
     topic.add_argument("--live", action="store_true", help="poll every second until stopped")
     groups["output"].add_argument("--output", help="new Parquet folder; default: show some rows")
@@ -205,13 +236,17 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_history, "warehouse", "files")
     command(refresh_profiles, "warehouse", "rules")
     command(screen, "warehouse", "topic", "rules")
-    command(monitor, "warehouse", "topic", "output").add_argument("name", choices=MONITORS)
+    command(replay, "warehouse", "files", "rules", "output")
+    command(backfill, "warehouse", "files", "rules").add_argument("--name", required=True)
+    command(train, "warehouse").add_argument("--held-out-from", required=True, **day)
     command(compact, "warehouse")
     command(archive, "warehouse", "rules").add_argument("--before", required=True, **day)
     command(summarise, "warehouse").add_argument("--since", **day)
     command(superseded, "warehouse")
     command(report, "warehouse", "rules", "output").add_argument("name", choices=REPORTS)
 
+    monitoring = command(monitor, "warehouse", "topic", "rules", "output")
+    monitoring.add_argument("name", choices=MONITORS)
     publishing = command(publish)
     publishing.add_argument("messages", help="Parquet table of messages")
     publishing.add_argument("topic", help="topic folder")

@@ -20,6 +20,8 @@ from cardscreen.storage.files import Folder
 from cardscreen.storage.scratch import materialize
 from cardscreen.storage.warehouse import Warehouse
 
+QUALITY_TABLE = "fraud_model_quality"
+
 
 class SavedModels:
     """Trained models in numbered folders. A model counts once it has been saved completely."""
@@ -96,12 +98,12 @@ def quality(predictions: DataFrame) -> DataFrame:
 def train_and_evaluate(examples: DataFrame, held_out_from: date, warehouse: Warehouse) -> DataFrame:
     """Train on the examples before a date and return the later ones with their probability.
 
-    The model is saved in the warehouse, and its quality in the table ``fraud_model_quality``.
+    The model is saved in the warehouse, and its quality in ``QUALITY_TABLE``.
     """
     is_held_out = F.col("transaction_dt") >= start_of(held_out_from)
     models = SavedModels(warehouse.spark, warehouse.path("fraud_model"))
     models.save(train(examples.where(~is_held_out)))
     predictions = with_probability(examples.where(is_held_out), models.newest())
     measured = quality(predictions).withColumn("held_out_from", F.lit(held_out_from))
-    warehouse.table("fraud_model_quality", measured.schema).replace(measured)
+    warehouse.table(QUALITY_TABLE, measured.schema).replace(measured)
     return predictions

@@ -11,6 +11,9 @@ from cardscreen.schemas import PROFILES
 
 HOLDER_DETAILS = ["card_purchase_dt", "member_joining_dt", "country", "city"]
 
+# The ``change`` of a profile that a merge left alone.
+KEPT = "KEPT"
+
 
 def lowest_scores(scores: DataFrame) -> DataFrame:
     """One ``score`` per member: the lowest that is not null, which is the cautious choice."""
@@ -68,8 +71,8 @@ def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.selectExpr(
         *[f"coalesce(new.{name}, old.{name}) AS {name}" for name in new.columns],
         *[name for name in old.columns if name not in [*new.columns, "change"]],
-        """CASE WHEN new.card_id IS NULL THEN 'KEPT'
-                WHEN old.card_id IS NULL THEN 'INSERTED' ELSE 'UPDATED' END AS change""",
+        f"""CASE WHEN new.card_id IS NULL THEN '{KEPT}'
+                 WHEN old.card_id IS NULL THEN 'INSERTED' ELSE 'UPDATED' END AS change""",
     )
 
 

@@ -1,5 +1,6 @@
 """Screening stored messages as batch jobs, for backfills, disputes and what-if studies."""
 
+import re
 from datetime import date
 from functools import reduce
 
@@ -25,7 +26,13 @@ from cardscreen.operators.profiles import (
     one_per_card,
 )
 from cardscreen.operators.scoring import score_payments
-from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, MESSAGE_REJECTS, VERDICTS
+from cardscreen.schemas import (
+    LEDGER_KEY,
+    LEDGER_VALUES,
+    MESSAGE_REJECTS,
+    SCREENED_MESSAGES,
+    VERDICTS,
+)
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize, materialize_all
 from cardscreen.storage.warehouse import Warehouse
@@ -33,6 +40,16 @@ from cardscreen.storage.warehouse import Warehouse
 _RULE_INPUTS = ["card_id", "score", "ucl", "postcode", "transaction_dt"]
 
 
+def _screen(
+    messages: DataFrame, profiles: DataFrame, postcodes: DataFrame, rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The verdicts and the rejects, from one decoding of the messages."""
+    decoded = inspect_messages(messages.select("seq", "msg_value"))
+    inspected, profiles, postcodes = materialize_all(decoded, profiles, postcodes)
+    verdicts = score_payments(valid_payments(inspected), profiles, postcodes, rules)
+    return verdicts, rejected_messages(inspected)
+
+
 def score_messages(
     messages: DataFrame,
     profiles: DataFrame,
@@ -45,10 +62,7 @@ def score_messages(
     Verdicts and rejects go to the tables ``replay_verdicts`` and ``replay_rejects``. The ledger and
     the stored profiles are left alone.
     """
-    decoded = inspect_messages(messages.select("seq", "msg_value"))
-    inspected, profiles, postcodes = materialize_all(decoded, profiles, postcodes)
-    verdicts = score_payments(valid_payments(inspected), profiles, postcodes, rules)
-    rejects = rejected_messages(inspected)
+    verdicts, rejects = _screen(messages, profiles, postcodes, rules)
     stored, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table("replay_verdicts", VERDICTS).replace(verdicts),
@@ -57,6 +71,24 @@ def score_messages(
     return stored
 
 
+def backfill(
+    messages: DataFrame, warehouse: Warehouse, name: str, rules: Rules = DEFAULT_RULES
+) -> None:
+    """Screen a backlog into the ledger and the profiles, as one large batch of the stream.
+
+    Unlike the stream, this splits hot cards. Run it before a consumer's first start, which then
+    takes over the positions. A backfill that has already run under ``name`` is not repeated.
+    """
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"a backfill's name may hold only letters, digits and hyphens: {name!r}")
+    warehouse.require_screening_tables()
+    if warehouse.screened.has(name):
+        return
+    verdicts, rejects = _screen(messages, warehouse.profiles(), warehouse.postcodes.read(), rules)
+    screened = verdicts.unionByName(rejects, allowMissingColumns=True)
+    warehouse.screened.append(screened.to(SCREENED_MESSAGES), name)
+
+
 def replay_with_weekly_refresh(
     messages: DataFrame,
     ledger: DataFrame,

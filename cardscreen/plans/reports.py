@@ -18,12 +18,14 @@ from cardscreen.analytics import (
     verdict_audits,
 )
 from cardscreen.config import DEFAULT_RULES, Rules
+from cardscreen.learning import anomalies, spending
 from cardscreen.schemas import PAYMENTS
 from cardscreen.storage.warehouse import Warehouse
 
 REPORTS = {
     analysis.__name__: analysis
     for analysis in [
+        anomalies.anomaly_scores,
         cards.distance_from_home,
         cards.dormant_reactivations,
         cards.duplicate_charges,
@@ -44,6 +46,8 @@ REPORTS = {
         rule_studies.score_threshold_curve,
         sketches.active_cards,
         sketches.amount_quantiles,
+        spending.card_segments,
+        spending.spending_limits,
         terminals.common_points_of_purchase,
         terminals.location_history,
         terminals.risk_ranking,

@@ -1,4 +1,4 @@
-"""Keeping a running system healthy: compaction, and signs that its rules or profiles need care."""
+"""Keeping a running system healthy: upkeep, and signs that its rules or profiles need care."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,9 @@ from cardscreen.operators.history import latest_per_payment, stage_files, with_r
 from cardscreen.operators.keyed import upsert
 from cardscreen.operators.profiles import build_profiles
 from cardscreen.operators.scoring import score_payments
+from cardscreen.plans.end_to_end import load_warehouse
 from cardscreen.plans.ledger import compact
+from cardscreen.plans.replay import backfill
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.storage.scratch import materialize, materialize_all
@@ -20,6 +22,15 @@ def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return with_row_key(spark.table(warehouse.ledger_table.catalog_name), "seq", "month")
 
 
+def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after all messages were screened into it by a batch job instead of the stream."""
+    data = Workbench(spark, folder)
+    warehouse = data.empty_warehouse()
+    load_warehouse(data, warehouse)
+    backfill(data.messages(), warehouse, "all-messages")
+    return with_row_key(warehouse.ledger(), "seq")
+
+
 def rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     """For each reason, how many of its payments the delivered files confirm as fraud."""
     data = Workbench(spark, folder)

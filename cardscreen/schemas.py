@@ -90,8 +90,8 @@ PROFILES = schema(
     postcode=TEXT,
     score=INT,
 )
-# ``change`` is what the last refresh did to the row. The other two tell a running stream how new it
-# is: the card's last genuine message that it reflects, and the version of the table it belongs to.
+# These three tell a running stream how new a row is: what this version of the table did to it, the
+# card's last genuine message that it reflects, and the version's number.
 STORED_PROFILES = schema(PROFILES, change=TEXT, last_seq=LONG, profile_version=LONG)
 VERDICTS = schema(
     PAYMENTS,

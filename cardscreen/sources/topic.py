@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardscreen.schemas import MESSAGES
 from cardscreen.storage.files import Folder
 
-MAX_BATCH_ROWS = 2_000_000
+MAX_BATCH_ROWS = 1_000_000
 
 _OFFSET_BITS = 48
 # Small row groups let many tasks share the decoding of a batch's few files.

@@ -234,15 +234,28 @@ class BatchLog(Table):
                 # A stateful query must still run the batch in order to commit its state.
                 batch.write.format("noop").mode("append").save()
                 return
-            number = next(numbers)
-            rows, first = batch.withColumn("batch_no", F.lit(number)), number
-            if number % self.merge_every == 0:
-                rows, first = self._with_earlier_batches(rows, number)
-            self._write(rows, number, first, note)
+            self._append(batch, next(numbers), note)
             last_note = note
 
         return store
 
+    def has(self, note: str) -> bool:
+        """Whether :meth:`append` has stored a batch with this note."""
+        return self.folder.has(f"_appended/{note}") or any(
+            version.note == note for version in self._live_versions()
+        )
+
+    def append(self, batch: DataFrame, note: str) -> None:
+        """Store a batch while no stream is writing. Its note outlasts later merges."""
+        self._append(batch, self.next_number(), note)
+        self.folder.make(f"_appended/{note}")
+
+    def _append(self, batch: DataFrame, number: int, note: str) -> None:
+        rows, first = batch.withColumn("batch_no", F.lit(number)), number
+        if number % self.merge_every == 0:
+            rows, first = self._with_earlier_batches(rows, number)
+        self._write(rows, number, first, note)
+
     def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
         """The rows of a merged version, and the first version that they supersede."""
         last_merge = number - self.merge_every

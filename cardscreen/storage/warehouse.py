@@ -11,7 +11,7 @@ from cardscreen import schemas
 from cardscreen.functions.times import utc_month
 from cardscreen.operators.history import latest_per_payment
 from cardscreen.operators.keyed import upsert
-from cardscreen.operators.profiles import move_positions
+from cardscreen.operators.profiles import KEPT, move_positions
 from cardscreen.schemas import DATE, LEDGER_KEY, schema
 from cardscreen.session import apply_defaults
 from cardscreen.storage.catalog import declare_database
@@ -81,6 +81,12 @@ class Warehouse:
         for table in self.tables():
             table.declare()
 
+    def require_screening_tables(self) -> None:
+        """Refuse to go on where every payment would be declined or no distance be measured."""
+        for table in (self.profile_table, self.postcodes):
+            if table.current() is None:
+                raise FileNotFoundError(f"load {table.folder.path} before screening")
+
     def verdicts(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The stream's verdicts, one per valid message, optionally from a range of batches."""
         scored = self.screened.read(after, through).where(F.isnull("reject_reason"))
@@ -151,4 +157,4 @@ class Warehouse:
         """Write the positions that the stream has reached into the profile table itself."""
         through = self.screened.last_batch_no()
         if through > _batches_included(self.profile_table.current()):
-            self.replace_profiles(self.profiles(through), through)
+            self.replace_profiles(self.profiles(through).withColumn("change", F.lit(KEPT)), through)

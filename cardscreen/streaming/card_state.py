@@ -25,7 +25,6 @@ from cardscreen.functions.rules import status_of
 from cardscreen.functions.times import epoch_seconds
 from cardscreen.operators.keyed import lookup
 from cardscreen.schemas import SCREENED_MESSAGES, TEXT, schema
-from cardscreen.storage.files import Folder
 from cardscreen.streaming.cards import (
     EVENTS,
     FINDINGS,
@@ -65,14 +64,10 @@ def locate(events: DataFrame, postcodes: DataFrame) -> DataFrame:
     return lookup(events.drop("lat", "lon"), postcodes.select("postcode", "lat", "lon"), "postcode")
 
 
-def shard_count(path: str, cards: DataFrame) -> int:
-    """The number of shards noted at ``path``; on the first start, as many as ``cards`` call for."""
-    spark = cards.sparkSession
-    folder = Folder(spark, path)
-    if not folder.names():
-        enough_to_spread = 4 * spark.sparkContext.defaultParallelism
-        folder.make(str(max(enough_to_spread, math.ceil(cards.count() / CARDS_PER_SHARD))))
-    return int(folder.names()[0])
+def shards_for(cards: DataFrame) -> int:
+    """How many shards suit a table of one row per card. A stream must keep its first choice."""
+    enough_to_spread = 4 * cards.sparkSession.sparkContext.defaultParallelism
+    return max(enough_to_spread, math.ceil(cards.count() / CARDS_PER_SHARD))
 
 
 def judge_events(events: DataFrame, shards: int, card_type: type[Card], rules: Rules) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.operators.messages import decode_messages
 from cardscreen.sources.topic import Topic
+from cardscreen.storage.files import Folder
 from cardscreen.storage.tables import BatchLog, BatchSink, SnapshotLog, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 
@@ -52,6 +53,13 @@ class Consumer:
         """A path for what only this consumer's run of ``job`` needs."""
         return self.warehouse.path("consumers", self.name, job, *parts)
 
+    def remembered(self, job: str, name: str, choose: Callable[[], int]) -> int:
+        """A number that is chosen at the job's first start and is the same at every later one."""
+        folder = Folder(self.warehouse.spark, self.path(job, name))
+        if not folder.names():
+            folder.make(str(choose()))
+        return int(folder.names()[0])
+
     def payments(self) -> DataFrame:
         """The stream of valid payments."""
         return decode_messages(self.topic.stream())

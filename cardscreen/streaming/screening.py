@@ -8,26 +8,35 @@ from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.rules import is_genuine
 from cardscreen.operators.limits import recent_genuine
 from cardscreen.operators.messages import inspect_messages
-from cardscreen.schemas import STORED_PROFILES, STREAMED_VERDICTS
-from cardscreen.storage.files import Folder
+from cardscreen.operators.profiles import KEPT
+from cardscreen.schemas import STREAMED_VERDICTS
 from cardscreen.storage.tables import Table
-from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming.card_state import (
     as_events,
     judge_events,
     locate,
     profile_events,
-    shard_count,
+    shards_for,
 )
 from cardscreen.streaming.cards import EVENTS, MESSAGE, PAST_PAYMENT, AdaptiveCard, Card
 from cardscreen.streaming.consumer import Consumer, RunningJob
 
 
-def _require_tables(warehouse: Warehouse) -> None:
-    """Refuse to start where every payment would be declined, or no distance could be measured."""
-    for table in (warehouse.profile_table, warehouse.postcodes):
-        if table.current() is None:
-            raise FileNotFoundError(f"load {table.folder.path} before screening")
+def _profile_updates(consumer: Consumer, job: str) -> DataFrame:
+    """The profile table as a stream: whole at a start, and then the rows that refreshes rebuild."""
+    warehouse = consumer.warehouse
+    table = warehouse.profile_table
+
+    def starting_version() -> int:
+        # New state starts from the table, so that must hold the moves of earlier streams.
+        warehouse.store_positions()
+        return table.current().number
+
+    first = consumer.remembered(job, "first_profile_version", starting_version)
+    versions = warehouse.spark.readStream.schema(table.layout).parquet(table.versions_glob)
+    return versions.where(f"profile_version >= {first}").where(
+        f"profile_version <= {table.current().number} OR change <> '{KEPT}'"
+    )
 
 
 def verdict_stream(
@@ -35,16 +44,14 @@ def verdict_stream(
 ) -> DataFrame:
     """Judge a stream of inspected messages against the stored profiles.
 
-    The profile table is read as a stream too, so a version that is published while the job runs
-    applies from the next batch on.
+    Profiles that are published while the job runs apply from the next batch on.
     """
     warehouse = consumer.warehouse
-    _require_tables(warehouse)
-    profiles = warehouse.profile_table
-    versions = warehouse.spark.readStream.schema(STORED_PROFILES).parquet(profiles.versions_glob)
-    events = profile_events(versions).unionByName(as_events(messages, MESSAGE))
-    shards = shard_count(consumer.path(job, "shards"), profiles.read())
-    return judge_events(locate(events, warehouse.postcodes.read()), shards, Card, rules)
+    warehouse.require_screening_tables()
+    profiles = profile_events(_profile_updates(consumer, job))
+    events = locate(profiles.unionByName(as_events(messages, MESSAGE)), warehouse.postcodes.read())
+    shards = consumer.remembered(job, "shards", lambda: shards_for(warehouse.profile_table.read()))
+    return judge_events(events, shards, Card, rules)
 
 
 def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
@@ -55,10 +62,6 @@ def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Streami
     One consumer screens a warehouse at a time.
     """
     job, warehouse = "screening", consumer.warehouse
-    is_new = not Folder(warehouse.spark, consumer.path(job)).has("checkpoint")
-    if is_new:
-        # The new state starts from the table, so that must hold the moves of earlier consumers.
-        warehouse.store_positions()
     screened = verdict_stream(consumer, job, inspect_messages(consumer.topic.stream()), rules)
     return consumer.start(job, screened, warehouse.screened.sink(), "append")
 
@@ -81,7 +84,7 @@ def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Runn
     verdicts go to a table of their own, so the job can run next to the regular screening.
     """
     job, warehouse = "adaptive_screening", consumer.warehouse
-    _require_tables(warehouse)
+    warehouse.require_screening_tables()
     postcodes = warehouse.postcodes.read()
     seeds = Table(warehouse.spark, consumer.path(job, "seeds"), EVENTS)
     if seeds.current() is None:
@@ -92,6 +95,7 @@ def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Runn
 
     starts = warehouse.spark.readStream.schema(EVENTS).parquet(seeds.current().path)
     events = starts.unionByName(locate(as_events(consumer.payments(), MESSAGE), postcodes))
-    shards = shard_count(consumer.path(job, "shards"), seeds.read().select("card_id").distinct())
+    cards = seeds.read().select("card_id").distinct()
+    shards = consumer.remembered(job, "shards", lambda: shards_for(cards))
     verdicts = judge_events(events, shards, AdaptiveCard, rules)
     return consumer.append(job, verdicts.selectExpr(STREAMED_VERDICTS.names))

@@ -35,6 +35,9 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     run("load-postcodes ~/bank ~/postcodes.csv")
     run("load-history ~/bank ~/history.csv")
     run("refresh-profiles ~/bank")
+    run("replay ~/bank ~/messages --output ~/replayed")
+    assert by_seq(spark.read.parquet(str(tmp_path / "replayed")), "reason") == ["LOW_SCORE"] * 3
+
     run("publish ~/messages ~/topic")
     run("screen ~/bank ~/topic --min-score 100")
     warehouse = Warehouse(spark, str(tmp_path / "bank"))
@@ -51,6 +54,8 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(tmp_path / "episodes")), "payments") == [(1,), (2,)]
     run("monitor ~/bank ~/topic quarantine_messages")
     assert "BAD_JSON" in capsys.readouterr().out
+    run("train ~/bank --held-out-from 2024-01-01")
+    assert "brier_score" in capsys.readouterr().out
     run("superseded ~/bank")
     assert "profiles/v00000001" in capsys.readouterr().out
 

@@ -49,7 +49,7 @@ def test_a_database_table_is_imported_whole_over_several_connections(spark, ware
     url = f"jdbc:derby:memory:{warehouse.database}"
     scores = frame(spark, schemas.SCORES, rows).toDF("MEMBER_ID", "SCORE")
     scores.write.jdbc(f"{url};create=true", "member_score")
-    source = DatabaseTable(url, "member_score", split_by="score", connections=3)
+    source = DatabaseTable(url, "member_score", split_by="MOD(ABS(score), 7)", connections=3)
     assert source.read(spark).rdd.getNumPartitions() == (3 if rows else 1)
     assert tuples(import_scores(source, warehouse)) == rows
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardscreen.plans.ledger import compact
-from cardscreen.plans.profiles import merge_into_profiles
-from cardscreen.schemas import LEDGER, PROFILES
+from cardscreen.plans.profiles import merge_into_profiles, refresh_profiles
+from cardscreen.plans.replay import backfill
+from cardscreen.schemas import LEDGER, MEMBERS, PROFILES, SCORES
+from cardscreen.session import run_together
 from cardscreen.sources.topic import FolderTopic
 from cardscreen.streaming import activity, feed
 from cardscreen.streaming.consumer import Consumer
@@ -110,6 +112,42 @@ def test_a_new_consumer_starts_at_the_earliest_message_from_the_stored_position(
     assert tuples(bench.warehouse.verdicts(), "batch_no", "last_postcode") == [(1, "A"), (2, "B")]
 
 
+def test_a_backfill_runs_once_and_hands_its_positions_to_the_stream(spark, bench):
+    bench.store_profile()
+    backlog = messages(spark, [payment(445, postcode="B"), "{cut off"], first_seq=-2)
+    for _ in range(2):
+        backfill(backlog, bench.warehouse, "december")
+    assert bench.screen(payment(446)) == ["OK", "SPEED"]
+    assert bench.warehouse.message_rejects().count() == 1
+
+
+def test_refreshes_and_compactions_under_a_busy_live_stream_lose_no_move(spark, bench):
+    warehouse = bench.warehouse
+    warehouse.postcodes.replace(postcodes(spark))
+    warehouse.members.replace(frame(spark, MEMBERS, [("c", "m")]))
+    warehouse.scores.replace(frame(spark, SCORES, [("m", 700)]))
+    warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0)]))
+    refresh_profiles(warehouse)
+
+    def send():
+        for second in range(1, 13):
+            bench.send(payment(second))
+
+    def maintain():
+        for job in [refresh_profiles, compact] * 2:
+            job(warehouse)
+
+    query = start_screening(replace(bench.consumer, live=True))
+    try:
+        run_together(spark, send, maintain)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert by_seq(warehouse.verdicts(), "last_dt") == [at(second) for second in range(12)]
+    assert warehouse.ledger().count() == 13
+    assert bench.position() == ("A", at(12))
+
+
 def test_adaptive_limits_resume_with_their_recent_payments(spark, bench):
     bench.store_profile()
     bench.warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0, amount=300.0)]))
