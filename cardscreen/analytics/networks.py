@@ -9,8 +9,8 @@ from cardscreen.operators.graph import connected_components, with_component_tota
 from cardscreen.operators.keyed import lookup
 from cardscreen.storage.scratch import materialize
 
-# Long plans take the optimizer more time than the steps themselves take to run.
-_STEPS_PER_PLAN = 2
+# The steps of one plan share its shuffles of the links, but a long plan is slow to optimize.
+_STEPS_PER_PLAN = 5
 
 
 def _node(kind: str) -> Column:

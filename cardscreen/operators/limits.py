@@ -17,8 +17,8 @@ _BUSY_CARD_PERIOD = 10 * MINUTE
 
 
 def _recency_rank(*group: str) -> Column:
-    newest_first = [F.desc("transaction_dt"), F.desc_nulls_last("amount")]
-    return F.rank().over(Window.partitionBy(*group).orderBy(*newest_first))
+    newest_first = "transaction_dt DESC, amount DESC NULLS LAST"
+    return F.expr(f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {newest_first})")
 
 
 def rank_genuine(ledger: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def rank_genuine(ledger: DataFrame) -> DataFrame:
     A busy card is ranked ten minutes at a time, and each period's ranks are raised by the number of
     rows in later periods. Nothing runs until the result is read, so it can serve as a view.
     """
-    genuine = ledger.where(is_genuine()).select(*RANKED_COLUMNS)
+    genuine = ledger.where(is_genuine()).selectExpr(RANKED_COLUMNS)
     sizes = genuine.groupBy("card_id").agg(F.count("*").alias("busy_rows"))
     busy = sizes.where(F.col("busy_rows") > group_row_limit(ledger.sparkSession))
     busiest = busy.orderBy(F.desc("busy_rows"), "card_id").limit(_MOST_BUSY_CARDS)
@@ -54,7 +54,7 @@ def recent_genuine(ledger: DataFrame, recent_n: int) -> DataFrame:
     than any other afterwards.
     """
     ranked = ledger.where(is_genuine()).withColumn("ranking", _recency_rank("card_id"))
-    return ranked.where(F.col("ranking") <= recent_n)
+    return ranked.where(f"ranking <= {recent_n}")
 
 
 def amount_statistics(amount: Column, over: WindowSpec | None = None) -> tuple[Column, Column]:
@@ -81,4 +81,4 @@ def latest_with_limit(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     """Each card's latest genuine rows with its ``ucl``. One shuffle serves ranking and limit."""
     mean, deviation = amount_statistics(F.col("amount"), over=Window.partitionBy("card_id"))
     recent = recent_genuine(ledger, rules.recent_n)
-    return recent.withColumn("ucl", mean + rules.sigmas * deviation).where(F.col("ranking") == 1)
+    return recent.withColumn("ucl", mean + rules.sigmas * deviation).where("ranking = 1")

@@ -5,36 +5,28 @@ from pyspark.sql import functions as F
 
 from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.geo import great_circle_km, travel_speed
-from cardscreen.functions.numbers import or_zero
 from cardscreen.functions.rules import first_reason, low_score, over_limit, status_of, too_fast
-from cardscreen.functions.times import epoch_seconds
 from cardscreen.operators.keyed import lookup
 from cardscreen.operators.positions import follow_positions
 from cardscreen.operators.postcodes import with_point
 from cardscreen.operators.timelines import Timelines
-from cardscreen.schemas import DOUBLE, LONG, TEXT, schema
 
 RULE_FLAGS = ["low_score", "over_ucl", "too_fast"]
 
-_POSITION = schema(postcode=TEXT, second=LONG, lat=DOUBLE, lon=DOUBLE)
+_POSITION = "struct<postcode: string, second: long, lat: double, lon: double>"
 
 
 def with_position(rows: DataFrame, postcodes: DataFrame, name: str) -> DataFrame:
     """Add where and when each row took place, as one struct."""
-    position = F.struct("postcode", epoch_seconds("transaction_dt"), "point.lat", "point.lon")
-    return with_point(rows, postcodes).withColumn(name, position.cast(_POSITION)).drop("point")
-
-
-def speed_from(origin: Column, destination: Column) -> Column:
-    """The travel speed between two position structs; 0 if either is missing or unknown."""
-    seconds = F.abs(destination.second - origin.second)
-    return travel_speed(great_circle_km(origin, destination), seconds)
+    position = "struct(postcode, unix_seconds(transaction_dt), point.lat, point.lon)"
+    located = with_point(rows, postcodes)
+    return located.withColumn(name, F.expr(position).cast(_POSITION)).drop("point")
 
 
 def with_limits(payments: DataFrame, profiles: DataFrame, *extra: Column | str) -> DataFrame:
     """Add the card's ``score`` and ``ucl``, 0 if null or absent, and any ``extra`` columns."""
     found = lookup(payments, profiles.select("card_id", "score", "ucl", *extra), "card_id")
-    return found.withColumns({"score": or_zero("score"), "ucl": or_zero("ucl")})
+    return found.fillna(0, ["score", "ucl"])
 
 
 def apply_fixed_rules(
@@ -43,15 +35,7 @@ def apply_fixed_rules(
     """Test score and limit, which need no order, and attach what the travel rule needs."""
     starts = with_position(profiles, postcodes, "position")
     rows = with_limits(with_position(payments, postcodes, "here"), starts, "position")
-    score_hit, limit_hit = low_score("score", rules), over_limit(F.col("amount"), "ucl")
-    return rows.withColumns(
-        {
-            "low_score": score_hit,
-            "over_ucl": limit_hit,
-            "eligible": ~score_hit & ~limit_hit,
-            "max_speed": F.lit(float(rules.max_speed)),
-        }
-    )
+    return rows.withColumns(_fixed_rule_columns(rules))
 
 
 def score_payments(
@@ -66,19 +50,30 @@ def score_payments(
     walked = follow_positions(
         timelines.transform(lambda rows: apply_fixed_rules(rows, profiles, postcodes, rules))
     )
-    position, eligible = F.col("position"), F.col("eligible")
-    speed = speed_from(position, F.col("here"))
+    verdict = _verdict_columns(rules)
+    shown = [*payments.columns, "score", "ucl", "low_score", "over_ucl", *verdict]
+    return walked.withColumns(verdict).selectExpr(shown)
+
+
+def _fixed_rule_columns(rules: Rules) -> dict[str, Column]:
+    score_hit, limit_hit = low_score("score", rules), over_limit(F.col("amount"), "ucl")
+    return {
+        "low_score": score_hit,
+        "over_ucl": limit_hit,
+        "eligible": ~score_hit & ~limit_hit,
+        "max_speed": F.lit(float(rules.max_speed)),
+    }
+
+
+def _verdict_columns(rules: Rules) -> dict[str, Column]:
+    position, here, eligible = F.col("position"), F.col("here"), F.col("eligible")
+    speed = travel_speed(great_circle_km(position, here), F.abs(here.second - position.second))
     reason = first_reason(F.col("low_score"), F.col("over_ucl"), ~F.col("moves"))
-    return walked.select(
-        *payments.columns,
-        "score",
-        "ucl",
-        position.postcode.alias("last_postcode"),
-        F.timestamp_seconds(position.second).alias("last_dt"),
-        F.when(eligible, speed).alias("speed"),
-        reason.alias("reason"),
-        status_of(reason).alias("status"),
-        "low_score",
-        "over_ucl",
-        F.when(eligible, ~F.col("moves")).otherwise(too_fast(speed, rules)).alias("too_fast"),
-    )
+    return {
+        "too_fast": F.when(eligible, ~F.col("moves")).otherwise(too_fast(speed, rules)),
+        "last_postcode": position.postcode,
+        "last_dt": F.timestamp_seconds(position.second),
+        "speed": F.when(eligible, speed),
+        "reason": reason,
+        "status": status_of(reason),
+    }

@@ -19,7 +19,7 @@ from cardscreen.operators.limits import rank_genuine, recent_genuine
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize
-from cardscreen.storage.tables import months_of
+from cardscreen.storage.tables import in_months, months_of
 from cardscreen.storage.warehouse import Warehouse
 
 RANKED_VIEW = "ranked_transactions"
@@ -106,7 +106,7 @@ def archive_ledger(
 
     months = months_of(leaving)
     if months:
-        archived = warehouse.archive.read().where(F.col("month").isin(months))
+        archived = warehouse.archive.read().where(in_months(months))
         warehouse.archive.replace_months(upsert(archived, leaving, LEDGER_KEY))
         staying = ledger.where(~is_old).unionByName(old.join(needed, LEDGER_KEY, "left_semi"))
         warehouse.replace_ledger(staying, through)

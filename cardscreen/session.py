@@ -7,22 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_SKEW_HANDLING = {
     # Split a hot key's side of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot key's rows compress well, so its partition looks smaller than its work is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the options that the jobs are tuned for, wherever the session has not chosen its own."""
-    for name, value in _DEFAULTS.items():
+    """Have Spark split skewed joins readily, wherever the session has not chosen otherwise."""
+    for name, value in _SKEW_HANDLING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -41,6 +39,8 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Unlike INT96, this encoding has statistics, so filters on time skip row groups.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Noting the Python call site of every column operation makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # These two let every micro-batch reuse the code that earlier ones compiled.

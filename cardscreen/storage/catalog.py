@@ -38,6 +38,7 @@ def declare_monthly(
 ) -> None:
     """Create a table partitioned by month unless it exists, and give it exactly these months."""
     table = _identifier(name)
+    root.make()
     definition = f"({layout.toDDL()}) USING parquet PARTITIONED BY (month) {_location(root)}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
     listed = spark.sql(f"SHOW PARTITIONS {table}").collect()

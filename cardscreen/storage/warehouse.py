@@ -16,8 +16,9 @@ from cardscreen.schemas import DATE, LEDGER_KEY, schema
 from cardscreen.session import apply_defaults
 from cardscreen.storage.catalog import declare_database
 from cardscreen.storage.files import Folder
+from cardscreen.storage.logs import BatchLog
 from cardscreen.storage.scratch import materialize
-from cardscreen.storage.tables import BatchLog, MonthlyTable, Table, Version, months_of
+from cardscreen.storage.tables import MonthlyTable, Table, Version, in_months, months_of
 
 _MONTHLY_LEDGER = schema(schemas.LEDGER, month=DATE)
 
@@ -30,7 +31,7 @@ def _batches_included(version: Version | None) -> int:
 def _as_ledger_rows(rows: DataFrame) -> DataFrame:
     seq = F.col("seq") if "seq" in rows.columns else F.lit(None).cast("long")
     completed = rows.withColumns({"seq": seq, "month": utc_month("transaction_dt")})
-    return completed.select(*_MONTHLY_LEDGER.names)
+    return completed.selectExpr(_MONTHLY_LEDGER.names)
 
 
 class Warehouse:
@@ -90,7 +91,7 @@ class Warehouse:
     def verdicts(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The stream's verdicts, one per valid message, optionally from a range of batches."""
         scored = self.screened.read(after, through).where(F.isnull("reject_reason"))
-        return scored.select(*schemas.STREAMED_VERDICTS.names, "batch_no")
+        return scored.selectExpr(*schemas.STREAMED_VERDICTS.names, "batch_no")
 
     def message_rejects(self) -> DataFrame:
         """The messages that the stream could not score, each with its reason."""
@@ -104,7 +105,7 @@ class Warehouse:
     def ledger_with_archive(self) -> DataFrame:
         """All payments ever recorded. A live row corrects an archived one of the same key."""
         live, archived_months = self.ledger(), list(self.archive.month_folders())
-        overlaps = F.col("month").isin(archived_months)
+        overlaps = in_months(archived_months)
         return upsert(self.archive.read(), live.where(overlaps), LEDGER_KEY).unionByName(
             live.where(~overlaps)
         )
@@ -117,7 +118,7 @@ class Warehouse:
         pending = self.verdicts(included, through)
         months = months_of(_as_ledger_rows(pending))
         changes = _as_ledger_rows(latest_per_payment(pending, "batch_no", "seq"))
-        touched = F.col("month").isin(months)
+        touched = in_months(months)
         merged = upsert(stored.where(touched), changes, LEDGER_KEY)
         return stored.where(~touched).unionByName(merged), months
 
@@ -125,13 +126,15 @@ class Warehouse:
         """Store streamed verdicts and then ``rows``, rewriting only the months that they touch."""
         through = self.screened.last_batch_no()
         ledger, months = self._ledger_and_streamed_months(through)
+        if rows is None and not months:
+            return
         if rows is None:
-            merged = ledger.where(F.col("month").isin(months))
+            merged = ledger.where(in_months(months))
         elif not months and not self.ledger_table.month_folders():
             merged = _as_ledger_rows(rows)
         else:
             changes = materialize(_as_ledger_rows(rows))
-            touched = F.col("month").isin(months + months_of(changes))
+            touched = in_months(months + months_of(changes))
             merged = upsert(ledger.where(touched), changes, LEDGER_KEY)
         self.ledger_table.replace_months(merged, note=str(through))
 

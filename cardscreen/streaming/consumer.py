@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardscreen.operators.messages import decode_messages
 from cardscreen.sources.topic import Topic
 from cardscreen.storage.files import Folder
-from cardscreen.storage.tables import BatchLog, BatchSink, SnapshotLog, UpsertLog
+from cardscreen.storage.logs import BatchLog, BatchSink, SnapshotLog, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 
 LIVE_INTERVAL = "1 second"

@@ -42,10 +42,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert left.num_rows == right.num_rows, f"{left.num_rows} rows, not {right.num_rows}"
     for name, ours, theirs in zip(left.column_names, left.columns, right.columns):
         if pa.types.is_floating(ours.type):
-            equal = np.isclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-6)
+            equal = np.isclose(ours, theirs, rtol=1e-9, atol=1e-6, equal_nan=True)
         else:
-            equal = pc.equal(ours, theirs).fill_null(False).to_numpy()
-        wrong = np.flatnonzero(~(equal | (ours.is_null().to_numpy() & theirs.is_null().to_numpy())))
+            equal = pc.equal(ours, theirs).fill_null(True).to_numpy()
+        wrong = np.flatnonzero(~equal | pc.xor(ours.is_null(), theirs.is_null()).to_numpy())
         assert not len(wrong), (
             f"{name} differs in {len(wrong)} rows, first in\n"
             f"{left.take(wrong[:1]).to_pylist()}\nwhich should be\n"

@@ -26,6 +26,7 @@ ODD_AMOUNTS = [None, None, math.nan, math.inf, 0.0, -12.5, 250.0, 1000.0, 40000.
 GAPS = [0, 0, 0, 1, 60, 120, 121, 300, 444, 445, 900, 1800, 1801, 3600, 3601, 86400, 86401]
 CITIES = ["Ayr", " ayr", "", "null", None, 'a,"b"', "c\\", "\\N", "\\054", "d\r\ne\n", "\ufeffZoë"]
 BAD_TIMES = [None, "", "n/a", "31-02-2023 10:00:00", "01-08-2023 24:00:00", "1-8-2023 1:0:0 "]
+FAR_TIMES = ["02-01-0001 00:00:00", "1969-12-31 23:59:59", "30-12-9999 23:59:59"]
 BAD_PAYLOADS = [None, "", "{}", "17", "null", '"text"', "[]", '{"card_id": 40']
 
 POSTCODE_LINES = [
@@ -64,7 +65,7 @@ class _Maker:
     def spell(self, time: datetime) -> str | None:
         unpadded = f"{time.day}-{time.month}-{time.year} {time.hour}:{time.minute}:{time.second}"
         spelled = self.mostly(f"{time:%d-%m-%Y %H:%M:%S}", [str(time), unpadded], 0.3)
-        return self.mostly(spelled, BAD_TIMES, 0.02)
+        return self.mostly(spelled, BAD_TIMES + FAR_TIMES, 0.03)
 
     def payments(self, start: datetime, days: int, bursts: int) -> list[tuple[datetime, dict]]:
         """Bursts of payments by one card each. A third of them are the hot card's."""

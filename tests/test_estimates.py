@@ -26,7 +26,7 @@ def test_active_cards(spark, folder):
     assert [row[:3] for row in estimates] == sorted((*key, len(cards[key])) for key in cards)
 
     for state, day, _, today, trailing in estimates:
-        days = [day - timedelta(back) for back in range(30)]
+        days = [day - timedelta(back) for back in range(min(30, day.toordinal()))]
         month = {card for earlier in days for card in cards.get((state, earlier), [])}
         assert today == pytest.approx(len(set(cards[state, day])), rel=0.05, abs=2)
         assert trailing == pytest.approx(len(month), rel=0.05, abs=2)

@@ -11,7 +11,7 @@ from cardscreen.sources.delimited import read_delimited, read_numbered_lines
 from cardscreen.sources.jdbc import DatabaseTable
 from cardscreen.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from cardscreen.storage.files import Folder
-from cardscreen.storage.tables import BatchLog
+from cardscreen.storage.logs import BatchLog
 from cardscreen.streaming.consumer import Consumer
 from tests.building import at, by_seq, frame, messages, tuples
 

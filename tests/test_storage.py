@@ -8,8 +8,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardscreen.schemas import DATE, LONG, schema
+from cardscreen.storage.logs import BatchLog, UpsertLog
 from cardscreen.storage.scratch import CHECKPOINT_SETTING, materialize
-from cardscreen.storage.tables import BatchLog, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 from tests.building import frame, tuples
 
