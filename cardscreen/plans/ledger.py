@@ -94,22 +94,21 @@ def archive_ledger(
     The archive is written first and by key, so a run that is repeated, or that died between the two
     writes, loses and doubles nothing. Returns the rows of both stores, each with its ``tier``.
     """
-    through = warehouse.screened.last_batch_no()
-    ledger = warehouse.ledger(through)
+    warehouse.upsert_ledger()
+    ledger = warehouse.ledger_table.read()
     is_old = (F.col("month") < keep_from) & (F.col("transaction_dt") < start_of(keep_from))
-    recent = recent_genuine(ledger, rules.recent_n)
-    needed = materialize(
-        recent.where(F.col("transaction_dt") < start_of(keep_from)).select(*LEDGER_KEY)
-    )
     old = ledger.where(is_old)
-    leaving = old.join(needed, LEDGER_KEY, "left_anti")
+    recent = recent_genuine(ledger, rules.recent_n)
+    needed = materialize(recent.where(is_old).select(*ledger.columns))
 
-    months = months_of(leaving)
+    # Only a month that has more old rows than needed ones is touched.
+    months = months_of(old.groupBy("month").count().subtract(needed.groupBy("month").count()))
     if months:
-        archived = warehouse.archive.read().where(in_months(months))
+        touched = in_months(months)
+        leaving = old.where(touched).join(needed, LEDGER_KEY, "left_anti")
+        archived = warehouse.archive.read().where(touched)
         warehouse.archive.replace_months(upsert(archived, leaving, LEDGER_KEY))
-        staying = ledger.where(~is_old).unionByName(old.join(needed, LEDGER_KEY, "left_semi"))
-        warehouse.replace_ledger(staying, through)
+        warehouse.trim_ledger(months, needed.unionByName(ledger.where(~is_old)).where(touched))
 
     live = warehouse.ledger().withColumn("tier", F.lit("LIVE"))
     return live.unionByName(warehouse.archive.read().withColumn("tier", F.lit("ARCHIVE")))

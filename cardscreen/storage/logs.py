@@ -79,7 +79,7 @@ class BatchLog(Table):
         rows, first = batch.withColumn("batch_no", F.lit(number)), number
         if number % self.merge_every == 0:
             rows, first = self._with_earlier_batches(rows, number)
-        self._write(rows, number, first, note)
+        self._write(rows, self._version_path(number, first, note))
 
     def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
         """The rows of a merged version, and the first version that they supersede."""

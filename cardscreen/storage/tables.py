@@ -69,7 +69,7 @@ class Table:
 
     def replace(self, rows: DataFrame, note: str = "") -> DataFrame:
         """Make ``rows`` the table's contents and return them as stored."""
-        self._write(rows, self.next_number(), first=1, note=note)
+        self._write(rows, self._version_path(self.next_number(), first=1, note=note))
         self.declare()
         return self.read()
 
@@ -111,17 +111,15 @@ class Table:
                 covered_from = version.first
                 yield version
 
-    def _write(self, rows: DataFrame, number: int, first: int, note: str) -> None:
-        name = f"v{number:08d}-from{first}-{note}".rstrip("-")
+    def _version_path(self, number: int, first: int, note: str) -> str:
+        return f"{self.folder.path}/v{number:08d}-from{first}" + (f"-{note}" if note else "")
+
+    def _write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
         typed = rows.selectExpr(
             [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.layout]
         )
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(
-            f"{self.folder.path}/{name}",
-            format=self.file_format,
-            partitionBy=list(self.partition_columns) or None,
-        )
+        writer.save(path, self.file_format, mode, list(self.partition_columns) or None)
 
     def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
@@ -143,10 +141,15 @@ class MonthlyTable(Table):
         parts = [self._load(paths, basePath=base) for base, paths in by_version.items()]
         return reduce(DataFrame.unionByName, parts) if parts else self._load([])
 
-    def replace_months(self, rows: DataFrame, note: str = "") -> DataFrame:
-        """Replace the months that occur in ``rows``, keep the others, and return the table."""
+    def replace_months(
+        self, rows: DataFrame, note: str = "", even_if_empty: Iterable[date] = ()
+    ) -> DataFrame:
+        """Replace the months of ``rows`` and any others named, and return the whole table."""
         number = self.next_number()
-        self._write(rows, number, first=number, note=note)
+        version = Folder(self.spark, self._version_path(number, number, note))
+        for month in even_if_empty:
+            version.make(f"month={month}")
+        self._write(rows, version.path, mode="append")
         self.declare()
         return self.read()
 

@@ -138,9 +138,10 @@ class Warehouse:
             merged = upsert(ledger.where(touched), changes, LEDGER_KEY)
         self.ledger_table.replace_months(merged, note=str(through))
 
-    def replace_ledger(self, rows: DataFrame, through: int) -> None:
-        """Make ``rows``, taken from the ledger as of batch ``through``, the whole ledger."""
-        self.ledger_table.replace(_as_ledger_rows(rows), note=str(through))
+    def trim_ledger(self, months: list[date], remaining: DataFrame) -> None:
+        """Leave only the ``remaining`` rows in these months of the ledger table."""
+        included = _batches_included(self.ledger_table.current())
+        self.ledger_table.replace_months(remaining, note=str(included), even_if_empty=months)
 
     def profiles(self, through: int | None = None) -> DataFrame:
         """Every card's profile with its current position, as of a screened batch."""

@@ -1,7 +1,7 @@
 """Streams that watch how cards are being used.
 
-Each state entry has a bounded size, and rows are merged before the shuffle, so a card that sends a
-flood of messages neither outgrows its entry nor holds up a task.
+Their state is keyed by card and time together, and each entry has a bounded size, so a card that
+sends a flood of messages spreads over many tasks and outgrows no entry.
 """
 
 from dataclasses import replace

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from cardscreen import schemas
+from cardscreen.functions.times import DAY
 from cardscreen.operators.limits import card_limits
 from cardscreen.plans import imports, ledger, profiles, summaries
 from cardscreen.queries.workbench import Workbench
-from tests.building import frame, tuples
+from tests.building import frame, payment, tuples
 from tests.comparing import assert_same_rows
 
 ARCHIVE_BEFORE = date(2023, 11, 1)
@@ -54,7 +55,7 @@ def test_archiving_keeps_all_rows_and_limits_even_after_a_crash(data, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(warehouse, "replace_ledger", crash)
+        patched.setattr(warehouse, "trim_ledger", crash)
         ledger.archive_ledger(warehouse, ARCHIVE_BEFORE)
     assert_same_rows(warehouse.ledger_with_archive(), whole)
 
@@ -67,6 +68,18 @@ def test_archiving_keeps_all_rows_and_limits_even_after_a_crash(data, monkeypatc
     assert (warehouse.archive.current(), warehouse.ledger_table.current()) == versions
 
 
+def test_archiving_can_empty_a_month_and_leaves_newer_ones_alone(spark, warehouse):
+    last_year = payment(-365 * DAY, status="FRAUD")
+    warehouse.upsert_ledger(frame(spark, schemas.LEDGER, [last_year, payment(0)]))
+    this_month = date(2024, 1, 1)
+    folder = warehouse.ledger_table.month_folders()[this_month]
+
+    tiers = ledger.archive_ledger(warehouse, ARCHIVE_BEFORE)
+    assert tuples(tiers, "tier", "status") == [("ARCHIVE", "FRAUD"), ("LIVE", "GENUINE")]
+    assert spark.table(warehouse.ledger_table.catalog_name).count() == 1
+    assert warehouse.ledger_table.month_folders()[this_month] == folder
+
+
 def test_publishing_recent_months_keeps_the_earlier_ones(data, warehouse):
     rows = data.stored_ledger()
     everything = summaries.publish_monthly_summary(rows, warehouse)
