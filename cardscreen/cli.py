@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cardscreen import schemas
 from cardscreen.config import Rules
 from cardscreen.learning import classifier
-from cardscreen.plans import end_to_end, imports, ledger, profiles, summaries
+from cardscreen.plans import end_to_end, imports, ledger, profiles, summaries, upkeep, views
 from cardscreen.plans import replay as replays
 from cardscreen.plans.reports import REPORTS, run_report
 from cardscreen.queries.registry import all_queries
@@ -147,12 +147,12 @@ def train(spark: SparkSession, options: Options) -> None:
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Fold the screened batches into the ledger and profile tables."""
-    ledger.compact(_warehouse(spark, options))
+    upkeep.compact(_warehouse(spark, options))
 
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Move old ledger rows that no limit depends on into the archive."""
-    ledger.archive_ledger(_warehouse(spark, options), options.before, _rules(options))
+    upkeep.archive_ledger(_warehouse(spark, options), options.before, _rules(options))
 
 
 def summarise(spark: SparkSession, options: Options) -> None:
@@ -163,9 +163,16 @@ def summarise(spark: SparkSession, options: Options) -> None:
 
 def superseded(spark: SparkSession, options: Options) -> None:
     """List the folders that newer table versions have replaced."""
-    for table in _warehouse(spark, options).tables():
-        for path in table.superseded():
-            print(path)
+    for path in upkeep.superseded_folders(_warehouse(spark, options)):
+        print(path)
+
+
+def sql(spark: SparkSession, options: Options) -> None:
+    """Run a SQL query on the stored tables and the views of their current rows."""
+    warehouse = _warehouse(spark, options)
+    views.define_views(warehouse)
+    spark.catalog.setCurrentDatabase(warehouse.database)
+    _emit(spark.sql(options.statement), options)
 
 
 def report(spark: SparkSession, options: Options) -> None:
@@ -243,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(archive, "warehouse", "rules").add_argument("--before", required=True, **day)
     command(summarise, "warehouse").add_argument("--since", **day)
     command(superseded, "warehouse")
+    command(sql, "warehouse", "output").add_argument("statement")
     command(report, "warehouse", "rules", "output").add_argument("name", choices=REPORTS)
 
     monitoring = command(monitor, "warehouse", "topic", "rules", "output")

@@ -17,7 +17,10 @@ from cardscreen.storage.scratch import materialize
 _PRIOR_PAYMENTS = 8
 # Keeps a history without any variation from dividing by zero.
 _LEAST_VARIANCE = 1e-4
-# Doubles end near exp(±709).
+# The grid of prediction errors, in spreads.
+_ERROR_STEP = 0.01
+_LARGEST_ERROR = 20.0
+# Doubles end near exp(709).
 _LARGEST_LOG = 700.0
 
 
@@ -54,8 +57,9 @@ def spending_limits(ledger: DataFrame, coverage: float = 0.95) -> DataFrame:
     others_mean = or_zero(F.try_divide(n * mean - log, n - 1))
     others_squares = F.greatest(squares - (log - mean) * (log - others_mean), F.lit(0.0))
     expected, spread = forecast(n - 1, others_mean, others_squares)
-    errors = lookup(purchases, cards, "card_id").select(((log - expected) / spread).alias("error"))
-    (margin,) = errors.agg(F.percentile_approx("error", coverage)).first()
+    # On a grid the errors take few values, so their exact quantile is cheap and reproducible.
+    error = F.rint(clamp((log - expected) / spread, _LARGEST_ERROR) / _ERROR_STEP) * _ERROR_STEP
+    (margin,) = lookup(purchases, cards, "card_id").agg(F.percentile(error, coverage)).first()
     if margin is None:
         margin = NormalDist().inv_cdf(coverage)
 

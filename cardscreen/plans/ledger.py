@@ -1,12 +1,8 @@
-"""Loading history into the ledger, and keeping the ledger compact."""
-
-from datetime import date
+"""Loading history into the ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.config import DEFAULT_RULES, Rules
-from cardscreen.functions.times import start_of
 from cardscreen.operators.history import (
     ledger_rows,
     quarantined_rows,
@@ -14,22 +10,13 @@ from cardscreen.operators.history import (
     stage_files,
     valid_rows,
 )
-from cardscreen.operators.keyed import lookup, upsert
-from cardscreen.operators.limits import rank_genuine, recent_genuine
+from cardscreen.operators.keyed import lookup
+from cardscreen.plans.views import define_ranked_view
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize
-from cardscreen.storage.tables import in_months, months_of
 from cardscreen.storage.warehouse import Warehouse
 
-RANKED_VIEW = "ranked_transactions"
-
-
-def define_ranked_view(warehouse: Warehouse, name: str = RANKED_VIEW) -> DataFrame:
-    """Offer the ledger's genuine rows, ranked within each card, as a view of the session."""
-    rank_genuine(warehouse.ledger()).createOrReplaceTempView(name)
-    return warehouse.spark.table(name)
-
 
 def _keep_rejects(staged: DataFrame, warehouse: Warehouse) -> None:
     """Store the rejected rows. A file that is loaded again replaces its own earlier rejects."""
@@ -79,36 +66,3 @@ def load_history_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     origins = delivered.join(replaced.withColumn("origin", F.lit("REPLACED")), LEDGER_KEY, "left")
     origins = origins.fillna("INSERTED", ["origin"])
     return ledger.join(origins, LEDGER_KEY, "left").fillna("HISTORY", ["origin"])
-
-
-def compact(warehouse: Warehouse) -> None:
-    """Fold the screened batches into the ledger and profile tables, so that reads need no merge."""
-    run_together(warehouse.spark, warehouse.upsert_ledger, warehouse.store_positions)
-
-
-def archive_ledger(
-    warehouse: Warehouse, keep_from: date, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Move rows dated before ``keep_from`` to the archive, unless a card's limit depends on them.
-
-    The archive is written first and by key, so a run that is repeated, or that died between the two
-    writes, loses and doubles nothing. Returns the rows of both stores, each with its ``tier``.
-    """
-    warehouse.upsert_ledger()
-    ledger = warehouse.ledger_table.read()
-    is_old = (F.col("month") < keep_from) & (F.col("transaction_dt") < start_of(keep_from))
-    old = ledger.where(is_old)
-    recent = recent_genuine(ledger, rules.recent_n)
-    needed = materialize(recent.where(is_old).select(*ledger.columns))
-
-    # Only a month that has more old rows than needed ones is touched.
-    months = months_of(old.groupBy("month").count().subtract(needed.groupBy("month").count()))
-    if months:
-        touched = in_months(months)
-        leaving = old.where(touched).join(needed, LEDGER_KEY, "left_anti")
-        archived = warehouse.archive.read().where(touched)
-        warehouse.archive.replace_months(upsert(archived, leaving, LEDGER_KEY))
-        warehouse.trim_ledger(months, needed.unionByName(ledger.where(~is_old)).where(touched))
-
-    live = warehouse.ledger().withColumn("tier", F.lit("LIVE"))
-    return live.unionByName(warehouse.archive.read().withColumn("tier", F.lit("ARCHIVE")))

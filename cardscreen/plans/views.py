@@ -1,0 +1,25 @@
+"""Views for querying a warehouse in SQL. Each shows the rows as they were when it was defined."""
+
+from pyspark.sql import DataFrame
+
+from cardscreen.operators.history import with_row_key
+from cardscreen.operators.limits import rank_genuine
+from cardscreen.storage.warehouse import Warehouse
+
+RANKED_VIEW = "ranked_transactions"
+
+
+def define_ranked_view(warehouse: Warehouse) -> DataFrame:
+    """Offer the ledger's genuine rows, ranked within each card, as a view of the session."""
+    rank_genuine(warehouse.ledger()).createOrReplaceTempView(RANKED_VIEW)
+    return warehouse.spark.table(RANKED_VIEW)
+
+
+def define_views(warehouse: Warehouse) -> None:
+    """Declare the stored tables, and add the views that include the stream's latest batches."""
+    warehouse.declare()
+    define_ranked_view(warehouse)
+    with_row_key(warehouse.ledger(), "seq", "month").createOrReplaceTempView("current_ledger")
+    warehouse.profiles().createOrReplaceTempView("current_profiles")
+    warehouse.verdicts().createOrReplaceTempView("verdicts")
+    warehouse.message_rejects().createOrReplaceTempView("message_rejects")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen.operators import history
-from cardscreen.plans import imports, ledger
+from cardscreen.plans import imports, ledger, upkeep
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES
 
@@ -61,7 +61,7 @@ def quarantine_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_ledger(spark: SparkSession, folder: str, before: date = ARCHIVE_BEFORE) -> DataFrame:
     """The live ledger and its monthly archive, after moving out old rows that no limit needs."""
-    tiers = ledger.archive_ledger(Workbench(spark, folder).ledger_warehouse(), before)
+    tiers = upkeep.archive_ledger(Workbench(spark, folder).ledger_warehouse(), before)
     return tiers.select(*LEDGER_KEY, *LEDGER_VALUES, "tier", "month")
 
 

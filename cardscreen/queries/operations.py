@@ -8,8 +8,8 @@ from cardscreen.operators.keyed import upsert
 from cardscreen.operators.profiles import build_profiles
 from cardscreen.operators.scoring import score_payments
 from cardscreen.plans.end_to_end import load_warehouse
-from cardscreen.plans.ledger import compact
 from cardscreen.plans.replay import backfill
+from cardscreen.plans.upkeep import compact
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.storage.scratch import materialize, materialize_all

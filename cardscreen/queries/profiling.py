@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen.operators import limits
-from cardscreen.plans import imports, ledger, profiles
+from cardscreen.plans import imports, ledger, profiles, views
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import PROFILES
 from cardscreen.session import run_together
@@ -11,7 +11,7 @@ from cardscreen.session import run_together
 
 def rank_genuine_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked view: each card's genuine ledger rows, newest first, then largest amount."""
-    return ledger.define_ranked_view(Workbench(spark, folder).ledger_warehouse())
+    return views.define_ranked_view(Workbench(spark, folder).ledger_warehouse())
 
 
 def card_limits(spark: SparkSession, folder: str) -> DataFrame:

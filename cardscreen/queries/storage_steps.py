@@ -11,8 +11,8 @@ from cardscreen.operators.profiles import build_profiles, move_positions
 from cardscreen.operators.scoring import score_payments
 from cardscreen.plans import imports
 from cardscreen.plans.end_to_end import load_warehouse
-from cardscreen.plans.ledger import RANKED_VIEW, define_ranked_view
 from cardscreen.plans.profiles import merge_into_profiles
+from cardscreen.plans.views import RANKED_VIEW, define_ranked_view
 from cardscreen.queries.screening import SECOND_RUN_FROM, split_at_arrival
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, PROFILES

@@ -73,14 +73,11 @@ class Warehouse:
         """A table of this warehouse that is replaced month by month."""
         return MonthlyTable(self.spark, self.path(name), layout, f"{self.database}.{name}")
 
-    def tables(self) -> list[Table]:
-        """The tables that every warehouse has."""
-        return [table for table in vars(self).values() if isinstance(table, Table)]
-
     def declare(self) -> None:
         """Create the catalog entries that do not exist yet. Stored rows are left as they are."""
-        for table in self.tables():
-            table.declare()
+        for table in vars(self).values():
+            if isinstance(table, Table):
+                table.declare()
 
     def require_screening_tables(self) -> None:
         """Refuse to go on where every payment would be declined or no distance be measured."""

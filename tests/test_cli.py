@@ -43,6 +43,9 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path / "bank"))
     assert by_seq(warehouse.verdicts(), "reason") == ["OK", "OVER_UCL", "SPEED"]
 
+    run('sql ~/bank "SELECT city, row_key FROM current_ledger JOIN card_member USING (card_id)"')
+    assert "Ayr |c~t~2024-01-15 11:30:03" in capsys.readouterr().out
+
     run("compact ~/bank")
     run("archive ~/bank --before 2024-01-01")
     run("summarise ~/bank")
@@ -56,8 +59,11 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     assert "BAD_JSON" in capsys.readouterr().out
     run("train ~/bank --held-out-from 2024-01-01")
     assert "brier_score" in capsys.readouterr().out
+    run("import-scores ~/bank --csv ~/scores.csv")
     run("superseded ~/bank")
-    assert "profiles/v00000001" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert "profiles/v00000001" in listed and "exports/member_score/v00000001" in listed
+    assert "v00000002-from1" not in listed and "screened" not in listed
 
 
 @pytest.mark.parametrize("command", ["query unknown inputs", "import-scores bank", "archive bank"])

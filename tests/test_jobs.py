@@ -7,7 +7,7 @@ import pytest
 from cardscreen import schemas
 from cardscreen.functions.times import DAY
 from cardscreen.operators.limits import card_limits
-from cardscreen.plans import imports, ledger, profiles, summaries
+from cardscreen.plans import imports, ledger, profiles, summaries, upkeep
 from cardscreen.queries.workbench import Workbench
 from tests.building import frame, payment, tuples
 from tests.comparing import assert_same_rows
@@ -56,15 +56,15 @@ def test_archiving_keeps_all_rows_and_limits_even_after_a_crash(data, monkeypatc
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(warehouse, "trim_ledger", crash)
-        ledger.archive_ledger(warehouse, ARCHIVE_BEFORE)
+        upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
     assert_same_rows(warehouse.ledger_with_archive(), whole)
 
-    tiers = ledger.archive_ledger(warehouse, ARCHIVE_BEFORE)
+    tiers = upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
     assert_same_rows(tiers.drop("tier"), whole)
     assert_same_rows(card_limits(warehouse.ledger()), card_limits(whole))
 
     versions = warehouse.archive.current(), warehouse.ledger_table.current()
-    ledger.archive_ledger(warehouse, ARCHIVE_BEFORE)
+    upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
     assert (warehouse.archive.current(), warehouse.ledger_table.current()) == versions
 
 
@@ -74,7 +74,7 @@ def test_archiving_can_empty_a_month_and_leaves_newer_ones_alone(spark, warehous
     this_month = date(2024, 1, 1)
     folder = warehouse.ledger_table.month_folders()[this_month]
 
-    tiers = ledger.archive_ledger(warehouse, ARCHIVE_BEFORE)
+    tiers = upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
     assert tuples(tiers, "tier", "status") == [("ARCHIVE", "FRAUD"), ("LIVE", "GENUINE")]
     assert spark.table(warehouse.ledger_table.catalog_name).count() == 1
     assert warehouse.ledger_table.month_folders()[this_month] == folder

@@ -65,7 +65,10 @@ def test_the_classifier_finds_later_fraud_and_records_how_well(spark, medium_fol
     assert recorded.auc == pytest.approx(auc(scored.is_fraud, scored.probability), abs=0.01)
 
 
-@pytest.mark.parametrize("query", [models.learn_fraud_classifier, models.learn_anomaly_scores])
+@pytest.mark.parametrize(
+    "query",
+    [models.learn_fraud_classifier, models.learn_anomaly_scores, models.learn_spending_limits],
+)
 def test_held_out_outcomes_change_no_score(spark, dirty_folder, swapped_folder, query):
     scores = query(spark, dirty_folder).drop("is_fraud").toArrow()
     assert np.isfinite(scores.columns[-1].to_numpy()).all()

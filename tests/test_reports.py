@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from cardscreen.plans.end_to_end import screen_everything
-from cardscreen.plans.ledger import archive_ledger
 from cardscreen.plans.reports import REPORTS, run_report
+from cardscreen.plans.upkeep import archive_ledger
 from cardscreen.queries.plain_sql import plain_sql
 from cardscreen.storage.warehouse import Warehouse
 from tests.comparing import assert_same_rows, run_sql

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.schemas import DATE, LONG, schema
 from cardscreen.storage.logs import BatchLog, UpsertLog
-from cardscreen.storage.scratch import CHECKPOINT_SETTING, materialize
+from cardscreen.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from cardscreen.storage.warehouse import Warehouse
 from tests.building import frame, tuples
 
@@ -105,3 +106,11 @@ def test_intermediate_results_go_to_the_checkpoint_folder_of_the_session(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
     assert shared is None or all(shared in path for path in stored.inputFiles())
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_path(session, "rows")

@@ -5,9 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardscreen.plans.ledger import compact
 from cardscreen.plans.profiles import merge_into_profiles, refresh_profiles
 from cardscreen.plans.replay import backfill
+from cardscreen.plans.upkeep import compact
 from cardscreen.schemas import LEDGER, MEMBERS, PROFILES, SCORES
 from cardscreen.session import run_together
 from cardscreen.sources.topic import FolderTopic
