@@ -68,7 +68,8 @@ def _consumer(spark: SparkSession, options: Options) -> Consumer:
         topic = KafkaTopic(spark, options.kafka, options.topic, options.max_batch_rows, extra)
     else:
         topic = FolderTopic(spark, options.topic)
-    return Consumer(topic, _warehouse(spark, options), options.consumer, options.live)
+    warehouse = _warehouse(spark, options)
+    return Consumer(topic, warehouse, options.consumer, options.live, options.state_partitions)
 
 
 def _emit(rows: DataFrame, options: Options) -> None:
@@ -220,6 +221,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     topic.add_argument("--max-batch-rows", type=int, default=MAX_BATCH_ROWS, help="for Kafka")
     topic.add_argument("--consumer", default="default", help="name that progress is saved under")
     topic.add_argument("--live", action="store_true", help="poll every second until stopped")
+    topic.add_argument("--state-partitions", type=int, help="default: the cores at the first start")
     groups["output"].add_argument("--output", help="new Parquet folder; default: show some rows")
     return groups
 

@@ -1,5 +1,6 @@
 """How a streaming job reads the topic, where it keeps its progress, and when it stops."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from cardscreen.storage.warehouse import Warehouse
 LIVE_INTERVAL = "1 second"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,16 @@ class Consumer:
             message under a new one.
         live: Whether to look for messages every second until stopped. Otherwise a job ends once it
             has handled the messages that were there when it started.
+        state_partitions: Over how many tasks a job's state is spread, by default one per core. The
+            first start fixes it. The session's shuffle partitions, which suit large batch jobs,
+            would be far too many for a batch per second.
     """
 
     topic: Topic
     warehouse: Warehouse
     name: str = "default"
     live: bool = False
+    state_partitions: int | None = None
 
     def path(self, job: str, *parts: str) -> str:
         """A path for what only this consumer's run of ``job`` needs."""
@@ -83,21 +89,18 @@ class Consumer:
         """Start handing the batches of ``rows`` to ``sink`` in the given output mode."""
         trigger = {"processingTime": LIVE_INTERVAL} if self.live else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
-        with _one_state_partition_per_core(rows.sparkSession):
+        spark = rows.sparkSession
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with _STARTING, _shuffle_partitions(spark, partitions):
             return writer.option("checkpointLocation", self.path(job, "checkpoint")).start()
 
 
 @contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Size the state for the cluster unless the session says otherwise.
-
-    Streams are not resized adaptively, and the first start fixes the number for good.
-    """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set the number of shuffle partitions for as long as it takes a stream to copy it."""
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
