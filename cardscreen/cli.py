@@ -113,7 +113,8 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def screen(spark: SparkSession, options: Options) -> None:
     """Screen the messages of a topic into the ledger and the profiles."""
-    screening.start_screening(_consumer(spark, options), _rules(options)).awaitTermination()
+    start = screening.start_bulk_screening if options.bulk else screening.start_screening
+    start(_consumer(spark, options), _rules(options)).awaitTermination()
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
@@ -244,7 +245,6 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_postcodes, "warehouse", "files")
     command(load_history, "warehouse", "files")
     command(refresh_profiles, "warehouse", "rules")
-    command(screen, "warehouse", "topic", "rules")
     command(replay, "warehouse", "files", "rules", "output")
     command(backfill, "warehouse", "files", "rules").add_argument("--name", required=True)
     command(train, "warehouse").add_argument("--held-out-from", required=True, **day)
@@ -255,6 +255,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(sql, "warehouse", "output").add_argument("statement")
     command(report, "warehouse", "rules", "output").add_argument("name", choices=REPORTS)
 
+    streaming = command(screen, "warehouse", "topic", "rules")
+    streaming.add_argument("--bulk", action="store_true", help="favour throughput over latency")
     monitoring = command(monitor, "warehouse", "topic", "rules", "output")
     monitoring.add_argument("name", choices=MONITORS)
     publishing = command(publish)

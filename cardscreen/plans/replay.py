@@ -71,22 +71,25 @@ def score_messages(
     return stored
 
 
+def screen_next_batch(messages: DataFrame, warehouse: Warehouse, rules: Rules) -> DataFrame:
+    """The rows to store for these messages, judged from the warehouse's current profiles."""
+    verdicts, rejects = _screen(messages, warehouse.profiles(), warehouse.postcodes.read(), rules)
+    return verdicts.unionByName(rejects, allowMissingColumns=True).to(SCREENED_MESSAGES)
+
+
 def backfill(
     messages: DataFrame, warehouse: Warehouse, name: str, rules: Rules = DEFAULT_RULES
 ) -> None:
     """Screen a backlog into the ledger and the profiles, as one large batch of the stream.
 
-    Unlike the stream, this splits hot cards. Run it before a consumer's first start, which then
-    takes over the positions. A backfill that has already run under ``name`` is not repeated.
+    Run it before a consumer's first start, which then takes over the positions. A backfill that has
+    already run under ``name`` is not repeated.
     """
     if not re.fullmatch(r"[\w-]+", name):
         raise ValueError(f"a backfill's name may hold only letters, digits and hyphens: {name!r}")
     warehouse.require_screening_tables()
-    if warehouse.screened.has(name):
-        return
-    verdicts, rejects = _screen(messages, warehouse.profiles(), warehouse.postcodes.read(), rules)
-    screened = verdicts.unionByName(rejects, allowMissingColumns=True)
-    warehouse.screened.append(screened.to(SCREENED_MESSAGES), name)
+    if not warehouse.screened.has(name):
+        warehouse.screened.append(screen_next_batch(messages, warehouse, rules), name)
 
 
 def replay_with_weekly_refresh(

@@ -50,6 +50,13 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.verdicts().select(*PAYMENTS.names, *_VERDICT)
 
 
+def score_stream_in_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdicts of the stream that favours throughput and splits hot cards."""
+    consumer = Workbench(spark, folder).screening_consumer(with_ledger=False)
+    screening.start_bulk_screening(consumer).awaitTermination()
+    return consumer.warehouse.verdicts().select(*PAYMENTS.names, *_VERDICT)
+
+
 def stream_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger once the stream's verdicts have joined the history; only they have a ``seq``."""
     return with_row_key(Workbench(spark, folder).screened_warehouse().ledger(), "seq")

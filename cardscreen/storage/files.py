@@ -1,5 +1,7 @@
 """File operations through the session's Hadoop file systems, so that any URI works."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -53,10 +55,16 @@ class Folder:
         self._fs.setTimes(self._child(name), millis, -1)
         return self.modified_ms(name) == millis
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new folder inside this one that goes away when the application ends."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self.make(name)
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder that goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/cardscreen-{uuid.uuid4().hex}")
+        self.make()
+        self._fs.deleteOnExit(self._child(""))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._child(""), True)
+        self._fs.cancelDeleteOnExit(self._child(""))

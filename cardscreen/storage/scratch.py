@@ -1,30 +1,42 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+import threading
 import uuid
-from functools import lru_cache, partial
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen.session import run_together
-from cardscreen.storage.files import Folder
+from cardscreen.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[SparkSession, TemporaryFolder] = WeakKeyDictionary()
+_folders_lock = threading.Lock()
 
-@lru_cache(maxsize=8)
-def _scratch_root(spark: SparkSession) -> str:
+
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary(f"cardscreen-{uuid.uuid4().hex}")
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return shared or tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the session's scratch folder, which all executors can reach."""
+    with _folders_lock:
+        if spark not in _folders:
+            _folders[spark] = TemporaryFolder(spark, _shared_folder(spark))
+        return f"{_folders[spark].path}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Give up the session's intermediate results before the application ends."""
+    with _folders_lock:
+        if spark in _folders:
+            _folders.pop(spark).discard()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -9,8 +9,11 @@ from cardscreen.functions.rules import is_genuine
 from cardscreen.operators.limits import recent_genuine
 from cardscreen.operators.messages import inspect_messages
 from cardscreen.operators.profiles import KEPT
+from cardscreen.plans.replay import screen_next_batch
 from cardscreen.schemas import STREAMED_VERDICTS
+from cardscreen.storage.scratch import clear_scratch
 from cardscreen.storage.tables import Table
+from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming.card_state import (
     as_events,
     judge_events,
@@ -66,6 +69,28 @@ def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Streami
     return consumer.start(job, screened, warehouse.screened.sink(), "append")
 
 
+def start_bulk_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+    """Like :func:`start_screening`, but every batch is screened by the batch job.
+
+    That splits a hot card over many tasks, so batches can be of any size. In return each batch
+    joins the whole profile table and takes seconds at least. The tables are its only state.
+    """
+    warehouse = consumer.warehouse
+    warehouse.require_screening_tables()
+    store = warehouse.screened.sink()
+
+    def screen(messages: DataFrame, batch_id: int) -> None:
+        # Each batch comes with a session object of its own, and so with its own scratch folder.
+        spark = messages.sparkSession
+        tables = Warehouse(spark, warehouse.location, warehouse.database)
+        try:
+            store(screen_next_batch(messages, tables, rules), batch_id)
+        finally:
+            clear_scratch(spark)
+
+    return consumer.start("bulk_screening", consumer.topic.stream(), screen, "append")
+
+
 def late_verdicts(verdicts: DataFrame) -> DataFrame:
     """The streamed payments that a later-dated one of their card overtook.
 

@@ -26,6 +26,7 @@ HOT_KEY_LIMITS = {
     "rank_genuine_transactions": 40,
     "repeated_message_verdicts": 40,
     "score_batch": 15,
+    "score_stream_in_bulk": 40,
     "score_threshold_curve": 2,
     "similar_terminals": 20,
     "speed_limit_sweep": 40,

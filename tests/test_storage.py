@@ -9,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardscreen.schemas import DATE, LONG, schema
+from cardscreen.storage.files import Folder
 from cardscreen.storage.logs import BatchLog, UpsertLog
-from cardscreen.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from cardscreen.storage.scratch import CHECKPOINT_SETTING, clear_scratch, materialize, scratch_path
 from cardscreen.storage.warehouse import Warehouse
 from tests.building import frame, tuples
 
@@ -108,6 +109,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder_of_the_session(spark):
     assert shared is None or all(shared in path for path in stored.inputFiles())
 
 
+def test_clearing_scratch_frees_the_files_of_that_session_only(spark):
+    other = spark.newSession()
+    folders = [scratch_path(session, "rows").rpartition("/")[0] for session in (spark, other)]
+    clear_scratch(other)
+    assert [Folder(spark, path).has() for path in folders] == [True, False]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

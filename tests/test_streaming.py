@@ -11,9 +11,10 @@ from cardscreen.plans.upkeep import compact
 from cardscreen.schemas import LEDGER, MEMBERS, PROFILES, SCORES
 from cardscreen.session import run_together
 from cardscreen.sources.topic import FolderTopic
+from cardscreen.storage.scratch import materialize
 from cardscreen.streaming import activity, feed
 from cardscreen.streaming.consumer import Consumer
-from cardscreen.streaming.screening import adaptive_screening, start_screening
+from cardscreen.streaming.screening import adaptive_screening, start_bulk_screening, start_screening
 from tests.building import at, by_seq, frame, messages, payment, postcodes, profile, tuples
 
 
@@ -22,6 +23,7 @@ class Bench:
 
     def __init__(self, spark, warehouse):
         self.spark, self.warehouse, self.sent = spark, warehouse, 0
+        self.start = start_screening
         self.consumer = Consumer(FolderTopic(spark, warehouse.path("topic"), 1), warehouse)
 
     def store_profile(self, through=0, **fields):
@@ -35,7 +37,7 @@ class Bench:
         return self.consumer
 
     def screen(self, *payments):
-        start_screening(self.send(*payments) if payments else self.consumer).awaitTermination()
+        self.start(self.send(*payments) if payments else self.consumer).awaitTermination()
         return by_seq(self.warehouse.verdicts(), "reason")
 
     def position(self):
@@ -52,7 +54,9 @@ def test_screening_refuses_to_start_without_profiles(bench):
         start_screening(bench.consumer)
 
 
-def test_a_crash_after_the_write_repeats_nothing_and_loses_no_state(bench, monkeypatch):
+@pytest.mark.parametrize("start", [start_screening, start_bulk_screening])
+def test_a_crash_after_the_write_repeats_nothing_and_loses_no_state(bench, monkeypatch, start):
+    bench.start = start
     bench.store_profile()
     store = bench.warehouse.screened.sink()
 
@@ -70,6 +74,14 @@ def test_a_crash_after_the_write_repeats_nothing_and_loses_no_state(bench, monke
     assert bench.warehouse.ledger().count() == 2
 
 
+def test_bulk_screening_leaves_the_callers_scratch_alone(spark, bench):
+    kept = materialize(spark.range(3))
+    bench.store_profile()
+    bench.start = start_bulk_screening
+    assert bench.screen(payment(1)) == ["OK"]
+    assert kept.count() == 3
+
+
 def test_a_flipped_repeat_overwrites_the_ledger_but_not_the_position(bench):
     bench.store_profile()
     genuine = payment(445, postcode="B")
