@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cardscreen.operators.limits import amount_statistics, recent_genuine
 from cardscreen.operators.positions import follow_positions
 from cardscreen.operators.profiles import lowest_scores
 from cardscreen.operators.scoring import RULE_FLAGS, apply_fixed_rules
-from cardscreen.operators.timelines import Timelines
+from cardscreen.operators.timelines import SLICE, Timelines
 from cardscreen.storage.scratch import materialize
 
 
@@ -123,14 +124,18 @@ def speed_limit_sweep(
     declined under any limit and move nothing, so they are left out of the replays.
     """
     limits = sorted({speed / 1000 for speed in metres_per_second} | {float(rules.max_speed)})
-    timelines = Timelines.of(payments, ["card_id"], ["seq"])
-    copies = (
-        apply_fixed_rules(timelines.rows, profiles, postcodes, rules)
-        .where("eligible")
-        .select(*timelines.group, "seq", "amount", "here", "position", "eligible")
-        .withColumn("max_speed", F.explode(F.lit(limits)))
-    )
-    walked = follow_positions(replace(timelines, rows=copies, key=["card_id", "max_speed"]))
+
+    def replays(part: Timelines) -> DataFrame:
+        copies = (
+            part.rows.where("eligible")
+            .select(*part.group, "seq", "amount", "here", "position", "eligible")
+            .withColumn("max_speed", F.explode(F.lit(limits)))
+        )
+        one_per_limit = replace(part, rows=copies, key=["card_id", "max_speed"])
+        return follow_positions(one_per_limit).drop(SLICE)
+
+    parts = apply_fixed_rules(payments, profiles, postcodes, rules)
+    walked = reduce(DataFrame.unionByName, map(replays, parts))
     by_payment = walked.where(~F.col("moves")).groupBy("seq", "card_id", "amount")
     declines = by_payment.agg(F.collect_list("max_speed").alias("declined_at"))
 

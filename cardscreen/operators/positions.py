@@ -5,13 +5,12 @@ one that was accepted, so every verdict depends on all before it.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
+from dataclasses import replace
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -53,7 +52,7 @@ def follow_positions(payments: Timelines) -> DataFrame:
     if payments.sliced:
         entered = lookup(rows, _settle_entries(payments), *payments.group)
         rows = entered.withColumn("position", F.coalesce("entry", "position")).drop("entry")
-    return _walk(rows.repartition(*payments.group), payments.group, payments.order)
+    return _walk(replace(payments, rows=rows))
 
 
 def _settle_entries(payments: Timelines) -> DataFrame:
@@ -78,8 +77,7 @@ def _settle_entries(payments: Timelines) -> DataFrame:
     is_settled = F.col("exit_is_certain") | F.col("entry").eqNullSafe(F.col("assumed"))
 
     def walked(unsettled: DataFrame) -> DataFrame:
-        one_slice_per_task = unsettled.repartitionById(payments.slices, SLICE)
-        return _walk(one_slice_per_task, group, order).groupBy(*group).agg(*summary)
+        return _walk(replace(payments, rows=unsettled)).groupBy(*group).agg(*summary)
 
     slices = walked(rows)
     while True:
@@ -91,46 +89,40 @@ def _settle_entries(payments: Timelines) -> DataFrame:
         slices = upsert(slices.drop("entry"), again, group)
 
 
-def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Walk ``rows``, which must have each group within one partition."""
-    in_order = rows.sortWithinPartitions(*group, *order)
-    result = schema(rows.schema, moves=BooleanType())
-    return in_order.mapInArrow(partial(_walk_batches, group=list(group)), result)
+def _walk(payments: Timelines) -> DataFrame:
+    """Walk each group from the ``position`` of its first row."""
+    rows, group, order = payments.rows, payments.group, payments.order
+    if payments.sliced:
+        rows = rows.repartitionById(payments.slices, SLICE)
+    opens_group = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+    in_order = rows.withColumn("opens_group", opens_group).sortWithinPartitions(*group, *order)
+    result = schema(in_order.schema, moves=BooleanType())
+    return in_order.mapInArrow(_walk_batches, result).drop("opens_group")
 
 
-def _walk_batches(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.RecordBatch]:
+def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk a sorted partition. Only one position is held from one Arrow batch to the next."""
-    last_group, carried = None, None
+    carried: list[pa.Array] = []
     for batch in batches:
-        size = batch.num_rows
-        if size == 0:
-            continue
-        keys = batch.select(group)
-        opens = np.zeros(size, dtype=bool)
-        opens[0] = last_group is None or not keys[:1].equals(last_group)
-        for column in keys.columns:
-            opens[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-
         # Every place a card can be: at a payment, at its start, or where the last batch left it.
-        starts = batch["position"]
-        places = pa.concat_arrays([batch["here"], starts, starts[:1] if opens[0] else carried])
+        places = pa.concat_arrays([batch["here"], batch["position"], *carried])
         fields = [pc.struct_field(places, name) for name in ("second", "lat", "lon")]
-        fixes = list(zip(*[_values(field) for field in fields]))
+        fixes = list(zip(*map(_values, fields)))
 
-        at, before, moves = 2 * size, [], []
-        steps = zip(opens.tolist(), _values(batch["eligible"]), _values(batch["max_speed"]))
+        at, before, moves = 2 * batch.num_rows, [], []
+        steps = zip(*[_values(batch[name]) for name in ("opens_group", "eligible", "max_speed")])
         for row, (opens_group, eligible, max_speed) in enumerate(steps):
             if opens_group:
-                at = size + row
+                at = batch.num_rows + row
             before.append(at)
             if eligible and speed_between(fixes[at], fixes[row]) <= max_speed:
                 at = row
             moves.append(at == row)
 
-        last_group, carried = keys[size - 1 :], places[at : at + 1]
+        carried = [places[at : at + 1]]
         slot = batch.schema.get_field_index("position")
-        positioned = batch.set_column(slot, "position", places.take(before))
-        yield positioned.append_column("moves", pa.array(moves))
+        positioned = batch.set_column(slot, "position", places.take(pa.array(before, pa.int64())))
+        yield positioned.append_column("moves", pa.array(moves, pa.bool_()))
 
 
 def _values(column: pa.Array) -> list:

@@ -1,5 +1,9 @@
 """Screening a bounded table of payments."""
 
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from cardscreen.operators.keyed import lookup
 from cardscreen.operators.positions import follow_positions
 from cardscreen.operators.postcodes import with_point
 from cardscreen.operators.timelines import Timelines
+from cardscreen.storage.scratch import materialize
 
 RULE_FLAGS = ["low_score", "over_ucl", "too_fast"]
 
@@ -31,11 +36,23 @@ def with_limits(payments: DataFrame, profiles: DataFrame, *extra: Column | str)
 
 def apply_fixed_rules(
     payments: DataFrame, profiles: DataFrame, postcodes: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Test score and limit, which need no order, and attach what the travel rule needs."""
+) -> Iterator[Timelines]:
+    """Test score and limit, which need no order, and attach what the travel rule needs.
+
+    Yields the ordinary cards, whose join can share its shuffle with the ordering that follows, and
+    then any hot cards, which are joined with just their own few profiles.
+    """
     starts = with_position(profiles, postcodes, "position")
-    rows = with_limits(with_position(payments, postcodes, "here"), starts, "position")
-    return rows.withColumns(_fixed_rule_columns(rules))
+    starts = starts.selectExpr("card_id", "score", "ucl", "position")
+    for part in Timelines.of(payments, ["card_id"], ["seq"]).parts():
+        rows = with_position(part.rows, postcodes, "here")
+        if part.sliced:
+            hot_cards = part.rows.select("card_id").distinct()
+            rows = lookup(rows, materialize(starts.join(hot_cards, "card_id")), "card_id")
+        else:
+            rows = rows.join(starts, "card_id", "left")
+        rows = rows.fillna(0, ["score", "ucl"]).withColumns(_fixed_rule_columns(rules))
+        yield replace(part, rows=rows)
 
 
 def score_payments(
@@ -46,10 +63,8 @@ def score_payments(
     The result has the payments' columns, the verdict, the evidence behind it, and one flag per rule
     that says whether it objects regardless of the others.
     """
-    timelines = Timelines.of(payments, ["card_id"], ["seq"])
-    walked = follow_positions(
-        timelines.transform(lambda rows: apply_fixed_rules(rows, profiles, postcodes, rules))
-    )
+    parts = apply_fixed_rules(payments, profiles, postcodes, rules)
+    walked = reduce(DataFrame.unionByName, map(follow_positions, parts))
     verdict = _verdict_columns(rules)
     shown = [*payments.columns, "score", "ucl", "low_score", "over_ucl", *verdict]
     return walked.withColumns(verdict).selectExpr(shown)

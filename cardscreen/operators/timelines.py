@@ -110,6 +110,13 @@ class Timelines:
         slices = Window.partitionBy(*self.key).orderBy(SLICE)
         return slices.rowsBetween(Window.unboundedPreceding, -1)
 
+    def parts(self) -> list[Timelines]:
+        """The keys that are whole and, if there are any, those that were cut."""
+        if not self.sliced:
+            return [self]
+        whole = replace(self, rows=self.rows.where(F.col(SLICE) == _UNSLICED), slices=0)
+        return [whole, replace(self, rows=self.hot_rows)]
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:
         """Apply a step that keeps the key, order and slice columns."""
         return replace(self, rows=step(self.rows))

@@ -12,7 +12,8 @@ _SKEW_HANDLING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot key's rows compress well, so its partition looks smaller than its work is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

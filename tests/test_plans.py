@@ -46,8 +46,9 @@ def test_a_month_of_the_ledger_is_read_alone(data):
     assert re.search(r"PartitionFilters: \[[^\]]*2023-09-01", plan)
 
 
-def test_scoring_forces_no_broadcast_and_enters_python_once(data):
+def test_scoring_forces_no_broadcast_and_shuffles_by_card_only_for_its_join(data):
     assert "Broadcast" not in plan_of(data.profiles())
     plan = plan_of(data.verdicts())
     assert plan.count("MapInArrow") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(card_id", plan)) == 2
     assert not re.search("Broadcast|Cartesian|EvalPython|SinglePartition", plan)
