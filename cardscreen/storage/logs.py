@@ -2,7 +2,7 @@
 
 import itertools
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cardscreen.operators.keyed import last_write_wins
 from cardscreen.schemas import LONG, schema
+from cardscreen.storage.files import Folder
 from cardscreen.storage.tables import Table
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -46,7 +47,7 @@ class BatchLog(Table):
 
     def sink(self) -> BatchSink:
         """A ``foreachBatch`` function that stores each batch once, however often it is replayed."""
-        numbers = itertools.count(self.next_number())
+        numbers = self._take_over()
         current = self.current()
         last_note = current.note if current else None
 
@@ -71,10 +72,23 @@ class BatchLog(Table):
         )
 
     def append(self, batch: DataFrame, note: str) -> None:
-        """Store a batch while no stream is writing. Its note outlasts later merges."""
-        self._append(batch, self.next_number(), note)
+        """Store a batch outside any stream. Its note outlasts later merges."""
+        self._append(batch, next(self._take_over()), note)
         self.folder.make(f"_appended/{note}")
 
+    def _take_over(self) -> Iterator[int]:
+        """Become the only writer, and get batch numbers until another one takes over."""
+        writers = Folder(self.spark, f"{self.folder.path}/_writers")
+        turn = len(writers.names())
+        writers.make(str(turn))
+
+        def while_ours(number: int) -> int:
+            if writers.has(str(turn + 1)):
+                raise RuntimeError(f"another job has taken over writing {self.folder.path}")
+            return number
+
+        return map(while_ours, itertools.count(self.next_number()))
+
     def _append(self, batch: DataFrame, number: int, note: str) -> None:
         rows, first = batch.withColumn("batch_no", F.lit(number)), number
         if number % self.merge_every == 0:

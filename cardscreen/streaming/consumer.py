@@ -59,6 +59,10 @@ class Consumer:
         """A path for what only this consumer's run of ``job`` needs."""
         return self.warehouse.path("consumers", self.name, job, *parts)
 
+    def has_started(self, job: str) -> bool:
+        """Whether this consumer has saved progress for ``job``."""
+        return Folder(self.warehouse.spark, self.path(job)).has("checkpoint")
+
     def remembered(self, job: str, name: str, choose: Callable[[], int]) -> int:
         """A number that is chosen at the job's first start and is the same at every later one."""
         folder = Folder(self.warehouse.spark, self.path(job, name))

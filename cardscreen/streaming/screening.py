@@ -24,6 +24,14 @@ from cardscreen.streaming.card_state import (
 from cardscreen.streaming.cards import EVENTS, MESSAGE, PAST_PAYMENT, AdaptiveCard, Card
 from cardscreen.streaming.consumer import Consumer, RunningJob
 
+_SCREENING, _BULK_SCREENING = "screening", "bulk_screening"
+
+
+def _require_unused(consumer: Consumer, other_job: str) -> None:
+    """The two modes cannot share progress, so a switch would screen every message again."""
+    if consumer.has_started(other_job):
+        raise ValueError(f"consumer {consumer.name!r} has progress from {other_job}")
+
 
 def _profile_updates(consumer: Consumer, job: str) -> DataFrame:
     """The profile table as a stream: whole at a start, and then the rows that refreshes rebuild."""
@@ -64,9 +72,10 @@ def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Streami
     genuine ones have moved the profiles' positions, and its malformed messages are in the rejects.
     One consumer screens a warehouse at a time.
     """
-    job, warehouse = "screening", consumer.warehouse
-    screened = verdict_stream(consumer, job, inspect_messages(consumer.topic.stream()), rules)
-    return consumer.start(job, screened, warehouse.screened.sink(), "append")
+    _require_unused(consumer, _BULK_SCREENING)
+    messages = inspect_messages(consumer.topic.stream())
+    screened = verdict_stream(consumer, _SCREENING, messages, rules)
+    return consumer.start(_SCREENING, screened, consumer.warehouse.screened.sink(), "append")
 
 
 def start_bulk_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
@@ -75,6 +84,7 @@ def start_bulk_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> St
     That splits a hot card over many tasks, so batches can be of any size. In return each batch
     joins the whole profile table and takes seconds at least. The tables are its only state.
     """
+    _require_unused(consumer, _SCREENING)
     warehouse = consumer.warehouse
     warehouse.require_screening_tables()
     store = warehouse.screened.sink()
@@ -88,7 +98,7 @@ def start_bulk_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> St
         finally:
             clear_scratch(spark)
 
-    return consumer.start("bulk_screening", consumer.topic.stream(), screen, "append")
+    return consumer.start(_BULK_SCREENING, consumer.topic.stream(), screen, "append")
 
 
 def late_verdicts(verdicts: DataFrame) -> DataFrame:

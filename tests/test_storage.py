@@ -76,6 +76,15 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     assert tuples(log.read(through=1)) == [(0, 1)]
 
 
+def test_a_second_writer_stops_the_first(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), IDS)
+    first, second = log.sink(), log.sink()
+    second(spark.range(1), 0)
+    with pytest.raises(RuntimeError, match="taken over"):
+        first(spark.range(5), 0)
+    assert tuples(log.contents()) == [(0,)]
+
+
 def test_merged_batches_can_still_be_read_apart(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), IDS, merge_every=3)
     store = log.sink()

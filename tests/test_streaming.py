@@ -82,6 +82,13 @@ def test_bulk_screening_leaves_the_callers_scratch_alone(spark, bench):
     assert kept.count() == 3
 
 
+def test_a_consumer_cannot_switch_modes_and_screen_everything_again(bench):
+    bench.store_profile()
+    bench.screen(payment(1))
+    with pytest.raises(ValueError, match="has progress"):
+        start_bulk_screening(bench.consumer)
+
+
 def test_a_flipped_repeat_overwrites_the_ledger_but_not_the_position(bench):
     bench.store_profile()
     genuine = payment(445, postcode="B")
