@@ -14,6 +14,7 @@ from cardscreen.sources.topic import FolderTopic
 from cardscreen.storage.scratch import materialize
 from cardscreen.streaming import activity, feed
 from cardscreen.streaming.consumer import Consumer
+from cardscreen.streaming.model_scoring import model_scoring
 from cardscreen.streaming.screening import adaptive_screening, start_bulk_screening, start_screening
 from tests.building import at, by_seq, frame, messages, payment, postcodes, profile, tuples
 
@@ -175,6 +176,17 @@ def test_adaptive_limits_resume_with_their_recent_payments(spark, bench):
     assert tuples(verdicts, "ucl", "reason") == [(300, "OK"), (pytest.approx(500), "OK")]
 
 
+def test_model_scoring_resumes_with_the_saved_model_and_habits(spark, bench):
+    def score(history):
+        tables = frame(spark, LEDGER, history), frame(spark, SCORES, []), postcodes(spark)
+        return model_scoring(bench.send(payment(60)), *tables).final_result()
+
+    score([payment(second) for second in range(20)])
+    scored = score([payment(second, amount=900.0, status="FRAUD") for second in range(20)])
+    before, after = by_seq(scored, "probability")
+    assert before == after < 0.5
+
+
 def test_resends_are_recognised_after_a_restart(bench):
     feed.first_arrivals(bench.send(payment(1, amount="?"), payment(1), payment(1))).final_result()
     passed = feed.first_arrivals(bench.send(payment(1, amount=9), payment(2))).final_result()
