@@ -39,7 +39,9 @@ def clear_scratch(spark: SparkSession) -> None:
             _folders.pop(spark).discard()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage.
 
     They are written as Parquet, so they survive the loss of any executor, each reader scans only
@@ -47,7 +49,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
