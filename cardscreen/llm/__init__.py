@@ -1,4 +1,5 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Nothing else in the library depends on this package. ``README.md`` beside it describes the operators.
+Nothing else in the library depends on this package. ``README.md`` beside it describes the
+operators.
 """

@@ -47,9 +47,9 @@ def revise(
 ) -> DataFrame:
     """``docs`` after ``change`` has dropped or rewritten those that have ``findings``.
 
-    ``findings`` has one row per ``key`` (see :func:`document_key`) and should be cheap to read twice.
-    ``change`` gets each document as the struct ``row``, so that no column name can clash, next to
-    the columns of ``findings``. Where those are null it must leave the row alone.
+    ``findings`` has one row per ``key`` (see :func:`document_key`) and should be cheap to read
+    twice. ``change`` gets each document as the struct ``row``, so that no column name can clash,
+    next to the columns of ``findings``. Where those are null it must leave the row alone.
     """
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     likely, untouched = _sieve(keyed, findings)

@@ -1,24 +1,41 @@
 """Each operator as a report on a corpus folder, with digests in place of texts and token ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscreen.llm.decontamination import find_contamination
 from cardscreen.llm.documents import read_table, text_of
+from cardscreen.llm.language_id import fit_language_model, identify_languages
+from cardscreen.llm.licenses import scan_licenses
 from cardscreen.llm.near_duplicates import similarity_classes
 from cardscreen.llm.packing import pack_documents
+from cardscreen.llm.quality import judge_quality
+from cardscreen.llm.secret_patterns import PATTERNS
+from cardscreen.llm.secret_scan import LIVE, find_secrets
 from cardscreen.llm.sharding import stored_size, write_shards
+from cardscreen.llm.url_filter import ALLOW, BLOCK, JUNK_RULES, judge_urls, site_rules
 from cardscreen.storage.scratch import scratch_path
 
+# The crawl's policy on sites, as (verdict, host, path).
+SITE_POLICY = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their token ids."""
-    checked = pieces.withColumn("token_ids", F.crc32("token_ids"))
-    return checked.withColumnRenamed("token_ids", "ids_crc32")
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, and with the bulky token ids moved to the end."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    columns = [checksum if name == "token_ids" else name for name in pieces.columns]
+    return pieces.select(*columns, "token_ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
-    return piece_manifest(pack_documents(read_table(spark, folder, "documents")))
+    return with_checksums(pack_documents(read_table(spark, folder, "documents"))).drop("token_ids")
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +52,64 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict under the site policy, or under the junk rules where that is silent."""
+    rules = [*site_rules(SITE_POLICY), *JUNK_RULES]
+    return judge_urls(read_table(spark, folder, "pages"), rules).withColumnRenamed("site", "rule")
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many secrets of each basic kind it has, and where all its secrets lie."""
+    kinds = [pattern.kind for pattern in PATTERNS if pattern.always]
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
+
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(having("kind", *kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        listed(having("verdict", LIVE)).alias("live_spans"),
+    )
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document declares, and the known sentences that show it."""
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("licenses", "sentence_ids")})
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 13-word passages of which benchmark items."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that never saw the quarter marked ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and tokenizer measures, and whether the quality rules keep it."""
+    return judge_quality(read_table(spark, folder, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
     return similarity_classes(read_table(spark, folder, "documents"))

@@ -84,7 +84,7 @@ def write_shards(docs: DataFrame, path: str, sharding: Sharding = Sharding()) ->
 
 
 def fisher_yates(swaps: Column) -> Column:
-    """``0..n-1`` after swapping place ``i`` with place ``swaps[i] <= i``, for ``i = n-1`` down to 0.
+    """``0..n-1`` after swapping places ``i`` and ``swaps[i] <= i``, for ``i = n-1`` down to 0.
 
     SQL arrays cannot be changed in place, and a copy per swap would be quadratic. So each value is
     traced back instead. Step ``i`` takes what lies at ``swaps[i]``. That is the original value,

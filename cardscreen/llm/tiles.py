@@ -1,8 +1,8 @@
 """Compare the rows of groups of any size, in tasks of bounded size.
 
-A group is cut into blocks. A tile holds the rows of two blocks, ``low`` and ``high``, or of one block
-if those are equal, so any two rows meet in exactly one tile. Pairs exist only as short-lived index
-arrays inside a task; they never become rows.
+A group is cut into blocks. A tile holds the rows of two blocks, ``low`` and ``high``, or of one
+block if those are equal, so any two rows meet in exactly one tile. Pairs exist only as short-lived
+index arrays inside a task; they never become rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence

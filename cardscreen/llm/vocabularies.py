@@ -6,16 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tokenizers
 
-from cardscreen.llm import ragged
-from cardscreen.llm.words import split_words
+from cardscreen.llm.words import WordMemo, encode_each, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_FILE_BYTES = 128 << 20
-_BYTES_PER_CALL = 1 << 16
 _REMEMBERED_BYTES = 48 << 20
 _SPACING_PROBE = " One  two,\nthree's\t4 5\r\n\n(six) of the é\x0b.\x0c. "
 
@@ -44,39 +41,23 @@ class TextEncoder:
     """
 
     def __init__(self, definition: bytes) -> None:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (pa.array(probe) for probe in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._wordwise = self._encode_each(whole).values.equals(self._encode_each(by_word).values)
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = ragged.int_lists([])
+        whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._wordwise = whole == sum(by_word, [])
+        self._word_ids = WordMemo(self._ids, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets at which each text's begin."""
         if self._wordwise:
             words = split_words(texts)
-            return words.expand(self._recall(words.distinct))
-        ids = self._encode_each(texts)
+            return words.expand(self._word_ids(words.distinct))
+        ids = encode_each(texts, self._ids)
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
-    def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        # The batch is the smaller side, so the known words are looked up in it.
-        in_batch = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = ids
-        return ids.take(places)
-
-    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
-        parts = [ragged.int_lists([])]
-        for rows in ragged.bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            batch = texts[rows].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(ragged.int_lists([encoding.ids for encoding in encodings]))
-        return pa.concat_arrays(parts)
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]

@@ -1,5 +1,6 @@
 """The words of a batch of texts, numbered so that costly work is done once per distinct word."""
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,9 @@ from cardscreen.llm import ragged
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_CHARACTER = 4
+_BYTES_PER_CALL = 1 << 16
+
+Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
 
 class Words(NamedTuple):
@@ -38,6 +42,39 @@ class Words(NamedTuple):
         return lists.values.to_numpy(), lists.offsets.to_numpy()[self.offsets].astype(np.int64)
 
 
+class WordMemo:
+    """Applies ``encode`` to distinct words, and remembers the results while there is room.
+
+    Frequent words turn up early, so a full memo goes on answering for most of a corpus.
+    """
+
+    def __init__(self, encode: Encode, max_bytes: int = 24 << 20) -> None:
+        self._encode = encode
+        self._max_bytes = max_bytes
+        self._words = pa.array([], pa.string())
+        self._results = ragged.int_lists([])
+
+    def __call__(self, words: pa.StringArray) -> pa.ListArray:
+        # The batch is the smaller side, so the remembered words are looked up in it.
+        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        results = pa.concat_arrays([self._results, encode_each(new_words, self._encode)])
+        if results.nbytes + self._words.nbytes + new_words.nbytes <= self._max_bytes:
+            self._words, self._results = pa.concat_arrays([self._words, new_words]), results
+        return results.take(places)
+
+
+def encode_each(texts: pa.StringArray, encode: Encode) -> pa.ListArray:
+    """Apply ``encode`` to few texts at a time, because Python lists take much memory."""
+    parts = [ragged.int_lists([])]
+    for rows in ragged.bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
+        parts.append(ragged.int_lists(encode(texts[rows].to_numpy(zero_copy_only=False).tolist())))
+    return pa.concat_arrays(parts)
+
+
 def split_words(texts: pa.StringArray) -> Words:
     """Split texts without nulls at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
