@@ -103,10 +103,13 @@ class FertilityMeter:
             special_tokens={},
         )
         self._is_byte = np.array(model.is_byte(list(range(model.vocab_size()))))
-        self._pieces = WordMemo(lambda words: model.encode(words, num_threads=1))
-        self._byte_token_counts = WordMemo(
-            lambda words: [[len(merges.encode_ordinary(" " + word))] for word in words]
-        )
+
+        def count_byte_tokens(words: list[str]) -> pa.ListArray:
+            counts = np.array([len(merges.encode_ordinary(" " + word)) for word in words], np.int32)
+            return ragged.as_lists(counts, np.arange(len(words) + 1))
+
+        self._pieces = WordMemo(lambda words: ragged.int_lists(model.encode(words, num_threads=1)))
+        self._byte_token_counts = WordMemo(count_byte_tokens)
 
     def measure(self, words: Words) -> dict:
         """The values of ``_FERTILITY_FIELDS`` for each text; all are 0 where it has no words."""

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import tokenizers
 
+from cardscreen.llm import ragged
 from cardscreen.llm.words import WordMemo, encode_each, split_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MAX_FILE_BYTES = 128 << 20
 _REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 64
+_SEPARATOR = " \x01 "
 _SPACING_PROBE = " One  two,\nthree's\t4 5\r\n\n(six) of the é\x0b.\x0c. "
 
 
@@ -46,9 +49,10 @@ class TextEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        probes = self._ids([_SEPARATOR, _SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._separator_ids, whole, *by_word = probes.to_pylist()
         self._wordwise = whole == sum(by_word, [])
-        self._word_ids = WordMemo(self._ids, _REMEMBERED_BYTES)
+        self._word_ids = WordMemo(self._ids_of_words, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets at which each text's begin."""
@@ -58,6 +62,16 @@ class TextEncoder:
         ids = encode_each(texts, self._ids)
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def _ids(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return ragged.int_lists([encoding.ids for encoding in encodings])
+
+    def _ids_of_words(self, words: list[str]) -> pa.ListArray:
+        """Encode many words per call, which is much faster, and cut the ids at a separator."""
+        runs = (words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL))
+        ids = self._ids([_SEPARATOR.join([*run, ""]) for run in runs]).values.to_numpy()
+        cuts = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(cuts) != len(words):
+            # A word contains the separator, or that is not a single token.
+            return self._ids(words)
+        return ragged.as_lists(np.delete(ids, cuts), np.append(0, cuts - np.arange(len(cuts))))

@@ -1,6 +1,6 @@
 """The words of a batch of texts, numbered so that costly work is done once per distinct word."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LONGEST_CHARACTER = 4
 _BYTES_PER_CALL = 1 << 16
 
-Encode = Callable[[list[str]], Sequence[Sequence[int]]]
+Encode = Callable[[list[str]], pa.ListArray]
 
 
 class Words(NamedTuple):
@@ -71,7 +71,7 @@ def encode_each(texts: pa.StringArray, encode: Encode) -> pa.ListArray:
     """Apply ``encode`` to few texts at a time, because Python lists take much memory."""
     parts = [ragged.int_lists([])]
     for rows in ragged.bounded_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-        parts.append(ragged.int_lists(encode(texts[rows].to_numpy(zero_copy_only=False).tolist())))
+        parts.append(encode(texts[rows].to_numpy(zero_copy_only=False).tolist()))
     return pa.concat_arrays(parts)
 
 

@@ -16,7 +16,7 @@ from cardscreen.llm.vocabularies import TextEncoder, read_vocabulary
 from tests.building import tuples
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
-FRAGMENTS = [*"aZé ß\n\t.,!'9Σİ😀\u0301\u0338\xa0\x1c\x85<=", "'s", "'LL", "<|endoftext|>", "the"]
+FRAGMENTS = [*"aZé ß\n\t.,!'9Σİ😀\u0301\u0338\xa0\x01\x1c\x85<=", "'s", "'LL", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

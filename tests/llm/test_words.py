@@ -48,7 +48,12 @@ def test_grams_get_equal_numbers_exactly_if_they_are_equal(texts, width):
 
 def test_a_memo_encodes_known_words_once_and_stays_right_when_full():
     asked = []
-    memo = WordMemo(lambda words: [asked.append(w) or list(w.encode()) for w in words], 40)
+
+    def encode(words):
+        asked.extend(words)
+        return ragged.int_lists([word.encode() for word in words])
+
+    memo = WordMemo(encode, max_bytes=40)
     for words in (["a", "bc"], ["bc", "too long to remember", "a"], ["too long to remember"]):
         assert memo(pa.array(words)).to_pylist() == [list(word.encode()) for word in words]
     assert asked == ["a", "bc", "too long to remember", "too long to remember"]
