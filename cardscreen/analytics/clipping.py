@@ -1,90 +1,126 @@
-"""Spending limits that outliers cannot inflate."""
+"""Spending limits that outliers cannot inflate.
 
-from collections.abc import Iterator
-from functools import partial
+An outlier among nine equal amounts lies exactly on the limit, where rounding would decide its fate.
+Sums are therefore exact, and only the limit is rounded. So the result does not depend on the order
+of the amounts or on how many tasks share them.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import math
+import sys
+from collections.abc import Sequence
+from fractions import Fraction
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.config import AMOUNT_TOLERANCE, DEFAULT_RULES, Rules
-from cardscreen.functions.numbers import or_zero
 from cardscreen.functions.rules import is_genuine, over_limit
 from cardscreen.operators.keyed import lookup
 from cardscreen.operators.timelines import split_hot_keys
-from cardscreen.schemas import DOUBLE, INT, LONG, TEXT, schema
+from cardscreen.schemas import DOUBLE, INT, LONG, schema
 from cardscreen.storage.scratch import materialize
 
-_CLIPPED = schema(card_id=TEXT, ucl=DOUBLE, kept=LONG, removed=LONG, rounds=INT)
+_CLIPPED = schema(ucl=DOUBLE, kept=LONG, removed=LONG, rounds=INT)
+_ROOT_BITS = 128
+
+
+class _Sums(NamedTuple):
+    """The number of some amounts, their sum and the sum of their squares."""
+
+    rows: Fraction
+    total: Fraction
+    squares: Fraction
 
 
 def clipped_limits(ledger: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each card's limit over all its genuine amounts, removing those above it until none are.
 
     Equal amounts are counted before the shuffle. A card whose distinct amounts fit in a task is
-    clipped there; a larger one is clipped by repeated aggregation.
+    clipped there; a larger one is summed by many tasks, once per round.
     """
     genuine = ledger.where(is_genuine() & F.isnotnull("amount"))
     amounts = materialize(genuine.groupBy("card_id", "amount").agg(F.count("*").alias("copies")))
     split = split_hot_keys(amounts, ["card_id"])
     if split is None:
         return _clip_in_tasks(amounts, rules.sigmas)
-    hot = _clip_by_aggregation(materialize(split.hot), rules.sigmas)
+    shares = split.hot.withColumn("share", F.pmod(F.hash("amount"), F.lit(split.hot_tasks)))
+    hot = _clip_in_shares(materialize(shares), rules.sigmas)
     return _clip_in_tasks(split.ordinary, rules.sigmas).unionByName(hot)
 
 
-def _clip_in_tasks(amounts: DataFrame, sigmas: float) -> DataFrame:
-    entry = F.struct("amount", "copies")
-    lists = amounts.groupBy("card_id").agg(F.collect_list(entry).alias("all"))
-    return lists.mapInArrow(partial(_clip_batches, sigmas=sigmas), _CLIPPED)
-
-
-def _clip_batches(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[pa.RecordBatch]:
-    """Clip all cards of a batch together; a card drops out once a pass removes nothing from it."""
-    for batch in batches:
-        cards = batch.num_rows
-        card = np.repeat(np.arange(cards), batch["all"].value_lengths())
-        amount, copies = [values.to_numpy() for values in batch["all"].flatten().flatten()]
-        lowest = np.full(cards, np.inf)
-        np.minimum.at(lowest, card, amount)
-        kept = everything = np.bincount(card, copies, cards)
-        ucl, passes = np.zeros(cards), np.zeros(cards, dtype=np.int32)
-        while len(card):
-            mean = lowest + np.bincount(card, (amount - lowest[card]) * copies, cards) / kept
-            variance = np.bincount(card, (amount - mean[card]) ** 2 * copies, cards) / kept
-            ucl[card] = (mean + sigmas * np.sqrt(variance))[card]
-            over = amount - ucl[card] > AMOUNT_TOLERANCE
-            dropped = np.bincount(card, copies * over, cards)
-            kept, passes = kept - dropped, passes + (dropped > 0)
-            stays = ~over & (dropped > 0)[card]
-            card, amount, copies = card[stays], amount[stays], copies[stays]
-        counts = [kept.astype(np.int64), (everything - kept).astype(np.int64), passes]
-        yield pa.record_batch([batch["card_id"], ucl, *counts], _CLIPPED.names)
-
-
-def _clip_by_aggregation(amounts: DataFrame, sigmas: float) -> DataFrame:
-    cards = amounts.groupBy("card_id").agg(
-        F.min("amount").alias("lowest"),
-        F.sum("copies").alias("everything"),
-        F.max("amount").alias("ucl"),
-        F.lit(None).cast("long").alias("kept"),
-        F.lit(0).alias("rounds"),
+def _sums(entries: Sequence[dict]) -> _Sums:
+    ratios = [(*entry["amount"].as_integer_ratio(), int(entry["copies"])) for entry in entries]
+    # A double's denominator is a power of two, so the largest is a multiple of all.
+    scale = max(denominator for _, denominator, _ in ratios)
+    units = [(above * (scale // below), copies) for above, below, copies in ratios]
+    return _Sums(
+        Fraction(sum(copies for _, copies in units)),
+        Fraction(sum(value * copies for value, copies in units), scale),
+        Fraction(sum(value * value * copies for value, copies in units), scale**2),
     )
-    # Moments are taken about the lowest amount, which is never removed, to keep their precision.
-    excess, copies, kept = F.col("amount") - F.col("lowest"), F.col("copies"), F.sum("copies")
-    mean = F.sum(excess * copies) / kept
-    variance = F.greatest(F.sum(excess * excess * copies) / kept - mean * mean, F.lit(0.0))
+
+
+def _limit(sums: _Sums, sigmas: float) -> float:
+    spread = sums.rows * sums.squares - sums.total**2
+    root = math.isqrt(spread.numerator * spread.denominator << 2 * _ROOT_BITS)
+    reach = Fraction(sigmas) * Fraction(root, spread.denominator << _ROOT_BITS)
+    limit = (sums.total + reach) / sums.rows
+    return float(limit) if limit <= sys.float_info.max else math.inf
+
+
+def _entries() -> Column:
+    return F.sort_array(F.collect_list(F.struct("amount", "copies")))
+
+
+def _clip_in_tasks(amounts: DataFrame, sigmas: float) -> DataFrame:
+    def clip_card(ascending: Sequence[dict]) -> tuple:
+        sums = everything = _sums(ascending)
+        remaining, rounds = list(ascending), 0
+        while True:
+            ucl, removed = _limit(sums, sigmas), []
+            while remaining[-1]["amount"] - ucl > AMOUNT_TOLERANCE:
+                removed.append(remaining.pop())
+            if not removed:
+                return ucl, int(sums.rows), int(everything.rows - sums.rows), rounds
+            sums = _Sums(*(before - gone for before, gone in zip(sums, _sums(removed))))
+            rounds += 1
+
+    @F.pandas_udf(_CLIPPED)
+    def clip(cards: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip_card, cards), columns=_CLIPPED.names)
+
+    clipped = amounts.groupBy("card_id").agg(clip(_entries()).alias("clipped"))
+    return clipped.select("card_id", "clipped.*")
+
+
+def _clip_in_shares(amounts: DataFrame, sigmas: float) -> DataFrame:
+    # Exact sums outgrow every numeric type, so they travel as text.
+    @F.pandas_udf("array<string>")
+    def summed(shares: pd.Series) -> pd.Series:
+        return shares.map(lambda entries: list(map(str, _sums(entries))))
+
+    @F.pandas_udf("double")
+    def limit(cards: pd.Series) -> pd.Series:
+        sums = [_Sums(*(sum(map(Fraction, parts)) for parts in zip(*shares))) for shares in cards]
+        return pd.Series([_limit(of_card, sigmas) for of_card in sums])
+
+    def limits_of(remaining: DataFrame) -> DataFrame:
+        shares = remaining.groupBy("card_id", "share").agg(
+            summed(_entries()).alias("sums"), F.sum("copies").alias("copies")
+        )
+        return shares.groupBy("card_id").agg(
+            limit(F.collect_list("sums")).alias("ucl"), F.sum("copies").alias("kept")
+        )
+
+    cards = materialize(limits_of(amounts).selectExpr("*", "0L AS removed", "0 AS rounds"))
     while True:
         remaining = lookup(amounts, cards, "card_id").where(~over_limit(F.col("amount"), "ucl"))
-        cards = materialize(
-            remaining.groupBy("card_id", "lowest", "everything").agg(
-                (F.col("lowest") + mean + sigmas * F.sqrt(variance)).alias("ucl"),
-                kept.alias("kept"),
-                kept.eqNullSafe(F.first("kept")).alias("settled"),
-                (F.first("rounds") + or_zero((kept < F.first("kept")).cast("int"))).alias("rounds"),
-            )
-        )
-        if cards.where(~F.col("settled")).isEmpty():
-            removed = F.col("everything") - F.col("kept")
-            return cards.withColumn("removed", removed).select(*_CLIPPED.names)
+        before = cards.select("card_id", F.col("kept").alias("had"), "removed", "rounds")
+        after = limits_of(remaining).join(before, "card_id")
+        gone = F.col("had") - F.col("kept")
+        counts = {"removed": F.col("removed") + gone, "rounds": F.expr("rounds + int(kept < had)")}
+        cards = materialize(after.withColumns(counts))
+        if cards.where(gone > 0).isEmpty():
+            return cards.drop("had")
