@@ -1,5 +1,7 @@
 """Decoding of the JSON messages that payment terminals send. Works on tables and streams."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -13,7 +15,8 @@ from cardscreen.schemas import MESSAGE_REJECTS, PAYMENTS, TEXT, schema
 _PAYLOAD = schema(
     card_id=TEXT, member_id=TEXT, amount=TEXT, postcode=TEXT, pos_id=TEXT, transaction_dt=TEXT
 )
-_END_MARK = "end of message"
+# Drawn afresh in every process, so that no sender can close the array with a marker of their own.
+_END_MARK = secrets.token_hex(16)
 
 _REJECT_REASON = """
     CASE WHEN NOT _is_object THEN 'BAD_JSON'

@@ -37,6 +37,7 @@ def test_each_malformed_message_gets_the_first_reason_that_applies(spark):
         f"{VALID} trailing": "BAD_JSON",
         f"{VALID}]": "BAD_JSON",
         f"{VALID},{VALID}": "BAD_JSON",
+        VALID + ',{"card_id":"end of message"}] junk': "BAD_JSON",
         "{}": "BAD_AMOUNT",
         changed(amount="NaN", card_id=None): "BAD_AMOUNT",
         changed(amount=[1]): "BAD_AMOUNT",
