@@ -40,12 +40,19 @@ def with_holder_details(rows: DataFrame, members: DataFrame) -> DataFrame:
     its member. The table is cut to one row per key first, or a member with many cards would pair
     each of them with all the others.
     """
-    own_key = ["card_id", "member_id"]
     any_card = _holder_details(members, ["member_id"], "any_card")
-    own_card = _holder_details(members, own_key, "own_card")
-    both = lookup(lookup(rows, any_card, "member_id", how="inner"), own_card, *own_key)
-    details = F.coalesce("own_card", "any_card")
-    return both.withColumn("details", details).selectExpr(*rows.columns, "details.*")
+    held = _prefer_own_card(lookup(rows, any_card, "member_id", how="inner"), members)
+    return held.selectExpr(*rows.columns, *HOLDER_DETAILS)
+
+
+def _prefer_own_card(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the details listed for each row's card and member, or else those in ``any_card``.
+
+    ``rows`` are cards' latest payments, so no key is hot.
+    """
+    own_key = ["card_id", "member_id"]
+    both = rows.join(_holder_details(members, own_key, "own_card"), own_key, "left")
+    return both.withColumn("details", F.coalesce("own_card", "any_card")).select("*", "details.*")
 
 
 def one_per_card(candidates: DataFrame) -> DataFrame:
@@ -57,9 +64,11 @@ def build_profiles(
     ledger: DataFrame, members: DataFrame, scores: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One profile per card whose latest genuine payment names a member with details and a score."""
-    latest = latest_with_limit(ledger, rules)
-    candidates = with_holder_details(with_member_score(latest, scores), members)
-    return one_per_card(candidates).selectExpr(PROFILES.names)
+    # Both tables are already grouped by member, so joining them first costs no shuffle.
+    any_card = _holder_details(members, ["member_id"], "any_card")
+    holders = any_card.join(lowest_scores(scores), "member_id")
+    candidates = lookup(latest_with_limit(ledger, rules), holders, "member_id", how="inner")
+    return _prefer_own_card(one_per_card(candidates), members).selectExpr(PROFILES.names)
 
 
 def merge_profiles(old: DataFrame, new: DataFrame) -> DataFrame:
