@@ -53,13 +53,19 @@ def dirty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dirty_inputs(tmp_path_factory.mktemp("dirty"))
 
 
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """Realistic raw inputs of about 2,000 payments."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
     """Realistic raw inputs of about 20,000 payments, enough to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_folder("sf0.01")
