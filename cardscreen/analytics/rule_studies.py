@@ -17,7 +17,7 @@ from cardscreen.operators.keyed import lookup
 from cardscreen.operators.limits import amount_statistics, recent_genuine
 from cardscreen.operators.positions import follow_positions
 from cardscreen.operators.profiles import lowest_scores
-from cardscreen.operators.scoring import RULE_FLAGS, apply_fixed_rules
+from cardscreen.operators.scoring import RULE_FLAGS, apply_fixed_rules, by_card
 from cardscreen.operators.timelines import SLICE, Timelines
 from cardscreen.storage.scratch import materialize
 
@@ -134,7 +134,7 @@ def speed_limit_sweep(
         one_per_limit = replace(part, rows=copies, key=["card_id", "max_speed"])
         return follow_positions(one_per_limit).drop(SLICE)
 
-    parts = apply_fixed_rules(payments, profiles, postcodes, rules)
+    parts = apply_fixed_rules(by_card(payments), profiles, postcodes, rules)
     walked = reduce(DataFrame.unionByName, map(replays, parts))
     by_payment = walked.where(~F.col("moves")).groupBy("seq", "card_id", "amount")
     declines = by_payment.agg(F.collect_list("max_speed").alias("declined_at"))

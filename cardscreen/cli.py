@@ -13,16 +13,17 @@ from pyspark.sql.types import StructType
 from cardscreen import schemas
 from cardscreen.config import Rules
 from cardscreen.learning import classifier
-from cardscreen.plans import end_to_end, imports, ledger, profiles, summaries, upkeep, views
+from cardscreen.plans import end_to_end, imports, ledger, profiles, summaries, upkeep
 from cardscreen.plans import replay as replays
+from cardscreen.plans import screening as batches
 from cardscreen.plans.reports import REPORTS, run_report
 from cardscreen.queries.registry import all_queries
 from cardscreen.session import build_session
 from cardscreen.sources.delimited import read_delimited, read_numbered_lines
 from cardscreen.sources.jdbc import DatabaseTable
-from cardscreen.sources.topic import MAX_BATCH_ROWS, FolderTopic, KafkaTopic
+from cardscreen.sources.topic import FolderTopic, KafkaTopic
 from cardscreen.storage.warehouse import Warehouse
-from cardscreen.streaming import activity, feed, screening
+from cardscreen.streaming import activity, adaptive, feed, screening
 from cardscreen.streaming.consumer import Consumer
 
 Options = argparse.Namespace
@@ -32,13 +33,12 @@ MONITORS = {
     for job in [
         activity.card_sessions,
         activity.card_testing_alerts,
-        activity.hourly_verdicts,
         activity.velocity_alerts,
+        adaptive.adaptive_screening,
         feed.feed_health,
         feed.first_arrivals,
         feed.heavy_hitters,
         feed.quarantine_messages,
-        screening.adaptive_screening,
     ]
 }
 
@@ -53,7 +53,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 def _snapshot(spark: SparkSession, options: Options, layout: StructType) -> imports.Snapshot:
     if options.csv:
-        return read_delimited(spark, options.csv, layout)
+        return read_delimited(spark, options.csv, layout, options.escaped)
     if options.parquet:
         return spark.read.parquet(options.parquet)
     login = {"user": options.user} if options.user else {}
@@ -65,7 +65,7 @@ def _snapshot(spark: SparkSession, options: Options, layout: StructType) -> impo
 def _consumer(spark: SparkSession, options: Options) -> Consumer:
     if options.kafka:
         extra = dict(option.split("=", 1) for option in options.kafka_option)
-        topic = KafkaTopic(spark, options.kafka, options.topic, options.max_batch_rows, extra)
+        topic = KafkaTopic(spark, options.kafka, options.topic, extra)
     else:
         topic = FolderTopic(spark, options.topic)
     warehouse = _warehouse(spark, options)
@@ -81,12 +81,19 @@ def _emit(rows: DataFrame, options: Options) -> None:
 
 def import_members(spark: SparkSession, options: Options) -> None:
     """Replace the card holders with a full snapshot."""
-    imports.import_members(_snapshot(spark, options, schemas.MEMBERS), _warehouse(spark, options))
+    source = _snapshot(spark, options, schemas.MEMBERS)
+    imports.import_members(source, _warehouse(spark, options), options.export_to)
 
 
 def import_scores(spark: SparkSession, options: Options) -> None:
     """Replace the credit scores with a full snapshot."""
-    imports.import_scores(_snapshot(spark, options, schemas.SCORES), _warehouse(spark, options))
+    source = _snapshot(spark, options, schemas.SCORES)
+    imports.import_scores(source, _warehouse(spark, options), options.export_to)
+
+
+def load_export(spark: SparkSession, options: Options) -> None:
+    """Restore the card holders and credit scores from the export of earlier imports."""
+    imports.load_export(options.folder, _warehouse(spark, options))
 
 
 def load_postcodes(spark: SparkSession, options: Options) -> None:
@@ -113,8 +120,13 @@ def publish(spark: SparkSession, options: Options) -> None:
 
 def screen(spark: SparkSession, options: Options) -> None:
     """Screen the messages of a topic into the ledger and the profiles."""
-    start = screening.start_bulk_screening if options.bulk else screening.start_screening
-    start(_consumer(spark, options), _rules(options)).awaitTermination()
+    totals = [summaries.total_hourly_verdicts] if options.total_verdicts else []
+    screening.start_screening(_consumer(spark, options), _rules(options), totals).awaitTermination()
+
+
+def total_verdicts(spark: SparkSession, options: Options) -> None:
+    """Bring the hourly totals of the stored verdicts up to date."""
+    _emit(summaries.total_hourly_verdicts(_warehouse(spark, options)), options)
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
@@ -125,23 +137,23 @@ def monitor(spark: SparkSession, options: Options) -> None:
 
 
 def replay(spark: SparkSession, options: Options) -> None:
-    """Screen a Parquet table of messages against the stored profiles, without changing them."""
+    """Screen a Parquet table of messages again, from the tables as an earlier batch found them."""
     warehouse = _warehouse(spark, options)
     warehouse.require_screening_tables()
-    tables = spark.read.parquet(options.files), warehouse.profiles(), warehouse.postcodes.read()
+    tables = spark.read.parquet(options.files), *warehouse.screening_tables_before(options.batch)
     _emit(replays.score_messages(*tables, warehouse, _rules(options)), options)
 
 
 def backfill(spark: SparkSession, options: Options) -> None:
     """Screen a Parquet table of messages into the ledger and the profiles, once per name."""
     messages = spark.read.parquet(options.files)
-    replays.backfill(messages, _warehouse(spark, options), options.name, _rules(options))
+    batches.backfill(messages, _warehouse(spark, options), options.name, _rules(options))
 
 
 def train(spark: SparkSession, options: Options) -> None:
     """Train and save the fraud classifier, and show its quality on the held-out payments."""
     warehouse = _warehouse(spark, options)
-    tables = warehouse.ledger_with_archive(), warehouse.scores.read(), warehouse.postcodes.read()
+    tables = warehouse.whole_ledger(), warehouse.scores.read(), warehouse.postcodes.read()
     examples = classifier.labelled_examples(*tables)
     classifier.train_and_evaluate(examples, options.held_out_from, warehouse)
     spark.table(f"{warehouse.database}.{classifier.QUALITY_TABLE}").show()
@@ -160,7 +172,7 @@ def archive(spark: SparkSession, options: Options) -> None:
 def summarise(spark: SparkSession, options: Options) -> None:
     """Publish each card's monthly totals."""
     warehouse = _warehouse(spark, options)
-    summaries.publish_monthly_summary(warehouse.ledger_with_archive(), warehouse, options.since)
+    summaries.publish_monthly_summary(warehouse.whole_ledger(), warehouse, options.since)
 
 
 def superseded(spark: SparkSession, options: Options) -> None:
@@ -172,7 +184,7 @@ def superseded(spark: SparkSession, options: Options) -> None:
 def sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL query on the stored tables and the views of their current rows."""
     warehouse = _warehouse(spark, options)
-    views.define_views(warehouse)
+    warehouse.declare()
     spark.catalog.setCurrentDatabase(warehouse.database)
     _emit(spark.sql(options.statement), options)
 
@@ -209,6 +221,8 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     source.add_argument("--jdbc", metavar="URL", help="read a database")
     source.add_argument("--csv", metavar="PATH", help="read headerless, unquoted files")
     source.add_argument("--parquet", metavar="PATH", help="read a stored copy")
+    snapshot.add_argument("--escaped", action="store_true", help="--csv names files of an export")
+    snapshot.add_argument("--export-to", help="folder for the export; default: in the warehouse")
     snapshot.add_argument("--split-by", help="column whose ranges are read in parallel")
     snapshot.add_argument("--connections", type=int, default=8)
     snapshot.add_argument("--user")
@@ -219,7 +233,6 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     topic.add_argument("topic", help="a topic folder, or with --kafka the name of a topic")
     topic.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     topic.add_argument("--kafka-option", metavar="NAME=VALUE", action="append", default=[])
-    topic.add_argument("--max-batch-rows", type=int, default=MAX_BATCH_ROWS, help="for Kafka")
     topic.add_argument("--consumer", default="default", help="name that progress is saved under")
     topic.add_argument("--live", action="store_true", help="poll every second until stopped")
     topic.add_argument("--state-partitions", type=int, help="default: the cores at the first start")
@@ -242,10 +255,11 @@ def build_parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     command(import_members, "warehouse", "snapshot").add_argument("--table", default="card_member")
     command(import_scores, "warehouse", "snapshot").add_argument("--table", default="member_score")
+    command(load_export, "warehouse").add_argument("folder", help="where the imports exported to")
     command(load_postcodes, "warehouse", "files")
     command(load_history, "warehouse", "files")
     command(refresh_profiles, "warehouse", "rules")
-    command(replay, "warehouse", "files", "rules", "output")
+    command(total_verdicts, "warehouse", "output")
     command(backfill, "warehouse", "files", "rules").add_argument("--name", required=True)
     command(train, "warehouse").add_argument("--held-out-from", required=True, **day)
     command(compact, "warehouse")
@@ -256,7 +270,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(report, "warehouse", "rules", "output").add_argument("name", choices=REPORTS)
 
     streaming = command(screen, "warehouse", "topic", "rules")
-    streaming.add_argument("--bulk", action="store_true", help="favour throughput over latency")
+    streaming.add_argument("--total-verdicts", action="store_true", help="after every batch")
+    replaying = command(replay, "warehouse", "files", "rules", "output")
+    replaying.add_argument("--batch", type=int, default=1, help="batch_no of the first message")
     monitoring = command(monitor, "warehouse", "topic", "rules", "output")
     monitoring.add_argument("name", choices=MONITORS)
     publishing = command(publish)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_KEYS = 2_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """The first whole row of each key in an order given as SQL sort terms.
@@ -44,6 +46,18 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return joined.drop(*theirs.values())
 
 
+def with_keys_of(
+    table: DataFrame, batch: DataFrame, key: Sequence[str], max_rows: int
+) -> DataFrame:
+    """The rows of a large ``table`` whose key occurs in a ``batch`` of at most ``max_rows``.
+
+    Up to two million keys are broadcast, so that the table is scanned but never shuffled.
+    """
+    keys = batch.select(*key)
+    keys = F.broadcast(keys) if max_rows <= _MOST_BROADCAST_KEYS else keys.distinct()
+    return table.join(keys, list(key), "left_semi")
+
+
 def with_flag_if_in(rows: DataFrame, table: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add a column that says whether each row's key occurs in ``table``. Null occurs nowhere."""
     keys = table.select(*key).distinct().withColumn(name, F.lit(True))

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardscreen.config import DEFAULT_RULES, Rules
-from cardscreen.functions.numbers import or_zero
+from cardscreen.config import DEFAULT_RULES, GENUINE, Rules
 from cardscreen.functions.rules import is_genuine
-from cardscreen.functions.times import MINUTE, period_number
+from cardscreen.functions.times import MINUTE
 from cardscreen.operators.timelines import group_row_limit
 
 RANKED_COLUMNS = ["card_id", "pos_id", "transaction_dt", "member_id", "amount", "postcode"]
@@ -14,37 +13,45 @@ RANKED_COLUMNS = ["card_id", "pos_id", "transaction_dt", "member_id", "amount",
 # Bounds the broadcast list of busy cards. A card outside it has under 1/100,000 of the rows.
 _MOST_BUSY_CARDS = 100_000
 _BUSY_CARD_PERIOD = 10 * MINUTE
+_NEWEST_FIRST = "transaction_dt DESC, amount DESC NULLS LAST"
 
 
-def _recency_rank(*group: str) -> Column:
-    newest_first = "transaction_dt DESC, amount DESC NULLS LAST"
-    return F.expr(f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {newest_first})")
+def ranking_sql(ledger: str, busy_rows: int) -> str:
+    """A query for all genuine rows of a table with their ``ranking`` in the card.
 
-
-def rank_genuine(ledger: DataFrame) -> DataFrame:
-    """All genuine rows with their ``ranking`` in the card: newest first, then largest amount.
-
-    A busy card is ranked ten minutes at a time, and each period's ranks are raised by the number of
-    rows in later periods. Nothing runs until the result is read, so it can serve as a view.
+    The newest comes first, then the largest amount. A card with more than ``busy_rows`` is ranked
+    ten minutes at a time, and each period's ranks are raised by the number of rows in later
+    periods.
     """
-    genuine = ledger.where(is_genuine()).selectExpr(RANKED_COLUMNS)
-    sizes = genuine.groupBy("card_id").agg(F.count("*").alias("busy_rows"))
-    busy = sizes.where(F.col("busy_rows") > group_row_limit(ledger.sparkSession))
-    busiest = busy.orderBy(F.desc("busy_rows"), "card_id").limit(_MOST_BUSY_CARDS)
+    columns = ", ".join(RANKED_COLUMNS)
+    return f"""
+        WITH genuine AS (
+            SELECT {columns} FROM {ledger} WHERE status = '{GENUINE}'
+        ), busy AS (
+            SELECT card_id, count(*) AS busy_rows FROM genuine GROUP BY card_id
+            HAVING busy_rows > {busy_rows} ORDER BY busy_rows DESC, card_id LIMIT {_MOST_BUSY_CARDS}
+        ), dated AS (
+            SELECT /*+ BROADCAST(busy) */ *,
+                   IF(busy_rows IS NULL, 0, unix_seconds(transaction_dt) DIV {_BUSY_CARD_PERIOD})
+                       AS period
+            FROM genuine LEFT JOIN busy USING (card_id)
+        ), offsets AS (
+            SELECT card_id, period,
+                   sum(count(*)) OVER (PARTITION BY card_id ORDER BY period DESC) - count(*)
+                       AS ahead
+            FROM dated WHERE busy_rows IS NOT NULL GROUP BY card_id, period
+        ), ranked AS (
+            SELECT *, rank() OVER (PARTITION BY card_id, period ORDER BY {_NEWEST_FIRST}) AS place
+            FROM dated
+        )
+        SELECT {columns}, int(place + coalesce(ahead, 0)) AS ranking
+        FROM ranked LEFT JOIN offsets USING (card_id, period)"""
 
-    is_busy = F.isnotnull("busy_rows")
-    period = F.when(is_busy, period_number("transaction_dt", _BUSY_CARD_PERIOD)).otherwise(0)
-    rows = genuine.join(F.broadcast(busiest), "card_id", "left").withColumn("period", period)
 
-    later_periods = Window.partitionBy("card_id").orderBy(F.desc("period"))
-    rows_ahead = F.sum("count").over(later_periods) - F.col("count")
-    periods = rows.where(is_busy).groupBy("card_id", "period").count()
-    offsets = periods.withColumn("ahead", rows_ahead)
-
-    ranked = rows.withColumn("rank_in_period", _recency_rank("card_id", "period"))
-    ranking = (F.col("rank_in_period") + or_zero("ahead")).cast("int")
-    joined = ranked.join(offsets, ["card_id", "period"], "left")
-    return joined.select(*RANKED_COLUMNS, ranking.alias("ranking"))
+def rank_genuine(ledger: DataFrame) -> DataFrame:
+    """:func:`ranking_sql` over any ledger rows."""
+    spark = ledger.sparkSession
+    return spark.sql(ranking_sql("{ledger}", group_row_limit(spark)), ledger=ledger)
 
 
 def recent_genuine(ledger: DataFrame, recent_n: int) -> DataFrame:
@@ -53,7 +60,8 @@ def recent_genuine(ledger: DataFrame, recent_n: int) -> DataFrame:
     Spark cuts every task's rows to those ranks before the shuffle, so a hot card costs no more
     than any other afterwards.
     """
-    ranked = ledger.where(is_genuine()).withColumn("ranking", _recency_rank("card_id"))
+    ranking = F.expr(f"rank() OVER (PARTITION BY card_id ORDER BY {_NEWEST_FIRST})")
+    ranked = ledger.where(is_genuine()).withColumn("ranking", ranking)
     return ranked.where(f"ranking <= {recent_n}")
 
 

@@ -34,21 +34,27 @@ def with_limits(payments: DataFrame, profiles: DataFrame, *extra: Column | str)
     return found.fillna(0, ["score", "ucl"])
 
 
+def by_card(payments: DataFrame) -> Timelines:
+    """Each card's payments in ``seq`` order."""
+    return Timelines.of(payments, ["card_id"], ["seq"])
+
+
 def apply_fixed_rules(
-    payments: DataFrame, profiles: DataFrame, postcodes: DataFrame, rules: Rules = DEFAULT_RULES
+    payments: Timelines, profiles: DataFrame, postcodes: DataFrame, rules: Rules, *extra: str
 ) -> Iterator[Timelines]:
     """Test score and limit, which need no order, and attach what the travel rule needs.
 
     Yields the ordinary cards, whose join can share its shuffle with the ordering that follows, and
-    then any hot cards, which are joined with just their own few profiles.
+    then any hot cards, which are joined with just their own few profiles. Any ``extra`` columns of
+    the profiles come along.
     """
     starts = with_position(profiles, postcodes, "position")
-    starts = starts.selectExpr("card_id", "score", "ucl", "position")
-    for part in Timelines.of(payments, ["card_id"], ["seq"]).parts():
+    starts = starts.selectExpr("card_id", "score", "ucl", "position", *extra)
+    for part in payments.parts():
         rows = with_position(part.rows, postcodes, "here")
         if part.sliced:
             hot_cards = part.rows.select("card_id").distinct()
-            rows = lookup(rows, materialize(starts.join(hot_cards, "card_id")), "card_id")
+            rows = lookup(rows, materialize(hot_cards.join(starts, "card_id")), "card_id")
         else:
             rows = rows.join(starts, "card_id", "left")
         rows = rows.fillna(0, ["score", "ucl"]).withColumns(_fixed_rule_columns(rules))
@@ -63,13 +69,31 @@ def score_payments(
     The result has the payments' columns, the verdict, the evidence behind it, and one flag per rule
     that says whether it objects regardless of the others.
     """
-    parts = apply_fixed_rules(payments, profiles, postcodes, rules)
+    parts = apply_fixed_rules(by_card(payments), profiles, postcodes, rules)
     walked = reduce(DataFrame.unionByName, map(follow_positions, parts))
     verdict = _verdict_columns(rules)
     shown = [*payments.columns, "score", "ucl", "low_score", "over_ucl", *verdict]
     return walked.withColumns(verdict).selectExpr(shown)
 
 
+def screen_payments(
+    payments: Timelines, states: DataFrame, postcodes: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Like :func:`score_payments`, but going on from the cards' ``states`` after earlier batches.
+
+    ``seconds_late`` is how far a payment is dated before the latest that arrived ahead of it.
+    """
+    carried = ["profile_version", "latest_second"]
+    parts = apply_fixed_rules(payments, states, postcodes, rules, *carried)
+    parts = (part.with_running_maxima(reached=F.col("here.second")) for part in parts)
+    walked = reduce(DataFrame.unionByName, map(follow_positions, parts))
+    progress = {
+        "seconds_late": F.expr("greatest(reached, latest_second) - here.second"),
+        "profile_version": F.expr("coalesce(profile_version, 0)"),
+    }
+    return walked.withColumns(_verdict_columns(rules) | progress)
+
+
 def _fixed_rule_columns(rules: Rules) -> dict[str, Column]:
     score_hit, limit_hit = low_score("score", rules), over_limit(F.col("amount"), "ucl")
     return {

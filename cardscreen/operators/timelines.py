@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,9 +79,15 @@ class Timelines:
     slices: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timelines:
-        """Measure the keys and cut the hot ones. ``rows`` is read several times; keep it cheap."""
-        split = split_hot_keys(rows, key)
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], max_rows: float = math.inf
+    ) -> Timelines:
+        """Measure the keys and cut the hot ones. ``rows`` is read several times; keep it cheap.
+
+        Nothing is measured if ``max_rows`` shows that no key can be hot.
+        """
+        may_be_hot = max_rows > group_row_limit(rows.sparkSession)
+        split = split_hot_keys(rows, key) if may_be_hot else None
         if split is None:
             return cls(rows.withColumn(SLICE, F.lit(_UNSLICED)), key, order, slices=0)
         ranges = split.hot.repartitionByRange(split.hot_tasks, *key, *order)
@@ -142,6 +149,16 @@ class Timelines:
             last_row=0 if including_row else -1,
         )
 
+    def with_running_maxima(self, **values: Column) -> Timelines:
+        """Add, for each expression, its greatest value over the key's rows up to this one."""
+        return self._scan(
+            values,
+            running=F.max,
+            of_slice=F.max,
+            combine=lambda *maxima: reduce(F.greatest, maxima),
+            last_row=0,
+        )
+
     def _scan(
         self,
         values: Mapping[str, Column],

@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscreen.operators.history import (
-    ledger_rows,
-    quarantined_rows,
-    rejected_rows,
-    stage_files,
-    valid_rows,
-)
+from cardscreen.operators.history import ledger_rows, quarantined_rows, rejected_rows, stage_files
 from cardscreen.operators.keyed import lookup
-from cardscreen.plans.views import define_ranked_view
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize
-from cardscreen.storage.warehouse import Warehouse
+from cardscreen.storage.tables import in_months, months_of
+from cardscreen.storage.warehouse import Warehouse, as_ledger_rows
 
 
 def _keep_rejects(staged: DataFrame, warehouse: Warehouse) -> None:
@@ -34,9 +28,9 @@ def load_history(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         warehouse.spark,
         lambda: warehouse.upsert_ledger(ledger_rows(staged)),
         lambda: _keep_rejects(staged, warehouse),
-        warehouse.profile_table.declare,
+        warehouse.declare_profiles,
     )
-    define_ranked_view(warehouse)
+    warehouse.declare_ranking()
     return warehouse.ledger()
 
 
@@ -54,15 +48,29 @@ def stage_history_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_history_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stage and load a delivery of history files.
 
-    Returns the ledger with each row's ``origin``: HISTORY if the delivery left it alone, INSERTED
-    if it was new, and REPLACED otherwise.
+    Returns the whole ledger with each row's ``origin``: HISTORY or STREAM if the delivery left it
+    alone, INSERTED if it was new, and otherwise REPLACED, with the ``previous_status``. A
+    correction of an archived payment is stored as a live row, which hides the archived one.
     """
-    known = warehouse.ledger().select(*LEDGER_KEY)
+    before = warehouse.whole_ledger()
     staged = stage_history_files(lines, warehouse)
-    ledger = load_history(staged, warehouse)
-
-    delivered = materialize(valid_rows(staged).select(*LEDGER_KEY).distinct())
-    replaced = known.join(delivered, LEDGER_KEY, "left_semi")
-    origins = delivered.join(replaced.withColumn("origin", F.lit("REPLACED")), LEDGER_KEY, "left")
-    origins = origins.fillna("INSERTED", ["origin"])
-    return ledger.join(origins, LEDGER_KEY, "left").fillna("HISTORY", ["origin"])
+    delivered = materialize(as_ledger_rows(ledger_rows(staged)))
+    months = months_of(delivered)
+    replaced = before.where(in_months(months)).join(delivered, LEDGER_KEY, "left_semi")
+    previous = replaced.select(*LEDGER_KEY, F.struct("status").alias("previous"))
+    traced, *_ = run_together(
+        warehouse.spark,
+        lambda: materialize(delivered.select(*LEDGER_KEY).join(previous, LEDGER_KEY, "left")),
+        lambda: warehouse.upsert_ledger(delivered, months),
+        lambda: _keep_rejects(staged, warehouse),
+    )
+    origins = traced.selectExpr(
+        *LEDGER_KEY,
+        "IF(previous IS NULL, 'INSERTED', 'REPLACED') AS origin",
+        "previous.status AS previous_status",
+    )
+    after, touched = warehouse.whole_ledger(), in_months(months)
+    labelled = after.where(touched).join(origins, LEDGER_KEY, "left")
+    origin = F.expr("coalesce(origin, IF(seq IS NULL, 'HISTORY', 'STREAM'))")
+    everything = labelled.unionByName(after.where(~touched), allowMissingColumns=True)
+    return everything.withColumn("origin", origin)

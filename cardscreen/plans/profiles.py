@@ -1,4 +1,8 @@
-"""Building and refreshing the stored profiles and limits."""
+"""Building and refreshing the stored profiles and limits.
+
+All of them read the archive as well: once a recent payment is corrected to fraud, an archived one
+belongs among its card's latest again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +31,7 @@ def refresh_profiles(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Data
     """
     through = warehouse.screened.last_batch_no()
     members, scores = warehouse.members.read(), warehouse.scores.read()
-    rebuilt = build_profiles(warehouse.ledger(through), members, scores, rules)
+    rebuilt = build_profiles(warehouse.whole_ledger(through), members, scores, rules)
     return merge_into_profiles(rebuilt, warehouse, through)
 
 
@@ -44,7 +48,7 @@ def limits_table(warehouse: Warehouse) -> Table:
 
 def store_limits(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compute every card's limit from the whole ledger and store it."""
-    return limits_table(warehouse).replace(card_limits(warehouse.ledger(), rules))
+    return limits_table(warehouse).replace(card_limits(warehouse.whole_ledger(), rules))
 
 
 def update_delivered_limits(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +61,7 @@ def update_delivered_limits(warehouse: Warehouse, rules: Rules = DEFAULT_RULES)
     old = table.read()
     delivered = valid_rows(warehouse.staged_history.read())
     touched = materialize(delivered.groupBy("card_id").agg(F.count("*").alias("delivered_rows")))
-    rows = lookup(warehouse.ledger(), touched, "card_id", how="left_semi")
+    rows = lookup(warehouse.whole_ledger(), touched, "card_id", how="left_semi")
     untouched = old.join(touched, "card_id", "left_anti")
     new = table.replace(untouched.unionByName(card_limits(rows, rules)))
 

@@ -1,6 +1,5 @@
-"""Screening stored messages as batch jobs, for backfills, disputes and what-if studies."""
+"""Screening stored messages as batch jobs, for disputes and what-if studies."""
 
-import re
 from datetime import date
 from functools import reduce
 
@@ -26,13 +25,7 @@ from cardscreen.operators.profiles import (
     one_per_card,
 )
 from cardscreen.operators.scoring import score_payments
-from cardscreen.schemas import (
-    LEDGER_KEY,
-    LEDGER_VALUES,
-    MESSAGE_REJECTS,
-    SCREENED_MESSAGES,
-    VERDICTS,
-)
+from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, MESSAGE_REJECTS, VERDICTS
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize, materialize_all
 from cardscreen.storage.warehouse import Warehouse
@@ -40,16 +33,6 @@ from cardscreen.storage.warehouse import Warehouse
 _RULE_INPUTS = ["card_id", "score", "ucl", "postcode", "transaction_dt"]
 
 
-def _screen(
-    messages: DataFrame, profiles: DataFrame, postcodes: DataFrame, rules: Rules
-) -> tuple[DataFrame, DataFrame]:
-    """The verdicts and the rejects, from one decoding of the messages."""
-    decoded = inspect_messages(messages.select("seq", "msg_value"))
-    inspected, profiles, postcodes = materialize_all(decoded, profiles, postcodes)
-    verdicts = score_payments(valid_payments(inspected), profiles, postcodes, rules)
-    return verdicts, rejected_messages(inspected)
-
-
 def score_messages(
     messages: DataFrame,
     profiles: DataFrame,
@@ -62,7 +45,10 @@ def score_messages(
     Verdicts and rejects go to the tables ``replay_verdicts`` and ``replay_rejects``. The ledger and
     the stored profiles are left alone.
     """
-    verdicts, rejects = _screen(messages, profiles, postcodes, rules)
+    decoded = inspect_messages(messages.select("seq", "msg_value"))
+    inspected, profiles, postcodes = materialize_all(decoded, profiles, postcodes)
+    verdicts = score_payments(valid_payments(inspected), profiles, postcodes, rules)
+    rejects = rejected_messages(inspected)
     stored, _ = run_together(
         warehouse.spark,
         lambda: warehouse.table("replay_verdicts", VERDICTS).replace(verdicts),
@@ -71,27 +57,6 @@ def score_messages(
     return stored
 
 
-def screen_next_batch(messages: DataFrame, warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """The rows to store for these messages, judged from the warehouse's current profiles."""
-    verdicts, rejects = _screen(messages, warehouse.profiles(), warehouse.postcodes.read(), rules)
-    return verdicts.unionByName(rejects, allowMissingColumns=True).to(SCREENED_MESSAGES)
-
-
-def backfill(
-    messages: DataFrame, warehouse: Warehouse, name: str, rules: Rules = DEFAULT_RULES
-) -> None:
-    """Screen a backlog into the ledger and the profiles, as one large batch of the stream.
-
-    Run it before a consumer's first start, which then takes over the positions. A backfill that has
-    already run under ``name`` is not repeated.
-    """
-    if not re.fullmatch(r"[\w-]+", name):
-        raise ValueError(f"a backfill's name may hold only letters, digits and hyphens: {name!r}")
-    warehouse.require_screening_tables()
-    if not warehouse.screened.has(name):
-        warehouse.screened.append(screen_next_batch(messages, warehouse, rules), name)
-
-
 def replay_with_weekly_refresh(
     messages: DataFrame,
     ledger: DataFrame,
@@ -103,7 +68,7 @@ def replay_with_weekly_refresh(
     """Screen messages week by week of arrival, refreshing the profiles from the verdicts between.
 
     The whole ledger is only read at the start. The loop works on the few rows of each card that can
-    still bear on a profile, so a week costs what its messages and the profiles cost.
+    still bear on a profile, and rebuilds only the cards that sent a message that week.
     """
     dated = messages.withColumn("week_start", utc_week("arrived_at"))
     payments, ledger, postcodes, holder_scores = materialize_all(
@@ -138,7 +103,8 @@ def replay_with_weekly_refresh(
         if week != weeks[-1]:
             working = upsert(working, latest_per_payment(verdicts, "seq"), LEDGER_KEY)
             moved = move_positions(profiles, verdicts, "seq")
-            profiles = materialize(merge_profiles(moved, rebuilt_from(working)))
+            touched = lookup(working, verdicts.select("card_id").distinct(), "card_id", how="semi")
+            profiles = materialize(merge_profiles(moved, rebuilt_from(touched)))
     return reduce(DataFrame.unionByName, scored)
 
 

@@ -67,7 +67,7 @@ REPORTS = {
 def run_report(name: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run an analysis on the warehouse's current tables, which its parameters name."""
     available = {
-        "ledger": warehouse.ledger_with_archive,
+        "ledger": warehouse.whole_ledger,
         "profiles": warehouse.profiles,
         "verdicts": warehouse.verdicts,
         "payments": lambda: warehouse.verdicts().select(*PAYMENTS.names),

@@ -6,7 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.analytics.cards import monthly_summary
-from cardscreen.storage.warehouse import Warehouse
+from cardscreen.functions.times import HOUR, period_number
+from cardscreen.schemas import DOUBLE, LONG, TEXT, TIME, schema
+from cardscreen.storage.warehouse import Warehouse, batches_included
+
+_HOURLY_VERDICTS = schema(
+    window_start=TIME, reason=TEXT, messages=LONG, amount=DOUBLE, max_amount=DOUBLE
+)
+
+
+def total_hourly_verdicts(warehouse: Warehouse) -> DataFrame:
+    """Add the verdicts stored since the last call to the totals per hour and reason; return those.
+
+    A late payment corrects its own hour. The calendar bounds the table, at four rows an hour.
+    """
+    table = warehouse.table("hourly_verdicts", _HOURLY_VERDICTS)
+    version, through = table.current(), warehouse.screened.last_batch_no()
+    totals = table.read_version(version)
+    if through <= batches_included(version):
+        return totals
+    hour = F.timestamp_seconds(period_number("transaction_dt", HOUR) * HOUR)
+    new = warehouse.verdicts(batches_included(version), through)
+    both = totals.union(new.select(hour, "reason", F.lit(1), "amount", "amount"))
+    sums = [F.sum(name).alias(name) for name in ("messages", "amount")]
+    hours = both.groupBy("window_start", "reason")
+    return table.replace(hours.agg(*sums, F.max("max_amount").alias("max_amount")), str(through))
 
 
 def publish_monthly_summary(

@@ -15,7 +15,7 @@ from cardscreen.session import run_together
 from cardscreen.storage.files import Folder
 from cardscreen.storage.scratch import materialize
 from cardscreen.storage.tables import MonthlyTable, in_months, months_of
-from cardscreen.storage.warehouse import Warehouse
+from cardscreen.storage.warehouse import Warehouse, batches_included
 
 # How deep tables lie below each top-level folder that is not itself a table.
 _TABLE_DEPTHS = {"exports": 1, "consumers": 3}
@@ -31,24 +31,30 @@ def archive_ledger(
 ) -> DataFrame:
     """Move rows dated before ``keep_from`` to the archive, unless a card's limit depends on them.
 
-    The archive is written first and by key, so a run that is repeated, or that died between the two
-    writes, loses and doubles nothing. Returns the rows of both stores, each with its ``tier``.
+    The whole ledger is split anew, so archived rows return if corrections have made them recent
+    again. Every row is written to its new store before it leaves the old one, and a live row hides
+    its archived copy. A run that is repeated, or that died halfway, thus loses and doubles nothing.
+    Returns the rows of both stores, each with its ``tier``.
     """
     warehouse.upsert_ledger()
-    ledger = warehouse.ledger_table.read()
+    stored_through = batches_included(warehouse.ledger_table.current())
+    whole, live = warehouse.whole_ledger(stored_through), warehouse.ledger_table.read()
     is_old = (F.col("month") < keep_from) & (F.col("transaction_dt") < start_of(keep_from))
-    old = ledger.where(is_old)
-    recent = recent_genuine(ledger, rules.recent_n)
-    needed = materialize(recent.where(is_old).select(*ledger.columns))
+    needed = materialize(recent_genuine(whole, rules.recent_n).where(is_old).select(whole.columns))
+    staying = needed.unionByName(whole.where(~is_old))
 
-    # Only a month that has more old rows than needed ones is touched.
-    months = months_of(old.groupBy("month").count().subtract(needed.groupBy("month").count()))
+    leaving = live.where(is_old).join(needed, LEDGER_KEY, "left_anti")
+    months = set(months_of(leaving))
+    if archived := list(warehouse.archive.month_folders()):
+        in_both = staying.where(in_months(archived))
+        in_both = materialize(in_both.join(warehouse.archive.read(), LEDGER_KEY, "left_semi"))
+        if returning := months_of(in_both):
+            warehouse.rewrite_ledger(returning, upsert(live, in_both, LEDGER_KEY))
+            months.update(returning)
     if months:
-        touched = in_months(months)
-        leaving = old.where(touched).join(needed, LEDGER_KEY, "left_anti")
-        archived = warehouse.archive.read().where(touched)
-        warehouse.archive.replace_months(upsert(archived, leaving, LEDGER_KEY))
-        warehouse.trim_ledger(months, needed.unionByName(ledger.where(~is_old)).where(touched))
+        unneeded = whole.where(is_old & in_months(months)).join(needed, LEDGER_KEY, "left_anti")
+        warehouse.archive.replace_months(unneeded, even_if_empty=months)
+        warehouse.rewrite_ledger(sorted(months), staying)
 
     live = warehouse.ledger().withColumn("tier", F.lit("LIVE"))
     return live.unionByName(warehouse.archive.read().withColumn("tier", F.lit("ARCHIVE")))

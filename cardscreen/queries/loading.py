@@ -3,11 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardscreen.operators import history
 from cardscreen.plans import imports, ledger, upkeep
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES
+from cardscreen.session import run_together
+from cardscreen.storage.scratch import scratch_path
 
 ARCHIVE_BEFORE = date(2023, 11, 1)
 
@@ -28,6 +31,23 @@ def import_member_scores(spark: SparkSession, folder: str) -> DataFrame:
     return imports.import_scores(data.next_scores(), warehouse)
 
 
+def load_earlier_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The member and score tables after an earlier export has been restored over a later import."""
+    data = Workbench(spark, folder)
+    warehouse, earlier = data.empty_warehouse(), scratch_path(spark, "export")
+    run_together(
+        spark,
+        lambda: imports.export_snapshot(data.members(), warehouse, "card_member", earlier),
+        lambda: imports.export_snapshot(data.scores(), warehouse, "member_score", earlier),
+        lambda: imports.import_members(data.next_members(), warehouse),
+        lambda: imports.import_scores(data.next_scores(), warehouse),
+    )
+    members, scores = imports.load_export(earlier, warehouse)
+    members = members.select(F.lit("MEMBER").alias("table_name"), "*")
+    scores = scores.withColumn("table_name", F.lit("SCORE"))
+    return members.unionByName(scores, allowMissingColumns=True)
+
+
 def load_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored coordinates: one position per postcode, from its last valid line."""
     data = Workbench(spark, folder)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardscreen.plans.summaries import total_hourly_verdicts
 from cardscreen.queries.workbench import Workbench
 from cardscreen.streaming import activity, feed
+from cardscreen.streaming.screening import start_screening
 
 
 def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +31,8 @@ def stream_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 def stream_verdict_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly totals of approvals and of declines by rule."""
     consumer = Workbench(spark, folder).screening_consumer(with_ledger=False)
-    return activity.hourly_verdicts(consumer).final_result()
+    start_screening(consumer, after_batch=[total_hourly_verdicts]).awaitTermination()
+    return total_hourly_verdicts(consumer.warehouse)
 
 
 def stream_velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,24 @@
 """Keeping a running system healthy: upkeep, and signs that its rules or profiles need care."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen.analytics import verdict_audits
 from cardscreen.operators.history import latest_per_payment, stage_files, with_row_key
-from cardscreen.operators.keyed import upsert
+from cardscreen.operators.keyed import lookup, upsert
 from cardscreen.operators.profiles import build_profiles
 from cardscreen.operators.scoring import score_payments
 from cardscreen.plans.end_to_end import load_warehouse
-from cardscreen.plans.replay import backfill
-from cardscreen.plans.upkeep import compact
+from cardscreen.plans.ledger import load_history_files
+from cardscreen.plans.profiles import refresh_profiles
+from cardscreen.plans.screening import backfill
+from cardscreen.plans.upkeep import archive_ledger, compact
+from cardscreen.queries.loading import ARCHIVE_BEFORE
 from cardscreen.queries.workbench import Workbench
-from cardscreen.schemas import LEDGER_KEY
+from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES
 from cardscreen.storage.scratch import materialize, materialize_all
+from cardscreen.streaming.screening import start_screening
 
 
 def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +37,25 @@ def backfill_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return with_row_key(warehouse.ledger(), "seq")
 
 
+def apply_reviewed_files(
+    spark: SparkSession, folder: str, archive_before: date = ARCHIVE_BEFORE
+) -> DataFrame:
+    """Both ledger tiers and the profiles, after reviewed files overruled stream and archive."""
+    data = Workbench(spark, folder)
+    consumer = data.screening_consumer()
+    warehouse = consumer.warehouse
+    archive_ledger(warehouse, archive_before)
+    start_screening(consumer).awaitTermination()
+
+    origins = load_history_files(data.delivered_lines(), warehouse)
+    profiles = refresh_profiles(warehouse).selectExpr(
+        "card_id", "ucl", "postcode AS last_postcode", "transaction_dt AS last_dt"
+    )
+    tiers = archive_ledger(warehouse, archive_before).select(*LEDGER_KEY, "tier", *LEDGER_VALUES)
+    traced = tiers.join(origins.select(*LEDGER_KEY, "origin", "previous_status"), LEDGER_KEY)
+    return lookup(traced, profiles, "card_id")
+
+
 def rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     """For each reason, how many of its payments the delivered files confirm as fraud."""
     data = Workbench(spark, folder)

@@ -37,22 +37,30 @@ def has_plain_sql(name: str) -> bool:
 
 def plain_sql(name: str) -> str:
     """One statement that computes a query's result from views of the raw inputs."""
+    return with_its_steps(f"SELECT * FROM {name}")
+
+
+def with_its_steps(select: str) -> str:
+    """A SELECT in the style of these files, preceded by all those whose results it reads."""
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        select = _select(step)
+    def add(step: str, select: str) -> None:
         for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", select):
             if table not in steps and has_plain_sql(table):
-                add(table)
+                add(table, _select(table))
         steps[step] = select
 
-    add(name)
+    add("result", _expanded(select))
     definitions = [f"{step} AS MATERIALIZED (\n{select})" for step, select in steps.items()]
-    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM {name}"
+    return "WITH " + ",\n".join(definitions) + "\nSELECT * FROM result"
 
 
 def _select(name: str) -> str:
-    text = re.sub(r"\$like\(([^()]*)\)", _over_other_tables, (_FOLDER / f"{name}.sql").read_text())
+    return _expanded((_FOLDER / f"{name}.sql").read_text())
+
+
+def _expanded(text: str) -> str:
+    text = re.sub(r"\$like\(([^()]*)\)", _over_other_tables, text)
     for shorthand, template in _SHORTHANDS.items():
         call = rf"\${shorthand}\(([^()]*)\)"
         text = re.sub(call, lambda match: template.format(*_arguments(match)), text)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscreen.operators import limits
-from cardscreen.plans import imports, ledger, profiles, views
+from cardscreen.plans import imports, ledger, profiles
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import PROFILES
 from cardscreen.session import run_together
+from cardscreen.storage.warehouse import RANKED_VIEW
 
 
 def rank_genuine_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked view: each card's genuine ledger rows, newest first, then largest amount."""
-    return views.define_ranked_view(Workbench(spark, folder).ledger_warehouse())
+    warehouse = Workbench(spark, folder).ledger_warehouse()
+    warehouse.declare_ranking()
+    return spark.table(warehouse.name(RANKED_VIEW))
 
 
 def card_limits(spark: SparkSession, folder: str) -> DataFrame:

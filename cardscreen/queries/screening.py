@@ -1,5 +1,7 @@
 """Screening the messages, as a stream and as a batch."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -16,13 +18,28 @@ from cardscreen.schemas import PAYMENTS, PROFILES
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import scratch_path
 from cardscreen.storage.warehouse import Warehouse
-from cardscreen.streaming import screening
-from cardscreen.streaming.screening import start_screening
+from cardscreen.streaming.adaptive import adaptive_screening
+from cardscreen.streaming.consumer import SHUFFLE_PARTITIONS, Consumer
+from cardscreen.streaming.screening import late_verdicts, start_screening
 
 SECOND_RUN_FROM = date(2024, 2, 1)
 
 _VERDICT = ["reason", "status"]
 
+# What an analyst might ask of the declared names.
+CARD_OVERVIEW = """
+    WITH payments AS (
+        SELECT card_id, count(*) AS ledger_rows, count_if(status = 'FRAUD') AS fraud_rows
+        FROM ledger GROUP BY card_id
+    ), genuine AS (
+        SELECT card_id, count(*) AS ranked_rows, max(transaction_dt) AS latest_dt,
+               avg(amount) FILTER (WHERE ranking <= 10) AS recent_mean
+        FROM ranked_transactions GROUP BY card_id
+    )
+    SELECT card_id, ledger_rows, fraud_rows, coalesce(ranked_rows, 0) AS ranked_rows, latest_dt,
+           recent_mean, postcode AS last_postcode, transaction_dt AS last_dt
+    FROM payments LEFT JOIN genuine USING (card_id) LEFT JOIN profiles USING (card_id)"""
+
 
 def split_at_arrival(messages: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The messages before the first one that arrived on or after ``day``, and the rest."""
@@ -31,6 +48,23 @@ def split_at_arrival(messages: DataFrame, day: date) -> tuple[DataFrame, DataFra
     return messages.where(is_early), messages.where(~is_early)
 
 
+@contextmanager
+def live_screening(consumer: Consumer) -> Iterator[Callable[[DataFrame], None]]:
+    """Run a live stream, and give a function that publishes messages and awaits their verdicts."""
+    query = start_screening(replace(consumer, live=True))
+
+    def deliver(messages: DataFrame) -> None:
+        consumer.topic.publish(messages, min_batches=2)
+        # The first wait can be ended by a poll that looked just before the messages appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    try:
+        yield deliver
+    finally:
+        query.stop()
+
+
 def _run_no(last_batch_of_first_run: int) -> Column:
     return F.when(F.col("batch_no") <= last_batch_of_first_run, 1).otherwise(2).alias("run_no")
 
@@ -51,9 +85,9 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stream_in_bulk(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdicts of the stream that favours throughput and splits hot cards."""
-    consumer = Workbench(spark, folder).screening_consumer(with_ledger=False)
-    screening.start_bulk_screening(consumer).awaitTermination()
+    """The verdicts of a stream that catches up on the whole topic in batches as large as it can."""
+    consumer = Workbench(spark, folder).screening_consumer(with_ledger=False, min_batches=1)
+    start_screening(consumer).awaitTermination()
     return consumer.warehouse.verdicts().select(*PAYMENTS.names, *_VERDICT)
 
 
@@ -71,7 +105,7 @@ def stream_position_update(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that arrived out of time order, and whether they wound a card's position back."""
     warehouse = Workbench(spark, folder).screened_warehouse(with_ledger=False)
-    return screening.late_verdicts(warehouse.verdicts())
+    return late_verdicts(warehouse.verdicts())
 
 
 def score_stream_restart(
@@ -114,29 +148,48 @@ def refresh_profiles_live(
 ) -> DataFrame:
     """The verdicts of one live stream under which the profiles are refreshed without a stop.
 
-    ``profile_version`` is the version of the profile that judged a message, 0 without one.
+    ``profile_version`` is the version of the profiles that judged a message, 0 without a profile.
     """
     data = Workbench(spark, folder)
     early, late = split_at_arrival(data.messages(), refresh_on)
-    consumer = replace(data.screening_consumer(early, min_batches=2), live=True)
-    query = start_screening(consumer)
-    try:
-        query.processAllAvailable()
+    consumer = data.idle_screening_consumer()
+    with live_screening(consumer) as deliver:
+        deliver(early)
         _refresh_from_next_snapshots(data, consumer.warehouse)
-        query.processAllAvailable()
-        consumer.topic.publish(late, min_batches=2)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+        deliver(late)
     verdicts = consumer.warehouse.verdicts()
     return verdicts.select("seq", "card_id", "profile_version", "score", "ucl", *_VERDICT)
 
 
+def query_live_tables(
+    spark: SparkSession, folder: str, second_look_on: date = SECOND_RUN_FROM
+) -> DataFrame:
+    """Each card as other SQL sessions see it before, during and after one live stream."""
+    data = Workbench(spark, folder)
+    consumer = data.idle_screening_consumer()
+    warehouse = consumer.warehouse
+    warehouse.declare_ranking()
+    looks = scratch_path(spark, "looks")
+
+    def look(stage: int) -> None:
+        analyst = spark.newSession()
+        analyst.conf.set(SHUFFLE_PARTITIONS, spark.conf.get(SHUFFLE_PARTITIONS))
+        analyst.catalog.setCurrentDatabase(warehouse.database)
+        analyst.sql(CARD_OVERVIEW).write.parquet(f"{looks}/stage={stage}")
+
+    look(stage=1)
+    with live_screening(consumer) as deliver:
+        for stage, messages in enumerate(split_at_arrival(data.messages(), second_look_on), 2):
+            deliver(messages)
+            look(stage)
+    stages = spark.read.parquet(looks)
+    return stages.select(F.col("stage").cast("int"), *stages.drop("stage").columns)
+
+
 def stream_adaptive_limits(spark: SparkSession, folder: str) -> DataFrame:
     """The verdicts of a stream whose limits follow every genuine payment, with the limit used."""
     consumer = Workbench(spark, folder).screening_consumer()
-    verdicts = screening.adaptive_screening(consumer).final_result()
-    return verdicts.select("seq", "card_id", "ucl", *_VERDICT)
+    return adaptive_screening(consumer).final_result()
 
 
 def screen_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

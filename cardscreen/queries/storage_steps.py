@@ -12,10 +12,10 @@ from cardscreen.operators.scoring import score_payments
 from cardscreen.plans import imports
 from cardscreen.plans.end_to_end import load_warehouse
 from cardscreen.plans.profiles import merge_into_profiles
-from cardscreen.plans.views import RANKED_VIEW, define_ranked_view
 from cardscreen.queries.screening import SECOND_RUN_FROM, split_at_arrival
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import LEDGER_KEY, LEDGER_VALUES, PROFILES
+from cardscreen.storage.warehouse import RANKED_VIEW
 
 
 def register_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def register_tables(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.empty_warehouse()
     load_warehouse(data, warehouse)
     counts = [
-        spark.table(f"{warehouse.database}.{name}").agg(
+        spark.table(warehouse.name(name)).agg(
             F.lit(name).alias("table_name"), F.count("*").alias("stored_rows")
         )
         for name in ("card_member", "member_score", "postcodes", "ledger", "profiles")
@@ -73,10 +73,11 @@ def profile_position_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def ranked_view(spark: SparkSession, folder: str) -> DataFrame:
     """How much genuine history each card has, asked of the ranked view in SQL."""
-    define_ranked_view(Workbench(spark, folder).ledger_warehouse())
+    warehouse = Workbench(spark, folder).ledger_warehouse()
+    warehouse.declare_ranking()
     return spark.sql(
         "SELECT card_id, count(*) AS genuine_rows, max(ranking) AS deepest_rank "
-        f"FROM {RANKED_VIEW} GROUP BY card_id"
+        f"FROM {warehouse.name(RANKED_VIEW)} GROUP BY card_id"
     )
 
 

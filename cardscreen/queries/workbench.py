@@ -82,16 +82,8 @@ class Workbench(Inputs):
         consumer.topic.publish(self.messages())
         return consumer
 
-    def screening_consumer(
-        self, messages: DataFrame | None = None, with_ledger: bool = True, min_batches: int = 3
-    ) -> Consumer:
-        """A consumer that is ready to screen ``messages``, by default all of them.
-
-        Jobs that never read the ledger can do without storing it.
-        """
-        consumer = self.idle_consumer()
-        warehouse = consumer.warehouse
-        published = self.messages() if messages is None else messages
+    def store_screening_tables(self, warehouse: Warehouse, with_ledger: bool = True) -> None:
+        """Store profiles and postcodes. Jobs that never read the ledger can do without that."""
 
         def store_profiles() -> None:
             if with_ledger:
@@ -100,11 +92,25 @@ class Workbench(Inputs):
             else:
                 merge_into_profiles(self.profiles(), warehouse, through=0)
 
+        postcodes = self.postcodes()
+        run_together(self.spark, store_profiles, lambda: warehouse.postcodes.replace(postcodes))
+
+    def idle_screening_consumer(self) -> Consumer:
+        """A consumer that is ready to screen, and whose topic is still empty."""
+        consumer = self.idle_consumer()
+        self.store_screening_tables(consumer.warehouse)
+        return consumer
+
+    def screening_consumer(
+        self, messages: DataFrame | None = None, with_ledger: bool = True, min_batches: int = 3
+    ) -> Consumer:
+        """A consumer that is ready to screen ``messages``, by default all of them."""
+        consumer = self.idle_consumer()
+        published = self.messages() if messages is None else messages
         run_together(
             self.spark,
-            store_profiles,
+            lambda: self.store_screening_tables(consumer.warehouse, with_ledger),
             lambda: consumer.topic.publish(published, min_batches),
-            lambda: warehouse.postcodes.replace(self.postcodes()),
         )
         return consumer
 

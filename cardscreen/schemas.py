@@ -90,8 +90,8 @@ PROFILES = schema(
     postcode=TEXT,
     score=INT,
 )
-# These three tell a running stream how new a row is: what this version of the table did to it, the
-# card's last genuine message that it reflects, and the version's number.
+# A stored profile also says what this version of the table did to it, which genuine message last
+# moved it, and the version's number.
 STORED_PROFILES = schema(PROFILES, change=TEXT, last_seq=LONG, profile_version=LONG)
 VERDICTS = schema(
     PAYMENTS,
@@ -103,7 +103,22 @@ VERDICTS = schema(
     reason=TEXT,
     status=TEXT,
 )
-STREAMED_VERDICTS = schema(VERDICTS, seconds_late=LONG, profile_version=LONG)
+# The two versions are those of the tables that a message was judged by; 0 if it had no profile.
+STREAMED_VERDICTS = schema(
+    VERDICTS, arrival=LONG, seconds_late=LONG, profile_version=LONG, postcode_version=LONG
+)
+SCREENING_ORDER = ["batch_no", "arrival", "seq"]
+LAST_VERDICT_KEY = ["card_id", "status"]
+LAST_VERDICTS = schema(
+    card_id=TEXT,
+    status=TEXT,
+    screened_in=LONG,
+    arrival=LONG,
+    seq=LONG,
+    postcode=TEXT,
+    transaction_dt=TIME,
+    seconds_late=LONG,
+)
 # A batch's verdicts and rejects are stored together, so that one commit covers both.
 SCREENED_MESSAGES = schema(STREAMED_VERDICTS, msg_value=TEXT, reject_reason=TEXT)
 MESSAGE_REJECTS = schema(seq=LONG, msg_value=TEXT, reject_reason=TEXT)

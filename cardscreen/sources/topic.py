@@ -1,25 +1,24 @@
 """The topic of terminal messages: a Kafka topic, or a folder that stands in for one.
 
-Both start at the earliest message and cap the size of a micro-batch. Nothing is dropped by the cap;
-it bounds how many messages of one card a task can meet at once.
+Both start at the earliest message.
 """
 
 import math
 import time
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardscreen.schemas import MESSAGES
 from cardscreen.storage.files import Folder
 
-MAX_BATCH_ROWS = 1_000_000
-
 _OFFSET_BITS = 48
+_FILE_CALLS_AT_ONCE = 8
 # Small row groups let many tasks share the decoding of a batch's few files.
 _ROW_GROUP_BYTES = 4 * 2**20
 
@@ -27,15 +26,27 @@ _ROW_GROUP_BYTES = 4 * 2**20
 class Topic(Protocol):
     """A source of messages."""
 
+    # Whether ``seq`` is the order of arrival over the whole topic, or only within a partition.
+    seq_spans_partitions: ClassVar[bool]
+
     def stream(self) -> DataFrame:
         """The messages as a streaming DataFrame with the ``MESSAGES`` schema."""
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, with ``seq`` made of partition and offset.
+def with_arrival(batch: DataFrame, topic: Topic) -> DataFrame:
+    """Add ``arrival``, by which, and then by ``seq``, a batch of the topic is in order.
 
-    That is a card's arrival order provided that producers key messages by card.
+    Messages of different Kafka partitions go by the broker's time. Within a partition the offsets
+    decide, even where a clock has jumped back.
     """
+    if topic.seq_spans_partitions:
+        return batch.withColumn("arrival", F.lit(0))
+    so_far = Window.partitionBy("msg_partition").orderBy("seq")
+    return batch.withColumn("arrival", F.max(F.unix_micros("arrived_at")).over(so_far))
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka records as messages, with ``seq`` made of partition and offset."""
     seq = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     return records.select(
         seq.alias("seq"),
@@ -48,12 +59,17 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Spark's Kafka connector must be on the class path."""
+    """A Kafka topic. Spark's Kafka connector must be on the class path.
+
+    A batch takes all that has arrived. Kafka would share a cap among the partitions by their
+    backlog rather than by time, which could reorder a card that is on several of them.
+    """
+
+    seq_spans_partitions: ClassVar[bool] = False
 
     spark: SparkSession
     servers: str
     name: str
-    max_batch_rows: int = MAX_BATCH_ROWS
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
@@ -62,7 +78,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": str(self.max_batch_rows),
             **self.extra_options,
         }
 
@@ -73,19 +88,27 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files that is read in the order in which messages were published."""
+    """A folder of Parquet files that is read in the order in which messages were published.
+
+    A batch takes ``files_per_batch`` files, by default one for each core.
+    """
+
+    seq_spans_partitions: ClassVar[bool] = True
 
     spark: SparkSession
     path: str
-    files_per_batch: int = 4
-    max_batch_rows: int = MAX_BATCH_ROWS
+    files_per_batch: int | None = None
+    max_file_rows: int = 250_000
+
+    @property
+    def _batch_files(self) -> int:
+        return self.files_per_batch or self.spark.sparkContext.defaultParallelism
 
     def publish(self, messages: DataFrame, min_batches: int = 3) -> None:
         """Append stored messages, so that they arrive in ``seq`` order over several batches."""
-        batches = max(min_batches, math.ceil(messages.count() / self.max_batch_rows))
-        ranges = messages.select(*MESSAGES.names).repartitionByRange(
-            batches * self.files_per_batch, "seq"
-        )
+        needed = math.ceil(messages.count() / self.max_file_rows)
+        files = max(needed, min_batches * self._batch_files)
+        ranges = messages.select(*MESSAGES.names).repartitionByRange(files, "seq")
         unseen = f"_unpublished-{uuid.uuid4().hex}"
         ranges.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self.path}/{unseen}")
         self._reveal_in_order(unseen)
@@ -99,7 +122,9 @@ class FolderTopic:
         now = max([time.time_ns() // 1_000_000, *self._publication_times()])
         seen = f"until-{now + len(parts)}"
         paths = [f"{unseen}/{name}" for name in parts]
-        if all(folder.set_modified_ms(path, millis) for millis, path in enumerate(paths, now)):
+        with ThreadPoolExecutor(_FILE_CALLS_AT_ONCE) as pool:
+            list(pool.map(folder.set_modified_ms, paths, range(now, now + len(paths))))
+        if not paths or folder.modified_ms(paths[-1]) == now + len(paths) - 1:
             folder.rename(unseen, seen)
             return
 
@@ -122,5 +147,5 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         """The published messages."""
         reader = self.spark.readStream.schema(MESSAGES)
-        reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self._batch_files)
         return reader.parquet(f"{self.path}/until-*")

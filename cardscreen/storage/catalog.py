@@ -1,15 +1,19 @@
 """Catalog entries through which the stored tables can be queried in SQL. All are external."""
 
+import threading
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cardscreen.storage.files import Folder
 
+# IF NOT EXISTS looks first and creates later, and the steps of a job run in several threads.
+_DECLARING = threading.Lock()
 
-def _identifier(name: str) -> str:
+
+def identifier(name: str) -> str:
+    """A dotted name, quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
@@ -19,12 +23,12 @@ def _location(folder: Folder) -> str:
 
 def declare_database(spark: SparkSession, name: str, folder: Folder) -> None:
     """Create a database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} {_location(folder)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {_location(folder)}")
 
 
 def declare_table(spark: SparkSession, name: str, layout: StructType, folder: Folder) -> None:
     """Create a table over the Parquet files in ``folder``, or point an existing one at them."""
-    table = _identifier(name)
+    table = identifier(name)
     folder.make()
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET {_location(folder)}")
@@ -33,23 +37,53 @@ def declare_table(spark: SparkSession, name: str, layout: StructType, folder: Fo
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
 
 
-def declare_monthly(
-    spark: SparkSession, name: str, layout: StructType, root: Folder, months: Mapping[date, Folder]
+def declare_partitioned(
+    spark: SparkSession,
+    name: str,
+    layout: StructType,
+    root: Folder,
+    column: str,
+    paths: Mapping[object, str],
 ) -> None:
-    """Create a table partitioned by month unless it exists, and give it exactly these months."""
-    table = _identifier(name)
+    """Create a table partitioned by ``column`` unless it exists, and give it exactly these folders.
+
+    Sessions ask the catalog for a table's partitions in every query, so they all see a change.
+    """
+    table = identifier(name)
     root.make()
-    definition = f"({layout.toDDL()}) USING parquet PARTITIONED BY (month) {_location(root)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
-    listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    known = {date.fromisoformat(row[0].removeprefix("month=")) for row in listed}
+    definition = f"({layout.toDDL()}) USING parquet PARTITIONED BY ({column}) {_location(root)}"
+    with _DECLARING:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+    known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    paths = {str(value): path for value, path in paths.items()}
+
+    add_partitions(spark, name, column, {value: paths[value] for value in paths.keys() - known})
+    for value in known & paths.keys():
+        location = _location(Folder(spark, paths[value]))
+        spark.sql(f"ALTER TABLE {table} PARTITION ({column} = '{value}') SET {location}")
+    if gone := [f"PARTITION ({column} = '{value}')" for value in known - paths.keys()]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(gone)}")
+
 
-    added = [f"PARTITION (month = '{m}') {_location(months[m])}" for m in months.keys() - known]
+def add_partitions(
+    spark: SparkSession, name: str, column: str, paths: Mapping[object, str]
+) -> None:
+    """Add a folder for each of these values of a table's partition column."""
+    added = [
+        f"PARTITION ({column} = '{value}') {_location(Folder(spark, path))}"
+        for value, path in paths.items()
+    ]
     if added:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
-    for month in known:
-        partition = f"PARTITION (month = '{month}')"
-        if month in months:
-            spark.sql(f"ALTER TABLE {table} {partition} SET {_location(months[month])}")
-        else:
-            spark.sql(f"ALTER TABLE {table} DROP {partition}")
+        spark.sql(f"ALTER TABLE {identifier(name)} ADD IF NOT EXISTS {' '.join(added)}")
+
+
+def declare_view(spark: SparkSession, name: str, select: str) -> None:
+    """Create a view that outlasts the session, or give an existing one this definition."""
+    with _DECLARING:
+        verb = "ALTER VIEW" if is_declared(spark, name) else "CREATE VIEW IF NOT EXISTS"
+        spark.sql(f"{verb} {identifier(name)} AS {select}")
+
+
+def is_declared(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has a table or view of this name."""
+    return spark.catalog.tableExists(identifier(name))

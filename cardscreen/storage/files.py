@@ -46,14 +46,17 @@ class Folder:
         if not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def discard(self) -> None:
+        """Remove the folder, which this run must have made."""
+        self._fs.delete(self._child(""), True)
+
     def modified_ms(self, name: str) -> int:
         """When an entry was last modified, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._child(name)).getModificationTime()
 
-    def set_modified_ms(self, name: str, millis: int) -> bool:
-        """Set when an entry was last modified, and say whether the file system allowed it."""
+    def set_modified_ms(self, name: str, millis: int) -> None:
+        """Set when an entry was last modified. Object stores ignore this."""
         self._fs.setTimes(self._child(name), millis, -1)
-        return self.modified_ms(name) == millis
 
 
 class TemporaryFolder(Folder):
@@ -66,5 +69,5 @@ class TemporaryFolder(Folder):
 
     def discard(self) -> None:
         """Remove the folder now."""
-        self._fs.delete(self._child(""), True)
+        super().discard()
         self._fs.cancelDeleteOnExit(self._child(""))

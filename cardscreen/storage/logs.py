@@ -1,6 +1,7 @@
 """Tables that streams write, one version per micro-batch."""
 
 import itertools
+import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cardscreen.operators.keyed import last_write_wins
 from cardscreen.schemas import LONG, schema
+from cardscreen.storage import catalog
 from cardscreen.storage.files import Folder
 from cardscreen.storage.tables import Table
 
@@ -19,16 +21,31 @@ BatchSink = Callable[[DataFrame, int], None]
 class BatchLog(Table):
     """All rows that a stream has emitted, each with its ``batch_no``.
 
-    Every ``merge_every`` batches, one version takes in those before it, so that readers of a
-    long-running stream do not face a folder for every second.
+    Every ``merge_every`` batches, one version takes in those before it, and every ``merge_every``
+    such versions are merged again. Readers of a long-running stream thus face few folders.
     """
 
+    # Further levels would hold the stream up for ever longer, since no row is ever merged away.
+    merge_levels: float = 2
+
     def __init__(
-        self, spark: SparkSession, path: str, layout: StructType, merge_every: int = 500
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: StructType,
+        merge_every: int = 64,
+        catalog_name: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema(layout, batch_no=LONG))
+        super().__init__(spark, path, schema(layout, batch_no=LONG), catalog_name)
         self.merge_every = merge_every
 
+    def declare(self) -> None:
+        """Create the catalog entry unless it exists, with a partition for each live version."""
+        if self.catalog_name:
+            entry = self.catalog_name, schema(self.layout, last_batch_no=LONG), self.folder
+            paths = {version.number: version.path for version in self._live_versions()}
+            catalog.declare_partitioned(self.spark, *entry, "last_batch_no", paths)
+
     def last_batch_no(self) -> int:
         """The number of the last stored batch, 0 if there is none."""
         version = self.current()
@@ -81,6 +98,7 @@ class BatchLog(Table):
         writers = Folder(self.spark, f"{self.folder.path}/_writers")
         turn = len(writers.names())
         writers.make(str(turn))
+        self.declare()
 
         def while_ours(number: int) -> int:
             if writers.has(str(turn + 1)):
@@ -90,27 +108,38 @@ class BatchLog(Table):
         return map(while_ours, itertools.count(self.next_number()))
 
     def _append(self, batch: DataFrame, number: int, note: str) -> None:
-        rows, first = batch.withColumn("batch_no", F.lit(number)), number
-        if number % self.merge_every == 0:
-            rows, first = self._with_earlier_batches(rows, number)
-        self._write(rows, self._version_path(number, first, note))
-
-    def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
-        """The rows of a merged version, and the first version that they supersede."""
-        last_merge = number - self.merge_every
-        return batch.unionByName(self.read(after=last_merge)), last_merge + 1
+        first = self._first_merged(number)
+        rows = batch.withColumn("batch_no", F.lit(number))
+        path = self._version_path(number, first, note)
+        self._write(rows if first == number else self._merged(rows, first), path)
+        if first < number:
+            self.declare()
+        elif self.catalog_name:
+            catalog.add_partitions(self.spark, self.catalog_name, "last_batch_no", {number: path})
+
+    def _first_merged(self, number: int) -> int:
+        """The first batch that the version of this number takes in."""
+        level = 0
+        while level < self.merge_levels and number % self.merge_every ** (level + 1) == 0:
+            level += 1
+        return number - self.merge_every**level + 1
+
+    def _merged(self, batch: DataFrame, first: int) -> DataFrame:
+        return batch.unionByName(self.read(after=first - 1))
 
 
 class UpsertLog(BatchLog):
     """A keyed table kept by a stream in update mode, where a later row replaces an earlier one."""
 
+    merge_levels = math.inf
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         layout: StructType,
         key: Sequence[str],
-        merge_every: int = 500,
+        merge_every: int = 8,
     ) -> None:
         super().__init__(spark, path, layout, merge_every)
         self.key = key
@@ -119,16 +148,19 @@ class UpsertLog(BatchLog):
         """The current row of every key."""
         return last_write_wins(self.read(), self.key, "batch_no").drop("batch_no")
 
-    def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
-        rows, first = super()._with_earlier_batches(batch, number)
-        return last_write_wins(rows, self.key, "batch_no"), first
+    def add(self, changes: DataFrame, note: str) -> None:
+        """Store changes on behalf of the one writer of a table that this one follows."""
+        self._append(changes, self.next_number(), note)
+
+    def _merged(self, batch: DataFrame, first: int) -> DataFrame:
+        return last_write_wins(super()._merged(batch, first), self.key, "batch_no")
 
 
 class SnapshotLog(BatchLog):
     """A table kept by a stream in complete mode, where every batch replaces all before it."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: StructType) -> None:
-        super().__init__(spark, path, layout, merge_every=1)
+    def _first_merged(self, number: int) -> int:
+        return 1
 
-    def _with_earlier_batches(self, batch: DataFrame, number: int) -> tuple[DataFrame, int]:
-        return batch, 1
+    def _merged(self, batch: DataFrame, first: int) -> DataFrame:
+        return batch

@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder and counts once Spark has put its success marker there. A
 job that dies halfway therefore leaves the table as it was, and a reader keeps the files it started
-with. Nothing is deleted: ``superseded`` lists the folders that a retention policy may expire. A
-table takes one writer at a time.
+with. A table deletes nothing: ``superseded`` lists the folders that a retention policy may expire.
+A table takes one writer at a time.
 """
 
 import math
@@ -20,6 +20,10 @@ from pyspark.sql.types import StructType
 from cardscreen.storage import catalog
 from cardscreen.storage.files import Folder
 
+# Later versions go into subfolders of this many, so that finding the newest lists only two folders.
+VERSIONS_PER_SHELF = 1024
+
+_SHELF_NAME = re.compile(r"shelf(\d+)")
 _FOLDER_NAME = re.compile(r"v(\d+)-from(\d+)-?(.*)")
 
 
@@ -54,11 +58,6 @@ class Table:
         self.catalog_name = catalog_name
         self.file_format = file_format
 
-    @property
-    def versions_glob(self) -> str:
-        """A pattern for the folders of all versions, for a stream that follows the table."""
-        return f"{self.folder.path}/v*"
-
     def read(self) -> DataFrame:
         """The current rows."""
         return self.read_version(self.current())
@@ -84,35 +83,58 @@ class Table:
         """The newest complete version."""
         return next(self._live_versions(), None)
 
+    def version(self, number: int) -> Version:
+        """An earlier version, as long as no retention policy has expired it."""
+        for version in self._attempts_on(number // VERSIONS_PER_SHELF):
+            if version.number == number and self._is_complete(version):
+                return version
+        raise FileNotFoundError(f"{self.folder.path} no longer has version {number}")
+
     def next_number(self) -> int:
         """The number that the next write will take."""
-        return max((version.number for version in self._attempts()), default=0) + 1
+        return next((version.number for version in self._attempts()), 0) + 1
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open: replaced versions and abandoned attempts."""
         live = list(self._live_versions())
         newest = live[0].number if live else 0
         needed = {version.path for version in live}
-        old = [version.path for version in self._attempts() if version.number < newest]
-        return [path for path in old if path not in needed]
+        old = sorted(version for version in self._attempts() if version.number < newest)
+        return [version.path for version in old if version.path not in needed]
 
-    def _attempts(self) -> list[Version]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        return sorted(
-            Version(int(m[1]), int(m[2]), m[3], f"{self.folder.path}/{m[0]}") for m in matches
-        )
+    def _shelves(self) -> list[int]:
+        matches = filter(None, map(_SHELF_NAME.fullmatch, self.folder.names()))
+        return sorted({0, *(int(match[1]) for match in matches)}, reverse=True)
+
+    def _shelf_path(self, shelf: int) -> str:
+        return f"{self.folder.path}/shelf{shelf}" if shelf else self.folder.path
+
+    def _attempts_on(self, shelf: int) -> list[Version]:
+        folder = Folder(self.spark, self._shelf_path(shelf)) if shelf else self.folder
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, folder.names()))
+        versions = [Version(int(m[1]), int(m[2]), m[3], f"{folder.path}/{m[0]}") for m in matches]
+        return sorted(versions, reverse=True)
+
+    def _attempts(self) -> Iterator[Version]:
+        """All writes that were begun, newest first."""
+        return (version for shelf in self._shelves() for version in self._attempts_on(shelf))
+
+    def _is_complete(self, version: Version) -> bool:
+        return self.folder.has(f"{version.path.removeprefix(self.folder.path)}/_SUCCESS")
 
     def _live_versions(self) -> Iterator[Version]:
         """The complete versions that no later one supersedes, newest first."""
         covered_from = math.inf
-        for version in reversed(self._attempts()):
-            name = version.path.rpartition("/")[2]
-            if version.number < covered_from and self.folder.has(f"{name}/_SUCCESS"):
-                covered_from = version.first
-                yield version
+        for shelf in self._shelves():
+            is_covered = max(shelf * VERSIONS_PER_SHELF, 1) >= covered_from
+            for version in [] if is_covered else self._attempts_on(shelf):
+                if version.number < covered_from and self._is_complete(version):
+                    covered_from = version.first
+                    yield version
 
     def _version_path(self, number: int, first: int, note: str) -> str:
-        return f"{self.folder.path}/v{number:08d}-from{first}" + (f"-{note}" if note else "")
+        name = f"v{number:08d}-from{first}" + (f"-{note}" if note else "")
+        return f"{self._shelf_path(number // VERSIONS_PER_SHELF)}/{name}"
 
     def _write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
         typed = rows.selectExpr(
@@ -166,8 +188,8 @@ class MonthlyTable(Table):
     def declare(self) -> None:
         """Create the catalog entry unless it exists, and point its partitions at current rows."""
         if self.catalog_name:
-            months = {m: Folder(self.spark, path) for m, path in self.month_folders().items()}
-            catalog.declare_monthly(self.spark, self.catalog_name, self.layout, self.folder, months)
+            entry = self.catalog_name, self.layout, self.folder
+            catalog.declare_partitioned(self.spark, *entry, "month", self.month_folders())
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, replaced months among them."""

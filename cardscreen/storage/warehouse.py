@@ -1,6 +1,7 @@
 """The screening system's stored tables."""
 
 import hashlib
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +12,29 @@ from cardscreen import schemas
 from cardscreen.functions.times import utc_month
 from cardscreen.operators.history import latest_per_payment
 from cardscreen.operators.keyed import upsert
+from cardscreen.operators.limits import ranking_sql
 from cardscreen.operators.profiles import KEPT, move_positions
-from cardscreen.schemas import DATE, LEDGER_KEY, schema
+from cardscreen.operators.timelines import group_row_limit
+from cardscreen.schemas import DATE, INT, LEDGER_KEY, SCREENING_ORDER, schema
 from cardscreen.session import apply_defaults
-from cardscreen.storage.catalog import declare_database
+from cardscreen.storage import catalog, views
 from cardscreen.storage.files import Folder
-from cardscreen.storage.logs import BatchLog
+from cardscreen.storage.logs import BatchLog, UpsertLog
 from cardscreen.storage.scratch import materialize
 from cardscreen.storage.tables import MonthlyTable, Table, Version, in_months, months_of
 
+RANKED_VIEW = "ranked_transactions"
+
 _MONTHLY_LEDGER = schema(schemas.LEDGER, month=DATE)
 
 
-def _batches_included(version: Version | None) -> int:
-    """The last screened batch that a version of the ledger or the profiles already reflects."""
+def batches_included(version: Version | None) -> int:
+    """The last screened batch that a version of a table already reflects."""
     return int(version.note) if version else 0
 
 
-def _as_ledger_rows(rows: DataFrame) -> DataFrame:
+def as_ledger_rows(rows: DataFrame) -> DataFrame:
+    """Payments with exactly the stored ledger's columns."""
     seq = F.col("seq") if "seq" in rows.columns else F.lit(None).cast("long")
     completed = rows.withColumns({"seq": seq, "month": utc_month("transaction_dt")})
     return completed.selectExpr(_MONTHLY_LEDGER.names)
@@ -40,7 +46,8 @@ class Warehouse:
     The screening stream makes a single write per batch, to ``screened``. That write is at once the
     upsert into the ledger and the move of the profiles' positions: :meth:`ledger` and
     :meth:`profiles` lay the batches that their tables do not yet include over them. Batch jobs fold
-    those batches in whenever they rewrite a table.
+    those batches in whenever they rewrite a table. The views ``ledger`` and ``profiles`` do the
+    same for SQL sessions.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
@@ -48,7 +55,7 @@ class Warehouse:
         root = Folder(spark, location)
         self.location = root.path
         self.database = database or f"cards_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}"
-        declare_database(spark, self.database, root)
+        catalog.declare_database(spark, self.database, root)
 
         self.members = self.table("card_member", schemas.MEMBERS)
         self.scores = self.table("member_score", schemas.SCORES)
@@ -56,28 +63,73 @@ class Warehouse:
         self.postcode_rejects = self.table("postcode_rejects", schemas.POSTCODE_REJECTS)
         self.staged_history = self.table("staged_history", schemas.STAGED_HISTORY)
         self.history_rejects = self.table("history_rejects", schemas.HISTORY_REJECTS)
-        self.ledger_table = self.monthly_table("ledger", _MONTHLY_LEDGER)
+        self.ledger_table = self.monthly_table("stored_ledger", _MONTHLY_LEDGER)
         self.archive = self.monthly_table("ledger_archive", _MONTHLY_LEDGER)
-        self.profile_table = self.table("profiles", schemas.STORED_PROFILES)
-        self.screened = BatchLog(spark, self.path("screened"), schemas.SCREENED_MESSAGES)
+        self.profile_table = Table(spark, self.path("stored_profiles"), schemas.STORED_PROFILES)
+        self.screened = BatchLog(
+            spark,
+            self.path("screened"),
+            schemas.SCREENED_MESSAGES,
+            catalog_name=self.name("screened"),
+        )
+        self.last_verdicts = UpsertLog(
+            spark, self.path("last_verdicts"), schemas.LAST_VERDICTS, schemas.LAST_VERDICT_KEY
+        )
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""
         return "/".join([self.location, *parts])
 
+    def name(self, table: str) -> str:
+        """The catalog's name for a table or view of this warehouse."""
+        return f"{self.database}.{table}"
+
     def table(self, name: str, layout: StructType) -> Table:
         """A table of this warehouse that is replaced whole."""
-        return Table(self.spark, self.path(name), layout, f"{self.database}.{name}")
+        return Table(self.spark, self.path(name), layout, self.name(name))
 
     def monthly_table(self, name: str, layout: StructType) -> MonthlyTable:
         """A table of this warehouse that is replaced month by month."""
-        return MonthlyTable(self.spark, self.path(name), layout, f"{self.database}.{name}")
+        return MonthlyTable(self.spark, self.path(name), layout, self.name(name))
 
     def declare(self) -> None:
         """Create the catalog entries that do not exist yet. Stored rows are left as they are."""
         for table in vars(self).values():
-            if isinstance(table, Table):
+            if isinstance(table, Table) and table is not self.screened:
                 table.declare()
+        self.declare_ranking()
+        self.declare_profiles()
+        self._declare_view("verdicts", views.verdicts)
+        self._declare_view("message_rejects", views.message_rejects)
+
+    def declare_ranking(self) -> None:
+        """Declare the view of the ledger's genuine rows, ranked in each card, unless it exists."""
+        if not catalog.is_declared(self.spark, self.name("ledger")):
+            self.ledger_table.declare()
+            self._declare_ledger_view()
+        if not catalog.is_declared(self.spark, self.name(RANKED_VIEW)):
+            ledger = catalog.identifier(self.name("ledger"))
+            ranking = ranking_sql(ledger, group_row_limit(self.spark))
+            catalog.declare_view(self.spark, self.name(RANKED_VIEW), ranking)
+
+    def declare_profiles(self) -> None:
+        """Declare the view ``profiles``, over the current version of the stored ones."""
+        table, version = self.profile_table, self.profile_table.current()
+        # Other sessions cache the files of a plain table, so this one has a single partition.
+        entry = self.name("stored_profiles"), schema(table.layout, part=INT), table.folder
+        paths = {0: version.path} if version else {}
+        catalog.declare_partitioned(self.spark, *entry, "part", paths)
+        self._declare_view("profiles", views.profiles, batches_included(version))
+
+    def _declare_ledger_view(self) -> None:
+        self._declare_view("ledger", views.ledger, batches_included(self.ledger_table.current()))
+
+    def _declare_view(self, name: str, select: Callable[..., str], *arguments: int) -> None:
+        # Once it exists, this entry is kept up by the stream alone.
+        if not catalog.is_declared(self.spark, self.screened.catalog_name):
+            self.screened.declare()
+        definition = select(catalog.identifier(self.database), *arguments)
+        catalog.declare_view(self.spark, self.name(name), definition)
 
     def require_screening_tables(self) -> None:
         """Refuse to go on where every payment would be declined or no distance be measured."""
@@ -99,63 +151,83 @@ class Warehouse:
         """The current row of every payment, loaded or streamed, as of a screened batch."""
         return self._ledger_and_streamed_months(through)[0]
 
-    def ledger_with_archive(self) -> DataFrame:
-        """All payments ever recorded. A live row corrects an archived one of the same key."""
-        live, archived_months = self.ledger(), list(self.archive.month_folders())
+    def whole_ledger(self, through: int | None = None) -> DataFrame:
+        """:meth:`ledger` and the archive. A live row hides an archived one of the same key."""
+        live, archived_months = self.ledger(through), list(self.archive.month_folders())
+        if not archived_months:
+            return live
         overlaps = in_months(archived_months)
-        return upsert(self.archive.read(), live.where(overlaps), LEDGER_KEY).unionByName(
-            live.where(~overlaps)
-        )
+        old = upsert(self.archive.read(), live.where(overlaps), LEDGER_KEY)
+        return old.unionByName(live.where(~overlaps))
 
     def _ledger_and_streamed_months(self, through: int | None) -> tuple[DataFrame, list[date]]:
-        included = _batches_included(self.ledger_table.current())
+        included = batches_included(self.ledger_table.current())
         stored = self.ledger_table.read()
         if self.screened.last_batch_no() <= included:
             return stored, []
         pending = self.verdicts(included, through)
-        months = months_of(_as_ledger_rows(pending))
-        changes = _as_ledger_rows(latest_per_payment(pending, "batch_no", "seq"))
+        months = months_of(as_ledger_rows(pending))
+        changes = as_ledger_rows(latest_per_payment(pending, *SCREENING_ORDER))
         touched = in_months(months)
         merged = upsert(stored.where(touched), changes, LEDGER_KEY)
         return stored.where(~touched).unionByName(merged), months
 
-    def upsert_ledger(self, rows: DataFrame | None = None) -> None:
-        """Store streamed verdicts and then ``rows``, rewriting only the months that they touch."""
+    def upsert_ledger(
+        self, rows: DataFrame | None = None, months: list[date] | None = None
+    ) -> None:
+        """Store streamed verdicts and then ``rows``, rewriting only the months that they touch.
+
+        A caller whose rows are cheap to read twice can name their ``months``.
+        """
         through = self.screened.last_batch_no()
-        ledger, months = self._ledger_and_streamed_months(through)
-        if rows is None and not months:
+        ledger, streamed_months = self._ledger_and_streamed_months(through)
+        if rows is None and not streamed_months:
             return
         if rows is None:
-            merged = ledger.where(in_months(months))
-        elif not months and not self.ledger_table.month_folders():
-            merged = _as_ledger_rows(rows)
+            merged = ledger.where(in_months(streamed_months))
+        elif not streamed_months and not self.ledger_table.month_folders():
+            merged = as_ledger_rows(rows)
         else:
-            changes = materialize(_as_ledger_rows(rows))
-            touched = in_months(months + months_of(changes))
-            merged = upsert(ledger.where(touched), changes, LEDGER_KEY)
+            changes = as_ledger_rows(rows)
+            if months is None:
+                months = months_of(changes := materialize(changes))
+            merged = upsert(ledger.where(in_months(streamed_months + months)), changes, LEDGER_KEY)
         self.ledger_table.replace_months(merged, note=str(through))
+        self._declare_ledger_view()
 
-    def trim_ledger(self, months: list[date], remaining: DataFrame) -> None:
-        """Leave only the ``remaining`` rows in these months of the ledger table."""
-        included = _batches_included(self.ledger_table.current())
-        self.ledger_table.replace_months(remaining, note=str(included), even_if_empty=months)
+    def rewrite_ledger(self, months: list[date], rows: DataFrame) -> None:
+        """Let these months of the stored ledger hold exactly what ``rows`` has of them."""
+        note = str(batches_included(self.ledger_table.current()))
+        self.ledger_table.replace_months(rows.where(in_months(months)), note, even_if_empty=months)
 
     def profiles(self, through: int | None = None) -> DataFrame:
         """Every card's profile with its current position, as of a screened batch."""
-        version = self.profile_table.current()
+        return self._profiles(self.profile_table.current(), through)
+
+    def _profiles(self, version: Version | None, through: int | None) -> DataFrame:
         stored = self.profile_table.read_version(version).drop("profile_version")
-        included = _batches_included(version)
+        included = batches_included(version)
         if self.screened.last_batch_no() <= included:
             return stored
-        return move_positions(stored, self.verdicts(included, through), "batch_no", "seq")
+        return move_positions(stored, self.verdicts(included, through), *SCREENING_ORDER)
+
+    def screening_tables_before(self, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """The profiles and postcodes as a screened batch found them, or else as they are now."""
+        judged = self.verdicts(after=batch_no - 1).where("profile_version > 0")
+        first = judged.orderBy("batch_no").select("profile_version", "postcode_version").first()
+        if first is None:
+            return self.profiles(), self.postcodes.read()
+        profiles = self._profiles(self.profile_table.version(first.profile_version), batch_no - 1)
+        return profiles, self.postcodes.read_version(self.postcodes.version(first.postcode_version))
 
     def replace_profiles(self, profiles: DataFrame, through: int) -> None:
         """Publish ``profiles``, whose positions are those as of batch ``through``."""
         numbered = profiles.withColumn("profile_version", F.lit(self.profile_table.next_number()))
         self.profile_table.replace(numbered, note=str(through))
+        self.declare_profiles()
 
     def store_positions(self) -> None:
         """Write the positions that the stream has reached into the profile table itself."""
         through = self.screened.last_batch_no()
-        if through > _batches_included(self.profile_table.current()):
+        if through > batches_included(self.profile_table.current()):
             self.replace_profiles(self.profiles(through).withColumn("change", F.lit(KEPT)), through)

@@ -9,27 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.times import MINUTE, elapsed_seconds, epoch_seconds, period_number
 from cardscreen.operators.keyed import lookup
 from cardscreen.operators.lookback import in_blocks
 from cardscreen.streaming.consumer import Consumer, RunningJob
-from cardscreen.streaming.screening import verdict_stream
-
-
-def hourly_verdicts(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> RunningJob:
-    """Screen the payments and total them per reason and hour; late ones correct their own hour."""
-    job = "hourly_verdicts"
-    hours = (
-        verdict_stream(consumer, job, consumer.payments(), rules)
-        .groupBy(F.window("transaction_dt", "1 hour").start.alias("window_start"), "reason")
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("amount").alias("amount"),
-            F.max("amount").alias("max_amount"),
-        )
-    )
-    return consumer.upsert(job, hours, ["window_start", "reason"])
 
 
 def velocity_alerts(

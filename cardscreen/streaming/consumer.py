@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.operators.messages import decode_messages
 from cardscreen.sources.topic import Topic
-from cardscreen.storage.files import Folder
 from cardscreen.storage.logs import BatchLog, BatchSink, SnapshotLog, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 
 LIVE_INTERVAL = "1 second"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -59,20 +58,9 @@ class Consumer:
         """A path for what only this consumer's run of ``job`` needs."""
         return self.warehouse.path("consumers", self.name, job, *parts)
 
-    def has_started(self, job: str) -> bool:
-        """Whether this consumer has saved progress for ``job``."""
-        return Folder(self.warehouse.spark, self.path(job)).has("checkpoint")
-
-    def remembered(self, job: str, name: str, choose: Callable[[], int]) -> int:
-        """A number that is chosen at the job's first start and is the same at every later one."""
-        folder = Folder(self.warehouse.spark, self.path(job, name))
-        if not folder.names():
-            folder.make(str(choose()))
-        return int(folder.names()[0])
-
-    def payments(self) -> DataFrame:
-        """The stream of valid payments."""
-        return decode_messages(self.topic.stream())
+    def payments(self, *extra: str) -> DataFrame:
+        """The stream of valid payments, with any ``extra`` columns of their messages."""
+        return decode_messages(self.topic.stream(), *extra)
 
     def append(self, job: str, rows: DataFrame, mode: str = "append") -> RunningJob:
         """Keep a table of all the rows that a stream emits, each exactly once."""
@@ -102,9 +90,9 @@ class Consumer:
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Set the number of shuffle partitions for as long as it takes a stream to copy it."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

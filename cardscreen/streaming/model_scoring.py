@@ -1,18 +1,23 @@
 """A learned fraud probability for every payment as it arrives."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cardscreen.learning import classifier
-from cardscreen.learning.features import overall_habits, with_habits
+from cardscreen.learning.features import HABIT_KEYS, overall_habits, with_habits
+from cardscreen.operators.keyed import with_keys_of
 from cardscreen.operators.postcodes import with_place_names
 from cardscreen.operators.profiles import lowest_scores
+from cardscreen.schemas import DOUBLE, LONG, TEXT, schema
 from cardscreen.session import run_together
+from cardscreen.storage.logs import BatchLog
 from cardscreen.storage.tables import Table
 from cardscreen.streaming.consumer import Consumer, RunningJob
 
 _JOB = "model_scoring"
+_SCORED = schema(seq=LONG, card_id=TEXT, probability=DOUBLE)
 
 
 def model_scoring(
@@ -42,8 +47,27 @@ def model_scoring(
         model = models.newest()
 
     stored = {name: table.read() for name, table in tables.items()}
-    payments = with_place_names(consumer.payments(), stored.pop("postcodes"))
-    member_scores = stored.pop("scores")
-    described = classifier.with_features(with_habits(payments, stored), member_scores)
-    scored = classifier.with_probability(described.select("seq", "card_id", "features"), model)
-    return consumer.append(_JOB, scored)
+    log = BatchLog(spark, consumer.path(_JOB, "output"), _SCORED)
+    store = log.sink()
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        payments = batch.persist()
+        try:
+            described = describe_batch(payments, stored).select("seq", "card_id", "features")
+            store(classifier.with_probability(described, model), batch_id)
+        finally:
+            payments.unpersist()
+
+    return RunningJob(consumer.start(_JOB, consumer.payments(), score, "append"), log.contents)
+
+
+def describe_batch(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``features`` of a batch. Each table is cut to the batch's keys before any shuffle."""
+    n_rows = payments.count()
+    habits = {
+        kind: with_keys_of(tables[kind], payments, key[:1], n_rows)
+        for kind, key in HABIT_KEYS.items()
+    }
+    scores = with_keys_of(tables["scores"], payments, ["member_id"], n_rows)
+    placed = with_place_names(payments, tables["postcodes"])
+    return classifier.with_features(with_habits(placed, habits), scores)

@@ -1,104 +1,48 @@
 """The screening stream: a verdict for every payment as it arrives."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.rules import is_genuine
-from cardscreen.operators.limits import recent_genuine
-from cardscreen.operators.messages import inspect_messages
-from cardscreen.operators.profiles import KEPT
-from cardscreen.plans.replay import screen_next_batch
-from cardscreen.schemas import STREAMED_VERDICTS
+from cardscreen.plans.screening import screen_batch
+from cardscreen.sources.topic import with_arrival
 from cardscreen.storage.scratch import clear_scratch
-from cardscreen.storage.tables import Table
 from cardscreen.storage.warehouse import Warehouse
-from cardscreen.streaming.card_state import (
-    as_events,
-    judge_events,
-    locate,
-    profile_events,
-    shards_for,
-)
-from cardscreen.streaming.cards import EVENTS, MESSAGE, PAST_PAYMENT, AdaptiveCard, Card
-from cardscreen.streaming.consumer import Consumer, RunningJob
-
-_SCREENING, _BULK_SCREENING = "screening", "bulk_screening"
-
-
-def _require_unused(consumer: Consumer, other_job: str) -> None:
-    """The two modes cannot share progress, so a switch would screen every message again."""
-    if consumer.has_started(other_job):
-        raise ValueError(f"consumer {consumer.name!r} has progress from {other_job}")
-
-
-def _profile_updates(consumer: Consumer, job: str) -> DataFrame:
-    """The profile table as a stream: whole at a start, and then the rows that refreshes rebuild."""
-    warehouse = consumer.warehouse
-    table = warehouse.profile_table
-
-    def starting_version() -> int:
-        # New state starts from the table, so that must hold the moves of earlier streams.
-        warehouse.store_positions()
-        return table.current().number
-
-    first = consumer.remembered(job, "first_profile_version", starting_version)
-    versions = warehouse.spark.readStream.schema(table.layout).parquet(table.versions_glob)
-    return versions.where(f"profile_version >= {first}").where(
-        f"profile_version <= {table.current().number} OR change <> '{KEPT}'"
-    )
-
-
-def verdict_stream(
-    consumer: Consumer, job: str, messages: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Judge a stream of inspected messages against the stored profiles.
-
-    Profiles that are published while the job runs apply from the next batch on.
-    """
-    warehouse = consumer.warehouse
-    warehouse.require_screening_tables()
-    profiles = profile_events(_profile_updates(consumer, job))
-    events = locate(profiles.unionByName(as_events(messages, MESSAGE)), warehouse.postcodes.read())
-    shards = consumer.remembered(job, "shards", lambda: shards_for(warehouse.profile_table.read()))
-    return judge_events(events, shards, Card, rules)
+from cardscreen.streaming.consumer import Consumer
 
 
-def start_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
+def start_screening(
+    consumer: Consumer,
+    rules: Rules = DEFAULT_RULES,
+    after_batch: Sequence[Callable[[Warehouse], object]] = (),
+) -> StreamingQuery:
     """Start screening the topic into the consumer's warehouse.
 
     Each batch is stored in one write. With it, all its verdicts are in the warehouse's ledger, its
     genuine ones have moved the profiles' positions, and its malformed messages are in the rejects.
-    One consumer screens a warehouse at a time.
-    """
-    _require_unused(consumer, _BULK_SCREENING)
-    messages = inspect_messages(consumer.topic.stream())
-    screened = verdict_stream(consumer, _SCREENING, messages, rules)
-    return consumer.start(_SCREENING, screened, consumer.warehouse.screened.sink(), "append")
-
-
-def start_bulk_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
-    """Like :func:`start_screening`, but every batch is screened by the batch job.
-
-    That splits a hot card over many tasks, so batches can be of any size. In return each batch
-    joins the whole profile table and takes seconds at least. The tables are its only state.
+    Profiles and postcodes that are committed meanwhile apply from the next batch on. The jobs in
+    ``after_batch`` follow every write, and may be repeated after a crash. One consumer screens a
+    warehouse at a time.
     """
-    _require_unused(consumer, _SCREENING)
     warehouse = consumer.warehouse
     warehouse.require_screening_tables()
     store = warehouse.screened.sink()
 
     def screen(messages: DataFrame, batch_id: int) -> None:
-        # Each batch comes with a session object of its own, and so with its own scratch folder.
-        spark = messages.sparkSession
-        tables = Warehouse(spark, warehouse.location, warehouse.database)
         try:
-            store(screen_next_batch(messages, tables, rules), batch_id)
+            in_order = with_arrival(messages, consumer.topic)
+            screen_batch(in_order, warehouse, lambda rows: store(rows, batch_id), rules)
         finally:
-            clear_scratch(spark)
+            # Each batch comes with a session object of its own, and so with its own scratch folder.
+            clear_scratch(messages.sparkSession)
+        for job in after_batch:
+            job(warehouse)
 
-    return consumer.start(_BULK_SCREENING, consumer.topic.stream(), screen, "append")
+    return consumer.start("screening", consumer.topic.stream(), screen, "append")
 
 
 def late_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -110,27 +54,3 @@ def late_verdicts(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("seconds_late") > 0).select(
         "seq", "card_id", "transaction_dt", "status", "seconds_late", rewinds.alias("rewinds")
     )
-
-
-def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> RunningJob:
-    """Screen with limits that every accepted payment updates at once.
-
-    Cards start from their profile and their latest genuine ledger rows as of the first start. The
-    verdicts go to a table of their own, so the job can run next to the regular screening.
-    """
-    job, warehouse = "adaptive_screening", consumer.warehouse
-    warehouse.require_screening_tables()
-    postcodes = warehouse.postcodes.read()
-    seeds = Table(warehouse.spark, consumer.path(job, "seeds"), EVENTS)
-    if seeds.current() is None:
-        profiles = warehouse.profiles().withColumn("profile_version", F.lit(1))
-        past = recent_genuine(warehouse.ledger(), rules.recent_n)
-        past = as_events(past.select("card_id", "transaction_dt", "amount"), PAST_PAYMENT)
-        seeds.replace(locate(profile_events(profiles), postcodes).unionByName(past))
-
-    starts = warehouse.spark.readStream.schema(EVENTS).parquet(seeds.current().path)
-    events = starts.unionByName(locate(as_events(consumer.payments(), MESSAGE), postcodes))
-    cards = seeds.read().select("card_id").distinct()
-    shards = consumer.remembered(job, "shards", lambda: shards_for(cards))
-    verdicts = judge_events(events, shards, AdaptiveCard, rules)
-    return consumer.append(job, verdicts.selectExpr(STREAMED_VERDICTS.names))

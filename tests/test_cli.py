@@ -5,8 +5,9 @@ import shlex
 import pytest
 
 from cardscreen.cli import build_parser, main
+from cardscreen.schemas import MEMBERS
 from cardscreen.storage.warehouse import Warehouse
-from tests.building import by_seq, messages, payment, tuples
+from tests.building import by_seq, frame, messages, payment, tuples
 
 FILES = {
     "members.csv": "c,m,2015-01-01,2020-01-01,Arcadia,Ayr\n",
@@ -43,10 +44,16 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path / "bank"))
     assert by_seq(warehouse.verdicts(), "reason") == ["OK", "OVER_UCL", "SPEED"]
 
-    run('sql ~/bank "SELECT city, row_key FROM current_ledger JOIN card_member USING (card_id)"')
+    run('sql ~/bank "SELECT city, row_key FROM ledger JOIN card_member USING (card_id)"')
     assert "Ayr |c~t~2024-01-15 11:30:03" in capsys.readouterr().out
 
+    run("total-verdicts ~/bank")
+    assert "OVER_UCL|1" in capsys.readouterr().out
+
     run("compact ~/bank")
+    run("replay ~/bank ~/messages --min-score 100 --output ~/disputed")
+    disputed = spark.read.parquet(str(tmp_path / "disputed"))
+    assert tuples(disputed) == tuples(warehouse.verdicts(), *disputed.columns)
     run("archive ~/bank --before 2024-01-01")
     run("summarise ~/bank")
     assert tuples(warehouse.archive.read(), "amount") == [(999.0,)]
@@ -62,10 +69,28 @@ def test_from_files_to_verdicts(spark, tmp_path, capsys):
     run("import-scores ~/bank --csv ~/scores.csv")
     run("superseded ~/bank")
     listed = capsys.readouterr().out
-    assert "profiles/v00000001" in listed and "exports/member_score/v00000001" in listed
+    assert "profiles/v00000001" in listed and "bank/member_score/v00000001" in listed
     assert "v00000002-from1" not in listed and "screened" not in listed
 
 
+def test_an_export_loads_back_exactly(spark, tmp_path):
+    def run(command: str) -> None:
+        main(shlex.split(command.replace("~", str(tmp_path))), spark)
+
+    members = frame(spark, MEMBERS, [("c", "", None, "\\N", "null", "Ayr, \\054\n'é'")])
+    members.write.parquet(str(tmp_path / "members"))
+    (tmp_path / "scores.csv").write_text(FILES["scores.csv"])
+    run("import-members ~/bank --parquet ~/members --export-to ~/export")
+    with pytest.raises(FileNotFoundError):
+        run("load-export ~/restored ~/export")
+    run("import-scores ~/bank --csv ~/scores.csv --export-to ~/export")
+
+    run("load-export ~/restored ~/export")
+    run("import-members ~/by_hand --csv ~/export/card_member/* --escaped")
+    for name in ("restored", "by_hand"):
+        assert tuples(Warehouse(spark, str(tmp_path / name)).members.read()) == tuples(members)
+
+
 @pytest.mark.parametrize("command", ["query unknown inputs", "import-scores bank", "archive bank"])
 def test_incomplete_commands_are_refused(command):
     with pytest.raises(SystemExit):

@@ -1,6 +1,7 @@
 """The batch jobs can be repeated and interrupted."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +10,12 @@ from cardscreen.functions.times import DAY
 from cardscreen.operators.limits import card_limits
 from cardscreen.plans import imports, ledger, profiles, summaries, upkeep
 from cardscreen.queries.workbench import Workbench
-from tests.building import frame, payment, tuples
+from cardscreen.storage.tables import MonthlyTable
+from tests.building import at, frame, payment, tuples
 from tests.comparing import assert_same_rows
 
 ARCHIVE_BEFORE = date(2023, 11, 1)
+ORIGIN = ["origin", "previous_status"]
 
 
 @pytest.fixture
@@ -22,9 +25,9 @@ def data(spark, dirty_folder):
 
 def test_loading_again_changes_neither_ledger_nor_rejects(data, warehouse):
     ledger.load_history(data.history(), warehouse)
-    once = ledger.load_history_files(data.delivered_lines(), warehouse).drop("origin")
+    once = ledger.load_history_files(data.delivered_lines(), warehouse).drop(*ORIGIN)
     rejects = warehouse.history_rejects.read()
-    twice = ledger.load_history_files(data.delivered_lines(), warehouse).drop("origin")
+    twice = ledger.load_history_files(data.delivered_lines(), warehouse).drop(*ORIGIN)
 
     assert_same_rows(twice, once)
     assert_same_rows(warehouse.history_rejects.read(), rejects)
@@ -55,9 +58,9 @@ def test_archiving_keeps_all_rows_and_limits_even_after_a_crash(data, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(warehouse, "trim_ledger", crash)
+        patched.setattr(warehouse, "rewrite_ledger", crash)
         upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
-    assert_same_rows(warehouse.ledger_with_archive(), whole)
+    assert_same_rows(warehouse.whole_ledger(), whole)
 
     tiers = upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
     assert_same_rows(tiers.drop("tier"), whole)
@@ -80,6 +83,64 @@ def test_archiving_can_empty_a_month_and_leaves_newer_ones_alone(spark, warehous
     assert warehouse.ledger_table.month_folders()[this_month] == folder
 
 
+@pytest.mark.parametrize("crash_at_write", [None, 1, 2])
+def test_corrections_after_archiving_give_what_the_whole_ledger_gives(
+    spark, warehouse, monkeypatch, crash_at_write
+):
+    # The two oldest of twelve payments are archived. The files correct one of them and call the
+    # newest fraud, which brings the other, of 1000, back among the last ten.
+    amounts = [7.0, 1000.0] + [10.0] * 10
+    history = [payment((day - 200) * DAY, amount=amount) for day, amount in enumerate(amounts)]
+    warehouse.upsert_ledger(frame(spark, schemas.LEDGER, history))
+    warehouse.members.replace(frame(spark, schemas.MEMBERS, [("c", "m")]))
+    warehouse.scores.replace(frame(spark, schemas.SCORES, [("m", 700)]))
+    upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
+    assert tuples(profiles.store_limits(warehouse), "ucl") == [(10,)]
+
+    lines = ["header"] + [
+        f"c,m,{amount},A,t,{at((day - 200) * DAY):%d-%m-%Y %H:%M:%S},{status}"
+        for day, amount, status in [(0, 8, "GENUINE"), (11, 10, "FRAUD")]
+    ]
+    delivery = frame(spark, schemas.FILE_LINES, [(n, "f", line) for n, line in enumerate(lines)])
+    loaded = ledger.load_history_files(delivery, warehouse)
+    assert tuples(loaded, *ORIGIN) == [("HISTORY", None)] * 10 + [("REPLACED", "GENUINE")] * 2
+    limit = [(pytest.approx(1000),)]
+    assert tuples(profiles.update_delivered_limits(warehouse), "new_ucl") == limit
+    assert tuples(profiles.store_limits(warehouse), "ucl") == limit
+    assert tuples(profiles.refresh_profiles(warehouse), "ucl") == limit
+
+    if crash_at_write:
+        writes, write = iter(range(3)), MonthlyTable.replace_months
+
+        def write_or_crash(*arguments, **options):
+            if next(writes) == crash_at_write:
+                raise InterruptedError
+            write(*arguments, **options)
+
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(MonthlyTable, "replace_months", write_or_crash)
+            upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE)
+        assert_same_rows(warehouse.whole_ledger(), loaded.drop(*ORIGIN))
+
+    tiers = tuples(upkeep.archive_ledger(warehouse, ARCHIVE_BEFORE), "tier", "amount")
+    assert tiers == [("ARCHIVE", 8), ("ARCHIVE", 10), *[("LIVE", 10)] * 9, ("LIVE", 1000)]
+
+
+def test_an_import_replaces_its_own_export_but_not_one_of_an_earlier_run(
+    spark, warehouse, monkeypatch
+):
+    def exported_after(*score):
+        imports.import_scores(frame(spark, schemas.SCORES, [score]), warehouse)
+        files = Path(warehouse.path("exports")).rglob("part-*")
+        return sorted(line for file in files for line in file.read_text().splitlines())
+
+    assert exported_after("left", 1) == ["left,1"]
+    assert exported_after("joined", 2) == ["joined,2"]
+    monkeypatch.setattr(imports, "_THIS_RUN", "a-later-run")
+    assert exported_after("later", 3) == ["joined,2", "later,3"]
+    assert sum("exports" in path for path in upkeep.superseded_folders(warehouse)) == 1
+
+
 def test_publishing_recent_months_keeps_the_earlier_ones(data, warehouse):
     rows = data.stored_ledger()
     everything = summaries.publish_monthly_summary(rows, warehouse)

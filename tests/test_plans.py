@@ -3,15 +3,34 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardscreen.config import DEFAULT_RULES
+from cardscreen.learning.features import overall_habits
 from cardscreen.operators.limits import card_limits
+from cardscreen.operators.postcodes import with_place_names
+from cardscreen.plans.ledger import load_history_files
+from cardscreen.plans.screening import screen_batch
 from cardscreen.queries.workbench import Workbench
+from cardscreen.streaming.model_scoring import describe_batch
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def is_cut_before_any_shuffle(plan: str, table: str) -> bool:
+    """Whether the first join or exchange above a table's scan is a semi join with a broadcast."""
+    nodes = [(re.search(r"\w", line).start(), line) for line in plan.splitlines() if line]
+    (scan,) = [n for n, (_, line) in enumerate(nodes) if f"/{table}/v0" in line]
+    depth = nodes[scan][0]
+    for indent, line in reversed(nodes[:scan]):
+        if indent < depth and re.search("Join|Exchange", line):
+            return bool(re.search("BroadcastHashJoin.*LeftSemi", line))
+        depth = min(depth, indent)
+    return False
+
+
 @pytest.fixture
 def data(spark, dirty_folder):
     session = spark.newSession()
@@ -52,3 +71,29 @@ def test_scoring_forces_no_broadcast_and_shuffles_by_card_only_for_its_join(data
     assert plan.count("MapInArrow") == 1
     assert len(re.findall(r"Exchange hashpartitioning\(card_id", plan)) == 2
     assert not re.search("Broadcast|Cartesian|EvalPython|SinglePartition", plan)
+
+
+def test_profiles_join_the_members_scores_and_details_as_one_table(data):
+    assert plan_of(data.profiles()).count("Exchange") <= 9
+
+
+def test_a_delivery_is_traced_with_one_join_of_the_touched_months(data):
+    plan = plan_of(load_history_files(data.delivered_lines(), data.ledger_warehouse()))
+    assert plan.count("Join") == 1
+
+
+def test_a_screened_batch_does_not_shuffle_the_profile_table(data):
+    warehouse, plans = data.idle_screening_consumer().warehouse, []
+    batch = data.messages().withColumn("arrival", F.lit(0))
+    screen_batch(batch, warehouse, lambda rows: plans.append(plan_of(rows)), DEFAULT_RULES)
+    assert is_cut_before_any_shuffle(plans[0], "stored_profiles")
+    assert plans[0].count("MapInArrow") == 1
+
+
+def test_a_batch_of_model_scoring_shuffles_no_whole_feature_table(data):
+    warehouse = data.empty_warehouse()
+    sources = overall_habits(with_place_names(data.ledger(), data.postcodes()))
+    sources["scores"] = data.scores()
+    tables = {name: warehouse.table(name, r.schema).replace(r) for name, r in sources.items()}
+    plan = plan_of(describe_batch(data.payments(), tables | {"postcodes": data.postcodes()}))
+    assert all(is_cut_before_any_shuffle(plan, name) for name in tables)

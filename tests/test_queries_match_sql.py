@@ -17,6 +17,7 @@ QUERIES = all_queries()
 # Queries with a separate path for hot keys, and a group size at which the dirty inputs take it.
 HOT_KEY_LIMITS = {
     "backtest_rules": 60,
+    "card_velocity": 40,
     "clipped_limits": 12,
     "fraud_episodes": 40,
     "fraud_hotspots": 3,
@@ -30,9 +31,11 @@ HOT_KEY_LIMITS = {
     "score_threshold_curve": 2,
     "similar_terminals": 20,
     "speed_limit_sweep": 40,
+    "stream_late_events": 20,
     "terminal_location_history": 40,
 }
 ON_REALISTIC_INPUTS = [
+    "apply_reviewed_files",
     "backtest_rules",
     "import_card_members",
     "load_history_files",

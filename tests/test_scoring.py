@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from cardscreen.operators.scoring import score_payments
+from cardscreen.operators.timelines import GROUP_ROWS_SETTING
 from cardscreen.plans.profiles import merge_into_profiles
 from cardscreen.queries.screening import stream_adaptive_limits, weekly_refresh_replay
 from cardscreen.schemas import PAYMENTS, PROFILES, VERDICTS
@@ -121,3 +122,11 @@ def test_a_hot_card_is_exact_even_if_walks_never_coincide(spark, small_groups):
 def test_moving_limits_match_a_simulation(spark, dirty_folder, query, simulation):
     verdicts = query(spark, dirty_folder).toArrow()
     assert_same_rows(verdicts, pa.Table.from_pylist(simulation(dirty_folder), verdicts.schema))
+
+
+def test_the_weekly_replay_is_the_same_with_hot_cards_split(spark, dirty_folder, small_groups):
+    spark.conf.set(GROUP_ROWS_SETTING, 12)
+    verdicts = weekly_refresh_replay(spark, dirty_folder)
+    assert max(tuples(verdicts.groupBy("card_id", "week_start").count(), "count"))[0] > 12
+    verdicts, expected = verdicts.toArrow(), brute_force.weekly_verdicts(dirty_folder)
+    assert_same_rows(verdicts, pa.Table.from_pylist(expected, verdicts.schema))

@@ -71,12 +71,11 @@ def test_kafka_records_keep_their_order_within_a_partition(spark):
     assert by_seq(converted, "msg_value") == [None, "1st", "2nd"]
 
 
-def test_kafka_is_read_from_the_start_in_bounded_batches(spark):
-    assert KafkaTopic(spark, "broker:9092", "payments", max_batch_rows=50).options() == {
+def test_kafka_is_read_from_the_start_without_a_cap_that_could_reorder_it(spark):
+    assert KafkaTopic(spark, "broker:9092", "payments").options() == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "payments",
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "50",
     }
 
 
@@ -90,12 +89,12 @@ def storage(request, monkeypatch):
             rename(folder, name, new_name)
             stamp(folder, new_name, next(clock))
 
-        monkeypatch.setattr(Folder, "set_modified_ms", lambda *_: False)
+        monkeypatch.setattr(Folder, "set_modified_ms", lambda *_: None)
         monkeypatch.setattr(Folder, "rename", copy)
 
 
 def test_a_folder_topic_delivers_bounded_batches_in_order(spark, warehouse, tmp_path, storage):
-    topic = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=3, max_batch_rows=30)
+    topic = FolderTopic(spark, str(tmp_path / "topic"), files_per_batch=3, max_file_rows=10)
     topic.publish(messages(spark, [""] * 120), min_batches=1)
     topic.publish(messages(spark, [""] * 30, first_seq=120), min_batches=1)
     log = BatchLog(spark, str(tmp_path / "log"), schemas.MESSAGES)

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cardscreen.schemas import DATE, LONG, schema
+from cardscreen.storage import tables
 from cardscreen.storage.files import Folder
 from cardscreen.storage.logs import BatchLog, UpsertLog
 from cardscreen.storage.scratch import CHECKPOINT_SETTING, clear_scratch, materialize, scratch_path
@@ -95,6 +96,26 @@ def test_merged_batches_can_still_be_read_apart(spark, tmp_path):
     assert len(log.superseded()) == 4
 
 
+def test_a_long_log_is_merged_twice_and_its_end_is_found_without_listing_it(
+    spark, warehouse, monkeypatch
+):
+    monkeypatch.setattr(tables, "VERSIONS_PER_SHELF", 4)
+    log = BatchLog(spark, warehouse.path("log"), IDS, 3, warehouse.name("log"))
+    store = log.sink()
+    for batch_id in range(22):
+        store(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    expected = [(n,) for n in range(22)]
+    assert tuples(log.contents()) == tuples(spark.table(log.catalog_name), "id") == expected
+    assert tuples(spark.table(log.catalog_name).select("last_batch_no").distinct()) == [
+        (number,) for number in (9, 18, 21, 22)
+    ]
+
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.path) or names(self))
+    assert log.last_batch_no() == 22
+    assert {Path(path).name for path in listed} == {"log", "shelf5"}
+
+
 def test_an_upsert_log_compacts_itself_without_losing_keys(spark, tmp_path):
     layout = schema(id=LONG, value=LONG)
     log = UpsertLog(spark, str(tmp_path), layout, ["id"], merge_every=3)

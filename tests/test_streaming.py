@@ -1,22 +1,32 @@
 """Streams across stops, crashes, refreshes and late arrivals."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from cardscreen.config import DEFAULT_RULES
+from cardscreen.operators.scoring import score_payments
 from cardscreen.plans.profiles import merge_into_profiles, refresh_profiles
-from cardscreen.plans.replay import backfill
+from cardscreen.plans.replay import score_messages
+from cardscreen.plans.screening import FOLD_EVERY, backfill, screen_batch
+from cardscreen.plans.summaries import total_hourly_verdicts
 from cardscreen.plans.upkeep import compact
-from cardscreen.schemas import LEDGER, MEMBERS, PROFILES, SCORES
+from cardscreen.schemas import LEDGER, MEMBERS, PAYMENTS, POSTCODES, PROFILES, SCORES, VERDICTS
 from cardscreen.session import run_together
-from cardscreen.sources.topic import FolderTopic
+from cardscreen.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from cardscreen.storage.scratch import materialize
+from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming import activity, feed
+from cardscreen.streaming.adaptive import adaptive_screening
 from cardscreen.streaming.consumer import Consumer
 from cardscreen.streaming.model_scoring import model_scoring
-from cardscreen.streaming.screening import adaptive_screening, start_bulk_screening, start_screening
+from cardscreen.streaming.screening import start_screening
 from tests.building import at, by_seq, frame, messages, payment, postcodes, profile, tuples
+from tests.comparing import assert_same_rows
 
 
 class Bench:
@@ -24,7 +34,6 @@ class Bench:
 
     def __init__(self, spark, warehouse):
         self.spark, self.warehouse, self.sent = spark, warehouse, 0
-        self.start = start_screening
         self.consumer = Consumer(FolderTopic(spark, warehouse.path("topic"), 1), warehouse)
 
     def store_profile(self, through=0, **fields):
@@ -38,7 +47,7 @@ class Bench:
         return self.consumer
 
     def screen(self, *payments):
-        self.start(self.send(*payments) if payments else self.consumer).awaitTermination()
+        start_screening(self.send(*payments) if payments else self.consumer).awaitTermination()
         return by_seq(self.warehouse.verdicts(), "reason")
 
     def position(self):
@@ -55,9 +64,7 @@ def test_screening_refuses_to_start_without_profiles(bench):
         start_screening(bench.consumer)
 
 
-@pytest.mark.parametrize("start", [start_screening, start_bulk_screening])
-def test_a_crash_after_the_write_repeats_nothing_and_loses_no_state(bench, monkeypatch, start):
-    bench.start = start
+def test_a_crash_after_the_write_repeats_nothing_and_loses_no_state(bench, monkeypatch):
     bench.store_profile()
     store = bench.warehouse.screened.sink()
 
@@ -75,21 +82,13 @@ def test_a_crash_after_the_write_repeats_nothing_and_loses_no_state(bench, monke
     assert bench.warehouse.ledger().count() == 2
 
 
-def test_bulk_screening_leaves_the_callers_scratch_alone(spark, bench):
+def test_screening_leaves_the_callers_scratch_alone(spark, bench):
     kept = materialize(spark.range(3))
     bench.store_profile()
-    bench.start = start_bulk_screening
     assert bench.screen(payment(1)) == ["OK"]
     assert kept.count() == 3
 
 
-def test_a_consumer_cannot_switch_modes_and_screen_everything_again(bench):
-    bench.store_profile()
-    bench.screen(payment(1))
-    with pytest.raises(ValueError, match="has progress"):
-        start_bulk_screening(bench.consumer)
-
-
 def test_a_flipped_repeat_overwrites_the_ledger_but_not_the_position(bench):
     bench.store_profile()
     genuine = payment(445, postcode="B")
@@ -168,6 +167,173 @@ def test_refreshes_and_compactions_under_a_busy_live_stream_lose_no_move(spark,
     assert bench.position() == ("A", at(12))
 
 
+def test_a_batch_writes_only_the_cards_that_it_names(spark, bench):
+    bench.store_profile()
+    warehouse, others = bench.warehouse, [profile(card_id=str(n)) for n in range(300)]
+    merge_into_profiles(frame(spark, PROFILES, others), warehouse, through=0)
+    bench.send(payment(1), payment(2, card_id="7"))
+    before = set(Path(warehouse.location).rglob("*.parquet"))
+    bench.screen()
+    written = set(Path(warehouse.location).rglob("*.parquet")) - before
+    assert tuples(spark.read.parquet(*map(str, written)), "card_id") == [("7",), ("c",)]
+
+
+def test_old_batches_are_not_read_again_yet_still_count(spark, bench):
+    bench.store_profile()
+    sink, batches_read = bench.warehouse.screened.sink(), []
+    sent = [payment(445, postcode="B"), payment(900, amount=999)]
+    sent += [payment(0, card_id="other")] * (2 * FOLD_EVERY - 1) + [payment(446)]
+
+    def store(rows):
+        folders = {Path(file).parent for file in rows.inputFiles() if "/screened/" in file}
+        batches_read.append(len(folders))
+        sink(rows, len(batches_read))
+
+    for seq, row in enumerate(sent):
+        batch = messages(spark, [row], seq).withColumn("arrival", F.lit(0))
+        screen_batch(batch, bench.warehouse, store, DEFAULT_RULES)
+    assert max(batches_read) < FOLD_EVERY and batches_read[-1] == batches_read[1] == 1
+    last = tuples(bench.warehouse.verdicts(), "seq", "last_postcode", "reason", "seconds_late")[-1]
+    assert last[1:] == ("B", "SPEED", 454)
+
+
+def test_no_task_holds_all_messages_of_a_hot_card(spark, bench, small_groups):
+    bench.store_profile()
+    sent = [
+        payment(60 * n - 700 * (n % 7 == 0), postcode="AAB"[n % 5 % 3], card_id="c" * (n % 3 + 1))
+        for n in range(600)
+    ]
+    bench.screen(*sent)
+    verdicts = bench.warehouse.verdicts()
+    per_task = verdicts.where("card_id = 'c'").select(F.input_file_name().alias("file"))
+    assert max(tuples(per_task.groupBy("file").count(), "count"))[0] <= 2 * small_groups
+
+    payments = frame(spark, PAYMENTS, [{"seq": seq, **row} for seq, row in enumerate(sent)])
+    expected = score_payments(payments, frame(spark, PROFILES, [profile()]), postcodes(spark))
+    assert_same_rows(verdicts.select(VERDICTS.names), expected.select(VERDICTS.names))
+    assert by_seq(verdicts, "seconds_late")[3:] == [520 * (n % 7 == 0) for n in range(3, 600)]
+
+
+def test_unfinished_loads_change_no_verdict(spark, bench):
+    bench.store_profile()
+    warehouse = bench.warehouse
+    warehouse.postcodes.replace(frame(spark, POSTCODES, []))
+    merge_into_profiles(frame(spark, PROFILES, [profile(score=0)]), warehouse, through=0)
+    for table in (warehouse.postcodes, warehouse.profile_table):
+        Path(table.current().path, "_SUCCESS").unlink()
+    assert bench.screen(payment(1), payment(2, postcode="B")) == ["OK", "SPEED"]
+
+
+def test_new_coordinates_also_move_positions_that_were_set_earlier(spark, bench):
+    bench.store_profile()
+    assert bench.screen(payment(445, postcode="B")) == ["OK"]
+    # C takes the place that B had, and B moves far away.
+    moved = frame(spark, POSTCODES, [("B", 0.0, 50.0), ("C", 0.0, 1.0)])
+    bench.warehouse.postcodes.replace(moved)
+    later = bench.screen(payment(446, postcode="C"), payment(447, postcode="B"))
+    assert later == ["OK", "SPEED", "OK"]
+
+
+def test_hourly_totals_follow_the_stored_verdicts_and_write_nothing_else(bench):
+    bench.store_profile()
+    warehouse, hour = bench.warehouse, at(-1800)
+    bench.screen(payment(445, postcode="B", amount=2), payment(446))
+    versions = warehouse.profile_table.current(), warehouse.screened.current()
+    for _ in range(2):
+        totals = total_hourly_verdicts(warehouse)
+        assert tuples(totals) == [(hour, "OK", 1, 2, 2), (hour, "SPEED", 1, 1, 1)]
+    assert (warehouse.profile_table.current(), warehouse.screened.current()) == versions
+
+    bench.screen(payment(1800, postcode="B"), payment(1799, postcode="B", amount=5))
+    approved = total_hourly_verdicts(warehouse).where("reason = 'OK'")
+    assert tuples(approved) == [(hour, "OK", 2, 7, 5), (at(1800), "OK", 1, 1, 1)]
+
+
+def test_a_replay_from_any_batch_reproduces_its_verdicts_after_later_changes(spark, bench):
+    bench.store_profile()
+    warehouse, sent = bench.warehouse, [payment(445, postcode="B"), payment(446), payment(9000)]
+    bench.screen(sent[0])
+    bench.screen(*sent[1:])
+    bench.store_profile(through=2, score=0)
+    warehouse.postcodes.replace(frame(spark, POSTCODES, []))
+    for first in (0, 1):
+        tables = warehouse.screening_tables_before(batch_no=first + 1)
+        replayed = score_messages(messages(spark, sent[first:], first), *tables, warehouse)
+        assert_same_rows(replayed, warehouse.verdicts(after=first).select(VERDICTS.names))
+
+
+@dataclass
+class RecordedKafkaTopic:
+    """Made-up Kafka records in a folder, which stand in for a broker."""
+
+    RECORDS = "key binary, value string, partition int, offset long, timestamp timestamp"
+    seq_spans_partitions = KafkaTopic.seq_spans_partitions
+
+    spark: SparkSession
+    path: str
+
+    def stream(self):
+        return from_kafka_records(self.spark.readStream.schema(self.RECORDS).parquet(self.path))
+
+
+@pytest.mark.parametrize("batch_size", [5, 1])
+def test_a_card_on_two_kafka_partitions_is_judged_in_order_of_arrival(spark, bench, batch_size):
+    bench.store_profile()
+    bench.warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0)]))
+    stops = [(445, "B"), (446, "A"), (890, "A"), (891, "B"), (1335, "B")]
+    values = by_seq(messages(spark, [payment(s, postcode=p) for s, p in stops]), "msg_value")
+    # Partition, offset and broker time. The clock of partition 1 jumps back for its third record.
+    envelopes = [(1, 0, at(1)), (0, 0, at(2)), (1, 1, at(3)), (1, 2, at(0)), (0, 1, at(4))]
+    records = [(None, value, *envelope) for value, envelope in zip(values, envelopes)]
+
+    topic = RecordedKafkaTopic(spark, bench.warehouse.path("records"))
+    consumer = Consumer(topic, bench.warehouse)
+    for start in range(0, len(records), batch_size):
+        batch = frame(spark, topic.RECORDS, records[start : start + batch_size])
+        batch.write.parquet(topic.path, mode="append")
+        adaptive = adaptive_screening(consumer).final_result()
+        start_screening(consumer).awaitTermination()
+    verdicts = bench.warehouse.verdicts()
+    reasons = [reason for _, reason in tuples(verdicts, "transaction_dt", "reason")]
+    assert reasons == ["OK", "SPEED", "OK", "SPEED", "OK"]
+    assert by_seq(adaptive, "reason") == by_seq(verdicts, "reason")
+    assert bench.position() == ("B", at(1335))
+
+
+def test_a_long_lived_session_sees_every_write_under_the_declared_names(spark, bench, tmp_path):
+    warehouse, elsewhere = bench.warehouse, Warehouse(spark, str(tmp_path / "elsewhere"))
+    warehouse.declare()
+    elsewhere.declare()
+    analyst = spark.newSession()
+
+    def seen(place=warehouse):
+        shown = {"ledger": "status", "ranked_transactions": "postcode", "profiles": "postcode"}
+        tables = [tuples(analyst.table(place.name(name)), shown[name]) for name in shown]
+        return [" ".join(value for (value,) in rows) for rows in tables]
+
+    assert seen() == ["", "", ""]
+    bench.store_profile()
+    warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0)]))
+    assert seen() == ["GENUINE", "A", "A"]
+    bench.screen(payment(0, amount=900), payment(445, postcode="B"))
+    assert seen() == ["FRAUD GENUINE", "B", "B"]
+    warehouse.upsert_ledger(frame(spark, LEDGER, [payment(445, status="FRAUD")]))
+    bench.store_profile(through=1, postcode="C")
+    assert seen() == ["FRAUD FRAUD", "", "C"]
+    assert seen(elsewhere) == ["", "", ""]
+
+
+def test_adaptive_screening_updates_only_the_state_of_named_cards(spark, bench):
+    bench.store_profile()
+    others = frame(spark, PROFILES, [profile(card_id=str(n)) for n in range(50)])
+    merge_into_profiles(others, bench.warehouse, through=0)
+    adaptive_screening(bench.send(payment(1))).final_result()
+    job = adaptive_screening(bench.send(payment(2), payment(3, card_id="7")))
+    job.final_result()
+    (state,) = job.query.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (51, 2)
+
+
 def test_adaptive_limits_resume_with_their_recent_payments(spark, bench):
     bench.store_profile()
     bench.warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0, amount=300.0)]))
