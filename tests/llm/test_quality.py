@@ -25,7 +25,8 @@ def counted_plainly(text: str) -> tuple:
     words = re.findall(r"[^ \t-\r]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    times = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(5)}
     n_symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
