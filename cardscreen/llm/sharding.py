@@ -17,6 +17,7 @@ from cardscreen.storage.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 8
 _BUCKETS_PER_BLOCK = 4096
+_MAX_BUCKETS_PER_TASK = 8
 _OVERFULL_FACTOR = 3
 _OVERFULL_SLACK = 32
 
@@ -63,11 +64,13 @@ def shuffle_into_shards(docs: DataFrame, sharding: Sharding = Sharding()) -> Dat
 
     counts = counts.withColumn("block", F.expr(f"bucket DIV {_BUCKETS_PER_BLOCK}"))
     starts = with_total_before(counts, "start", "count", "block", ["bucket"])
-    buckets = scattered.repartition(n_buckets, "bucket").groupBy("bucket")
+    buckets = _dealt_to_tasks(scattered, n_buckets).groupBy("task", "bucket")
     loaded = buckets.agg(F.collect_list(F.struct("draw", "record")).alias("entries"))
-    starts = starts.select("bucket", "start").repartition(n_buckets, "bucket")
-    shuffled = loaded.join(starts.hint("shuffle_hash"), "bucket").select(
-        "start", F.posexplode(_shuffled_records(sharding.seed)).alias("place", "record")
+    starts = _dealt_to_tasks(starts.select("bucket", "start"), n_buckets).groupBy("task")
+    starts = starts.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "start"))).alias("of"))
+    shuffled = loaded.join(starts.hint("shuffle_hash"), "task").select(
+        F.col("of")[F.col("bucket")].alias("start"),
+        F.posexplode(_shuffled_records(sharding.seed)).alias("place", "record"),
     )
     return shuffled.select(*_shard_and_slot("start + place", n_rows, sharding.shards), "record")
 
@@ -159,6 +162,14 @@ def _scatter(
     return deal(numbered.select(F.xxhash64("draw", "serial").alias("draw"), "record"))
 
 
+def _dealt_to_tasks(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Deal out buckets in turn. Hashing them would give some tasks several times their share."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(usual, n_buckets), math.ceil(n_buckets / _MAX_BUCKETS_PER_TASK))
+    numbered = rows.withColumn("task", (F.col("bucket") % n_tasks).cast("int"))
+    return numbered.repartitionById(n_tasks, "task")
+
+
 def _shuffled_records(seed: int) -> Column:
     entries = F.col("entries")
     swaps = F.transform(

@@ -75,6 +75,7 @@ def test_no_rows_give_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).isEmpty()
 
 
-def test_no_python_runs_on_executors(spark):
-    plan = plan_of(shuffle_into_shards(documents(spark, ["a", "b"])))
+def test_rows_are_shuffled_once_and_no_python_runs_on_executors(spark):
+    plan = plan_of(shuffle_into_shards(documents(spark, "abcdefgh"), Sharding(bucket_rows=2)))
+    assert "Exchange" not in plan[: plan.index("collect_list(struct(draw")]
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
