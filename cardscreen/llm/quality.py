@@ -181,23 +181,26 @@ def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def _peer_statistics(measured: DataFrame) -> DataFrame:
     """The quartiles of each measure over the distinct texts of each group of ``peers``."""
     texts = measured.where(~F.col("base_failed")).select("key.text_hash", "peers", *MEASURES)
-    # Exact percentiles count each distinct value, so rounding bounds their state.
-    quartiles = [
-        F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(f"usual_{name}")
-        for name in MEASURES
-    ]
     texts = texts.dropDuplicates(["text_hash", "peers"])
-    return texts.groupBy("peers").agg(F.count("*").alias("n_peers"), *quartiles)
+    values = texts.unpivot("peers", list(MEASURES), "measure", "value")
+    # Rounding bounds a group's histogram, which is all that ever meets in one task.
+    histograms = values.groupBy("peers", "measure", F.round("value", 3).alias("value")).count()
+    summaries = histograms.groupBy("peers", "measure").agg(
+        F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
+        F.sum("count").alias("n_peers"),
+    )
+    usual = F.map_from_entries(F.collect_list(F.struct("measure", "quartiles")))
+    return summaries.groupBy("peers").agg(F.max("n_peers").alias("n_peers"), usual.alias("usual"))
 
 
 def _reason(rules: QualityRules) -> Column:
     """The first rule that a text breaks, or null."""
 
     def median(name: str) -> Column:
-        return F.col(f"usual_{name}")[1]
+        return F.col("usual")[name][1]
 
     def reach(name: str) -> Column:
-        quartiles = F.col(f"usual_{name}")
+        quartiles = F.col("usual")[name]
         sigma = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_IN_SIGMAS, median(name) / 100)
         return rules.sigmas * sigma * (1 + rules.few_texts / F.col("n_peers"))
 
