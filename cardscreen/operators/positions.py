@@ -4,6 +4,7 @@ This is the one step of screening that windows cannot express. A payment is meas
 one that was accepted, so every verdict depends on all before it.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import replace
@@ -62,6 +63,9 @@ def _settle_entries(payments: Timelines) -> DataFrame:
     different entries coincide from the first payment that both accept, so it nearly always ends in
     the right place. A slice is walked again whenever the slices before it end elsewhere than it
     assumed. Each pass settles at least one more slice of every card; two usually settle all.
+
+    Walks never meet if a card is in use at two distant places at once. So every other pass guesses
+    afresh, from the last position that is certain, which moves all later slices to the right place.
     """
     group, order = payments.group, payments.order
     needed = dict.fromkeys([*group, *order, "here", "position", "max_speed", "eligible"])
@@ -80,9 +84,12 @@ def _settle_entries(payments: Timelines) -> DataFrame:
         return _walk(replace(payments, rows=unsettled)).groupBy(*group).agg(*summary)
 
     slices = walked(rows)
-    while True:
+    own_entry = F.when(~is_settled, F.struct("entry"))
+    certain_entry = F.first(own_entry, ignorenulls=True).over(payments.earlier_slices)
+    for guess in itertools.cycle([own_entry, F.coalesce(certain_entry, own_entry)]):
         slices = materialize(slices.withColumn("entry", entry))
-        restarts = slices.where(~is_settled).select(*group, F.col("entry").alias("position"))
+        restarts = slices.withColumn("guess", guess).where(F.isnotnull("guess"))
+        restarts = restarts.select(*group, F.col("guess.entry").alias("position"))
         if restarts.isEmpty():
             return slices.select(*group, "entry")
         again = walked(lookup(rows.drop("position"), restarts, *group, how="inner"))

@@ -1,10 +1,12 @@
 """The rules give the same, hand-checked verdicts in a batch and in a stream."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from cardscreen.operators import positions
 from cardscreen.operators.scoring import score_payments
 from cardscreen.operators.timelines import GROUP_ROWS_SETTING
 from cardscreen.plans.profiles import merge_into_profiles
@@ -105,11 +107,14 @@ def test_a_position_carries_across_arrow_batches(spark):
     assert_same_rows(score(tiny_batches, payments, profiles), score(spark, payments, profiles))
 
 
-def test_a_hot_card_is_exact_even_if_walks_never_coincide(spark, small_groups):
+def test_a_hot_card_is_exact_even_if_walks_never_coincide(spark, small_groups, monkeypatch):
     # After the move to C, nothing gives the card time to return, yet a walk from A stays at A.
-    payments = [payment(9000, postcode="C"), *[payment(9000, postcode=p) for p in "AC" * 70]]
+    payments = [payment(9000, postcode="C"), *[payment(9000, postcode=p) for p in "AC" * 400]]
     expected = ["OK" if row["postcode"] == "C" else "SPEED" for row in payments]
+    walk = Mock(wraps=positions._walk)
+    monkeypatch.setattr(positions, "_walk", walk)
     assert by_seq(score(spark, payments, [profile()]), "reason") == expected
+    assert walk.call_count <= 5 < len(payments) / small_groups
 
 
 @pytest.mark.parametrize(
