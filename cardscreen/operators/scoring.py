@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +94,7 @@ def screen_payments(
     return walked.withColumns(_verdict_columns(rules) | progress)
 
 
+@cache
 def _fixed_rule_columns(rules: Rules) -> dict[str, Column]:
     score_hit, limit_hit = low_score("score", rules), over_limit(F.col("amount"), "ucl")
     return {
@@ -104,6 +105,7 @@ def _fixed_rule_columns(rules: Rules) -> dict[str, Column]:
     }
 
 
+@cache
 def _verdict_columns(rules: Rules) -> dict[str, Column]:
     position, here, eligible = F.col("position"), F.col("here"), F.col("eligible")
     speed = travel_speed(great_circle_km(position, here), F.abs(here.second - position.second))

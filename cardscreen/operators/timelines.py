@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.numbers import or_zero
 from cardscreen.operators.keyed import lookup
+from cardscreen.session import SHUFFLE_PARTITIONS, session_settings
 from cardscreen.storage.scratch import materialize
 
 SLICE = "slice_no"
@@ -26,6 +28,7 @@ GROUP_ROWS_SETTING = "spark.cardscreen.maxGroupRows"
 # Below the first size, splitting costs more than it saves; above the second, a task would spill.
 _SMALLEST_GROUP_LIMIT = 50_000
 _LARGEST_GROUP_LIMIT = 4_000_000
+_SMALL_BATCH_TASK_ROWS = 4_000
 _UNSLICED = -1
 
 
@@ -38,6 +41,16 @@ def group_row_limit(spark: SparkSession, total_rows: int = 0) -> int:
     return min(max(share, _SMALLEST_GROUP_LIMIT), _LARGEST_GROUP_LIMIT)
 
 
+def sized_for_batch(spark: SparkSession, n_rows: int) -> AbstractContextManager:
+    """Within the block, plan once for a batch that is too small to be skewed.
+
+    Adaptive execution would spend longer replanning between its stages than those take to run.
+    """
+    tasks = min(n_rows // _SMALL_BATCH_TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
+    fixed = {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS: tasks}
+    return session_settings(spark, fixed if n_rows <= group_row_limit(spark) else {})
+
+
 @dataclass(frozen=True)
 class HotSplit:
     """Rows divided by whether their key is too large for one task."""

@@ -18,10 +18,10 @@ from cardscreen.streaming.screening import start_screening
 
 
 def load_warehouse(inputs: Inputs, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
-    """Declare all tables, load the raw inputs and build the profiles: all that screening needs."""
-    warehouse.declare()
+    """Declare and load the tables and build the profiles: all that screening needs."""
     run_together(
         warehouse.spark,
+        warehouse.declare_screening,
         lambda: load_history(inputs.history(), warehouse),
         lambda: import_members(inputs.members(), warehouse),
         lambda: import_scores(inputs.scores(), warehouse),

@@ -29,8 +29,8 @@ def load_history(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
         lambda: warehouse.upsert_ledger(ledger_rows(staged)),
         lambda: _keep_rejects(staged, warehouse),
         warehouse.declare_profiles,
+        warehouse.declare_ranking,
     )
-    warehouse.declare_ranking()
     return warehouse.ledger()
 
 

@@ -8,6 +8,7 @@ tasks.
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from cardscreen.operators.card_state import card_states, last_verdicts
 from cardscreen.operators.keyed import with_keys_of
 from cardscreen.operators.messages import inspect_messages, rejected_messages, valid_payments
 from cardscreen.operators.scoring import screen_payments
-from cardscreen.operators.timelines import Timelines
-from cardscreen.schemas import LAST_VERDICTS, SCREENED_MESSAGES
+from cardscreen.operators.timelines import Timelines, sized_for_batch
+from cardscreen.schemas import LAST_VERDICTS
+from cardscreen.session import run_together
 from cardscreen.storage.warehouse import Warehouse, batches_included
 
 # A batch reads fewer than this many batches before it; older ones are down to a row or two per
@@ -32,9 +34,7 @@ def screen_batch(
     """Judge messages in order of ``arrival`` and ``seq``, and ``store`` verdicts and rejects."""
     inspected = inspect_messages(messages.select("arrival", "seq", "msg_value")).persist()
     try:
-        verdicts = _judge(valid_payments(inspected, "arrival"), inspected.count(), warehouse, rules)
-        both = verdicts.unionByName(rejected_messages(inspected), allowMissingColumns=True)
-        store(both.selectExpr(SCREENED_MESSAGES.names))
+        _judge_and_store(inspected, warehouse, store, rules)
     finally:
         inspected.unpersist()
 
@@ -50,23 +50,32 @@ def backfill(
     if not re.fullmatch(r"[\w-]+", name):
         raise ValueError(f"a backfill's name may hold only letters, digits and hyphens: {name!r}")
     warehouse.require_screening_tables()
+    warehouse.declare_screening()
     if not warehouse.screened.has(name):
         in_order = messages.withColumn("arrival", F.lit(0))
         screen_batch(in_order, warehouse, lambda rows: warehouse.screened.append(rows, name), rules)
 
 
-def _judge(payments: DataFrame, max_rows: int, warehouse: Warehouse, rules: Rules) -> DataFrame:
+def _judge_and_store(
+    inspected: DataFrame, warehouse: Warehouse, store: Callable[[DataFrame], None], rules: Rules
+) -> None:
     profiles, postcodes = warehouse.profile_table.current(), warehouse.postcodes.current()
-    states = card_states(
-        warehouse.profile_table.read_version(profiles),
-        batches_included(profiles),
-        _remembered_verdicts(warehouse),
-        only=lambda rows: with_keys_of(rows, payments, ["card_id"], max_rows),
+    n_rows, payments, cards, remembered, places = run_together(
+        warehouse.spark,
+        inspected.count,
+        lambda: valid_payments(inspected, "arrival"),
+        lambda: warehouse.profile_table.read_version(profiles),
+        lambda: _remembered_verdicts(warehouse),
+        lambda: warehouse.postcodes.read_version(postcodes),
     )
-    timelines = Timelines.of(payments, ["card_id"], ["arrival", "seq"], max_rows)
-    places = warehouse.postcodes.read_version(postcodes)
+    named = partial(with_keys_of, batch=payments, key=["card_id"], max_rows=n_rows)
+    states = card_states(cards, batches_included(profiles), remembered, only=named)
+    timelines = Timelines.of(payments, ["card_id"], ["arrival", "seq"], n_rows)
     verdicts = screen_payments(timelines, states, places, rules)
-    return verdicts.withColumn("postcode_version", F.lit(postcodes.number))
+    verdicts = verdicts.withColumn("postcode_version", F.lit(postcodes.number))
+    both = verdicts.unionByName(rejected_messages(inspected), allowMissingColumns=True)
+    with sized_for_batch(inspected.sparkSession, n_rows):
+        store(both)
 
 
 def _remembered_verdicts(warehouse: Warehouse) -> DataFrame:

@@ -12,8 +12,9 @@ from cardscreen.storage.warehouse import RANKED_VIEW
 
 def rank_genuine_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked view: each card's genuine ledger rows, newest first, then largest amount."""
-    warehouse = Workbench(spark, folder).ledger_warehouse()
-    warehouse.declare_ranking()
+    data = Workbench(spark, folder)
+    warehouse = data.empty_warehouse()
+    run_together(spark, lambda: warehouse.upsert_ledger(data.ledger()), warehouse.declare_ranking)
     return spark.table(warehouse.name(RANKED_VIEW))
 
 

@@ -15,11 +15,11 @@ from cardscreen.plans.end_to_end import screen_everything
 from cardscreen.plans.profiles import refresh_profiles
 from cardscreen.queries.workbench import Workbench
 from cardscreen.schemas import PAYMENTS, PROFILES
-from cardscreen.session import run_together
+from cardscreen.session import SHUFFLE_PARTITIONS, run_together
 from cardscreen.storage.scratch import scratch_path
 from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming.adaptive import adaptive_screening
-from cardscreen.streaming.consumer import SHUFFLE_PARTITIONS, Consumer
+from cardscreen.streaming.consumer import Consumer
 from cardscreen.streaming.screening import late_verdicts, start_screening
 
 SECOND_RUN_FROM = date(2024, 2, 1)
@@ -168,7 +168,7 @@ def query_live_tables(
     data = Workbench(spark, folder)
     consumer = data.idle_screening_consumer()
     warehouse = consumer.warehouse
-    warehouse.declare_ranking()
+    warehouse.declare()
     looks = scratch_path(spark, "looks")
 
     def look(stage: int) -> None:

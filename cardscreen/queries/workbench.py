@@ -92,8 +92,12 @@ class Workbench(Inputs):
             else:
                 merge_into_profiles(self.profiles(), warehouse, through=0)
 
-        postcodes = self.postcodes()
-        run_together(self.spark, store_profiles, lambda: warehouse.postcodes.replace(postcodes))
+        run_together(
+            self.spark,
+            store_profiles,
+            lambda: warehouse.postcodes.replace(self.postcodes()),
+            warehouse.declare_screening,
+        )
 
     def idle_screening_consumer(self) -> Consumer:
         """A consumer that is ready to screen, and whose topic is still empty."""

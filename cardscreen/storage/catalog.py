@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from cardscreen.storage.files import Folder
 
-# IF NOT EXISTS looks first and creates later, and the steps of a job run in several threads.
-_DECLARING = threading.Lock()
+# Held from looking at a table's folders to declaring them, as a job's steps run in several threads.
+DECLARING = threading.RLock()
 
 
 def identifier(name: str) -> str:
@@ -30,7 +30,7 @@ def declare_table(spark: SparkSession, name: str, layout: StructType, folder: Fo
     """Create a table over the Parquet files in ``folder``, or point an existing one at them."""
     table = identifier(name)
     folder.make()
-    if spark.catalog.tableExists(table):
+    if is_declared(spark, name):
         spark.sql(f"ALTER TABLE {table} SET {_location(folder)}")
     else:
         definition = f"({layout.toDDL()}) USING parquet {_location(folder)}"
@@ -50,11 +50,14 @@ def declare_partitioned(
     Sessions ask the catalog for a table's partitions in every query, so they all see a change.
     """
     table = identifier(name)
-    root.make()
-    definition = f"({layout.toDDL()}) USING parquet PARTITIONED BY ({column}) {_location(root)}"
-    with _DECLARING:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
-    known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if is_declared(spark, name):
+        listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
+        known = {row[0].partition("=")[2] for row in listed}
+    else:
+        root.make()
+        definition = f"({layout.toDDL()}) USING parquet PARTITIONED BY ({column})"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition} {_location(root)}")
+        known = set()
     paths = {str(value): path for value, path in paths.items()}
 
     add_partitions(spark, name, column, {value: paths[value] for value in paths.keys() - known})
@@ -79,9 +82,8 @@ def add_partitions(
 
 def declare_view(spark: SparkSession, name: str, select: str) -> None:
     """Create a view that outlasts the session, or give an existing one this definition."""
-    with _DECLARING:
-        verb = "ALTER VIEW" if is_declared(spark, name) else "CREATE VIEW IF NOT EXISTS"
-        spark.sql(f"{verb} {identifier(name)} AS {select}")
+    verb = "ALTER VIEW" if is_declared(spark, name) else "CREATE VIEW IF NOT EXISTS"
+    spark.sql(f"{verb} {identifier(name)} AS {select}")
 
 
 def is_declared(spark: SparkSession, name: str) -> bool:

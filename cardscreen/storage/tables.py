@@ -189,7 +189,8 @@ class MonthlyTable(Table):
         """Create the catalog entry unless it exists, and point its partitions at current rows."""
         if self.catalog_name:
             entry = self.catalog_name, self.layout, self.folder
-            catalog.declare_partitioned(self.spark, *entry, "month", self.month_folders())
+            with catalog.DECLARING:
+                catalog.declare_partitioned(self.spark, *entry, "month", self.month_folders())
 
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, replaced months among them."""

@@ -1,15 +1,19 @@
 """The views under which SQL sessions read a warehouse.
 
 Each lays the ``screened`` batches over a stored table, so a batch shows as soon as it is committed.
-``included`` is the last batch that the stored table already reflects.
+``included`` is the last batch that the stored table already reflects. It is None while the
+warehouse has no stream, which spares queries the planning of an empty overlay.
 """
 
 from cardscreen import schemas
 from cardscreen.config import GENUINE
+from cardscreen.functions.keys import KEY_SEPARATOR
 from cardscreen.functions.times import DAY
 
 _KEY = ", ".join(schemas.LEDGER_KEY)
-_LEDGER_COLUMNS = ", ".join([*schemas.LEDGER.names, "month"])
+_UTC_TIME = "timestampadd(MICROSECOND, unix_micros(transaction_dt), TIMESTAMP_NTZ '1970-01-01')"
+_ROW_KEY = f"concat_ws('{KEY_SEPARATOR}', card_id, pos_id, string({_UTC_TIME})) AS row_key"
+_LEDGER_COLUMNS = ", ".join([*schemas.LEDGER.names, "month", _ROW_KEY])
 _LAST_FIRST = ", ".join(f"{name} DESC" for name in schemas.SCREENING_ORDER)
 _UTC_DAY = f"date_from_unix_date(int(floor(unix_seconds(transaction_dt) / {DAY})))"
 
@@ -18,8 +22,10 @@ def _pending(database: str, included: int) -> str:
     return f"{database}.screened WHERE last_batch_no > {included} AND batch_no > {included}"
 
 
-def ledger(database: str, included: int) -> str:
+def ledger(database: str, included: int | None) -> str:
     """The current row of every payment. Only months with pending verdicts take part in the join."""
+    if included is None:
+        return f"SELECT {_LEDGER_COLUMNS} FROM {database}.stored_ledger"
     return f"""
         WITH pending AS (
             SELECT *, trunc({_UTC_DAY}, 'month') AS month
@@ -38,14 +44,17 @@ def ledger(database: str, included: int) -> str:
         SELECT {_LEDGER_COLUMNS} FROM streamed WHERE place = 1"""
 
 
-def profiles(database: str, included: int) -> str:
+def profiles(database: str, included: int | None) -> str:
     """Every profile, at the position of its card's last genuine verdict."""
+    names = [*schemas.PROFILES.names, "last_seq"]
+    if included is None:
+        return f"SELECT {', '.join(names)} FROM {database}.stored_profiles"
     moved = {"postcode": "postcode", "transaction_dt": "transaction_dt", "last_seq": "seq"}
     columns = [
         f"IF(move.card_id IS NULL, stored.{name}, move.{moved[name]}) AS {name}"
         if name in moved
         else f"stored.{name}"
-        for name in [*schemas.PROFILES.names, "last_seq"]
+        for name in names
     ]
     return f"""
         WITH moves AS (

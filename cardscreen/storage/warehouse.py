@@ -56,6 +56,7 @@ class Warehouse:
         self.location = root.path
         self.database = database or f"cards_{hashlib.sha256(root.uri.encode()).hexdigest()[:12]}"
         catalog.declare_database(spark, self.database, root)
+        self._definitions: dict[Callable, str] = {}
 
         self.members = self.table("card_member", schemas.MEMBERS)
         self.scores = self.table("member_score", schemas.SCORES)
@@ -97,15 +98,24 @@ class Warehouse:
         for table in vars(self).values():
             if isinstance(table, Table) and table is not self.screened:
                 table.declare()
+        self.declare_screening()
         self.declare_ranking()
+
+    def declare_screening(self) -> None:
+        """Declare the screened batches and the views that show them, unless they exist."""
+        # Once the batches are declared, their writer alone keeps that entry up to date.
+        if catalog.is_declared(self.spark, self.name("verdicts")):
+            return
+        self.screened.declare()
+        self._declare_ledger_view()
         self.declare_profiles()
-        self._declare_view("verdicts", views.verdicts)
-        self._declare_view("message_rejects", views.message_rejects)
+        database = catalog.identifier(self.database)
+        for view in (views.message_rejects, views.verdicts):
+            catalog.declare_view(self.spark, self.name(view.__name__), view(database))
 
     def declare_ranking(self) -> None:
         """Declare the view of the ledger's genuine rows, ranked in each card, unless it exists."""
         if not catalog.is_declared(self.spark, self.name("ledger")):
-            self.ledger_table.declare()
             self._declare_ledger_view()
         if not catalog.is_declared(self.spark, self.name(RANKED_VIEW)):
             ledger = catalog.identifier(self.name("ledger"))
@@ -114,22 +124,30 @@ class Warehouse:
 
     def declare_profiles(self) -> None:
         """Declare the view ``profiles``, over the current version of the stored ones."""
-        table, version = self.profile_table, self.profile_table.current()
+        table = self.profile_table
         # Other sessions cache the files of a plain table, so this one has a single partition.
         entry = self.name("stored_profiles"), schema(table.layout, part=INT), table.folder
-        paths = {0: version.path} if version else {}
-        catalog.declare_partitioned(self.spark, *entry, "part", paths)
-        self._declare_view("profiles", views.profiles, batches_included(version))
+        with catalog.DECLARING:
+            paths = {0: version.path} if (version := table.current()) else {}
+            catalog.declare_partitioned(self.spark, *entry, "part", paths)
+            self._declare_view(views.profiles, version)
 
     def _declare_ledger_view(self) -> None:
-        self._declare_view("ledger", views.ledger, batches_included(self.ledger_table.current()))
-
-    def _declare_view(self, name: str, select: Callable[..., str], *arguments: int) -> None:
-        # Once it exists, this entry is kept up by the stream alone.
-        if not catalog.is_declared(self.spark, self.screened.catalog_name):
+        with catalog.DECLARING:
+            if not catalog.is_declared(self.spark, self.ledger_table.catalog_name):
+                self.ledger_table.declare()
+            self._declare_view(views.ledger, self.ledger_table.current())
+
+    def _declare_view(self, view: Callable[[str, int | None], str], stored: Version | None) -> None:
+        has_stream = catalog.is_declared(self.spark, self.screened.catalog_name)
+        if not has_stream and self.screened.current():
             self.screened.declare()
-        definition = select(catalog.identifier(self.database), *arguments)
-        catalog.declare_view(self.spark, self.name(name), definition)
+            has_stream = True
+        included = batches_included(stored) if has_stream else None
+        definition = view(catalog.identifier(self.database), included)
+        if self._definitions.get(view) != definition:
+            catalog.declare_view(self.spark, self.name(view.__name__), definition)
+            self._definitions[view] = definition
 
     def require_screening_tables(self) -> None:
         """Refuse to go on where every payment would be declined or no distance be measured."""

@@ -1,20 +1,19 @@
 """How a streaming job reads the topic, where it keeps its progress, and when it stops."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.operators.messages import decode_messages
+from cardscreen.session import SHUFFLE_PARTITIONS, session_settings
 from cardscreen.sources.topic import Topic
 from cardscreen.storage.logs import BatchLog, BatchSink, SnapshotLog, UpsertLog
 from cardscreen.storage.warehouse import Warehouse
 
 LIVE_INTERVAL = "1 second"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _STARTING = threading.Lock()
 
@@ -83,16 +82,6 @@ class Consumer:
         writer = rows.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
         spark = rows.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _STARTING, _shuffle_partitions(spark, partitions):
+        # A stream copies the session's settings as it starts.
+        with _STARTING, session_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
             return writer.option("checkpointLocation", self.path(job, "checkpoint")).start()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Set the number of shuffle partitions for as long as it takes a stream to copy it."""
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -30,6 +30,7 @@ def start_screening(
     """
     warehouse = consumer.warehouse
     warehouse.require_screening_tables()
+    warehouse.declare_screening()
     store = warehouse.screened.sink()
 
     def screen(messages: DataFrame, batch_id: int) -> None:
