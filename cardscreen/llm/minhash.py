@@ -84,19 +84,24 @@ def shingle_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ragged.ranges(words.offsets[:-1], counts), ragged.offsets_of(counts)
 
 
-def sketch(texts: pa.StringArray, similarity: Similarity) -> dict:
-    """Per text, a 128-bit ``digest`` of its words, ``n_words`` and its MinHash ``signature``."""
-    words, width = comparable_words(texts), similarity.shingle_words
+def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every shingle that is the same in all tasks, and each text's offset."""
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
     starts, offsets = shingle_starts(words, width)
-    shingles = (gram_hashes(hashes, words.remaining(), width)[starts] >> 32).astype(np.uint32)
+    return gram_hashes(hashes, words.remaining(), width)[starts], offsets
+
 
+def sketch(texts: pa.StringArray, similarity: Similarity) -> dict:
+    """Per text, a 128-bit ``digest`` of its shingles, ``n_words`` and its MinHash ``signature``."""
+    words = comparable_words(texts)
+    hashes, offsets = shingle_hashes(words, similarity.shingle_words)
+    shingles = (hashes >> 32).astype(np.uint32)
     signatures = np.zeros((len(texts), similarity.n_values), VALUE_TYPE)
     signatures[words.counts > 0] = _minima(shingles, np.unique(offsets), similarity.n_values)
     row_starts = np.arange(len(texts) + 1) * signatures.strides[0]
     return {
-        "digest": [xxhash.xxh3_128_digest(text) for text in np.split(hashes, words.offsets[1:-1])],
+        "digest": [xxhash.xxh3_128_digest(text) for text in np.split(hashes, offsets[1:-1])],
         "n_words": words.counts,
         "signature": ragged.from_bytes(signatures.ravel(), row_starts, pa.binary()),
     }

@@ -7,9 +7,12 @@
 4. The rest are verified on their exact sets of shingles.
 
 Steps 3 and 4 run in bounded tiles and report per variant, not per pair. A large family of near
-copies is thus spread over many tasks, and all of its links are counted without being listed.
+copies is thus spread over many tasks, and all of its links are counted without being listed. Pairs
+that are certain to be linked, because both texts are close to the family's consensus, skip both
+steps.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.llm import minhash, ragged
+from cardscreen.llm.cliques import NO_CLIQUE, find_cliques, links_within
 from cardscreen.llm.documents import document_key, revise, spread, text_of, texts_for
 from cardscreen.llm.minhash import Signatures, Similarity
 from cardscreen.llm.tiles import Tiles, map_tiles
@@ -78,12 +82,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFr
     sketches = spread(docs).select(document_key().alias("key"), sketched.alias("sketch"))
     sketches = materialize(sketches.select("key", "sketch.*"))
     variants = materialize(_variants(sketches))
-
     members = materialize(_shared_buckets(variants, similarity))
-    candidates = materialize(_with_text_blocks(variants, members, block_rows))
-    hopeful = materialize(_prune(candidates, members, similarity, block_rows))
-    links = materialize(_verify(texts_for(docs, hopeful), similarity))
-
+    links = materialize(_links(docs, variants, members, similarity, block_rows))
     classed = lookup(sketches.select("key", "digest"), _variant_classes(variants, links), "digest")
     return classed.select(
         "key",
@@ -112,31 +112,76 @@ def _shared_buckets(variants: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(bands, sizes, "bucket", how="inner")
 
 
-def _with_text_blocks(variants: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
-    """Give each candidate the block in which its text will be verified.
-
-    Any assignment is correct. Going by a variant's largest bucket keeps a family together, so most
-    texts are sent to one tile only, however many bands they share.
-    """
-    largest = F.max(F.struct("size", "bucket"))["bucket"]
-    homes = members.groupBy("variant").agg(largest.alias("home"))
+def _links(
+    docs: DataFrame,
+    variants: DataFrame,
+    members: DataFrame,
+    similarity: Similarity,
+    block_rows: int,
+) -> DataFrame:
+    """Rows of a ``variant``, some of its ``n_links``, and a ``root`` that those lead to."""
+    # Texts travel in groups, and any grouping is correct. Going by a variant's largest bucket keeps
+    # a family together, so most texts are sent to one tile only, however many bands they share.
+    homes = members.groupBy("variant").agg(F.max(F.struct("size", "bucket")).alias("home"))
+    homes = homes.selectExpr("variant", "home.bucket AS group", "home.size")
     candidates = materialize(variants.drop("digest").join(homes, "variant"))
+
+    crowded = candidates.where(F.col("size") > block_rows).drop("signature")
+    if crowded.isEmpty():
+        cliques = crowded.selectExpr("variant", "copies", "group AS clique").limit(0)
+    else:
+        crowded = materialize(_in_blocks(crowded, block_rows))
+        cliques = materialize(find_cliques(docs, crowded, similarity))
+
+    candidates = candidates.join(cliques.drop("copies"), "variant", "left")
+    grouped = _in_blocks(candidates.withColumn("group", F.coalesce("clique", "group")), block_rows)
+    text_block = F.xxhash64("group", "block").alias("text_block")
+    candidates = grouped.select("variant", "key", "copies", "signature", "clique", text_block)
+    candidates = materialize(candidates.fillna(NO_CLIQUE, ["clique"]))
+
+    meetings = _meetings(members, cliques, block_rows)
+    hopeful = materialize(_prune(candidates, meetings, similarity))
+    return _verify(texts_for(docs, hopeful), similarity).union(links_within(cliques))
+
+
+def _in_blocks(variants: DataFrame, block_rows: int) -> DataFrame:
+    """Put each variant in one ``block`` of the ``n_blocks`` that its ``group``'s texts need."""
     needed = F.greatest(F.count("*") / block_rows, F.sum("n_words") / _BLOCK_WORDS)
-    sizes = candidates.groupBy("home").agg(F.ceil(needed).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("variant"), "n_blocks")).alias("text_block")
-    return lookup(candidates, sizes, "home").select("variant", "key", "copies", "signature", block)
+    sizes = variants.groupBy("group").agg(F.ceil(needed).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("variant"), "n_blocks")
+    return lookup(variants, sizes, "group").withColumn("block", block)
 
 
-def _prune(
-    candidates: DataFrame, members: DataFrame, similarity: Similarity, block_rows: int
-) -> DataFrame:
+def _meetings(members: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """Each member's ``block`` within its bucket, and the blocks that it ``meets`` there.
+
+    The bucket's largest clique takes the last blocks, which do not meet each other.
+    """
+    members = members.join(cliques.drop("copies"), "variant", "left")
+    shares = members.where(F.isnotnull("clique")).groupBy("bucket", "clique").count()
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("largest"))
+    n_inside = F.coalesce("largest.count", F.lit(0))
+    inner, outer = F.ceil(n_inside / block_rows), F.ceil((F.col("size") - n_inside) / block_rows)
+    inside, draw = F.col("clique") == F.col("largest.clique"), F.xxhash64("variant")
+    block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    meets = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
+    rows = lookup(members, largest, "bucket").where(outer > 0).withColumnRenamed("bucket", "group")
+    return rows.select("variant", "band", "group", block.alias("block"), meets.alias("meets"))
+
+
+def _undecided_pairs(tiles: Tiles, rows: slice = slice(None)) -> Iterator[tuple]:
+    """The pairs of these tiles, except those within one clique."""
+    cliques = tiles.column("clique")
+    for left, right in tiles.pairs(rows):
+        undecided = (cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE)
+        yield left[undecided], right[undecided]
+
+
+def _prune(candidates: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates with a partner that survives pruning, and the ``blocks`` of such partners."""
-    n_blocks = F.ceil(F.col("size") / block_rows)
-    rows = members.join(candidates.select("variant", "signature", "text_block"), "variant")
-    rows = rows.withColumnRenamed("bucket", "group")
     requests = map_tiles(
-        rows.withColumn("block", F.pmod(F.xxhash64("variant"), n_blocks)),
-        F.sequence(F.lit(0), n_blocks - 1),
+        meetings.join(candidates.drop("key", "copies"), "variant"),
+        "meets",
         partial(_prune_tiles, similarity=similarity),
         "variant long, blocks array<long>",
     )
@@ -148,7 +193,7 @@ def _prune_tiles(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
     signatures, bands = Signatures(tiles.rows["signature"], similarity), tiles.column("band")
     blocks, block_of = np.unique(tiles.column("text_block"), return_inverse=True)
     requests = []
-    for left, right in tiles.pairs():
+    for left, right in _undecided_pairs(tiles):
         # A pair that shares several buckets is tested in the first of them.
         ours = signatures.first_shared_band(left, right) == bands[left]
         left, right = signatures.prune(left[ours], right[ours])
@@ -165,7 +210,7 @@ def _verify(hopeful: DataFrame, similarity: Similarity) -> DataFrame:
     rows = hopeful.withColumnRenamed("text_block", "block").withColumn("group", F.lit(0))
     verify = partial(_verify_tiles, similarity=similarity)
     fields = "variant long, root long, n_links long"
-    return map_tiles(rows.drop("key"), F.col("blocks"), verify, fields)
+    return map_tiles(rows.drop("key"), "blocks", verify, fields)
 
 
 def _verify_tiles(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
@@ -178,7 +223,7 @@ def _verify_tiles(tiles: Tiles, similarity: Similarity) -> pa.RecordBatch:
     for first, end in zip(tiles.offsets, tiles.offsets[1:]):
         sets = _ShingleSets(shingles[offsets[first] : offsets[end]], offsets[first : end + 1])
         leads_to = np.arange(end - first)
-        for left, right in tiles.pairs(slice(first, end)):
+        for left, right in _undecided_pairs(tiles, slice(first, end)):
             candidate = signatures.first_shared_band(left, right) >= 0
             left, right = signatures.prune(left[candidate], right[candidate])
             similar = sets.jaccard(left - first, right - first) >= similarity.threshold

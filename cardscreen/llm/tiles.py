@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.llm import ragged
@@ -44,12 +44,9 @@ class Tiles:
 
 
 def map_tiles(
-    rows: DataFrame,
-    partner_blocks: Column,
-    compare: Callable[[Tiles], pa.RecordBatch],
-    fields: str,
+    rows: DataFrame, partner_blocks: str, compare: Callable[[Tiles], pa.RecordBatch], fields: str
 ) -> DataFrame:
-    """Let each row meet the ``partner_blocks`` of its ``block`` within its ``group``.
+    """Let each row of a ``block`` meet those blocks of its ``group`` that an array column lists.
 
     ``compare`` gets batches of whole tiles and returns rows with the DDL ``fields``.
     """

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardscreen.llm import near_duplicates
 from cardscreen.llm.minhash import Signatures, Similarity, sketch
 from cardscreen.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from tests.building import tuples
@@ -45,6 +46,18 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, small_groups, block_r
     assert tuples(found) == by_all_pairs(texts)
 
 
+def test_a_close_family_is_linked_without_meeting_itself(spark, monkeypatch):
+    original, meetings = prose(0, 300), []
+    close = [edited(original, seed, 1 + seed % 3) for seed in range(400)]
+    texts = [*close, *close[:5], *(edited(original, seed, 5) for seed in range(400, 405))]
+    plan = near_duplicates._meetings
+    monkeypatch.setattr(
+        near_duplicates, "_meetings", lambda *given: meetings.append(plan(*given)) or meetings[0]
+    )
+    assert tuples(similarity_classes(documents(spark, texts), block_rows=20)) == by_all_pairs(texts)
+    assert meetings[0].selectExpr("median(size(meets))").first()[0] == 1
+
+
 def test_tiles_may_span_arrow_batches(spark):
     texts, setting = families(), "spark.sql.execution.arrow.maxRecordsPerBatch"
     spark.conf.set(setting, 11)
