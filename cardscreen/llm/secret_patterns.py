@@ -12,15 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CANDIDATE = (
-    "struct<start: long, rank: int, end: long, value_start: long, kind: string,"
-    " fingerprint: binary, looks_live: boolean>"
+    "struct<start: long, rank: int, end: long, kind: string, fingerprint: binary,"
+    " looks_live: boolean>"
 )
 _CANDIDATE_TYPE = pa.struct(
     {
         "start": pa.int64(),
         "rank": pa.int32(),
         "end": pa.int64(),
-        "value_start": pa.int64(),
         "kind": pa.string(),
         "fingerprint": pa.binary(),
         "looks_live": pa.bool_(),
@@ -33,8 +32,8 @@ class SecretPattern(NamedTuple):
 
     Attributes:
         kind: Its name.
-        regex: Valid in both Python and RE2. The value is the whole match, or the group named
-            ``value``. A candidate runs from the start of the match to the end of the value.
+        regex: Valid in both Python and RE2. The candidate is the group named ``value``, or else
+            the whole match.
         min_length: Matches with a shorter value are dropped.
         always: Whether it is reported whatever its ownership, or only where it seems live.
     """
@@ -91,7 +90,7 @@ def find_candidates(texts: pa.StringArray, patterns: Sequence[SecretPattern]) ->
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.regex)):
             for match in compiled.finditer(texts[row].as_py()):
                 if len(value := match[group]) >= pattern.min_length:
-                    place = match.start(), rank, match.end(group), match.start(group)
+                    place = match.start(group), rank, match.end(group)
                     fingerprint = hashlib.sha256(value.encode()).digest()[:16]
                     found[row].append((*place, pattern.kind, fingerprint, looks_live(value)))
     return pa.array(found, pa.list_(_CANDIDATE_TYPE))

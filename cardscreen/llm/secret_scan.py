@@ -33,7 +33,8 @@ class SecretScan:
 
     Attributes:
         patterns: The kinds of candidates.
-        owner: The column that names a document's owner. All null owners count as one.
+        owner: The column that names a document's owner. Where that is null or absent, all
+            documents count as one owner's.
         repository: The column that names a repository of that owner. Without one, each of the
             owner's distinct texts counts as a repository.
         example_owners: A value is an example if at least this many owners have it...
@@ -50,7 +51,7 @@ class SecretScan:
 def find_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``, the owner), the list of its ``secrets``.
 
-    Each has ``kind``, ``start``, ``value_start`` and ``end`` (code points, end exclusive),
+    Each has ``kind``, ``start`` and ``end`` (code points, end exclusive),
     ``n_repositories``, ``n_owners`` and ``verdict``. They are ordered by start, then by pattern.
     Patterns marked ``always`` are listed with any verdict, the others only if live.
 
@@ -70,7 +71,7 @@ def redact_secrets(docs: DataFrame, scan: SecretScan = SecretScan()) -> DataFram
     """
     scanned = materialize(_scanned(docs, scan).where(F.size("candidates") > 0))
     leaked = F.filter("secrets", lambda secret: secret.verdict != EXAMPLE)
-    values = F.sort_array(F.transform(leaked, lambda s: F.array(s.value_start, s.end)))
+    values = F.sort_array(F.transform(leaked, lambda s: F.array(s.start, s.end)))
     findings = _secrets(scanned, scan).select("key", values.alias("spans"))
     findings = materialize(findings.where(F.size("spans") > 0))
 
@@ -102,7 +103,7 @@ def _scanned(docs: DataFrame, scan: SecretScan) -> DataFrame:
     )
     return spread(docs).select(
         document_key().alias("key"),
-        F.xxhash64(scan.owner).alias("owner"),
+        F.xxhash64(scan.owner if scan.owner in docs.columns else F.lit(None)).alias("owner"),
         F.xxhash64(scan.repository or "text").alias("repository"),
         found["candidates"].alias("candidates"),
     )
@@ -134,9 +135,7 @@ def _secrets(scanned: DataFrame, scan: SecretScan) -> DataFrame:
     judged = lookup(places, _ownership(candidates), "fingerprint")
     judged = judged.withColumn("verdict", _verdict(scan))
     always = F.col("kind").isin([pattern.kind for pattern in scan.patterns if pattern.always])
-    secret = F.struct(
-        "start", "rank", "end", "value_start", "kind", "n_repositories", "n_owners", "verdict"
-    )
+    secret = F.struct("start", "rank", "end", "kind", "n_repositories", "n_owners", "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(secret)), lambda s: s.dropFields("rank"))
     reported = judged.where(always | (F.col("verdict") == LIVE))
     return reported.groupBy("key").agg(in_order.alias("secrets"))

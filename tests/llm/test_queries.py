@@ -71,12 +71,12 @@ def test_the_longest_site_rule_decides(spark, medium_folder):
 def test_basic_secrets_are_those_of_their_patterns(spark, medium_folder, texts):
     def spans(text: str) -> list[str]:
         matches = [
-            (match.start(), f"{kind}:{match.start()}:{match.end()}")
+            (kind, *match.span(match.lastindex))
             for kind, (pattern, least) in BASIC_SECRETS.items()
             for match in re.finditer(pattern, text)
             if len(match.groups()[-1]) >= least
         ]
-        return [span for _, span in sorted(matches)]
+        return [":".join(map(str, span)) for span in sorted(matches, key=lambda span: span[1])]
 
     found = tuples(queries.secret_report(spark, medium_folder), "doc_id", "base_sha256")
     assert found == [(i, digest(spans(text))) for i, text in texts.items()]

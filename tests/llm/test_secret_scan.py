@@ -18,14 +18,15 @@ def secrets_by_id(rows, *fields: str) -> list[list[tuple]]:
 
 def test_spans_are_in_code_points_and_follow_the_patterns(spark):
     cases = {
-        f'😀 Token = "{HEX}"': [("assign", 2, 35), ("hex", 11, 35)],
+        f'😀 Token = "{HEX}"': [("assign", 11, 35), ("hex", 11, 35)],
         f"{HEX[:-1]} {ACCESS[:-1]} secret=12345": [],
         f"x{ACCESS}z": [("access", 1, 21)],
-        "'API_KEY':abcdef apikey=a.b/c+": [("assign", 1, 16), ("assign", 17, 30)],
+        "'API_KEY':abcdef apikey=a.b/c+": [("assign", 10, 16), ("assign", 24, 30)],
+        f"secret:{ACCESS}": [("assign", 7, 27), ("access", 7, 27)],
         # The first match is too short, but it has used up the second keyword.
         "secret=token:abcdefgh": [],
         "to\u212aen=abcdefgh token\t=abcdefgh": [],
-        f"{SERVICE} https://me:s3cr3t-Pw9@host": [("service", 0, 26), ("url_login", 32, 48)],
+        f"{SERVICE} https://me:s3cr3t-Pw9@host": [("service", 0, 26), ("url_login", 38, 48)],
         "ghp_" + "x" * 30: [],
         "word " * 200_000 + HEX: [("hex", 1_000_000, 1_000_024)],
         "": [],
@@ -84,4 +85,4 @@ def test_odd_rows_are_each_returned(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert find_secrets(documents(spark, [])).isEmpty()
+    assert find_secrets(documents(spark, []).drop("source")).isEmpty()
