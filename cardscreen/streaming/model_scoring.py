@@ -10,6 +10,7 @@ from cardscreen.learning.features import HABIT_KEYS, overall_habits, with_habits
 from cardscreen.operators.keyed import with_keys_of
 from cardscreen.operators.postcodes import with_place_names
 from cardscreen.operators.profiles import lowest_scores
+from cardscreen.operators.timelines import sized_for_batch
 from cardscreen.schemas import DOUBLE, LONG, TEXT, schema
 from cardscreen.session import run_together
 from cardscreen.storage.logs import BatchLog
@@ -53,17 +54,18 @@ def model_scoring(
     def score(batch: DataFrame, batch_id: int) -> None:
         payments = batch.persist()
         try:
-            described = describe_batch(payments, stored).select("seq", "card_id", "features")
-            store(classifier.with_probability(described, model), batch_id)
+            n_rows = payments.count()
+            features = describe_batch(payments, n_rows, stored).select("seq", "card_id", "features")
+            with sized_for_batch(batch.sparkSession, n_rows):
+                store(classifier.with_probability(features, model), batch_id)
         finally:
             payments.unpersist()
 
     return RunningJob(consumer.start(_JOB, consumer.payments(), score, "append"), log.contents)
 
 
-def describe_batch(payments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def describe_batch(payments: DataFrame, n_rows: int, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add the ``features`` of a batch. Each table is cut to the batch's keys before any shuffle."""
-    n_rows = payments.count()
     habits = {
         kind: with_keys_of(tables[kind], payments, key[:1], n_rows)
         for kind, key in HABIT_KEYS.items()

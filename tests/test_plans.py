@@ -95,5 +95,6 @@ def test_a_batch_of_model_scoring_shuffles_no_whole_feature_table(data):
     sources = overall_habits(with_place_names(data.ledger(), data.postcodes()))
     sources["scores"] = data.scores()
     tables = {name: warehouse.table(name, r.schema).replace(r) for name, r in sources.items()}
-    plan = plan_of(describe_batch(data.payments(), tables | {"postcodes": data.postcodes()}))
+    batch, with_postcodes = data.payments(), tables | {"postcodes": data.postcodes()}
+    plan = plan_of(describe_batch(batch, batch.count(), with_postcodes))
     assert all(is_cut_before_any_shuffle(plan, name) for name in tables)
