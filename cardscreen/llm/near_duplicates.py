@@ -33,6 +33,8 @@ from cardscreen.storage.scratch import materialize
 
 BLOCK_ROWS = 2048
 
+# From this size on, the pairs of a bucket cost more than reading its texts once more.
+_CROWDED_ROWS = 512
 _BLOCK_WORDS = 500_000
 _BITSET_WORDS_AT_ONCE = 1 << 20
 
@@ -126,7 +128,7 @@ def _links(
     homes = homes.selectExpr("variant", "home.bucket AS group", "home.size")
     candidates = materialize(variants.drop("digest").join(homes, "variant"))
 
-    crowded = candidates.where(F.col("size") > block_rows).drop("signature")
+    crowded = candidates.drop("signature").where(F.col("size") > min(block_rows, _CROWDED_ROWS))
     if crowded.isEmpty():
         cliques = crowded.selectExpr("variant", "copies", "group AS clique").limit(0)
     else:
