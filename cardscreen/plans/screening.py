@@ -23,8 +23,7 @@ from cardscreen.schemas import LAST_VERDICTS
 from cardscreen.session import run_together
 from cardscreen.storage.warehouse import Warehouse, batches_included
 
-# A batch reads fewer than this many batches before it; older ones are down to a row or two per
-# card.
+# A batch reads fewer than this many before it; older ones are down to a row or two per card.
 FOLD_EVERY = 8
 
 

@@ -1,7 +1,7 @@
 """Catalog entries through which the stored tables can be queried in SQL. All are external."""
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -64,8 +64,7 @@ def declare_partitioned(
     for value in known & paths.keys():
         location = _location(Folder(spark, paths[value]))
         spark.sql(f"ALTER TABLE {table} PARTITION ({column} = '{value}') SET {location}")
-    if gone := [f"PARTITION ({column} = '{value}')" for value in known - paths.keys()]:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(gone)}")
+    drop_partitions(spark, name, column, known - paths.keys())
 
 
 def add_partitions(
@@ -80,6 +79,12 @@ def add_partitions(
         spark.sql(f"ALTER TABLE {identifier(name)} ADD IF NOT EXISTS {' '.join(added)}")
 
 
+def drop_partitions(spark: SparkSession, name: str, column: str, values: Iterable) -> None:
+    """Take these partitions out of the catalog. Their files stay."""
+    if gone := [f"PARTITION ({column} = '{value}')" for value in values]:
+        spark.sql(f"ALTER TABLE {identifier(name)} DROP IF EXISTS {', '.join(gone)}")
+
+
 def declare_view(spark: SparkSession, name: str, select: str) -> None:
     """Create a view that outlasts the session, or give an existing one this definition."""
     verb = "ALTER VIEW" if is_declared(spark, name) else "CREATE VIEW IF NOT EXISTS"

@@ -13,10 +13,12 @@ from cardscreen.operators.keyed import last_write_wins
 from cardscreen.schemas import LONG, schema
 from cardscreen.storage import catalog
 from cardscreen.storage.files import Folder
-from cardscreen.storage.tables import Table
+from cardscreen.storage.tables import Table, Version
 
 BatchSink = Callable[[DataFrame, int], None]
 
+_PARTITION = "last_batch_no"
+
 
 class BatchLog(Table):
     """All rows that a stream has emitted, each with its ``batch_no``.
@@ -42,9 +44,9 @@ class BatchLog(Table):
     def declare(self) -> None:
         """Create the catalog entry unless it exists, with a partition for each live version."""
         if self.catalog_name:
-            entry = self.catalog_name, schema(self.layout, last_batch_no=LONG), self.folder
+            entry = self.catalog_name, schema(self.layout, **{_PARTITION: LONG}), self.folder
             paths = {version.number: version.path for version in self._live_versions()}
-            catalog.declare_partitioned(self.spark, *entry, "last_batch_no", paths)
+            catalog.declare_partitioned(self.spark, *entry, _PARTITION, paths)
 
     def last_batch_no(self) -> int:
         """The number of the last stored batch, 0 if there is none."""
@@ -54,7 +56,7 @@ class BatchLog(Table):
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The rows of the batches numbered above ``after`` and up to ``through``."""
         last = sys.maxsize if through is None else through
-        newer = itertools.takewhile(lambda version: version.number > after, self._live_versions())
+        newer = self._versions_after(after)
         rows = self._load([version.path for version in newer if version.first <= last])
         return rows.where(f"batch_no > {after} AND batch_no <= {last}")
 
@@ -111,11 +113,15 @@ class BatchLog(Table):
         first = self._first_merged(number)
         rows = batch.withColumn("batch_no", F.lit(number))
         path = self._version_path(number, first, note)
-        self._write(rows if first == number else self._merged(rows, first), path)
-        if first < number:
-            self.declare()
-        elif self.catalog_name:
-            catalog.add_partitions(self.spark, self.catalog_name, "last_batch_no", {number: path})
+        merged = self._versions_after(first - 1) if first < number else []
+        self._write(self._merged(rows, first) if merged else rows, path)
+        if self.catalog_name:
+            entry = self.spark, self.catalog_name, _PARTITION
+            catalog.add_partitions(*entry, {number: path})
+            catalog.drop_partitions(*entry, [version.number for version in merged])
+
+    def _versions_after(self, number: int) -> list[Version]:
+        return list(itertools.takewhile(lambda live: live.number > number, self._live_versions()))
 
     def _first_merged(self, number: int) -> int:
         """The first batch that the version of this number takes in."""

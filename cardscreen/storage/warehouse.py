@@ -64,9 +64,11 @@ class Warehouse:
         self.postcode_rejects = self.table("postcode_rejects", schemas.POSTCODE_REJECTS)
         self.staged_history = self.table("staged_history", schemas.STAGED_HISTORY)
         self.history_rejects = self.table("history_rejects", schemas.HISTORY_REJECTS)
-        self.ledger_table = self.monthly_table("stored_ledger", _MONTHLY_LEDGER)
+        self.ledger_table = MonthlyTable(
+            spark, self.path("ledger"), _MONTHLY_LEDGER, self.name("stored_ledger")
+        )
         self.archive = self.monthly_table("ledger_archive", _MONTHLY_LEDGER)
-        self.profile_table = Table(spark, self.path("stored_profiles"), schemas.STORED_PROFILES)
+        self.profile_table = Table(spark, self.path("profiles"), schemas.STORED_PROFILES)
         self.screened = BatchLog(
             spark,
             self.path("screened"),

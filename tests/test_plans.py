@@ -86,7 +86,7 @@ def test_a_screened_batch_does_not_shuffle_the_profile_table(data):
     warehouse, plans = data.idle_screening_consumer().warehouse, []
     batch = data.messages().withColumn("arrival", F.lit(0))
     screen_batch(batch, warehouse, lambda rows: plans.append(plan_of(rows)), DEFAULT_RULES)
-    assert is_cut_before_any_shuffle(plans[0], "stored_profiles")
+    assert is_cut_before_any_shuffle(plans[0], "profiles")
     assert plans[0].count("MapInArrow") == 1
 
 
