@@ -111,7 +111,7 @@ def _hits(docs: DataFrame, block: DataFrame, rule: Contamination) -> Column:
     item_ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
     index = WindowIndex(texts, rule.window_words, rule.max_changed)
     index.choose_prefixes(_frequencies(docs, index))
-    shared = PerWorker(docs.sparkSession, tuple, (index, item_ids))
+    shared = PerWorker(docs.sparkSession, lambda: (index, item_ids))
     return measure_texts(text_of(), lambda texts: _search(texts, *shared.get()), _HIT_FIELDS)
 
 

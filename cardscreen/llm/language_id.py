@@ -149,7 +149,7 @@ def _expected_counts(
     words: DataFrame, trie: PerWorker[PieceTrie], probabilities: np.ndarray
 ) -> np.ndarray:
     """One expectation step. Its result has the size of the model, whatever that of the corpus."""
-    shared, shape = PerWorker(words.sparkSession, np.asarray, probabilities), probabilities.shape
+    shared, shape = PerWorker(words.sparkSession, lambda: probabilities), probabilities.shape
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)

@@ -15,6 +15,7 @@ def with_total_before(
     ``rows`` is read twice.
     """
     blocks = rows.groupBy(block).agg(F.sum(weight).alias(weight))
+    # No block is null, so this is one partition, without the warning meant for large inputs.
     all_blocks = Window.partitionBy(F.isnull(block)).orderBy(block)
     starts = blocks.select(block, _sum_before(weight, all_blocks).alias(name))
     within = _sum_before(weight, Window.partitionBy(block).orderBy(*order))
