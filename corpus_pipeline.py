@@ -4,8 +4,11 @@ Each stage takes all that the one before it kept. All but the last return the co
 input, extra ones included. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cardscreen import build_session
 from cardscreen.llm.decontamination import drop_contaminated
 from cardscreen.llm.documents import read_table
 from cardscreen.llm.near_duplicates import drop_near_duplicates
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
