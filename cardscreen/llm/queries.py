@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen.llm.decontamination import find_contamination
-from cardscreen.llm.documents import read_table, text_of
+from cardscreen.llm.documents import read_table, spread, text_of
 from cardscreen.llm.language_id import fit_language_model, identify_languages
 from cardscreen.llm.licenses import scan_licenses
 from cardscreen.llm.near_duplicates import similarity_classes
@@ -80,7 +80,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document declares, and the known sentences that show it."""
-    found = scan_licenses(read_table(spark, folder, "documents"))
+    found = scan_licenses(spread(read_table(spark, folder, "documents")))
     return found.withColumns({c: F.array_join(c, ",") for c in ("licenses", "sentence_ids")})
 
 
