@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.llm import ragged
+from cardscreen.llm.workers import release_free_memory
 
 _TILE_KEY = ("group", "low", "high")
 _PAIRS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 2 << 20
 
 
 class Tiles:
@@ -65,7 +67,7 @@ def map_tiles(
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
+    for batch in _small_batches(batches):
         rows = pa.concat_batches([*unfinished, batch])
         last_start = _run_offsets(rows, _TILE_KEY)[-2]
         unfinished = [rows[last_start:]]
@@ -74,6 +76,15 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
+def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few at a time, since comparing texts takes many times their size."""
+    for batch in filter(len, batches):
+        release_free_memory()
+        step = max(1, len(batch) * _BYTES_AT_ONCE // batch.nbytes)
+        for start in range(0, len(batch), step):
+            yield batch[start : start + step]
+
+
 def _run_offsets(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
     changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in key], axis=0)
     return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(rows)]])

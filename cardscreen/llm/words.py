@@ -56,15 +56,21 @@ class WordMemo:
 
     def __call__(self, words: pa.StringArray) -> pa.ListArray:
         # The batch is the smaller side, so the remembered words are looked up in it.
-        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        in_batch = pc.index_in(self._words, words)
+        known = self._results.filter(in_batch.is_valid())
         places = np.full(len(words), -1)
-        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        places[in_batch.drop_null().to_numpy()] = np.arange(len(known))
         new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        results = pa.concat_arrays([self._results, encode_each(new_words, self._encode)])
-        if results.nbytes + self._words.nbytes + new_words.nbytes <= self._max_bytes:
-            self._words, self._results = pa.concat_arrays([self._words, new_words]), results
-        return results.take(places)
+        places[places < 0] = len(known) + np.arange(len(new_words))
+        new_results = encode_each(new_words, self._encode)
+        self._remember(new_words, new_results)
+        return pa.concat_arrays([known, new_results]).take(places)
+
+    def _remember(self, words: pa.StringArray, results: pa.ListArray) -> None:
+        parts = self._words, self._results, words, results
+        if sum(part.nbytes for part in parts) <= self._max_bytes:
+            self._words = pa.concat_arrays([self._words, words])
+            self._results = pa.concat_arrays([self._results, results])
 
 
 def encode_each(texts: pa.StringArray, encode: Encode) -> pa.ListArray:

@@ -19,7 +19,7 @@ T = TypeVar("T")
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 6 << 20
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 256
 
 
@@ -48,8 +48,18 @@ class PerWorker(Generic[T]):
         return held["value"]
 
 
+def release_free_memory() -> None:
+    """Give back what earlier batches freed, and have Arrow share one heap with numpy from now on.
+
+    Workers outlive their stages. With two heaps, each would stay as large as it has ever been.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def chunks(texts: pa.Array) -> Iterator[pa.StringArray]:
     """Runs of whole texts of a few megabytes, however large the session makes its batches."""
+    release_free_memory()
     sizes = pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES
     for rows in bounded_slices(sizes, _CHUNK_BYTES):
         yield texts[rows].cast(pa.string())
