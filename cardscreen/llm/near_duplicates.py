@@ -69,10 +69,8 @@ def drop_near_duplicates(
     findings = materialize(linked.selectExpr("key", "key <=> leader AS leads").distinct())
 
     def keep_leaders(rows: DataFrame) -> DataFrame:
-        # Rows without links each get a number of their own, so that none displaces another.
-        alone = F.when(F.isnull("leads"), F.monotonically_increasing_id())
-        staying = rows.where("leads IS NOT FALSE").withColumn("alone", alone)
-        return first_per_key(staying, ["key", "alone"], "CAST(row AS STRING)")
+        leaders = first_per_key(rows.where("leads"), ["key"], "CAST(row AS STRING)")
+        return leaders.union(rows.where("leads IS NULL"))
 
     return revise(docs, findings, keep_leaders)
 

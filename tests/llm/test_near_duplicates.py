@@ -105,3 +105,10 @@ def test_of_repeated_rows_one_stays_with_all_its_columns(spark):
 
 def test_no_rows_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
+
+
+def test_a_repeated_task_sends_every_kept_row_the_same_way(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d")], "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    assert kept._jdf.queryExecution().optimizedPlan().deterministic()
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
