@@ -8,7 +8,7 @@ and whose texts, in order, make up the whole.
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,11 +22,12 @@ from cardscreen.llm.documents import text_of
 from cardscreen.llm.workers import prepare_session
 
 _PART_FIELDS = (
-    "part struct<block: long, piece: int>, text string,"
+    "part struct<block: long, piece: int>, whole boolean, text string,"
     " loss_spans array<struct<start: long, end: long>>, n_turns long, n_escaped long"
 )
-_DIGEST_FIELDS = (
-    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGEST_FIELD = (
+    "digest struct<n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary,"
+    " formatted_chars: long>"
 )
 _LAST_BLOCK = 2**63 - 1
 _BATCH_ROWS = 2048
@@ -53,8 +54,9 @@ class ChatFormat:
 def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) in the order of ``turn``.
 
-    Returns ``conv_id``, ``part`` (a struct that orders a conversation's rows), ``text``,
-    ``loss_spans`` (code points of ``text``, end exclusive), ``n_turns`` and ``n_escaped``.
+    Returns ``conv_id``, ``part`` (a struct that orders a conversation's rows), ``whole`` (the row
+    is known to be its conversation's only one), ``text``, ``loss_spans`` (code points of ``text``,
+    end exclusive), ``n_turns`` and ``n_escaped``.
 
     A null role or text is empty, and a long text stays in one piece. Null turns come last, ties go
     by role and then text, and a repeated row is a turn each time. Rows without ``conv_id`` form one
@@ -65,16 +67,24 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> D
     rows = turns.select(
         "conv_id", block, "turn", text_of("role").alias("role"), text_of().alias("text")
     )
+    # A row of nulls, which sorts first, tells block 0 that its conversation has other blocks.
+    notices = rows.where("block != 0").selectExpr("conv_id", "0L AS block").distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     rows = rows.repartition("conv_id", "block").sortWithinPartitions(rows.columns).drop("turn")
     layout = StructType([rows.schema["conv_id"], *StructType.fromDDL(_PART_FIELDS)])
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for (conv_id, block), group in groupby(_tuples(batches), key=itemgetter(0, 1)):
             said = (Turn(*row[2:]) for row in group)
-            for piece, part in enumerate(_runs(said, chat.part_turns, chat.part_chars)):
+            first = next(said)
+            is_notice = first.text is None
+            said = said if is_notice else chain([first], said)
+            parts = chain(_runs(said, chat.part_turns, chat.part_chars), [None])
+            for piece, (part, following) in enumerate(pairwise(parts)):
+                whole = (block, piece) == (0, 0) and following is None and not is_notice
                 text, parsed, n_escaped = chat.template.render(part)
                 mask = [(p.start, p.end) for p in parsed if p.turn.role in chat.trained_roles]
-                yield conv_id, (block, piece), text, mask, len(part), n_escaped
+                yield conv_id, (block, piece), whole, text, mask, len(part), n_escaped
 
     return rows.mapInArrow(lambda batches: _batches(render(batches), layout), layout)
 
@@ -84,21 +94,40 @@ def conversation_digests(parts: DataFrame, chat: ChatFormat = ChatFormat()) -> D
 
     Returns per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text followed by a line
     break; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and
-    ``formatted_chars``. SHA-256 is sequential, so one task streams all parts of a conversation, but
-    holds only one batch of them at a time.
+    ``formatted_chars``.
+
+    A whole conversation is digested where it lies, so its text is not shuffled again. SHA-256 is
+    sequential, so one task streams the parts of any other, holding one batch of them at a time.
     """
-    rows = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    rows = rows.select("conv_id", "text", "loss_spans")
-    layout = StructType([rows.schema["conv_id"], *StructType.fromDDL(_DIGEST_FIELDS)])
+    rows = _digest_whole_rows(parts, chat.template)
+    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
+    layout = StructType([rows.schema["conv_id"], *StructType.fromDDL(_DIGEST_FIELD)])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, group in groupby(_tuples(batches), key=itemgetter(0)):
-            yield conv_id, *_digest((row[1:] for row in group), chat.template)
+        for (conv_id, digest), group in groupby(_tuples(batches), key=itemgetter(0, 3)):
+            yield conv_id, digest or _digest((row[1:3] for row in group), chat.template)
+
+    found = rows.mapInArrow(lambda batches: _batches(digests(batches), layout), layout)
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return found.select("conv_id", "digest.*").withColumns(in_hex)
+
+
+def _digest_whole_rows(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The parts, of which the whole ones have a ``digest`` in place of their text and mask."""
+    rows = parts.select("conv_id", "part", "text", "loss_spans", "whole")
+    layout = StructType([*rows.drop("whole").schema, *StructType.fromDDL(_DIGEST_FIELD)])
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, part, text, loss_spans, whole in _tuples(batches):
+            if whole:
+                yield conv_id, None, None, None, _digest([(text, loss_spans)], template)
+            else:
+                yield conv_id, part, text, loss_spans, None
 
-    return rows.mapInArrow(lambda batches: _batches(digests(batches), layout), layout)
+    return rows.mapInArrow(lambda batches: _batches(digested(batches), layout), layout)
 
 
-def _digest(parts: Iterable[tuple[str, list[dict]]], template: ChatTemplate) -> tuple:
+def _digest(parts: Iterable[tuple[str, list[dict]]], template: ChatTemplate) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for text, loss_spans in parts:
@@ -110,7 +139,13 @@ def _digest(parts: Iterable[tuple[str, list[dict]]], template: ChatTemplate) ->
             trained = template.unescape(text[span["start"] : span["end"]])
             of_loss.update(trained.encode())
             loss_chars += len(trained)
-    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": of_turns.digest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": of_loss.digest(),
+        "formatted_chars": formatted_chars,
+    }
 
 
 def _runs(rows: Iterable[tuple], max_rows: int, max_chars: int) -> Iterator[list]:

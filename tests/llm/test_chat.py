@@ -71,5 +71,13 @@ def test_digests_equal_those_of_the_source_however_it_is_parted(spark, chat):
     assert max(tuples(parts, "n_turns")) <= (chat.part_turns,)
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 1, 2], 2: [0, 1, 3], 3: [0, None], 4: [-3, 0], 5: [0] * 4, None: [0, 9]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    parts = format_conversations(frame(spark, TURNS, rows), ChatFormat(part_turns=3)).collect()
+    assert [(part.conv_id, part.n_turns) for part in parts if part.whole] == [(1, 3)]
+    assert sum(part.n_turns for part in parts) == len(rows)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(format_conversations(frame(spark, TURNS, []))).isEmpty()
