@@ -23,13 +23,13 @@ from cardscreen.session import SHUFFLE_PARTITIONS, session_settings
 from cardscreen.storage.scratch import materialize
 
 SLICE = "slice_no"
+UNSLICED = -1
 GROUP_ROWS_SETTING = "spark.cardscreen.maxGroupRows"
 
 # Below the first size, splitting costs more than it saves; above the second, a task would spill.
 _SMALLEST_GROUP_LIMIT = 50_000
 _LARGEST_GROUP_LIMIT = 4_000_000
 _SMALL_BATCH_TASK_ROWS = 4_000
-_UNSLICED = -1
 
 
 def group_row_limit(spark: SparkSession, total_rows: int = 0) -> int:
@@ -102,11 +102,11 @@ class Timelines:
         may_be_hot = max_rows > group_row_limit(rows.sparkSession)
         split = split_hot_keys(rows, key) if may_be_hot else None
         if split is None:
-            return cls(rows.withColumn(SLICE, F.lit(_UNSLICED)), key, order, slices=0)
+            return cls(rows.withColumn(SLICE, F.lit(UNSLICED)), key, order, slices=0)
         ranges = split.hot.repartitionByRange(split.hot_tasks, *key, *order)
         # Range bounds come from a sample, so the numbering is stored to make all readers agree.
         slices = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        whole = split.ordinary.withColumn(SLICE, F.lit(_UNSLICED))
+        whole = split.ordinary.withColumn(SLICE, F.lit(UNSLICED))
         return cls(whole.unionByName(slices), key, order, slices=split.hot_tasks)
 
     @property
@@ -122,7 +122,7 @@ class Timelines:
     @property
     def hot_rows(self) -> DataFrame:
         """The rows of the keys that were cut."""
-        return self.rows.where(F.col(SLICE) != _UNSLICED)
+        return self.rows.where(F.col(SLICE) != UNSLICED)
 
     @property
     def earlier_slices(self) -> WindowSpec:
@@ -134,7 +134,7 @@ class Timelines:
         """The keys that are whole and, if there are any, those that were cut."""
         if not self.sliced:
             return [self]
-        whole = replace(self, rows=self.rows.where(F.col(SLICE) == _UNSLICED), slices=0)
+        whole = replace(self, rows=self.rows.where(F.col(SLICE) == UNSLICED), slices=0)
         return [whole, replace(self, rows=self.hot_rows)]
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timelines:

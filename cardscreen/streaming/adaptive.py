@@ -1,56 +1,32 @@
 """Screening with limits that every accepted payment updates at once.
 
-Each card is one entry of Spark's state store, so a batch reads and writes only the cards it names.
-Here each verdict changes the next payment's limit as well as its position, so the payments that one
-card makes within one batch are judged in one task.
+Each card's state is a row of a keyed table. A batch picks out the rows of the cards that it names
+and writes only those anew. It is judged by an operator that splits a hot card over many tasks.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import partial
-from operator import itemgetter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField
 
-from cardscreen.config import AMOUNT_TOLERANCE, DEFAULT_RULES, LOW_SCORE, OK, OVER_UCL, SPEED, Rules
+from cardscreen.config import DEFAULT_RULES, Rules
 from cardscreen.functions.rules import status_of
-from cardscreen.functions.times import epoch_seconds
-from cardscreen.operators.keyed import lookup
-from cardscreen.operators.limits import recent_genuine
-from cardscreen.operators.positions import speed_between
-from cardscreen.schemas import DOUBLE, INT, LONG, TEXT, schema
+from cardscreen.operators.keyed import last_write_wins, with_keys_of
+from cardscreen.operators.messages import decode_messages
+from cardscreen.operators.moving_limits import (
+    CARDS,
+    VERDICTS,
+    follow_limits,
+    located_payments,
+    starting_cards,
+)
+from cardscreen.operators.timelines import SLICE, Timelines, sized_for_batch
+from cardscreen.schemas import TEXT, schema
+from cardscreen.sources.topic import with_arrival
+from cardscreen.storage.logs import BatchLog, UpsertLog
+from cardscreen.storage.scratch import clear_scratch, materialize
 from cardscreen.storage.tables import Table
 from cardscreen.streaming.consumer import Consumer, RunningJob
 
-_JOB = "adaptive_screening"
-
-# Kinds of event, in the order in which they are applied within a batch.
-_PROFILE, _PAST_PAYMENT, _MESSAGE = range(3)
-
-_EVENT = schema(
-    kind=INT,
-    arrival=LONG,
-    msg_partition=INT,
-    seq=LONG,
-    amount=DOUBLE,
-    second=LONG,
-    lat=DOUBLE,
-    lon=DOUBLE,
-    score=INT,
-)
-_EVENTS = schema(card_id=TEXT, event=_EVENT)
-_VERDICT = schema(seq=LONG, card_id=TEXT, ucl=DOUBLE, reason=TEXT)
-_CARD = schema(
-    score=INT,
-    ucl=DOUBLE,
-    position=schema(second=LONG, lat=DOUBLE, lon=DOUBLE),
-    recent=ArrayType(schema(second=LONG, amount=DOUBLE, copies=LONG)),
-)
+_JOB = "adaptive_limits"
 
 
 def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> RunningJob:
@@ -59,116 +35,44 @@ def adaptive_screening(consumer: Consumer, rules: Rules = DEFAULT_RULES) -> Runn
     The job starts from the profiles, latest genuine ledger rows and postcodes of its first start,
     and keeps to those. It changes no other table, so it can run next to the regular screening.
     """
-    warehouse = consumer.warehouse
+    warehouse, cards = consumer.warehouse, saved_cards(consumer)
     spark, places = warehouse.spark, warehouse.postcodes
     warehouse.require_screening_tables()
     postcodes = Table(spark, consumer.path(_JOB, "postcodes"), places.layout)
-    seeds = Table(spark, consumer.path(_JOB, "seeds"), _EVENTS)
-    if seeds.current() is None:
-        cards = lookup(warehouse.profiles(), postcodes.replace(places.read()), "postcode")
-        past = _events(recent_genuine(warehouse.whole_ledger(), rules.recent_n), _PAST_PAYMENT)
-        seeds.replace(_events(cards, _PROFILE).union(past))
-
-    payments = consumer.payments("msg_partition", "arrived_at")
-    if not consumer.topic.seq_spans_partitions:
-        payments = payments.withColumn("arrival", F.unix_micros("arrived_at"))
-    events = _events(lookup(payments, postcodes.read(), "postcode"), _MESSAGE)
-    events = events.union(spark.readStream.schema(_EVENTS).parquet(seeds.current().path))
-    judged = events.groupBy("card_id").applyInPandasWithState(
-        partial(_update_card, rules=rules),
-        outputStructType=schema(verdict=_VERDICT),
-        stateStructType=_CARD,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    verdicts = judged.select("verdict.*").withColumn("status", status_of(F.col("reason")))
-    return consumer.append(_JOB, verdicts)
-
-
-def _events(rows: DataFrame, kind: int) -> DataFrame:
-    """Rows as events without nulls. They are one struct, as Spark converts each column per card."""
-    rows = rows.withColumns({"kind": F.lit(kind), "second": epoch_seconds("transaction_dt")})
-
-    def value(wanted: StructField) -> str:
-        given = wanted.name if wanted.name in rows.columns else "NULL"
-        missing = "double('NaN')" if wanted.dataType == DOUBLE else "0"
-        typed = f"CAST(coalesce({given}, {missing}) AS {wanted.dataType.simpleString()})"
-        return f"{typed} AS {wanted.name}"
-
-    return rows.selectExpr("card_id", f"struct({', '.join(map(value, _EVENT))}) AS event")
-
-
-@dataclass
-class _Card:
-    """Payments that tie on time and amount share an entry of ``recent``, which bounds its size."""
-
-    score: int = 0
-    ucl: float = 0.0
-    position: tuple = (0, math.nan, math.nan)
-    recent: list = field(default_factory=list)
-
-    def judge(self, payment: dict, rules: Rules) -> str:
-        """Try the rules in order. Only a genuine payment changes the card."""
-        if self.score < rules.min_score:
-            return LOW_SCORE
-        if payment["amount"] - self.ucl > AMOUNT_TOLERANCE:
-            return OVER_UCL
-        if speed_between(self.position, _position(payment)) > rules.max_speed:
-            return SPEED
-        self.position = _position(payment)
-        self.remember(payment, rules)
-        return OK
-
-    def remember(self, payment: dict, rules: Rules) -> None:
-        """Let a genuine payment compete for a place among the recent ones."""
-        # A missing amount ranks last in its second, and takes a place without affecting the limit.
-        entry = payment["second"], -math.inf if math.isnan(payment["amount"]) else payment["amount"]
-        pool = {(second, amount): copies for second, amount, copies in self.recent}
-        pool[entry] = pool.get(entry, 0) + 1
-
-        self.recent, ahead = [], 0
-        for (second, amount), copies in sorted(pool.items(), reverse=True):
-            if ahead < rules.recent_n:
-                self.recent.append((second, amount, copies))
-            ahead += copies
-        amounts = [(amount, copies) for _, amount, copies in self.recent if amount > -math.inf]
-        self.ucl = _control_limit(amounts, rules.sigmas) if amounts else 0.0
-
-
-_position = itemgetter("second", "lat", "lon")
-
-
-def _control_limit(amounts: list[tuple[float, int]], sigmas: float) -> float:
-    count = sum(copies for _, copies in amounts)
-    # Measuring from one of the amounts keeps the result exact when all are equal.
-    base = amounts[0][0]
-    mean = base + sum((amount - base) * copies for amount, copies in amounts) / count
-    spread = math.hypot(*[(amount - mean) * math.sqrt(copies) for amount, copies in amounts])
-    return mean + sigmas * spread / math.sqrt(count)
-
-
-def _in_order(chunks: Iterator[pd.DataFrame]) -> list[dict]:
-    """A card's events by arrival, which within one partition never goes back."""
-    events = sorted((event for chunk in chunks for event in chunk["event"]), key=itemgetter("seq"))
-    reached: dict[int, int] = {}
-    for event in events:
-        partition = event["msg_partition"]
-        event["arrival"] = reached[partition] = max(event["arrival"], reached.get(partition, 0))
-    return sorted(events, key=itemgetter("kind", "arrival"))
-
-
-def _update_card(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, rules: Rules
-) -> Iterator[pd.DataFrame]:
-    card, verdicts = _Card(*state.get) if state.exists else _Card(), []
-    for event in _in_order(chunks):
-        if event["kind"] == _PROFILE:
-            card.score, card.position = event["score"], _position(event)
-        elif event["kind"] == _PAST_PAYMENT:
-            card.remember(event, rules)
-        else:
-            applied = {"seq": event["seq"], "card_id": key[0], "ucl": card.ucl}
-            verdicts.append(applied | {"reason": card.judge(event, rules)})
-    state.update(tuple(vars(card).values()))
-    if verdicts:
-        yield pd.DataFrame({"verdict": verdicts})
+    if cards.current() is None:
+        tables = warehouse.profiles(), warehouse.whole_ledger(), postcodes.replace(places.read())
+        cards.append(starting_cards(*tables, rules), note="start")
+    verdicts = BatchLog(spark, consumer.path(_JOB, "output"), schema(VERDICTS, status=TEXT))
+    store_verdicts, store_cards = verdicts.sink(), cards.sink()
+
+    def screen(messages: DataFrame, batch_id: int) -> None:
+        payments = decode_messages(with_arrival(messages, consumer.topic), "arrival")
+        payments = located_payments(payments, postcodes.read(), "arrival").persist()
+        try:
+            steps = _judge(payments, cards, rules)
+            judged = steps.where(F.isnotnull("seq"))
+            # Verdicts go first: a batch repeated after a crash must find the cards as they were.
+            store_verdicts(judged.withColumn("status", status_of(F.col("reason"))), batch_id)
+            left = last_write_wins(steps.where(F.isnull("seq")), ["card_id"], SLICE)
+            store_cards(left.select(*CARDS.names), batch_id)
+        finally:
+            payments.unpersist()
+            clear_scratch(messages.sparkSession)
+
+    query = consumer.start(_JOB, consumer.topic.stream(), screen, "append")
+    return RunningJob(query, verdicts.contents)
+
+
+def saved_cards(consumer: Consumer) -> UpsertLog:
+    """Each card's score, position and recent payments, as this consumer's job has left them."""
+    return UpsertLog(consumer.warehouse.spark, consumer.path(_JOB, "cards"), CARDS, ["card_id"])
+
+
+def _judge(payments: DataFrame, cards: UpsertLog, rules: Rules) -> DataFrame:
+    n_rows = payments.count()
+    named = with_keys_of(cards.read(), payments, ["card_id"], n_rows)
+    current = last_write_wins(named, ["card_id"], "batch_no").drop("batch_no")
+    timelines = Timelines.of(payments, ["card_id"], ["arrival", "seq"], n_rows)
+    steps = follow_limits(timelines, current, rules)
+    with sized_for_batch(payments.sparkSession, n_rows):
+        return materialize(steps)

@@ -21,7 +21,7 @@ from cardscreen.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from cardscreen.storage.scratch import materialize
 from cardscreen.storage.warehouse import Warehouse
 from cardscreen.streaming import activity, feed
-from cardscreen.streaming.adaptive import adaptive_screening
+from cardscreen.streaming.adaptive import adaptive_screening, saved_cards
 from cardscreen.streaming.consumer import Consumer
 from cardscreen.streaming.model_scoring import model_scoring
 from cardscreen.streaming.screening import start_screening
@@ -328,10 +328,29 @@ def test_adaptive_screening_updates_only_the_state_of_named_cards(spark, bench):
     others = frame(spark, PROFILES, [profile(card_id=str(n)) for n in range(50)])
     merge_into_profiles(others, bench.warehouse, through=0)
     adaptive_screening(bench.send(payment(1))).final_result()
-    job = adaptive_screening(bench.send(payment(2), payment(3, card_id="7")))
-    job.final_result()
-    (state,) = job.query.lastProgress["stateOperators"]
-    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (51, 2)
+    consumer = bench.send(payment(2), payment(3, card_id="7"))
+    cards = saved_cards(consumer)
+    before = cards.last_batch_no()
+    adaptive_screening(consumer).final_result()
+    assert cards.contents().count() == 51
+    assert tuples(cards.read(after=before), "card_id") == [("7",), ("c",)]
+
+
+def test_adaptive_limits_survive_a_crash_between_their_two_writes(spark, bench, monkeypatch):
+    bench.store_profile()
+    bench.warehouse.upsert_ledger(frame(spark, LEDGER, [payment(0, amount=300.0)]))
+    adaptive_screening(bench.send(payment(1, amount=900))).final_result()
+    consumer = bench.send(payment(2, amount=100))
+
+    def crash(*arguments):
+        raise OSError("the store is gone")
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="the store is gone"):
+        broken.setattr(type(saved_cards(consumer)), "_write", crash)
+        adaptive_screening(consumer).final_result()
+    verdicts = adaptive_screening(bench.send(payment(3, amount=499))).final_result()
+    assert by_seq(verdicts, "reason") == ["OVER_UCL", "OK", "OK"]
+    assert by_seq(verdicts, "ucl") == pytest.approx([300, 300, 500])
 
 
 def test_adaptive_limits_resume_with_their_recent_payments(spark, bench):
