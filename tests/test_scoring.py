@@ -135,3 +135,11 @@ def test_the_weekly_replay_is_the_same_with_hot_cards_split(spark, dirty_folder,
     assert max(tuples(verdicts.groupBy("card_id", "week_start").count(), "count"))[0] > 12
     verdicts, expected = verdicts.toArrow(), brute_force.weekly_verdicts(dirty_folder)
     assert_same_rows(verdicts, pa.Table.from_pylist(expected, verdicts.schema))
+
+
+def test_adaptive_limits_are_the_same_with_hot_cards_split(spark, dirty_folder, small_groups):
+    verdicts = stream_adaptive_limits(spark, dirty_folder)
+    # The topic arrives in three batches, so at least one has more of this card than a task takes.
+    assert max(tuples(verdicts.groupBy("card_id").count(), "count"))[0] > 3 * small_groups
+    verdicts, expected = verdicts.toArrow(), brute_force.adaptive_verdicts(dirty_folder)
+    assert_same_rows(verdicts, pa.Table.from_pylist(expected, verdicts.schema))
