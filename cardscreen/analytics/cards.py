@@ -9,6 +9,7 @@ from cardscreen.functions.numbers import total
 from cardscreen.functions.rules import is_fraud, is_genuine, is_labelled, too_fast
 from cardscreen.functions.times import (
     DAY,
+    HOUR,
     MINUTE,
     elapsed_seconds,
     epoch_seconds,
@@ -64,7 +65,7 @@ def duplicate_charges(ledger: DataFrame, within_seconds: int = 2 * MINUTE) -> Da
     charges = charges.select(*LEDGER_KEY, "amount", epoch_seconds("transaction_dt").alias("second"))
     alike = Window.partitionBy("card_id", "pos_id", "amount", "block").orderBy("second")
     return (
-        in_blocks(charges, lookback=within_seconds, block_seconds=max(DAY, within_seconds))
+        in_blocks(charges, lookback=within_seconds, block_seconds=max(HOUR, within_seconds))
         .withColumn("previous_dt", F.lag("transaction_dt").over(alike))
         .withColumn("seconds", elapsed_seconds("previous_dt", "transaction_dt"))
         .where(~F.col("borrowed") & (F.col("seconds") <= within_seconds))
