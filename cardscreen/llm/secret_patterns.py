@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 CANDIDATE = (
     "struct<start: long, rank: int, end: long, kind: string, fingerprint: binary,"
-    " looks_live: boolean>"
+    " looks_live: boolean, match_start: long>"
 )
 _CANDIDATE_TYPE = pa.struct(
     {
@@ -23,6 +23,7 @@ _CANDIDATE_TYPE = pa.struct(
         "kind": pa.string(),
         "fingerprint": pa.binary(),
         "looks_live": pa.bool_(),
+        "match_start": pa.int64(),
     }
 )
 
@@ -80,7 +81,8 @@ def looks_live(value: str) -> bool:
 def find_candidates(texts: pa.StringArray, patterns: Sequence[SecretPattern]) -> pa.ListArray:
     """Each text's matches as ``CANDIDATE`` structs, leftmost and without overlap within a kind.
 
-    Values leave only as a ``fingerprint``. ``rank`` is the pattern's place in the list.
+    Values leave only as a ``fingerprint``. ``rank`` is the pattern's place in the list. ``start``
+    and ``end`` are the value's; ``match_start`` takes in what leads up to it, such as a keyword.
     """
     found: list[list[tuple]] = [[] for _ in range(len(texts))]
     for rank, pattern in enumerate(patterns):
@@ -92,5 +94,6 @@ def find_candidates(texts: pa.StringArray, patterns: Sequence[SecretPattern]) ->
                 if len(value := match[group]) >= pattern.min_length:
                     place = match.start(group), rank, match.end(group)
                     fingerprint = hashlib.sha256(value.encode()).digest()[:16]
-                    found[row].append((*place, pattern.kind, fingerprint, looks_live(value)))
+                    traits = pattern.kind, fingerprint, looks_live(value)
+                    found[row].append((*place, *traits, match.start()))
     return pa.array(found, pa.list_(_CANDIDATE_TYPE))

@@ -71,7 +71,7 @@ def test_the_longest_site_rule_decides(spark, medium_folder):
 def test_basic_secrets_are_those_of_their_patterns(spark, medium_folder, texts):
     def spans(text: str) -> list[str]:
         matches = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span())
             for kind, (pattern, least) in BASIC_SECRETS.items()
             for match in re.finditer(pattern, text)
             if len(match.groups()[-1]) >= least

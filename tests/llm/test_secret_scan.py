@@ -1,7 +1,9 @@
 """Secret scans on hand-worked texts. Every credential here is made up for the test."""
 
 from collections import Counter
+from hashlib import sha256
 
+from cardscreen.llm.queries import secret_report
 from cardscreen.llm.secret_scan import SecretScan, find_secrets, redact_secrets
 from tests.building import frame, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, odd_documents, with_clashing_columns
@@ -36,6 +38,16 @@ def test_spans_are_in_code_points_and_follow_the_patterns(spark):
     assert secrets_by_id(found, "kind", "start", "end") == list(cases.values())
 
 
+def test_the_report_gives_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{HEX}"': "assign:2:35,hex:11:35",
+        f"{HEX}apikey:{ACCESS}": "hex:0:25,assign:24:51,access:31:51",
+    }
+    documents(spark, cases).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(secret_report(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == [(spans, sha256(spans.encode()).hexdigest()) for spans in cases.values()]
+
+
 def owned(spark):
     rows = [
         *((f"manual {i}: {ACCESS} {SERVICE}", f"owner {i % 10}") for i in range(30)),
