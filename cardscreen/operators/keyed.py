@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MOST_BROADCAST_KEYS = 2_000_000
+_SIEVE_WORDS = 1 << 20
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
@@ -32,6 +33,13 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return changes.selectExpr(stored.columns).unionByName(kept)
 
 
+def sieve_terms(key: Sequence[str]) -> tuple[str, str]:
+    """SQL for the word that a key has in a bitmap of bounded size, and for its three bits there."""
+    digest = f"xxhash64({', '.join(key)})"
+    bits = [f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48)]
+    return f"({digest} & {_SIEVE_WORDS - 1})", f"({' | '.join(bits)})"
+
+
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, among which one key may be very common, to a ``table`` of that key.
 
