@@ -40,6 +40,26 @@ def sieve_terms(key: Sequence[str]) -> tuple[str, str]:
     return f"({digest} & {_SIEVE_WORDS - 1})", f"({' | '.join(bits)})"
 
 
+def sieve(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``keys``, and the others. Neither part is shuffled.
+
+    Only a bitmap of the keys is broadcast. Beyond some ten million keys it fills up, and ever more
+    rows fall into the first part.
+    """
+    word, bits = sieve_terms(key)
+    typed = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+    bitmap = typed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = rows.join(F.broadcast(bitmap), F.expr(f"_word = {word}"), "left")
+    likely = F.expr(f"(coalesce(_bits, 0) & {bits}) = {bits}")
+    return marked.where(likely).drop("_word", "_bits"), marked.where(~likely).drop("_word", "_bits")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An anti join that shuffles little more than its matches. Both sides are read repeatedly."""
+    likely, others = sieve(rows, keys, key)
+    return others.unionByName(likely.join(keys, list(key), "left_anti"))
+
+
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, among which one key may be very common, to a ``table`` of that key.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.operators.history import ledger_rows, quarantined_rows, rejected_rows, stage_files
-from cardscreen.operators.keyed import lookup
+from cardscreen.operators.keyed import lookup, sieve
 from cardscreen.schemas import LEDGER_KEY
 from cardscreen.session import run_together
 from cardscreen.storage.scratch import materialize
@@ -69,8 +69,12 @@ def load_history_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         "IF(previous IS NULL, 'INSERTED', 'REPLACED') AS origin",
         "previous.status AS previous_status",
     )
-    after, touched = warehouse.whole_ledger(), in_months(months)
-    labelled = after.where(touched).join(origins, LEDGER_KEY, "left")
+    return with_origins(warehouse.whole_ledger(), origins)
+
+
+def with_origins(ledger: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add ``origin`` and ``previous_status``, given those of the ``delivered`` keys."""
+    likely, others = sieve(ledger, delivered, LEDGER_KEY)
+    labelled = materialize(likely.join(delivered, LEDGER_KEY, "left"))
     origin = F.expr("coalesce(origin, IF(seq IS NULL, 'HISTORY', 'STREAM'))")
-    everything = labelled.unionByName(after.where(~touched), allowMissingColumns=True)
-    return everything.withColumn("origin", origin)
+    return labelled.unionByName(others, allowMissingColumns=True).withColumn("origin", origin)

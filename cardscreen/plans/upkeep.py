@@ -3,12 +3,13 @@
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.config import DEFAULT_RULES, Rules
+from cardscreen.functions.rules import is_genuine
 from cardscreen.functions.times import start_of
-from cardscreen.operators.keyed import upsert
+from cardscreen.operators.keyed import sieve, upsert, without_keys
 from cardscreen.operators.limits import recent_genuine
 from cardscreen.schemas import LEDGER_KEY, schema
 from cardscreen.session import run_together
@@ -40,19 +41,20 @@ def archive_ledger(
     stored_through = batches_included(warehouse.ledger_table.current())
     whole, live = warehouse.whole_ledger(stored_through), warehouse.ledger_table.read()
     is_old = (F.col("month") < keep_from) & (F.col("transaction_dt") < start_of(keep_from))
-    needed = materialize(recent_genuine(whole, rules.recent_n).where(is_old).select(whole.columns))
+    needed = materialize(_needed_old_rows(whole, is_old, rules))
     staying = needed.unionByName(whole.where(~is_old))
 
-    leaving = live.where(is_old).join(needed, LEDGER_KEY, "left_anti")
+    leaving = without_keys(live.where(is_old), needed, LEDGER_KEY)
     months = set(months_of(leaving))
     if archived := list(warehouse.archive.month_folders()):
-        in_both = staying.where(in_months(archived))
-        in_both = materialize(in_both.join(warehouse.archive.read(), LEDGER_KEY, "left_semi"))
+        overlapping = materialize(staying.where(in_months(archived)))
+        copies, _ = sieve(warehouse.archive.read(), overlapping, LEDGER_KEY)
+        in_both = materialize(overlapping.join(copies, LEDGER_KEY, "left_semi"))
         if returning := months_of(in_both):
             warehouse.rewrite_ledger(returning, upsert(live, in_both, LEDGER_KEY))
             months.update(returning)
     if months:
-        unneeded = whole.where(is_old & in_months(months)).join(needed, LEDGER_KEY, "left_anti")
+        unneeded = without_keys(whole.where(is_old & in_months(months)), needed, LEDGER_KEY)
         warehouse.archive.replace_months(unneeded, even_if_empty=months)
         warehouse.rewrite_ledger(sorted(months), staying)
 
@@ -60,6 +62,14 @@ def archive_ledger(
     return live.unionByName(warehouse.archive.read().withColumn("tier", F.lit("ARCHIVE")))
 
 
+def _needed_old_rows(ledger: DataFrame, is_old: Column, rules: Rules) -> DataFrame:
+    """The old rows that a limit depends on. Cards with enough newer rows need no ranking."""
+    by_card = ledger.where(is_genuine()).groupBy("card_id")
+    short = by_card.agg(F.count_if(~is_old).alias("newer")).where(F.col("newer") < rules.recent_n)
+    rows, _ = sieve(ledger, materialize(short), ["card_id"])
+    return recent_genuine(rows, rules.recent_n).where(is_old).select(ledger.columns)
+
+
 def superseded_folders(warehouse: Warehouse) -> Iterator[str]:
     """The folders, of all tables in the warehouse, that a retention policy may expire."""
     spark = warehouse.spark

@@ -10,7 +10,7 @@ from cardscreen.operators.keyed import lookup, upsert
 from cardscreen.operators.profiles import build_profiles
 from cardscreen.operators.scoring import score_payments
 from cardscreen.plans.end_to_end import load_warehouse
-from cardscreen.plans.ledger import load_history_files
+from cardscreen.plans.ledger import load_history_files, with_origins
 from cardscreen.plans.profiles import refresh_profiles
 from cardscreen.plans.screening import backfill
 from cardscreen.plans.upkeep import archive_ledger, compact
@@ -47,13 +47,14 @@ def apply_reviewed_files(
     archive_ledger(warehouse, archive_before)
     start_screening(consumer).awaitTermination()
 
-    origins = load_history_files(data.delivered_lines(), warehouse)
+    trace = ["origin", "previous_status"]
+    origins = load_history_files(data.delivered_lines(), warehouse).select(*LEDGER_KEY, *trace)
+    delivered = origins.where("origin IN ('INSERTED', 'REPLACED')")
     profiles = refresh_profiles(warehouse).selectExpr(
         "card_id", "ucl", "postcode AS last_postcode", "transaction_dt AS last_dt"
     )
-    tiers = archive_ledger(warehouse, archive_before).select(*LEDGER_KEY, "tier", *LEDGER_VALUES)
-    traced = tiers.join(origins.select(*LEDGER_KEY, "origin", "previous_status"), LEDGER_KEY)
-    return lookup(traced, profiles, "card_id")
+    traced = with_origins(archive_ledger(warehouse, archive_before), materialize(delivered))
+    return lookup(traced.select(*LEDGER_KEY, "tier", *LEDGER_VALUES, *trace), profiles, "card_id")
 
 
 def rule_precision(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """How much the jobs move between tasks once their tables are too large to be broadcast."""
 
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from cardscreen import schemas
+from cardscreen.operators import keyed
+from cardscreen.plans.upkeep import archive_ledger
 from cardscreen.storage.warehouse import Warehouse
 from tests.building import frame, payment, tuples
 
@@ -36,6 +39,19 @@ def streamed(loaded) -> Warehouse:
     return loaded
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every query that is written to files from now on."""
+    queries, start = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        queries.append(rows)
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return queries
+
+
 def exchanges(rows: DataFrame, kind: str = "Exchange") -> list:
     """Run a query and give the nodes of its plan that move rows."""
 
@@ -62,3 +78,17 @@ def test_the_ledger_view_does_not_shuffle_a_month_for_a_late_verdict(streamed):
     ledger = streamed.spark.table(streamed.name("ledger"))
     assert sum(shuffled(ledger)) < STORED / 10
     assert statuses(ledger) == ["FRAUD", *["GENUINE"] * (STORED - 1), "FRAUD"]
+
+
+def test_a_full_bitmap_removes_only_the_given_keys(session, monkeypatch):
+    monkeypatch.setattr(keyed, "_SIEVE_WORDS", 1)
+    rows = frame(session, "id long", [(key,) for key in [*range(100), 99, None]])
+    keys = frame(session, "id int", [(key,) for key in [*range(97), 0, None]])
+    assert tuples(keyed.without_keys(rows, keys, ["id"])) == [(97,), (98,), (99,), (99,), (None,)]
+
+
+def test_archived_rows_are_written_and_read_without_a_shuffle(loaded, written):
+    archive_ledger(loaded, date(2024, 2, 1))
+    whole = loaded.whole_ledger()
+    assert max(size for rows in [*written, whole] for size in shuffled(rows)) < STORED / 10
+    assert (loaded.archive.read().count(), whole.count()) == (STORED - 10, STORED)
