@@ -19,7 +19,7 @@ from cardscreen.sources.delimited import parse_lines, skip_headers
 from cardscreen.storage.scratch import materialize
 
 # The ledger's key with the time in front, where it settles most comparisons of a sort.
-_TIME_FIRST_KEY = ["transaction_dt", "card_id", "pos_id"]
+TIME_FIRST_KEY = ["transaction_dt", "card_id", "pos_id"]
 
 _REJECT_REASON = """
     CASE WHEN coalesce(card_id, '') = '' THEN 'NO_CARD'
@@ -51,7 +51,7 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
 
 def latest_per_payment(rows: DataFrame, *write_order: str) -> DataFrame:
     """The row written last for each card, terminal and time."""
-    return last_write_wins(rows, _TIME_FIRST_KEY, *write_order)
+    return last_write_wins(rows, TIME_FIRST_KEY, *write_order)
 
 
 def ledger_rows(staged: DataFrame) -> DataFrame:

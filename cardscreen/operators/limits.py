@@ -54,13 +54,14 @@ def rank_genuine(ledger: DataFrame) -> DataFrame:
     return spark.sql(ranking_sql("{ledger}", group_row_limit(spark)), ledger=ledger)
 
 
-def recent_genuine(ledger: DataFrame, recent_n: int) -> DataFrame:
+def recent_genuine(ledger: DataFrame, recent_n: int, *within: str) -> DataFrame:
     """Each card's genuine rows with a ``ranking`` of at most ``recent_n``, ties included.
 
     Spark cuts every task's rows to those ranks before the shuffle, so a hot card costs no more
-    than any other afterwards.
+    than any other afterwards. Rows that differ in a ``within`` column are ranked apart.
     """
-    ranking = F.expr(f"rank() OVER (PARTITION BY card_id ORDER BY {_NEWEST_FIRST})")
+    group = ", ".join(["card_id", *within])
+    ranking = F.expr(f"rank() OVER (PARTITION BY {group} ORDER BY {_NEWEST_FIRST})")
     ranked = ledger.where(is_genuine()).withColumn("ranking", ranking)
     return ranked.where(f"ranking <= {recent_n}")
 

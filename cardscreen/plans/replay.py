@@ -1,16 +1,14 @@
 """Screening stored messages as batch jobs, for disputes and what-if studies."""
 
-from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.config import DEFAULT_RULES, Rules
-from cardscreen.functions.rules import is_genuine
 from cardscreen.functions.times import utc_week
-from cardscreen.operators.history import latest_per_payment
-from cardscreen.operators.keyed import lookup, upsert
+from cardscreen.operators.history import TIME_FIRST_KEY, latest_per_payment
+from cardscreen.operators.keyed import lookup, sieve
 from cardscreen.operators.limits import latest_with_limit, recent_genuine
 from cardscreen.operators.messages import (
     decode_messages,
@@ -31,6 +29,9 @@ from cardscreen.storage.scratch import materialize, materialize_all
 from cardscreen.storage.warehouse import Warehouse
 
 _RULE_INPUTS = ["card_id", "score", "ucl", "postcode", "transaction_dt"]
+_LATEST_ONLY = ["pos_id", "member_id", "postcode"]
+
+_store = partial(materialize, compression="zstd")
 
 
 def score_messages(
@@ -71,11 +72,12 @@ def replay_with_weekly_refresh(
     still bear on a profile, and rebuilds only the cards that sent a message that week.
     """
     dated = messages.withColumn("week_start", utc_week("arrived_at"))
-    payments, ledger, postcodes, holder_scores = materialize_all(
-        decode_messages(dated, "week_start"),
-        ledger.select(*LEDGER_KEY, *LEDGER_VALUES),
-        postcodes,
-        lowest_scores(scores).join(members.select("member_id").distinct(), "member_id"),
+    holders = members.select("member_id").distinct()
+    payments, postcodes, holder_scores = run_together(
+        messages.sparkSession,
+        partial(_store, decode_messages(dated, "week_start"), partition_by="week_start"),
+        partial(_store, postcodes),
+        partial(_store, lowest_scores(scores).join(holders, "member_id")),
     )
 
     def rebuilt_from(rows: DataFrame) -> DataFrame:
@@ -83,36 +85,45 @@ def replay_with_weekly_refresh(
         candidates = lookup(latest_with_limit(rows, rules), holder_scores, "member_id", how="inner")
         return one_per_card(candidates).selectExpr(_RULE_INPUTS)
 
-    # For each key that a message writes, the last week in which one does.
-    writes = payments.groupBy(*LEDGER_KEY).agg(F.max("week_start").alias("last_written"))
-    writes, profiles = materialize_all(writes, rebuilt_from(ledger))
+    # Each row carries the week in which a message overwrites it, so the loop needs no upsert.
+    by_key = payments.groupBy(*TIME_FIRST_KEY)
+    first_writes = by_key.agg(F.min("week_start").alias("overwritten_in"))
+    writes = by_key.agg(F.collect_set("week_start").alias("weeks"))
+    next_write = F.expr("array_min(filter(weeks, week -> week > week_start))")
+    history = ledger.select(*LEDGER_KEY, *LEDGER_VALUES).join(first_writes, TIME_FIRST_KEY, "left")
+    working, rewritten = run_together(
+        messages.sparkSession,
+        partial(_store, _rows_that_matter(history, rules)),
+        partial(_store, writes.where(F.size("weeks") > 1)),
+    )
+    profiles = _store(rebuilt_from(working))
     weeks = sorted(row.week_start for row in payments.select("week_start").distinct().collect())
     if not weeks:
         return score_payments(payments, profiles, postcodes, rules)
 
-    working = ledger.join(writes, LEDGER_KEY, "left")
-    payments = materialize(lookup(payments, writes, *LEDGER_KEY), partition_by="week_start")
     scored = []
     for week in weeks:
         arrived = payments.where(F.col("week_start") == week)
-        verdicts, working = materialize_all(
-            score_payments(arrived, profiles, postcodes, rules),
-            _rows_that_matter(working, week, rules),
-        )
-        scored.append(verdicts.drop("last_written"))
+        verdicts = _store(score_payments(arrived, profiles, postcodes, rules))
+        scored.append(verdicts)
         if week != weeks[-1]:
-            working = upsert(working, latest_per_payment(verdicts, "seq"), LEDGER_KEY)
+            added = latest_per_payment(verdicts, "seq").join(rewritten, TIME_FIRST_KEY, "left")
+            added = added.withColumn("overwritten_in", next_write).select(working.columns)
+            kept = working.where(~F.col("overwritten_in").eqNullSafe(week))
+            working = _store(_rows_that_matter(kept.unionByName(added), rules))
             moved = move_positions(profiles, verdicts, "seq")
-            touched = lookup(working, verdicts.select("card_id").distinct(), "card_id", how="semi")
-            profiles = materialize(merge_profiles(moved, rebuilt_from(touched)))
+            # A silent card that passes the sieve is rebuilt to the profile that it already has.
+            touched, _ = sieve(working, verdicts, ["card_id"])
+            profiles = _store(merge_profiles(moved, rebuilt_from(touched)))
     return reduce(DataFrame.unionByName, scored)
 
 
-def _rows_that_matter(working: DataFrame, week: date, rules: Rules) -> DataFrame:
-    """The ledger rows that can bear on a profile from ``week`` on.
+def _rows_that_matter(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The ledger rows that can still bear on a profile, with only the values that can.
 
-    A genuine row behind ``recent_n`` others that nothing will overwrite can never be recent again.
+    A genuine row behind ``recent_n`` others that last as long as it does can never be recent. One
+    behind any such row can never be the latest, so only its time and amount count.
     """
-    may_change = (F.col("last_written") >= week).eqNullSafe(True)
-    settled = recent_genuine(working.where(~may_change), rules.recent_n).drop("ranking")
-    return settled.unionByName(working.where(may_change & is_genuine()))
+    recent = recent_genuine(rows, rules.recent_n, "overwritten_in")
+    details = {name: F.expr(f"IF(ranking = 1, {name}, NULL)") for name in _LATEST_ONLY}
+    return recent.withColumns(details).drop("ranking")

@@ -5,12 +5,14 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.operators import keyed
+from cardscreen.plans.replay import replay_with_weekly_refresh
 from cardscreen.plans.upkeep import archive_ledger
 from cardscreen.storage.warehouse import Warehouse
-from tests.building import frame, payment, tuples
+from tests.building import by_seq, frame, messages, payment, postcodes, tuples
 
 STORED = 300
 
@@ -92,3 +94,18 @@ def test_archived_rows_are_written_and_read_without_a_shuffle(loaded, written):
     whole = loaded.whole_ledger()
     assert max(size for rows in [*written, whole] for size in shuffled(rows)) < STORED / 10
     assert (loaded.archive.read().count(), whole.count()) == (STORED - 10, STORED)
+
+
+def test_a_weekly_refresh_shuffles_the_recent_rows_of_silent_cards_once(session, written):
+    silent = [payment(second, card_id=str(second // 10)) for second in range(STORED)]
+    ledger = frame(session, schemas.LEDGER, [payment(0, amount=9.0), *silent])
+    # Each week's message overwrites the card's only payment, and so sets its next limit.
+    sent = messages(session, [payment(0, amount=amount) for amount in (7.0, 5.0, 6.0)])
+    weekly = sent.withColumn("arrived_at", F.expr("timestampadd(WEEK, seq, arrived_at)"))
+    members = frame(session, schemas.MEMBERS, [("c", "m")])
+    scores = frame(session, schemas.SCORES, [("m", 200)])
+    verdicts = replay_with_weekly_refresh(weekly, ledger, members, scores, postcodes(session))
+    assert by_seq(verdicts, "ucl") == [9.0, 7.0, 5.0]
+    at_the_start, refreshes = 3, 2
+    large = [size for rows in written for size in shuffled(rows) if size >= STORED]
+    assert len(large) == at_the_start + refreshes
