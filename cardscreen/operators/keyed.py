@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_BROADCAST_KEYS = 2_000_000
+_MOST_BROADCAST_KEYS = 50_000
 _SIEVE_WORDS = 1 << 20
 
 
@@ -79,7 +79,8 @@ def with_keys_of(
 ) -> DataFrame:
     """The rows of a large ``table`` whose key occurs in a ``batch`` of at most ``max_rows``.
 
-    Up to two million keys are broadcast, so that the table is scanned but never shuffled.
+    A small batch's keys are broadcast, so that the table is scanned but never shuffled. A larger
+    one is joined by its distinct keys, or a backlog would be collected message by message.
     """
     keys = batch.select(*key)
     keys = F.broadcast(keys) if max_rows <= _MOST_BROADCAST_KEYS else keys.distinct()

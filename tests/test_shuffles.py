@@ -109,3 +109,10 @@ def test_a_weekly_refresh_shuffles_the_recent_rows_of_silent_cards_once(session,
     at_the_start, refreshes = 3, 2
     large = [size for rows in written for size in shuffled(rows) if size >= STORED]
     assert len(large) == at_the_start + refreshes
+
+
+def test_a_large_batch_is_not_collected_for_a_broadcast(session):
+    batch = session.range(200_000).selectExpr("id % 3 AS id")
+    named = keyed.with_keys_of(session.range(10), batch, ["id"], batch.count())
+    assert not exchanges(named, "BroadcastExchange")
+    assert tuples(named) == [(0,), (1,), (2,)]
