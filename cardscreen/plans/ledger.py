@@ -56,8 +56,8 @@ def load_history_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     staged = stage_history_files(lines, warehouse)
     delivered = materialize(as_ledger_rows(ledger_rows(staged)))
     months = months_of(delivered)
-    replaced = before.where(in_months(months)).join(delivered, LEDGER_KEY, "left_semi")
-    previous = replaced.select(*LEDGER_KEY, F.struct("status").alias("previous"))
+    likely, _ = sieve(before.where(in_months(months)), delivered, LEDGER_KEY)
+    previous = likely.select(*LEDGER_KEY, F.struct("status").alias("previous"))
     traced, *_ = run_together(
         warehouse.spark,
         lambda: materialize(delivered.select(*LEDGER_KEY).join(previous, LEDGER_KEY, "left")),

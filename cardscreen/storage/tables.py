@@ -141,6 +141,9 @@ class Table:
             [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.layout]
         )
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.file_format == "parquet":
+            # Ids are long strings of digits, which the default codec hardly shrinks.
+            writer = writer.option("compression", "zstd")
         writer.save(path, self.file_format, mode, list(self.partition_columns) or None)
 
     def _load(self, paths: Sequence[str], **options: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardscreen import schemas
 from cardscreen.operators import keyed
+from cardscreen.plans.ledger import load_history_files
 from cardscreen.plans.replay import replay_with_weekly_refresh
 from cardscreen.plans.upkeep import archive_ledger
 from cardscreen.storage.warehouse import Warehouse
@@ -116,3 +117,12 @@ def test_a_large_batch_is_not_collected_for_a_broadcast(session):
     named = keyed.with_keys_of(session.range(10), batch, ["id"], batch.count())
     assert not exchanges(named, "BroadcastExchange")
     assert tuples(named) == [(0,), (1,), (2,)]
+
+
+def test_a_delivery_shuffles_only_the_rows_that_it_may_replace(loaded, written):
+    texts = ["header", *(f"c,m,2,A,{pos},15-01-2024 11:30:00,FRAUD" for pos in "tu")]
+    lines = frame(loaded.spark, schemas.FILE_LINES, [(n, "f", t) for n, t in enumerate(texts)])
+    ledger = load_history_files(lines, loaded)
+    assert max(size for rows in [*written, ledger] for size in shuffled(rows)) < STORED / 10
+    origins = tuples(ledger.groupBy("origin").count())
+    assert origins == [("HISTORY", STORED - 1), ("INSERTED", 1), ("REPLACED", 1)]
