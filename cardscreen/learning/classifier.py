@@ -1,5 +1,6 @@
 """A fraud classifier: training it, keeping it, and judging it on held-out months."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -41,17 +42,23 @@ class SavedModels:
         return Model.load(f"{self.folder.path}/{saved[-1]}") if saved else None
 
 
-def with_features(rows: DataFrame, member_scores: DataFrame) -> DataFrame:
-    """Add the ``features`` array to rows that have their habits, given one score per member."""
-    scored = lookup(rows, member_scores, "member_id")
-    return scored.withColumn("features", F.array(*fraud_features().values()))
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add the ``features`` array to rows that have their habits and their member's ``score``."""
+    return rows.withColumn("features", F.array(*fraud_features().values()))
 
 
-def labelled_examples(ledger: DataFrame, scores: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Key, label and features of each payment with an outcome. No feature looks at a later row."""
-    rows = with_earlier_habits(with_place_names(ledger, postcodes)).where(is_labelled())
-    examples = with_features(rows, lowest_scores(scores))
-    return materialize(examples.select(*LEDGER_KEY, is_fraud().alias("is_fraud"), "features"))
+def labelled_examples(
+    ledger: DataFrame, scores: DataFrame, postcodes: DataFrame, key: Sequence[str] = LEDGER_KEY
+) -> DataFrame:
+    """Key, label and features of each payment with an outcome. No feature looks at a later row.
+
+    Training alone needs no ``key``. Scores are joined first, while the rows are still narrow.
+    """
+    placed = with_place_names(ledger, postcodes)
+    scored = lookup(placed.where(is_labelled()), lowest_scores(scores), "member_id")
+    rows = with_features(with_earlier_habits(scored, placed))
+    examples = rows.select(*key, is_fraud().alias("is_fraud"), "features")
+    return materialize(examples, compression="zstd")
 
 
 def train(examples: DataFrame) -> Model:

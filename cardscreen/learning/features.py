@@ -53,17 +53,23 @@ def with_habits(rows: DataFrame, habits: Mapping[str, DataFrame]) -> DataFrame:
     return rows
 
 
-def with_earlier_habits(rows: DataFrame) -> DataFrame:
-    """Add the habits of the months before each row's own, as a monthly refresh would know them."""
-    rows = rows.withColumn("month", utc_month("transaction_dt"))
-    sums, habits = _sums(), {}
-    for kind, key in HABIT_KEYS.items():
-        months = rows.groupBy(*key, "month").agg(*[sums[name].alias(name) for name in sums])
-        in_order = Window.partitionBy(*key).orderBy("month")
-        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = F.struct(*[F.sum(name).over(before).alias(name) for name in sums])
-        habits[kind] = months.select(*key, "month", so_far.alias(kind))
-    return with_habits(rows, habits)
+def with_earlier_habits(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the habits in ``history`` before each row's month, as a monthly refresh would know them.
+
+    A card's two habits share one table, which spares the rows a shuffle.
+    """
+    month, sums = utc_month("transaction_dt"), _sums()
+    rows, history = rows.withColumn("month", month), history.withColumn("month", month)
+    for kinds in (["terminal"], ["card", "card_in_state"]):
+        key = [*HABIT_KEYS[kinds[-1]], "month"]
+        months = history.groupBy(*key).agg(*[sums[name].alias(name) for name in sums])
+        for kind in kinds:
+            in_order = Window.partitionBy(*HABIT_KEYS[kind]).orderBy(F.unix_date("month"))
+            before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+            so_far = F.struct(*[F.sum(name).over(before).alias(name) for name in sums])
+            months = months.withColumn(kind, so_far)
+        rows = lookup(rows, months.select(*key, *kinds), *key)
+    return rows
 
 
 def amount_deviation(kind: str) -> Column:

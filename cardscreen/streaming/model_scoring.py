@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cardscreen.learning import classifier
 from cardscreen.learning.features import HABIT_KEYS, overall_habits, with_habits
-from cardscreen.operators.keyed import with_keys_of
+from cardscreen.operators.keyed import lookup, with_keys_of
 from cardscreen.operators.postcodes import with_place_names
 from cardscreen.operators.profiles import lowest_scores
 from cardscreen.operators.timelines import sized_for_batch
@@ -39,9 +39,10 @@ def model_scoring(
     models = classifier.SavedModels(spark, consumer.path(_JOB, "model"))
     model = models.newest()
     if model is None:
+        examples = partial(classifier.labelled_examples, ledger, scores, postcodes, key=())
         trained, *_ = run_together(
             spark,
-            lambda: classifier.train(classifier.labelled_examples(ledger, scores, postcodes)),
+            lambda: classifier.train(examples()),
             *[partial(tables[name].replace, sources[name]) for name in sources],
         )
         models.save(trained)
@@ -71,5 +72,5 @@ def describe_batch(payments: DataFrame, n_rows: int, tables: Mapping[str, DataFr
         for kind, key in HABIT_KEYS.items()
     }
     scores = with_keys_of(tables["scores"], payments, ["member_id"], n_rows)
-    placed = with_place_names(payments, tables["postcodes"])
-    return classifier.with_features(with_habits(placed, habits), scores)
+    placed = with_place_names(lookup(payments, scores, "member_id"), tables["postcodes"])
+    return classifier.with_features(with_habits(placed, habits))

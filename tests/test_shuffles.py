@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardscreen import schemas
+from cardscreen.learning.classifier import labelled_examples
 from cardscreen.operators import keyed
 from cardscreen.plans.ledger import load_history_files
 from cardscreen.plans.replay import replay_with_weekly_refresh
@@ -126,3 +127,10 @@ def test_a_delivery_shuffles_only_the_rows_that_it_may_replace(loaded, written):
     assert max(size for rows in [*written, ledger] for size in shuffled(rows)) < STORED / 10
     origins = tuples(ledger.groupBy("origin").count())
     assert origins == [("HISTORY", STORED - 1), ("INSERTED", 1), ("REPLACED", 1)]
+
+
+def test_examples_are_shuffled_once_each_by_member_terminal_and_card(loaded, written):
+    scores = frame(loaded.spark, schemas.SCORES, [("m", 200)])
+    examples = labelled_examples(loaded.ledger(), scores, F.broadcast(postcodes(loaded.spark)))
+    assert examples.count() == STORED
+    assert [size for rows in written for size in shuffled(rows)].count(STORED) == 3
