@@ -134,3 +134,9 @@ def test_examples_are_shuffled_once_each_by_member_terminal_and_card(loaded, wri
     examples = labelled_examples(loaded.ledger(), scores, F.broadcast(postcodes(loaded.spark)))
     assert examples.count() == STORED
     assert [size for rows in written for size in shuffled(rows)].count(STORED) == 3
+
+
+def test_storing_a_late_verdict_does_not_shuffle_its_month(streamed, written):
+    streamed.upsert_ledger()
+    assert sum(size for rows in written for size in shuffled(rows)) < STORED / 10
+    assert statuses(streamed.ledger_table.read()) == ["FRAUD", *["GENUINE"] * (STORED - 1), "FRAUD"]
