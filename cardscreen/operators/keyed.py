@@ -80,10 +80,11 @@ def with_keys_of(
     """The rows of a large ``table`` whose key occurs in a ``batch`` of at most ``max_rows``.
 
     A small batch's keys are broadcast, so that the table is scanned but never shuffled. A larger
-    one is joined by its distinct keys, or a backlog would be collected message by message.
+    one is joined by its distinct keys on the executors. Left to choose, Spark would collect those
+    whenever they look small, once for each part of the table and in every batch of a backlog.
     """
     keys = batch.select(*key)
-    keys = F.broadcast(keys) if max_rows <= _MOST_BROADCAST_KEYS else keys.distinct()
+    keys = F.broadcast(keys) if max_rows <= _MOST_BROADCAST_KEYS else keys.distinct().hint("merge")
     return table.join(keys, list(key), "left_semi")
 
 

@@ -27,6 +27,12 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def broadcasts_by_size(session) -> None:
+    """Let Spark broadcast whatever looks small to it, as it does by default."""
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def loaded(session, tmp_path) -> Warehouse:
     warehouse = Warehouse(session, str(tmp_path / "warehouse"))
@@ -120,6 +126,14 @@ def test_a_large_batch_is_not_collected_for_a_broadcast(session):
     assert tuples(named) == [(0,), (1,), (2,)]
 
 
+def test_a_large_batch_of_few_cards_is_not_collected_either(session, broadcasts_by_size):
+    batch = session.range(200_000).selectExpr("nullif(id % 3, 2) AS id")
+    table = frame(session, "id long", [(key,) for key in (0, 1, 1, 2, None)])
+    named = keyed.with_keys_of(table, batch, ["id"], batch.count())
+    assert not exchanges(named, "BroadcastExchange")
+    assert tuples(named) == [(0,), (1,), (1,)]
+
+
 def test_a_delivery_shuffles_only_the_rows_that_it_may_replace(loaded, written):
     texts = ["header", *(f"c,m,2,A,{pos},15-01-2024 11:30:00,FRAUD" for pos in "tu")]
     lines = frame(loaded.spark, schemas.FILE_LINES, [(n, "f", t) for n, t in enumerate(texts)])
