@@ -55,9 +55,12 @@ def sieve(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> tuple[DataFra
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An anti join that shuffles little more than its matches. Both sides are read repeatedly."""
+    """An anti join that shuffles little more than its matches. Both sides are read repeatedly.
+
+    The bitmap already spares most rows the shuffle, so the keys themselves are never collected.
+    """
     likely, others = sieve(rows, keys, key)
-    return others.unionByName(likely.join(keys, list(key), "left_anti"))
+    return others.unionByName(likely.join(keys.hint("merge"), list(key), "left_anti"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:

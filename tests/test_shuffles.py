@@ -154,3 +154,10 @@ def test_storing_a_late_verdict_does_not_shuffle_its_month(streamed, written):
     streamed.upsert_ledger()
     assert sum(size for rows in written for size in shuffled(rows)) < STORED / 10
     assert statuses(streamed.ledger_table.read()) == ["FRAUD", *["GENUINE"] * (STORED - 1), "FRAUD"]
+
+
+def test_the_ledger_of_a_refresh_collects_only_a_bitmap_of_verdicts(streamed, broadcasts_by_size):
+    ledger = streamed.whole_ledger()
+    collected = exchanges(ledger, "BroadcastExchange")
+    assert {tuple(node.schema().fieldNames()) for node in collected} == {("_word", "_bits")}
+    assert statuses(ledger) == ["FRAUD", *["GENUINE"] * (STORED - 1), "FRAUD"]
