@@ -1,5 +1,6 @@
 """How much the jobs move between tasks once their tables are too large to be broadcast."""
 
+import re
 from collections.abc import Iterator
 from datetime import date
 
@@ -11,9 +12,13 @@ from cardscreen import schemas
 from cardscreen.learning.classifier import labelled_examples
 from cardscreen.operators import keyed
 from cardscreen.plans.ledger import load_history_files
+from cardscreen.plans.profiles import refresh_profiles
 from cardscreen.plans.replay import replay_with_weekly_refresh
 from cardscreen.plans.upkeep import archive_ledger
+from cardscreen.queries.screening import live_screening
+from cardscreen.sources.topic import FolderTopic
 from cardscreen.storage.warehouse import Warehouse
+from cardscreen.streaming.consumer import Consumer
 from tests.building import by_seq, frame, messages, payment, postcodes, tuples
 
 STORED = 300
@@ -161,3 +166,26 @@ def test_the_ledger_of_a_refresh_collects_only_a_bitmap_of_verdicts(streamed, br
     collected = exchanges(ledger, "BroadcastExchange")
     assert {tuple(node.schema().fieldNames()) for node in collected} == {("_word", "_bits")}
     assert statuses(ledger) == ["FRAUD", *["GENUINE"] * (STORED - 1), "FRAUD"]
+
+
+def test_a_live_refresh_between_large_batches_collects_no_keys(
+    loaded, broadcasts_by_size, written, monkeypatch
+):
+    monkeypatch.setattr(keyed, "_MOST_BROADCAST_KEYS", 0)
+    spark = loaded.spark
+    loaded.postcodes.replace(postcodes(spark))
+    loaded.members.replace(frame(spark, schemas.MEMBERS, [("c", "m")]))
+
+    def refresh(score: int) -> None:
+        loaded.scores.replace(frame(spark, schemas.SCORES, [("m", score)]))
+        refresh_profiles(loaded)
+
+    refresh(score=200)
+    with live_screening(Consumer(FolderTopic(spark, loaded.path("topic")), loaded)) as deliver:
+        deliver(messages(spark, [payment(0)]))
+        refresh(score=199)
+        deliver(messages(spark, [payment(STORED)], first_seq=1))
+    assert by_seq(loaded.verdicts(), "reason") == ["OK", "LOW_SCORE"]
+    plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in written)
+    joins = set(re.findall(r"(\w+Join) .*, (LeftSemi|LeftAnti)", plans))
+    assert joins == {("SortMergeJoin", "LeftSemi"), ("SortMergeJoin", "LeftAnti")}
