@@ -189,3 +189,18 @@ def test_a_live_refresh_between_large_batches_collects_no_keys(
     plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in written)
     joins = set(re.findall(r"(\w+Join) .*, (LeftSemi|LeftAnti)", plans))
     assert joins == {("SortMergeJoin", "LeftSemi"), ("SortMergeJoin", "LeftAnti")}
+
+
+def test_a_refresh_collects_no_holders_scores_or_positions(loaded, broadcasts_by_size, written):
+    spark = loaded.spark
+    loaded.members.replace(frame(spark, schemas.MEMBERS, [("c", "m")]))
+    loaded.scores.replace(frame(spark, schemas.SCORES, [("m", 200)]))
+    refresh_profiles(loaded)
+    moved = [payment(STORED, seq=7, postcode="B")]
+    loaded.screened.append(frame(spark, schemas.SCREENED_MESSAGES, moved), "moved")
+
+    written.clear()
+    profiles = refresh_profiles(loaded)
+    collected = [node for rows in written for node in exchanges(rows, "BroadcastExchange")]
+    assert {tuple(node.schema().fieldNames()) for node in collected} == {("_word", "_bits")}
+    assert tuples(profiles, "card_id", "score", "postcode", "last_seq") == [("c", 200, "B", 7)]
